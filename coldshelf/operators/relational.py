@@ -1,0 +1,140 @@
+"""Joins, rankings and running sums that stay balanced when one key holds much of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from coldshelf.functions.columns import column, comparable_row, row_struct
+from coldshelf.workspace import materialize
+
+_SPREAD = "shelf_spread"
+_RANK = "shelf_rank"
+_RANGE = "shelf_range"
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys`` for use as the lookup side of a join on the same keys.
+
+    Adaptive execution splits a hot join partition only if both sides come straight from a
+    shuffle. After a plain ``groupBy`` the join would reuse the aggregate's partitioning and leave
+    all rows of a hot key to one task. Grouping by a hash of the keys as well gives the same groups
+    but prevents that reuse; it costs nothing when the result is small enough to be broadcast.
+    """
+    key_columns = [column(key) for key in keys]
+    spread = F.xxhash64(*key_columns).alias(_SPREAD)
+    if not aggregates:
+        return rows.select(*key_columns, spread).distinct().drop(_SPREAD)
+    return rows.groupBy(*key_columns, spread).agg(*aggregates).drop(_SPREAD)
+
+
+def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct values of ``keys``, shaped for a join as `summarize` explains."""
+    return summarize(rows, keys)
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows whose keys occur in ``wanted``. Either side may have hot keys."""
+    return rows.join(distinct_keys(wanted, *keys), list(keys), "left_semi").select(
+        *map(column, rows.columns)
+    )
+
+
+def lacking_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows whose keys do not occur in ``unwanted``. Either side may have hot keys."""
+    return rows.join(distinct_keys(unwanted, *keys), list(keys), "left_anti").select(
+        *map(column, rows.columns)
+    )
+
+
+def flag_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the row's keys occur in ``others``."""
+    present = distinct_keys(others, *keys).withColumn(flag, F.lit(True))
+    return rows.join(present, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def count_per_key(keys: DataFrame, on: Sequence[str], **counted: DataFrame) -> DataFrame:
+    """Add one column per keyword to ``keys``: the matching rows of that frame, 0 if none."""
+    tagged = union_all(rows.select(*on, F.lit(1).alias(name)) for name, rows in counted.items())
+    counts = summarize(tagged, on, *(F.count(name).alias(name) for name in counted))
+    return keys.join(counts, list(on), "left").fillna(0, list(counted))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Keep the first row of each key in the given order.
+
+    Spark applies the rank limit before the shuffle too, so a hot key sends one row per map task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order))
+    return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def running_total(
+    rows: DataFrame,
+    order: Sequence[Column],
+    sums: Mapping[str, str] | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add each row's ``position`` from 1 in a total order, overall or ``within`` groups.
+
+    ``sums`` names further new columns, each for a column to add up as far as the row. The sorted
+    rows are cut into even ranges, so a huge group spans many tasks, and only one subtotal per
+    range and group is carried over. The cuts come from sampling, so the ranges are stored before
+    they are used twice.
+    """
+    amounts = {"position": F.lit(1)} | {name: F.col(of) for name, of in (sums or {}).items()}
+    piece = [*within, _RANGE]
+    ranged = materialize(
+        rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id())
+    )
+    start = Window.unboundedPreceding
+    earlier_ranges = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(start, -1)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(start, Window.currentRow)
+    carried = (
+        ranged.groupBy(*piece)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.sum(name).over(earlier_ranges) for name in amounts})
+        .where(F.col("position").isNotNull())
+    )
+    totals = {
+        name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return ranged.join(carried, piece, "left").withColumns(totals).drop(_RANGE)
+
+
+def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match two versions of a table by key.
+
+    Returns the keys, the structs ``old`` and ``new`` with the other columns (null where that side
+    lacks the key), and ``is_same``, for which nulls equal nulls at every depth.
+    """
+    values = [name for name in old.columns if name not in keys] or list(keys)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*map(column, keys), row_struct(values).alias(name))
+
+    def content(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), comparable_row(old, values, within=F.col(name)))
+
+    paired = side(old, "old").join(side(new, "new"), list(keys), "full")
+    return paired.withColumn("is_same", content("old").eqNullSafe(content("new")))
+
+
+def merge_actions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Say per key what an upsert does to it: 'inserted', 'updated', 'unchanged' or 'kept'."""
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "kept")
+        .when(F.col("is_same"), "unchanged")
+        .otherwise("updated")
+    )
+    return pair_rows(stored, changes, keys).select(*map(column, keys), action.alias("action"))
