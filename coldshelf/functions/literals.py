@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldshelf.functions.columns import lossless_json
-from coldshelf.functions.sql_text import standard_name
+from coldshelf.functions.sql_text import TEXT_LITERAL, standard_name
 
-# Possessive quantifiers keep Java's matcher from recursing, so text of any length can be matched.
-LITERAL = r"(?:NULL|'[^']*+(?:''[^']*+)*+')"
+LITERAL = f"(?:NULL|{TEXT_LITERAL})"
+
+# The escapes within a field of a COPY block, and the field that stands for null.
+COPY_ESCAPES = {r"\b": "\b", r"\f": "\f", r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\v": "\v"}
+COPY_NULL = r"\N"
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 _HEX_MARK = "\\x"
@@ -46,6 +49,23 @@ def text_as_literal(text: Column) -> Column:
 
 
 def literal_text(literal: Column) -> Column:
-    """The inverse of `text_as_literal`."""
+    """The inverse of `text_as_literal`. A number or boolean without quotes is its own text."""
     inner = F.substr(literal, F.lit(2), F.length(literal) - 2)
-    return F.when(literal.startswith("'"), F.replace(inner, F.lit("''"), F.lit("'")))
+    text = F.when(literal.startswith("'"), F.replace(inner, F.lit("''"), F.lit("'")))
+    return text.when(F.upper(literal) != "NULL", literal)
+
+
+def copy_fields(line: Column) -> Column:
+    """The texts in one tab-separated line of a COPY block."""
+
+    def unescape(piece: Column) -> Column:
+        for escape, character in COPY_ESCAPES.items():
+            piece = F.replace(piece, F.lit(escape), F.lit(character))
+        return piece
+
+    def text(field: Column) -> Column:
+        between_backslashes = F.transform(F.split(field, r"\\\\"), unescape)
+        plain = F.when(~field.contains("\\"), field)
+        return plain.when(field != COPY_NULL, F.array_join(between_backslashes, "\\"))
+
+    return F.transform(F.split(line, "\t"), text)

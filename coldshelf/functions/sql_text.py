@@ -1,13 +1,17 @@
-"""Quoting in standard SQL, and how it differs from Spark's."""
+"""Quotes, comments and brackets in standard SQL, and how its quoting differs from Spark's."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from coldshelf.functions.columns import quote_name
 
-TEXT_LITERAL = r"'(?:[^']|'')*'"
-QUOTED_NAME = r'"(?:[^"]|"")*"'
+# These patterns serve Python and Spark alike. Possessive quantifiers keep Java's matcher from
+# recursing, so text of any length can be matched.
+TEXT_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
+QUOTED_NAME = r'"[^"]*+(?:""[^"]*+)*+"'
+NAME = rf"(?:\w+|{QUOTED_NAME})"
 COMMENT = r"--[^\n]*|/\*.*?\*/"
 
 
@@ -52,3 +56,35 @@ def to_standard_sql(sql: str) -> str:
         return text_literal(re.sub(r"""\\([\\'"])""", r"\1", found.group()[1:-1]))
 
     return re.sub(r"""`(?:[^`]|``)*`|(['"])(?:\\.|(?!\1).)*\1""", respell, sql, flags=re.S)
+
+
+def split_top_level(sql: str, separator: str) -> list[str]:
+    """Split at a pattern, except within quotes and inner brackets."""
+    sql = unwrapped(sql)
+    cuts = [found.span() for found in re.finditer(separator, _top_level(sql), re.I)]
+    starts, ends = [0, *(end for _, end in cuts)], [*(start for start, _ in cuts), None]
+    return [sql[start:end].strip() for start, end in zip(starts, ends, strict=True)]
+
+
+def unwrapped(sql: str) -> str:
+    """Remove brackets that enclose the whole text."""
+    sql = sql.strip()
+    while re.fullmatch(r"<_*>", _top_level(sql)):
+        sql = sql[1:-1].strip()
+    return sql
+
+
+def hide_quoted(sql: str) -> str:
+    """Blank out what stands in quotes, keeping all positions."""
+    return re.sub(f"{TEXT_LITERAL}|{QUOTED_NAME}", _blank("''"), sql)
+
+
+def _top_level(sql: str) -> str:
+    sql, blanked = hide_quoted(sql), 1
+    while blanked:
+        sql, blanked = re.subn(r"\([^()]*\)", _blank("<>"), sql)
+    return sql
+
+
+def _blank(ends: str) -> Callable[[re.Match], str]:
+    return lambda found: ends[0] + "_" * (len(found.group()) - 2) + ends[1]

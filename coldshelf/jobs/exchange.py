@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.functions.times import CLOCK_TEXT, DATE_TEXT
 from coldshelf.jobs import application as app
+from coldshelf.operators.replay import replay_scripts
 from coldshelf.operators.scripts import load_inserts, runnable_statements
 from coldshelf.sources import exports
 from coldshelf.workspace import new_folder
@@ -52,3 +53,12 @@ def restore_table_from_script(spark: SparkSession, data_dir: str) -> DataFrame:
     is_loaded = F.col("problem").isNull()
     target.append("rejected_statements", parsed.where(~is_loaded).drop("row"))
     return parsed.where(is_loaded).select("file", "line_no", "row.*")
+
+
+def script_execute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all scripts against the application, and count each file's statements by outcome."""
+    target = app.live_database(spark, data_dir)
+    outcomes = replay_scripts(app.table(spark, data_dir, "script_lines"), target)
+    return outcomes.groupBy("file", "kind", "table_name", "outcome").agg(
+        F.count("*").alias("statements"), F.min("line_no").alias("first_line_no")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf.jobs import application as app
 from coldshelf.operators import history
 from coldshelf.operators.catalog import select_entries
+from coldshelf.operators.erasure import erase_from_tables
 from coldshelf.operators.ownership import as_ids, rows_by_id
 from coldshelf.operators.relational import count_per_key
 from coldshelf.workspace import new_folder
@@ -45,13 +46,13 @@ def archive_erase_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts that asked for it from every backup, and count what each dump lost."""
     stored = app.live_database(spark, data_dir)
     before = stored.read("archived_campaigns")
-    history.erase_ids(
+    erase_from_tables(
         stored,
+        app.CHAPTER,
         app.account_ids(spark, data_dir, "erase"),
+        catalog_table="archive_catalog",
         dumps_table="archived_campaigns",
         id_columns=["id", "account_id"],
-        catalog_table="archive_catalog",
-        chapter_filter=f"chapters = '{app.CHAPTER}'",
     )
     dump = ["backup_name", "id"]
     counted = count_per_key(

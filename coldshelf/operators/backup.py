@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -35,6 +36,8 @@ from coldshelf.sources.database import TABLE_NAME, Database, Databases, database
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def backup(
     book: Book,
@@ -75,6 +78,7 @@ def backup(
         run = archive.begin_run(request, selection, entries, extend)
 
     selected = select_dumps(book, sources, archive, run)
+    log.info("%s: %d dumps for %d ids", archive.folder, len(selected), run.entries.row_count)
     run_together(spark, (partial(archive.write, run, *item) for item in selected.items()))
     archive.finish_run(run, book, list(selected))
     if clean:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from coldshelf.errors import BookError, VerificationError
 from coldshelf.functions.columns import OWNER, column, row_checksum
 from coldshelf.operators.ownership import matches, rows_together
-from coldshelf.operators.relational import distinct_keys, lacking_keys
+from coldshelf.operators.relational import distinct_keys, lacking_keys, union_all
 from coldshelf.plans.book import Book, Ownership, SqlRows
 from coldshelf.plans.manifest import HOOK, TABLE
 from coldshelf.session import run_together
@@ -28,6 +30,8 @@ from coldshelf.sources.database import (
     surviving_rows,
 )
 
+log = logging.getLogger(__name__)
+
 RuleForIds = tuple[Ownership, DataFrame]
 
 
@@ -82,6 +86,7 @@ def clean_sources(
     ]
     run_together(archive.spark, checks + _checks_of_deletes(book, sources, archive, run))
 
+    log.info("%s: all dumps match their source, which is now cleaned", archive.folder)
     archive.set_mark(run, CLEANING)
     for source in dict.fromkeys(database_named(sources, chapter.db) for chapter in book.chapters):
         chapters = [c for c in book.chapters if database_named(sources, c.db) is source]
@@ -128,19 +133,24 @@ def _checks_of_deletes(book: Book, sources: Databases, archive: Archive, run: Ru
 
 
 def _clean(book: Book, source: Database, archive: Archive, run: Run, checked: list[Dump]) -> None:
-    steps, hooks, members = [], [], []
+    """Clean one database. A rule that several chapters share is applied once, for all their ids."""
+    steps, hooks, members = defaultdict(list), defaultdict(list), []
     for chapter in book.chapters:
-        ids = archive.ids(run, chapter.name)
         for step in filter(lambda step: step.deletes, book.steps_and_hooks(chapter)):
             if step.type != TABLE:
-                (hooks if step.type == HOOK else steps).append((step.deletes, ids))
+                (hooks if step.type == HOOK else steps)[step.deletes].append(chapter.name)
                 continue
             for dump in (d for d in checked if (d.chapter, d.step) == (chapter.name, step.name)):
                 if dump.kind == WHOLE:
                     source.drop(dump.table)
                 elif dump.kind == LISTING:
-                    members += _member_deletions(source, archive.written(run, dump))
-    source.delete(members + plan_deletions(source, steps, hooks))
+                    members.append(archive.written(run, dump))
+
+    def with_ids(rules: dict[Ownership, list[str]]) -> list[RuleForIds]:
+        return [(rule, archive.ids(run, *chapters)) for rule, chapters in rules.items()]
+
+    dropped = _member_deletions(source, union_all(members)) if members else []
+    source.delete(dropped + plan_deletions(source, with_ids(steps), with_ids(hooks)))
 
 
 def _member_deletions(source: Database, names: DataFrame) -> list[Deletion]:

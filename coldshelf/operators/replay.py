@@ -1,0 +1,237 @@
+"""Replaying plain SQL dumps against a database, without sending them one statement at a time.
+
+Scripts count in the order of their file names. What they do to a table is decided by very few
+statements: the last one that drops or empties it, and the one that then creates it. Once those are
+known, every other statement's outcome follows from its place, and each table's rows are loaded by
+one parallel append. The tables end up as if every statement had been tried in turn, with a failure
+stopping none of the others. Statements of any other kind, such as UPDATE or CREATE INDEX, are
+reported and not run.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from coldshelf.functions.columns import quote_name
+from coldshelf.functions.literals import copy_fields, from_text, literal_text
+from coldshelf.functions.sql_text import (
+    NAME,
+    TEXT_LITERAL,
+    split_top_level,
+    unquote,
+    without_comments,
+)
+from coldshelf.functions.values import FLOAT_TEXT
+from coldshelf.operators.relational import summarize, union_all
+from coldshelf.operators.scripts import along_files, split_statements
+from coldshelf.sources.database import TABLE_NAME, Database
+from coldshelf.workspace import materialize
+
+# Column types of a dump with their Spark types. Any other type is kept as text.
+COLUMN_TYPES = {
+    "smallint|int2": "smallint",
+    "integer|int4?|serial": "int",
+    "bigint|int8|bigserial": "bigint",
+    "real|float4": "float",
+    "double precision|float8": "double",
+    r"(?:numeric|decimal)\s*(\((?:[12]?\d|3[0-8])(?:,\s*\d+)?\))": r"decimal\1",
+    "boolean|bool": "boolean",
+    "date": "date",
+    r"timestamptz|timestamp(?:\(\d\))? with time zone": "timestamp_ltz",
+    "timestamp": "timestamp_ntz",
+    "bytea": "binary",
+}
+
+_TABLE = rf"(?:{NAME}\.)?({NAME})"
+_COLUMNS = rf"(?:\(((?:\s*+{NAME}\s*+,?)++)\))?"
+_VALUE = rf"(?:{TEXT_LITERAL}|(?i:NULL|TRUE|FALSE)|{FLOAT_TEXT})"
+_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
+_COPY = rf"(?i)\ACOPY\s+{_TABLE}\s*{_COLUMNS}\s*FROM stdin;\s*\z"
+_KINDS = {
+    "insert": rf"INSERT\s+INTO\s+{_TABLE}\s*{_COLUMNS}\s*VALUES\s*+({_ROW}(?:\s*+,\s*+{_ROW})*+)",
+    "create": rf"CREATE\s+(?:UNLOGGED\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*(\(.+\))",
+    "drop": rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_TABLE}(?:\s+CASCADE)?",
+    "truncate": rf"(?:TRUNCATE(?:\s+TABLE)?|DELETE\s+FROM)\s+{_TABLE}",
+    "session": r"()(?:SET|RESET|BEGIN|START\s+TRANSACTION|COMMIT|SELECT\s+\S*set_config)\b[^\n]*",
+}
+_CONSTRAINT = r"(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|EXCLUDE|LIKE)\b"
+
+
+def replay_scripts(lines: DataFrame, target: Database) -> DataFrame:
+    """Apply scripts to ``target``, and account for every statement and every row inserted.
+
+    Returns ``file``, ``line_no``, ``kind``, ``table_name`` and one of these as ``outcome``:
+
+    - 'applied', or 'superseded' by a later statement that drops or empties the table;
+    - 'no_table', 'table_exists' or 'bad_value' for a statement that fails;
+    - 'skipped' for a database command, 'ignored' for a session setting, else 'unsupported'.
+    """
+    actions = materialize(_actions(lines))
+    kind, table = F.col("kind"), F.col(TABLE_NAME)
+    plans = sorted(_plans(actions, target).collect(), key=lambda plan: plan["first"])
+    unplanned = actions.where(~table.isin([plan[TABLE_NAME] for plan in plans]) | table.isNull())
+    outcome = (
+        F.when(kind == "database", "skipped")
+        .when(kind == "session", "ignored")
+        .when(kind == "other", "unsupported")
+        .otherwise("no_table")
+    )
+    parts = [_replay_table(actions, plan, target) for plan in plans]
+    return union_all([unplanned.withColumn("outcome", outcome), *parts]).select(
+        "file", "line_no", "kind", TABLE_NAME, "outcome"
+    )
+
+
+def table_schema(definition: str) -> StructType:
+    """Read the bracketed column list of a CREATE TABLE statement. Constraints are left out."""
+    columns = []
+    for part in split_top_level(without_comments(definition), ","):
+        found = re.match(rf"({NAME})\s*(.*)", part, re.S)
+        if found and not re.match(_CONSTRAINT, part, re.I):
+            name = unquote(found[1]) if found[1].startswith('"') else found[1].lower()
+            columns.append(f"{quote_name(name)} {_spark_type(found[2])}")
+    return StructType.fromDDL(", ".join(columns)) if columns else StructType()
+
+
+def _spark_type(declared: str) -> str:
+    for pattern, spark_type in COLUMN_TYPES.items():
+        if found := re.match(rf"(?:{pattern})(?!\w|[\w ()]*\[)", declared, re.I):
+            return found.expand(spark_type)
+    return "string"
+
+
+def _actions(lines: DataFrame) -> DataFrame:
+    """One row per statement, but one per inserted row, with the ``columns`` and ``texts`` given."""
+    line = F.col("line")
+    opens, closes = line.rlike(_COPY), line.rlike(r"\A\\\.\r?\z")
+    border = F.when(opens | closes, F.struct("line_no", F.when(opens, line).alias("copy")))
+    placed = along_files(lines, border, F.max).withColumn("copy", F.col("earlier.copy"))
+    copied = placed.where(F.isnotnull("copy") & ~closes).select(
+        "file",
+        "line_no",
+        F.lit("insert").alias("kind"),
+        _name(F.regexp_extract("copy", _COPY, 1)).alias(TABLE_NAME),
+        _names(F.regexp_extract("copy", _COPY, 2)).alias("columns"),
+        copy_fields(line).alias("texts"),
+    )
+    code = placed.where(F.isnull("copy") & ~opens).select("file", "line_no", "line")
+    return union_all([_statement_actions(split_statements(code)), copied])
+
+
+def _statement_actions(statements: DataFrame) -> DataFrame:
+    whole = {kind: rf"(?is)\A(?:\s|--[^\n]*+)*+{sql}\s*;\s*\z" for kind, sql in _KINDS.items()}
+    statement, kind = F.col("statement"), F.when(F.col("is_skipped"), "database")
+    for name, pattern in whole.items():
+        kind = kind.when(statement.rlike(pattern), name)
+
+    def part(name: str, group: int) -> Column:
+        return F.when(F.col("kind") == name, F.regexp_extract(statement, whole[name], group))
+
+    table = F.nullif(F.coalesce(*(part(name, 1) for name in whole)), F.lit(""))
+    literals = F.regexp_extract_all("row", F.lit(_VALUE), 0)
+    return (
+        statements.withColumn("kind", kind.otherwise("other"))
+        .select(
+            "file",
+            F.col("last_line_no").alias("line_no"),
+            "kind",
+            table.alias(TABLE_NAME),
+            part("create", 2).alias("definition"),
+            _names(part("insert", 2)).alias("columns"),
+            F.regexp_extract_all(part("insert", 3), F.lit(_ROW), 0).alias("rows"),
+        )
+        .withColumn(TABLE_NAME, _name(F.col(TABLE_NAME)))
+        .withColumn("row", F.explode_outer("rows"))
+        .withColumn("texts", F.transform(literals, literal_text))
+        .drop("rows", "row")
+    )
+
+
+def _name(written: Column) -> Column:
+    """An identifier as the database takes it: exact in quotes, otherwise in lower case."""
+    exact = F.replace(F.substr(written, F.lit(2), F.length(written) - 2), F.lit('""'), F.lit('"'))
+    return F.when(written.startswith('"'), exact).otherwise(F.lower(written))
+
+
+def _names(written: Column) -> Column:
+    return F.transform(F.regexp_extract_all(written, F.lit(NAME), 0), _name)
+
+
+def _plans(actions: DataFrame, target: Database) -> DataFrame:
+    """One row per table that exists or gets created, with the places of its deciding statements."""
+    kind, place = F.col("kind"), F.struct("file", "line_no")
+    named = actions.where(F.col(TABLE_NAME) != "")
+    tables = summarize(
+        named,
+        [TABLE_NAME],
+        F.coalesce(F.min(F.when(kind == "insert", place)), F.min(place)).alias("first"),
+        F.max(F.when(kind == "drop", place)).alias("dropped"),
+        F.max(F.when(kind.isin("drop", "truncate"), place)).alias("emptied"),
+    )
+    is_after_drop = F.coalesce(place > F.col("dropped"), F.isnotnull("definition"))
+    creation = F.when(is_after_drop, F.struct(place.alias("place"), "definition"))
+    return (
+        tables.join(named.where(kind == "create"), TABLE_NAME, "left")
+        .groupBy(tables.columns)
+        .agg(F.min(creation).alias("creation"))
+        .where(F.isnotnull("creation") | F.col(TABLE_NAME).isin(target.table_names()))
+    )
+
+
+def _replay_table(actions: DataFrame, plan: Row, target: Database) -> DataFrame:
+    table, kind = plan[TABLE_NAME], F.col("kind")
+    if plan["dropped"]:
+        target.drop(table)
+    elif plan["emptied"] and target.has_table(table):
+        target.truncate(table)
+
+    schema, is_missing = StructType(), F.lit(True)
+    if target.has_table(table):
+        schema, is_missing = target.read(table).schema, F.lit(False)
+    elif plan["creation"]:
+        schema = table_schema(plan["creation"]["definition"])
+        is_missing = _is_up_to(plan["creation"]["place"])
+
+    row, fits = _typed_row(schema)
+    outcome = (
+        F.when((kind == "drop") & ~_is_up_to(plan["dropped"], inclusive=False), "applied")
+        .when(_is_up_to(plan["dropped"]), "superseded")
+        .when(kind == "create", F.when(is_missing, "applied").otherwise("table_exists"))
+        .when(is_missing, "no_table")
+        .when(_is_up_to(plan["emptied"], inclusive=False), "superseded")
+        .when((kind == "insert") & ~fits, "bad_value")
+        .otherwise("applied")
+    )
+    actions = actions.where(F.col(TABLE_NAME) == table).withColumn("outcome", outcome)
+    if schema.fields:
+        loaded = actions.where((kind == "insert") & (F.col("outcome") == "applied"))
+        target.append(table, loaded.select(row))
+    return actions
+
+
+def _is_up_to(place: Row | None, inclusive: bool = True) -> Column:
+    if place is None:
+        return F.lit(False)
+    last_line = place["line_no"] if inclusive else place["line_no"] - 1
+    file = F.col("file")
+    return (file < place["file"]) | ((file == place["file"]) & (F.col("line_no") <= last_line))
+
+
+def _typed_row(schema: StructType) -> tuple[list[Column], Column]:
+    """The values of an inserted row by the table's columns, and whether all of them fit."""
+    own, count = F.lit(schema.names).cast("array<string>"), F.array_size("texts")
+    given = F.when(F.array_size("columns") > 0, F.col("columns")).otherwise(F.slice(own, 1, count))
+    values = []
+    tests = [F.array_size(given) == count, F.array_size(F.array_intersect(given, own)) == count]
+    for field in schema:
+        text = F.get("texts", F.array_position(given, field.name).cast("int") - 1)
+        value = from_text(text, field.dataType)
+        values.append(value.alias(field.name))
+        tests.append(text.isNull() | value.isNotNull())
+    return values, reduce(and_, tests)

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -32,38 +32,48 @@ def ends_statement(line: Column) -> Column:
     return F.rtrim(line, F.lit(ASCII_SPACE)).endswith(";")
 
 
-def split_statements(lines: DataFrame) -> DataFrame:
-    """Join lines into statements, numbered from 0 per file. An unfinished tail is dropped.
+def along_files(lines: DataFrame, value: Column, combine: Callable[..., Column]) -> DataFrame:
+    """Add ``value``, and ``combine`` it over the ``earlier`` lines of the file and ``in_file``.
 
-    Returns ``file``, ``stmt_no``, ``first_line_no``, ``last_line_no``, ``statement`` and
-    ``is_skipped``, which marks `DATABASE_COMMANDS`. No task sees a whole file: lines are numbered
-    within blocks, and only one count per block is carried along the file.
+    ``combine`` is ``sum``, ``min`` or ``max``. No task sees a whole file: lines are combined within
+    blocks, and only one result per block is carried along the file.
     """
-    marked = lines.withColumns(
-        {
-            "block": F.floor(F.col("line_no") / LINES_PER_BLOCK),
-            "ends": ends_statement(F.col("line")).cast("long"),
-        }
-    )
+    start, block = Window.unboundedPreceding, ["file", "block"]
+    block_no = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    marked = lines.withColumns({"block": block_no, "value": value})
     in_file = Window.partitionBy("file")
     blocks = (
-        marked.groupBy("file", "block")
-        .agg(F.sum("ends").alias("ends"))
+        marked.groupBy(block)
+        .agg(combine("value").alias("value"))
         .select(
-            "file",
-            "block",
-            (F.sum("ends").over(in_file.orderBy("block")) - F.col("ends")).alias("ends_before"),
-            F.sum("ends").over(in_file).alias("ends_in_file"),
+            *block,
+            combine("value").over(in_file.orderBy("block").rowsBetween(start, -1)).alias("carried"),
+            combine("value").over(in_file).alias("in_file"),
         )
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    stmt_no = F.col("ends_before") + F.sum("ends").over(in_block) - F.col("ends")
+    in_block = Window.partitionBy(block).orderBy("line_no")
+    is_first = F.row_number().over(in_block) == 1
+    previous = F.when(is_first, F.col("carried")).otherwise(F.lag("value").over(in_block))
+    return (
+        marked.join(blocks, block)
+        .withColumn("previous", previous)
+        .withColumn("earlier", combine("previous").over(in_block.rowsBetween(start, 0)))
+        .drop("block", "carried", "previous")
+    )
+
+
+def split_statements(lines: DataFrame) -> DataFrame:
+    """Join lines into statements, numbered from 0 per file. An unfinished tail is dropped.
+
+    Returns ``file``, ``stmt_no``, ``first_line_no``, ``last_line_no``, ``statement`` and
+    ``is_skipped``, which marks `DATABASE_COMMANDS`.
+    """
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     command = "(?i)" + "|".join(rf"\Q{words}\E" for words in DATABASE_COMMANDS)
     return (
-        marked.join(blocks, ["file", "block"])
-        .withColumn("stmt_no", stmt_no)
-        .where(F.col("stmt_no") < F.col("ends_in_file"))
+        along_files(lines, ends_statement(F.col("line")).cast("long"), F.sum)
+        .withColumn("stmt_no", F.coalesce("earlier", F.lit(0)))
+        .where(F.col("stmt_no") < F.col("in_file"))
         .groupBy("file", "stmt_no")
         .agg(
             F.min("line_no").alias("first_line_no"),

@@ -8,7 +8,7 @@ read as an `Ownership`. A template of any other form is kept as SQL.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from coldshelf.plans.book import Book, Link, Ownership, Rule, SqlRows, rule_entr
 from coldshelf.plans.templates import placeholders
 from coldshelf.sources.storage import Location
 
-_NAME = rf"(?:\w+|{sql_text.QUOTED_NAME})"
+_NAME = sql_text.NAME
 _COLUMN = rf"(?:{_NAME}\.)?({_NAME})"
 _THE_ID = r"'\{\{\s*ID\s*\}\}'"
 
@@ -135,7 +135,7 @@ def _ownership(sql: str) -> tuple[Ownership, str | None] | None:
     parts = [condition] if len(_split(condition, "OR")) > 1 else _split(condition, "AND")
     on_ids = [part for part in parts if placeholders(part)]
     where = " AND ".join(part.strip() for part in parts if part not in on_ids)
-    if len(on_ids) != 1 or re.search(_BEYOND_A_FILTER, _hide_quoted(where), re.I):
+    if len(on_ids) != 1 or re.search(_BEYOND_A_FILTER, sql_text.hide_quoted(where), re.I):
         return None
 
     owners, links = [], []
@@ -163,39 +163,11 @@ def _link(test: str) -> Link | None:
 
 
 def _match(pattern: str, sql: str) -> re.Match | None:
-    return re.fullmatch(pattern, _unwrapped(sql), re.I | re.S)
+    return re.fullmatch(pattern, sql_text.unwrapped(sql), re.I | re.S)
 
 
 def _split(condition: str, word: str) -> list[str]:
-    """Split at a keyword, except within quotes and brackets."""
-    condition = _unwrapped(condition)
-    cuts = [found.span() for found in re.finditer(rf"\b{word}\b", _top_level(condition), re.I)]
-    starts, ends = [0, *(end for _, end in cuts)], [*(start for start, _ in cuts), None]
-    return [condition[start:end] for start, end in zip(starts, ends, strict=True)]
-
-
-def _unwrapped(sql: str) -> str:
-    """Remove brackets that enclose the whole text."""
-    sql = sql.strip()
-    while re.fullmatch(r"<_*>", _top_level(sql)):
-        sql = sql[1:-1].strip()
-    return sql
-
-
-def _top_level(sql: str) -> str:
-    """Blank out everything quoted or bracketed, keeping all positions."""
-    sql, blanked = _hide_quoted(sql), 1
-    while blanked:
-        sql, blanked = re.subn(r"\([^()]*\)", _blank("<>"), sql)
-    return sql
-
-
-def _hide_quoted(sql: str) -> str:
-    return re.sub(f"{sql_text.TEXT_LITERAL}|{sql_text.QUOTED_NAME}", _blank("''"), sql)
-
-
-def _blank(ends: str) -> Callable[[re.Match], str]:
-    return lambda found: ends[0] + "_" * (len(found.group()) - 2) + ends[1]
+    return sql_text.split_top_level(condition, rf"\b{word}\b")
 
 
 def _plain(name: str) -> str:

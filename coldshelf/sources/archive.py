@@ -15,7 +15,7 @@ adds files, and nothing that it wrote can be seen until its manifest exists.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import or_
@@ -29,7 +29,7 @@ from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER, column
 from coldshelf.functions.documents import format_yaml, parse_yaml
 from coldshelf.functions.paths import file_name
-from coldshelf.operators.relational import first_per_key, summarize
+from coldshelf.operators.relational import distinct_keys, first_per_key, summarize
 from coldshelf.plans.book import Book
 from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, require_valid
 from coldshelf.plans.selection import Selection
@@ -217,25 +217,19 @@ class Archive:
         self._run_file(run, _RUN_FILE).publish_text(json.dumps(asdict(run)))
         return run
 
-    def ids(self, run: Run, chapter: str) -> DataFrame:
-        """The distinct ids, as `OWNER`, that a run selected for a chapter."""
-        entries = self._catalog.read_staged(run.entries)
-        return entries.where(F.col("chapters") == chapter).select(F.col("id").alias(OWNER))
+    def ids(self, run: Run, *chapters: str) -> DataFrame:
+        """The distinct ids, as `OWNER`, that a run selected for the given chapters."""
+        entries = self._catalog.read_staged(run.entries).where(F.col("chapters").isin(*chapters))
+        ids = entries.select("id").toDF(OWNER)
+        return ids if len(chapters) == 1 else distinct_keys(ids, OWNER)
 
     def write(self, run: Run, dump: Dump, rows: DataFrame) -> None:
         """Store the rows of one dump, unless an earlier attempt at this run already has."""
         rows = rows.withColumn(RUN, F.lit(run.number))
-        folders = []
         if OWNER in rows.columns:
-            folders = [BUCKET]
             rows = rows.withColumn(BUCKET, _bucket_of(F.col(OWNER), run.buckets))
-            if run.buckets > 1:
-                # Unlike a repartition, a rebalance spreads a huge id over many tasks and files.
-                rows = rows.hint("rebalance", BUCKET)
-            rows = rows.sortWithinPartitions(BUCKET, OWNER)
-        elif dump.kind == MEMBERS:
-            rows = rows.sortWithinPartitions(TABLE_NAME)
-        self.table(dump).append(rows, str(run.number), folders)
+        folders = [BUCKET] if BUCKET in rows.columns else []
+        self.table(dump).append(_laid_out(dump, rows, run.buckets), str(run.number), folders)
 
     def written(self, run: Run, dump: Dump) -> DataFrame:
         """Read back exactly what `write` was given."""
@@ -251,7 +245,7 @@ class Archive:
         keeps_dumps = earlier is not None and book.by_id and earlier["apiVersion"] == book.version
         kept = earlier["archive"] if keeps_dumps else {}
         catalog = kept if run.extends else {}
-        all_dumps = [*dumps, *(Dump(**dump) for dump in catalog.get("dumps", []))]
+        all_dumps = [*dumps, *(Dump(**dump) for dump in kept.get("dumps", []))]
         state = {
             "identity": kept.get("identity", run.entries.name),
             "runs": [*kept.get("runs", []), {"number": run.number, "buckets": run.buckets}],
@@ -263,6 +257,20 @@ class Archive:
         self._run_file(run, MANIFEST_FILE).publish_text(format_yaml(manifest))
         self._manifest = manifest
 
+    def rewrite(self, dump: Dump, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Reduce a dump, in all its runs, to the rows that ``keep`` returns."""
+        table, buckets = self.table(dump), max(self.runs().values())
+        folders = [BUCKET] if BUCKET in table.read().columns else []
+        table.rewrite(lambda rows: _laid_out(dump, keep(rows), buckets), folders)
+
+    def rewrite_catalog(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        self._catalog.rewrite(keep)
+
+    def unused_folders(self) -> list[str]:
+        """Half-written and rewritten data that nothing reads. Ask only while no run is open."""
+        tables = [self._catalog, *map(self.table, self.dumps())]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def has_mark(self, run: Run, mark: str) -> bool:
         return self._run_file(run, mark).exists()
 
@@ -286,5 +294,15 @@ class Archive:
         return self._manifest
 
 
+def _laid_out(dump: Dump, rows: DataFrame, buckets: int) -> DataFrame:
+    """Order rows so that folders and Parquet statistics lead to one id or one member table."""
+    if OWNER not in rows.columns:
+        return rows.sortWithinPartitions(TABLE_NAME) if dump.kind == MEMBERS else rows
+    if buckets > 1:
+        # Unlike a repartition, a rebalance spreads a huge id over many tasks and files.
+        rows = rows.hint("rebalance", BUCKET)
+    return rows.sortWithinPartitions(BUCKET, OWNER)
+
+
 def _bucket_of(id_: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(id_), F.lit(buckets)).cast("int")

@@ -109,6 +109,10 @@ class Database(ABC):
     def delete(self, deletions: Sequence[Deletion]) -> None:
         """Delete rows in the given order. All matches are evaluated before anything changes."""
 
+    @abstractmethod
+    def truncate(self, table: str) -> None:
+        """Delete all rows of a table."""
+
     @abstractmethod
     def drop(self, table: str) -> None:
         """Remove a table from the database."""
@@ -146,5 +150,5 @@ def database_named(databases: Databases, name: str) -> Database:
     if isinstance(databases, Database):
         return databases
     if name not in databases:
-        raise OptionError(f"the book needs the database {name!r}")
+        raise OptionError(f"{name!r} is none of the databases {sorted(databases)}")
     return databases[name]

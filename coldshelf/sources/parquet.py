@@ -112,6 +112,9 @@ class ParquetDatabase(Database):
         for table, segment in zip(tables, rewritten, strict=True):
             self.stored(table).commit(segment, overwrite=True)
 
+    def truncate(self, table: str) -> None:
+        self.stored(table).overwrite(self.read(table).limit(0))
+
     def drop(self, table: str) -> None:
         self.stored(table).drop()
 

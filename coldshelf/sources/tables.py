@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.errors import TableError
 from coldshelf.operators.relational import first_per_key, union_all
+from coldshelf.session import run_together
 from coldshelf.sources.storage import Location
 
 SEGMENT = "shelf_segment"
@@ -98,6 +100,19 @@ class StoredTable:
             return 0
         return self.commit(self.stage(rows), batch=batch, overwrite=True)
 
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Replace every segment by its changed rows, in one step and keeping its batch label."""
+
+        def changed(segment: Segment) -> Segment:
+            staged = self.stage(change(self.read_staged(segment)), partition_by)
+            return replace(staged, batch=segment.batch)
+
+        latest = self._latest()
+        segments = run_together(self.folder.spark, (partial(changed, s) for s in latest.segments))
+        self._publish(replace(latest, number=latest.number + 1, segments=tuple(segments)))
+
     def drop(self) -> None:
         self._publish(_Commit(self._latest().number + 1))
 
