@@ -26,6 +26,9 @@ except ImportError:
 
 LEAVES = "array<struct<key: string, kind: string, text_value: string, number_value: double>>"
 
+# The native parser is ten times faster, but a longer text could nest deeply enough to crash it.
+LONGEST_NATIVE_YAML = 8192
+
 _YAML_TAG = "tag:yaml.org,2002:"
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -38,7 +41,8 @@ def parse_yaml(text: str, *, typed: bool = True) -> Any:
     _require_yaml()
     as_written = ["timestamp", "binary", "value"] + ([] if typed else ["int", "float", "bool"])
     try:
-        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(text)
+        is_short = len(text) <= LONGEST_NATIVE_YAML
+        loader = (yaml.CSafeLoader if is_short and yaml.__with_libyaml__ else yaml.SafeLoader)(text)
         loader.yaml_constructors = {
             **loader.yaml_constructors,
             **{_YAML_TAG + tag: _written_text for tag in as_written},

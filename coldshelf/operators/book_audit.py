@@ -21,10 +21,10 @@ RUN_ORDER = (m.SIZE_FILE, m.SELECT_FILE, m.BACKUP_FILE, m.DELETE_FILE)
 ROW_TEMPLATES = (m.SIZE_FILE, m.BACKUP_FILE, m.DELETE_FILE)
 TABLE_TEMPLATES = (m.SELECT_FILE,)
 
-_STEPS = "array<struct<name: string, type: string>>"
+_STEPS = "array<struct<name: string, type: string, is_inline: boolean>>"
 _OUTLINE = (
     f"struct<verdict: string, api_version: string, hooks: {_STEPS},"
-    f" chapters: array<struct<name: string, db: string, steps: {_STEPS}>>>"
+    f" chapters: array<struct<name: string, db: string, is_inline: boolean, steps: {_STEPS}>>>"
 )
 
 
@@ -75,7 +75,10 @@ def restore_order(files: DataFrame) -> DataFrame:
 
 
 def missing_templates(files: DataFrame) -> DataFrame:
-    """Each ``book`` and ``path`` that a sound manifest calls for but the folder lacks."""
+    """Each ``book`` and ``path`` that a sound manifest calls for but the folder lacks.
+
+    An index or a step that is written out in the manifest needs no templates.
+    """
     chapter_folder = F.concat(F.lit("chapters/"), "chapter")
 
     def templates_of(step: Column) -> Column:
@@ -84,9 +87,10 @@ def missing_templates(files: DataFrame) -> DataFrame:
         names = F.when(is_table, F.lit(list(TABLE_TEMPLATES))).otherwise(F.lit(list(ROW_TEMPLATES)))
         return F.transform(names, lambda name: F.concat_ws("/", parent, step["name"], name))
 
-    index = F.concat_ws("/", chapter_folder, F.lit(m.INDEX_FILE))
-    paths = F.array_append(F.flatten(F.transform(F.concat("steps", "hooks"), templates_of)), index)
-    needed = _chapters(files).select("book", F.explode(paths).alias("path")).distinct()
+    index = F.when(~F.col("is_inline"), F.concat_ws("/", chapter_folder, F.lit(m.INDEX_FILE)))
+    steps = F.filter(F.concat("steps", "hooks"), lambda step: ~step["is_inline"])
+    paths = F.array_append(F.flatten(F.transform(steps, templates_of)), index)
+    needed = _chapters(files).select("book", F.explode(paths).alias("path")).dropna().distinct()
     return needed.join(files, ["book", "path"], "left_anti")
 
 
@@ -141,20 +145,21 @@ def _outlines(files: DataFrame) -> DataFrame:
     )
 
 
-def _outline(text: str) -> dict:
+def _outline(text: str) -> tuple:
     manifest = m.read_manifest(text)
     verdict = m.manifest_verdict(manifest)
     if verdict != m.OK:
-        return {"verdict": verdict}
-    return {
-        "verdict": verdict,
-        "api_version": manifest["apiVersion"],
-        "hooks": [{"name": hook["name"], "type": m.HOOK} for hook in manifest.get("hook") or ()],
-        "chapters": [
-            {"name": name, "db": chapter["db"], "steps": chapter["queries"]}
-            for name, chapter in manifest["chapters"].items()
-        ],
-    }
+        return verdict, None, None, None
+    chapters = [
+        (name, chapter["db"], "index" in chapter, [_step(q, q["type"]) for q in chapter["queries"]])
+        for name, chapter in manifest["chapters"].items()
+    ]
+    hooks = [_step(hook, m.HOOK) for hook in manifest.get("hook") or ()]
+    return verdict, manifest["apiVersion"], hooks, chapters
+
+
+def _step(entry: dict, kind: str) -> tuple:
+    return entry["name"], kind, "rows" in entry
 
 
 def _chapters(files: DataFrame) -> DataFrame:
@@ -168,6 +173,7 @@ def _chapters(files: DataFrame) -> DataFrame:
             (F.col("place") + 1).alias("chapter_no"),
             F.col("chapter.name").alias("chapter"),
             "chapter.db",
+            "chapter.is_inline",
             "chapter.steps",
         )
     )

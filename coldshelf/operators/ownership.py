@@ -20,6 +20,7 @@ from coldshelf.plans.templates import Fragment, run_template
 from coldshelf.sources.database import MATCH_VALUE, TABLE_NAME, Database, Match
 
 _OTHER_OWNER = "shelf_other_id"
+_IN_ID_LIST = r"(?i)(\bNOT\s+)?\bIN\s*\(\s*\{\{\s*ID_LIST\s*\}\}\s*\)"
 
 
 def as_ids(rows: DataFrame, name: str = "id") -> DataFrame:
@@ -110,9 +111,8 @@ def _link_match(source: Database, link: Link, parents: DataFrame) -> Match:
 
 def _sql_by_id(source: Database, rule: SqlRows, ids: DataFrame) -> DataFrame:
     """Run free SQL once per id as a lateral subquery, if Spark can make an equi-join of it."""
-    lateral = (
-        f"SELECT ids.{OWNER}, owned.* FROM ({{{{ALL_IDS}}}}) ids, LATERAL ({rule.sql}\n) owned"
-    )
+    sql = re.sub(_IN_ID_LIST, lambda found: found[0] if found[1] else "= {{ID}}", rule.sql)
+    lateral = f"SELECT ids.{OWNER}, owned.* FROM ({{{{ALL_IDS}}}}) ids, LATERAL ({sql}\n) owned"
     one_id = Fragment(f"ids.{OWNER}")
     advice = f"state its owner columns or links in the manifest: {rule.sql}"
     try:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from operator import or_
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.errors import TableError
+from coldshelf.errors import KeyConflictError, TableError
 from coldshelf.functions.columns import OWNER, comparable_row
 from coldshelf.operators.backup import read_table_dump
 from coldshelf.operators.conflicts import OnConflict, resolve
+from coldshelf.operators.receipts import Receipt
 from coldshelf.operators.relational import first_per_key, having_keys, lacking_keys, union_all
 from coldshelf.plans.book import Book, Ownership
 from coldshelf.plans.manifest import HOOK, PARTIAL, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
+from coldshelf.session import run_together
 from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump, Share
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.schemas import fit_by_position
@@ -35,15 +36,15 @@ _CHAPTER = "shelf_chapter"
 _ROW = "shelf_row"
 _IS_BACK = "shelf_is_back"
 _HOLDER = [OWNER, _CHAPTER]
-_COPY = [TABLE_NAME, RUN, _CHAPTER]
+_STEP = "shelf_step"
+_COPY = [TABLE_NAME, RUN, _CHAPTER, _STEP]
 
 
 class Unit(NamedTuple):
-    """A table, or the tables of a table step, restored at one point from all chapters."""
+    """A table that is restored from all chapters at once. No name stands for all whole tables."""
 
     db: str
     name: str
-    is_table_step: bool
 
 
 @dataclass
@@ -58,34 +59,11 @@ class RestoreReport:
     skipped: dict[str, DataFrame] = field(default_factory=dict)
     notes: list[str] = field(default_factory=list)
 
-    def count(self, table: str, rows: int) -> None:
-        self.rows_written[table] = self.rows_written.get(table, 0) + rows
-
     def note(self, text: str) -> None:
         log.warning(text)
         self.notes.append(text)
 
 
-@dataclass(frozen=True)
-class _Receipt:
-    """Says which dumps a table has received. It is stored in the same step as their rows."""
-
-    backup: str
-    last_run: int
-    options: dict[str, Any]
-    policy: str
-    share: Sequence[int] = (0, 1)
-
-    def label(self, step: str = "") -> str:
-        return f"restore {json.dumps(asdict(self))}{step}"
-
-    def covers(self, catalog: DataFrame) -> Column:
-        id_ = F.col("id")
-        is_selected = Selection.of(**self.options).condition(catalog, id_, F.col("created_at"))
-        covered = is_selected & Share(*self.share).holds(id_) & (F.col(RUN) <= self.last_run)
-        return F.coalesce(covered, F.lit(False))
-
-
 def restore(
     destination: str,
     name: str,
@@ -98,9 +76,10 @@ def restore(
 ) -> RestoreReport:
     """Bring back the selected ids of the backup ``name`` below ``destination``.
 
-    Parents come before children, and a row that several ids share comes back once. Each table
-    remembers which dumps it has received. A stopped restore can therefore be started again, and
-    overlapping restores double nothing, even in tables without a key.
+    All tables are checked before the first is written. Parents come before children, and a row
+    that several ids share comes back once. Each table remembers which dumps it has received. A
+    stopped restore can therefore be started again, and overlapping restores double nothing, even
+    in tables without a key.
 
     :param selection: only its strongest option counts. A combined backup ignores it.
     :param on_conflict: the policy for tables that have a key.
@@ -110,25 +89,28 @@ def restore(
     """
     any_target = targets if isinstance(targets, Database) else next(iter(targets.values()))
     archive = Archive(any_target.spark, destination, name)
-    book, report = archive.book(), RestoreReport()
+    book, policy, report = archive.book(), OnConflict(on_conflict), RestoreReport()
     if not book.by_id and selection != EVERYTHING:
         report.note(f"{name!r} holds all ids together; dates, ids and custom options are ignored")
         selection = EVERYTHING
-    runs = archive.runs()
-    options = selection.strongest().as_options()
-    receipt = _Receipt(archive.identity(), max(runs), options, OnConflict(on_conflict))
+    runs, options = archive.runs(), selection.strongest().as_options()
     waves = (waves or max(runs.values()) // BUCKETS_PER_WAVE or 1) if book.by_id else 1
 
-    job = _Restore(archive, book, receipt, waves, again, report)
-    for unit in restore_order(book):
+    def plan(unit: Unit) -> list[_Write]:
         chapters = {chapter.name for chapter in book.chapters if chapter.db == unit.db}
-        dumps = [
-            dump
-            for dump in archive.dumps(step=unit.name)
-            if dump.chapter in chapters and (dump.kind not in (PARTIAL, HOOK)) == unit.is_table_step
-        ]
-        bring_back = job.whole_tables if unit.is_table_step else job.rows
-        bring_back(dumps, database_named(targets, unit.db))
+        dumps = [d for d in archive.dumps() if d.chapter in chapters and _unit_name(d) == unit.name]
+        receipt = Receipt(archive.identity(), max(runs), options, policy, unit.name)
+        task = (archive, dumps, database_named(targets, unit.db), receipt, again, report)
+        return list(_Rows(*task).writes(waves) if unit.name else _Tables(*task).writes())
+
+    units = restore_order(book)
+    plans = run_together(archive.spark, (partial(plan, unit) for unit in units))
+    for unit, writes in zip(units, plans, strict=True):
+        target = database_named(targets, unit.db)
+        for write in writes:
+            store = target.upsert if write.replaces else target.append
+            count = store(write.table, write.rows, None if again else write.receipt.label())
+            report.rows_written[write.table] = report.rows_written.get(write.table, 0) + count
     return report
 
 
@@ -145,7 +127,8 @@ def restore_order(book: Book) -> list[Unit]:
     order: list[Unit] = []
     for chapter in book.chapters:
         steps = sorted(chapter.steps, key=lambda step: book.by_id and step.type == TABLE)
-        units = [Unit(chapter.db, s.name, s.type == TABLE) for s in [*book.hooks[::-1], *steps]]
+        names = ("" if step.type == TABLE else step.name for step in [*book.hooks[::-1], *steps])
+        units = [Unit(chapter.db, name) for name in names]
         for place, unit in enumerate(units):
             if unit not in order:
                 followers = [order.index(later) for later in units[place:] if later in order]
@@ -153,186 +136,190 @@ def restore_order(book: Book) -> list[Unit]:
     return order
 
 
-@dataclass(frozen=True)
-class _Restore:
-    """One call of `restore`.
+def _unit_name(dump: Dump) -> str:
+    return dump.table if dump.kind in (PARTIAL, HOOK) else ""
 
-    Which copy of a row to take is decided on keys and ids alone. The full rows then pass through
-    a single semi join against that decision.
-    """
+
+class _Write(NamedTuple):
+    table: str
+    rows: DataFrame
+    receipt: Receipt
+    replaces: bool = False
+
+
+@dataclass(frozen=True)
+class _Task:
+    """The dumps of one `Unit`, and where and how they are to be restored."""
 
     archive: Archive
-    book: Book
-    receipt: _Receipt
-    waves: int
+    dumps: list[Dump]
+    target: Database
+    receipt: Receipt
     again: bool
     report: RestoreReport
 
-    def rows(self, dumps: list[Dump], target: Database) -> None:
-        table, key = dumps[0].table, target.key(dumps[0].table)
+
+class _Rows(_Task):
+    """Plans the restore of a step or hook.
+
+    Which copy of a row to take is decided on claims, which pair a row's identity with a dump that
+    holds it. The full rows then pass through a single semi join against that decision.
+    """
+
+    def writes(self, waves: int) -> Iterator[_Write]:
+        table = self.receipt.table
+        key, by_id = self.target.key(table), self.archive.book().by_id
         replaces = bool(key) and self.receipt.policy == OnConflict.OVERWRITE
-        waves = 1 if replaces else self.waves
-        due = [replace(self.receipt, share=[number, waves]) for number in range(waves)]
-        received = self._received(target, table, any_policy=not key)
-        due = [receipt for receipt in due if receipt not in received]
-        self.report.count(table, 0)
-        if not due or (received and not self.book.by_id):
+        waves = 1 if replaces else waves
+        received = self._received(any_policy=not key)
+        shares = (replace(self.receipt, share=Share(number, waves)) for number in range(waves))
+        due = [receipt for receipt in shares if receipt not in received]
+        if not due or (received and not by_id):
+            self.report.note(f"table {table!r} has received these dumps before")
             return
 
-        live = target.read(table) if target.has_table(table) else None
+        live = self.target.read(table) if self.target.has_table(table) else None
         ids = _named_ids([self.receipt, *received])
-        everything = self._read(dumps, live, ids)
-        identity = self._identity(dumps, everything, key)
+        everything = self._read(live, ids)
+        identity = self._identity(everything, key)
         chosen = None
-        if self.book.by_id or len(dumps) > 1 or (key and live is not None):
+        if by_id or len(self.dumps) > 1 or (key and live is not None):
             claims = self._claims(everything.select(identity.alias(_ROW), *_HOLDER), received)
             if key:
                 live_keys = None if live is None else live.select(identity.alias(_ROW))
-                chosen = self._choose_keys(claims, live_keys, table, len(dumps), bool(received))
+                chosen = self._choose_by_key(claims, live_keys, is_resumed=bool(received))
             else:
-                chosen = _choose_holders(claims)
+                chosen = _choose_without_key(claims)
             chosen = materialize(chosen) if len(due) > 1 else chosen
 
-        write = target.upsert if replaces else target.append
         for receipt in due:
-            rows = everything if waves == 1 else self._read(dumps, live, ids, Share(*receipt.share))
+            rows = everything if waves == 1 else self._read(live, ids, receipt.share)
             if chosen is not None:
                 rows = rows.withColumn(_ROW, identity).join(chosen, [_ROW, *_HOLDER], "left_semi")
-            label = None if self.again else receipt.label()
-            self.report.count(table, write(table, rows.drop(_ROW, *_HOLDER), label))
+            yield _Write(table, rows.drop(_ROW, *_HOLDER), receipt, replaces)
 
-    def whole_tables(self, dumps: list[Dump], target: Database) -> None:
-        """Restore each table that a selected id names, unless the target has one of that name."""
-        names, listings, members = (
-            [dump for dump in dumps if dump.kind == kind] for kind in (NAMES, LISTING, MEMBERS)
-        )
-        if members:
-            self._members(listings, members, target)
-        if not names:
-            return
-        for table, run, chapter in sorted(self._newest_copies(names).select(_COPY).collect()):
-            if target.has_table(table):
-                self.report.note(f"table {table!r} exists and is left as it is")
-                continue
-            stored = self.archive.read(Dump(chapter, names[0].step, WHOLE, table))
-            rows = stored.where(F.col(RUN) == run).drop(RUN)
-            self.report.count(table, target.append(table, rows))
-
-    def _members(self, listings: list[Dump], members: list[Dump], target: Database) -> None:
-        """Add members to a family. They are listed only after their rows are in."""
-        wanted = self._newest_copies(listings)
-        if target.has_table(listings[0].table):
-            wanted = lacking_keys(wanted, target.members(), TABLE_NAME)
-        wanted = materialize(wanted)
-        rows = having_keys(self._stack(members), wanted, *_COPY)
-        label = None if self.again else self.receipt.label(f" {members[0].step}")
-        for table, part in ((members[0].table, rows), (listings[0].table, wanted)):
-            self.report.count(table, target.append(table, part.drop(RUN, *_HOLDER), label))
-
-    def _newest_copies(self, names: list[Dump]) -> DataFrame:
-        """For each table that a selected id names, the naming row of the latest run."""
-        catalog = self.archive.catalog()
-        entries = catalog.where(self.receipt.covers(catalog)).select("id", "chapters")
-        named = self._stack(names).join(entries.toDF(*_HOLDER), _HOLDER, "left_semi")
-        return first_per_key(named, [TABLE_NAME], F.desc(RUN), *_HOLDER)
-
-    def _received(self, target: Database, table: str, any_policy: bool) -> list[_Receipt]:
-        """Earlier restores from this backup. Under another policy a skipped dump gets a new try."""
-        labels = () if self.again else target.batches(table)
-        receipts = (
-            _Receipt(**json.loads(label.removeprefix("restore ")))
-            for label in labels
-            if label.startswith("restore {") and label.endswith("}")
-        )
+    def _received(self, any_policy: bool) -> list[Receipt]:
+        """Earlier restores of this backup. Under another policy a skipped dump gets a new try."""
+        labels = () if self.again else self.target.batches(self.receipt.table)
         return [
             receipt
-            for receipt in receipts
-            if receipt.backup == self.receipt.backup
+            for receipt in Receipt.from_labels(labels)
+            if (receipt.backup, receipt.table) == (self.receipt.backup, self.receipt.table)
             and (any_policy or receipt.policy == self.receipt.policy)
         ]
 
-    def _stack(self, dumps: list[Dump]) -> DataFrame:
-        return union_all(
-            self.archive.read(dump).withColumn(_CHAPTER, F.lit(dump.chapter)) for dump in dumps
-        )
-
     def _read(
-        self,
-        dumps: list[Dump],
-        live: DataFrame | None,
-        ids: set[str] | None,
-        share: Share | None = None,
+        self, live: DataFrame | None, ids: set[str] | None, share: Share | None = None
     ) -> DataFrame:
         """The dumps' rows with the names and types of the live table, and who holds them."""
         parts = []
-        for dump in dumps:
+        for dump in self.dumps:
             rows = self.archive.read(dump, ids, share).drop(RUN)
-            if not self.book.by_id:
+            if OWNER not in rows.columns:
                 rows = rows.withColumn(OWNER, F.lit(dump.chapter))
             if live is not None:
                 rows = fit_by_position(rows, live.schema, carry=[OWNER])
             parts.append(rows.withColumn(_CHAPTER, F.lit(dump.chapter)))
         return union_all(parts)
 
-    def _identity(self, dumps: list[Dump], rows: DataFrame, key: list[str]) -> Column:
+    def _identity(self, rows: DataFrame, key: list[str]) -> Column:
         """What tells one archived row from another, across dumps.
 
         Without a key that is the whole row. But rows that agree in the columns which decide their
         ownership lie in the same dumps, if these come from one run, and can be chosen together.
         """
         names = [name for name in rows.columns if name not in _HOLDER]
-        if key:
-            if not set(key) <= set(names):
-                raise TableError(f"the dumps of {dumps[0].table!r} lack its key {key}")
-            return comparable_row(rows, key)
-        rules = {
-            step.rows
-            for chapter in self.book.chapters
-            for step in self.book.steps_and_hooks(chapter)
-            if step.name == dumps[0].step
-        }
-        stored = self.archive.read(dumps[0]).drop(OWNER, RUN).columns
-        rule = rules.pop()
-        is_uniform = not rules and len(self.archive.runs()) == 1 and isinstance(rule, Ownership)
+        if not set(key) <= set(names):
+            raise TableError(f"the dumps of {self.receipt.table!r} lack its key {key}")
+        if key or len(self.archive.runs()) > 1:
+            return comparable_row(rows, key or names)
+        book = self.archive.book()
+        steps = (step for chapter in book.chapters for step in book.steps_and_hooks(chapter))
+        rule, *other_rules = {step.rows for step in steps if step.name == self.receipt.table}
+        stored = self.archive.read(self.dumps[0]).drop(OWNER, RUN).columns
+        is_uniform = isinstance(rule, Ownership) and not other_rules
         if is_uniform and set(rule.deciding_columns) <= set(stored):
             names = [names[stored.index(name)] for name in rule.deciding_columns]
         return comparable_row(rows, names)
 
-    def _claims(self, claims: DataFrame, received: list[_Receipt]) -> DataFrame:
+    def _claims(self, claims: DataFrame, received: list[Receipt]) -> DataFrame:
         """Keep the claims of selected dumps, and of those that the table already has."""
-        if not self.book.by_id:
+        if not self.archive.book().by_id:
             return claims.withColumn(_IS_BACK, F.lit(False))
         catalog = self.archive.catalog()
         is_back = reduce(or_, (receipt.covers(catalog) for receipt in received), F.lit(False))
         entries = catalog.where(self.receipt.covers(catalog) | is_back)
-        return claims.join(
-            entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK), _HOLDER
-        )
+        holders = entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK)
+        return claims.join(holders, _HOLDER)
 
-    def _choose_keys(
-        self, claims: DataFrame, live: DataFrame | None, table: str, dumps: int, is_resumed: bool
+    def _choose_by_key(
+        self, claims: DataFrame, live_keys: DataFrame | None, is_resumed: bool
     ) -> DataFrame:
-        if dumps > 1:
+        table = self.receipt.table
+        if len(self.dumps) > 1:
             claims = first_per_key(claims, [_ROW, OWNER], F.desc(_IS_BACK), _CHAPTER)
         pending = claims.where(~F.col(_IS_BACK))
         if is_resumed:
             # A shared row that came back with another id is no conflict.
-            restored = claims.where(F.col(_IS_BACK)).join(live, _ROW, "left_semi")
+            restored = claims.where(F.col(_IS_BACK)).join(live_keys, _ROW, "left_semi")
             pending = lacking_keys(pending, restored, _ROW)
-        resolution = resolve(pending, live, [_ROW], OnConflict(self.receipt.policy), table)
+        try:
+            resolution = resolve(pending, live_keys, [_ROW], OnConflict(self.receipt.policy), table)
+        except KeyConflictError as error:
+            conflicts = error.conflicts.select(f"{_ROW}.*", "*").drop(_ROW)
+            raise KeyConflictError(table, conflicts) from None
         self.report.skipped[table] = resolution.skipped.withColumnRenamed(OWNER, "id")
         return resolution.rows.select(_ROW, *_HOLDER)
 
 
-def _named_ids(receipts: list[_Receipt]) -> set[str] | None:
+class _Tables(_Task):
+    """Plans the restore of each table that a selected id names and the target does not have."""
+
+    def writes(self) -> Iterator[_Write]:
+        names, listings, members = (
+            [dump for dump in self.dumps if dump.kind == kind] for kind in (NAMES, LISTING, MEMBERS)
+        )
+        if listings:
+            wanted = self._newest_copies(listings)
+            if self.target.has_table(listings[0].table):
+                wanted = lacking_keys(wanted, self.target.members(), TABLE_NAME)
+            wanted = materialize(wanted)
+            rows = having_keys(self._stack(members), wanted, *_COPY)
+            # A member is listed only after its rows are in.
+            yield _Write(members[0].table, rows.drop(RUN, _CHAPTER, _STEP), self.receipt)
+            yield _Write(listings[0].table, wanted.drop(RUN, *_HOLDER, _STEP), self.receipt)
+
+        copies = self._newest_copies(names).select(_COPY).collect() if names else []
+        for table, run, chapter, step in sorted(copies):
+            if self.target.has_table(table):
+                self.report.note(f"table {table!r} exists and is left as it is")
+                continue
+            stored = self.archive.read(Dump(chapter, step, WHOLE, table))
+            yield _Write(table, stored.where(F.col(RUN) == run).drop(RUN), self.receipt)
+
+    def _newest_copies(self, names: list[Dump]) -> DataFrame:
+        """For each table that a selected id names, the naming row of the latest run."""
+        catalog = self.archive.catalog()
+        entries = catalog.where(self.receipt.covers(catalog)).select("id", "chapters")
+        named = self._stack(names).join(entries.toDF(*_HOLDER), _HOLDER, "left_semi")
+        return first_per_key(named, [TABLE_NAME], F.desc(RUN), *_HOLDER, _STEP)
+
+    def _stack(self, dumps: list[Dump]) -> DataFrame:
+        return union_all(
+            self.archive.read(d).withColumns({_CHAPTER: F.lit(d.chapter), _STEP: F.lit(d.step)})
+            for d in dumps
+        )
+
+
+def _named_ids(receipts: list[Receipt]) -> set[str] | None:
     """The ids, if they are few and all given by name, so that only their folders are opened."""
     lists = [receipt.options["ids"] for receipt in receipts]
     ids = None if None in lists else set().union(*lists)
     return ids if ids and len(ids) <= MAX_NAMED_IDS else None
 
 
-def _choose_holders(claims: DataFrame) -> DataFrame:
-    """For each row of a table without a key, pick the one dump to take it and its repeats from."""
+def _choose_without_key(claims: DataFrame) -> DataFrame:
+    """For each row, pick the one dump to take it and its repeats from."""
     holders = claims.groupBy(_ROW, *_HOLDER, _IS_BACK).count()
     best = first_per_key(holders, [_ROW], F.desc(_IS_BACK), F.desc("count"), *_HOLDER)
     return best.where(~F.col(_IS_BACK)).select(_ROW, *_HOLDER)

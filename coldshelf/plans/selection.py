@@ -63,10 +63,8 @@ class Selection:
         return replace(self, end=self.end or _moment(now or datetime.now(timezone.utc)))
 
     def with_default_dates(self, defaults: Selection) -> Selection:
-        """Fall back on the dates of a manifest, unless a start is given."""
-        if self.start:
-            return self
-        return replace(self, start=defaults.start, end=self.end or defaults.end)
+        """Take each bound that is not given from the dates of a manifest."""
+        return replace(self, start=self.start or defaults.start, end=self.end or defaults.end)
 
     def strongest(self) -> Selection:
         """Keep only the option that decides a restore: dates beat ids, ids beat custom values."""

@@ -33,7 +33,7 @@ _SELECT = (
 _HOLDS_ID = rf"{_COLUMN}(?:\s+IN\s*\(\s*\{{\{{\s*ID_LIST\s*\}}\}}\s*\)|\s*=\s*{_THE_ID})"
 _ANY_HOLDS_ID = rf"{_THE_ID}\s+IN\s*\(((?:\s*{_COLUMN}\s*,)*\s*{_COLUMN}\s*)\)"
 _IN_SUBQUERY = rf"{_COLUMN}\s+IN\s*(\(.*\))"
-_BEYOND_A_FILTER = r"\b(?:SELECT|GROUP|HAVING|ORDER|LIMIT|OFFSET|FETCH|UNION|EXCEPT|INTERSECT)\b"
+_NOT_PLAIN = r"\b(?:CASE|SELECT|GROUP|HAVING|ORDER|LIMIT|OFFSET|FETCH|UNION|EXCEPT|INTERSECT)\b"
 
 
 def load_book(spark: SparkSession, path: str) -> Book:
@@ -135,7 +135,7 @@ def _ownership(sql: str) -> tuple[Ownership, str | None] | None:
     parts = [condition] if len(_split(condition, "OR")) > 1 else _split(condition, "AND")
     on_ids = [part for part in parts if placeholders(part)]
     where = " AND ".join(part.strip() for part in parts if part not in on_ids)
-    if len(on_ids) != 1 or re.search(_BEYOND_A_FILTER, sql_text.hide_quoted(where), re.I):
+    if len(on_ids) != 1 or re.search(_NOT_PLAIN, sql_text.hide_quoted(where), re.I):
         return None
 
     owners, links = [], []

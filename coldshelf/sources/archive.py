@@ -15,6 +15,7 @@ adds files, and nothing that it wrote can be seen until its manifest exists.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -28,13 +29,12 @@ from pyspark.sql import functions as F
 from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER, column
 from coldshelf.functions.documents import format_yaml, parse_yaml
-from coldshelf.functions.paths import file_name
 from coldshelf.operators.relational import distinct_keys, first_per_key, summarize
 from coldshelf.plans.book import Book
 from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, require_valid
 from coldshelf.plans.selection import Selection
 from coldshelf.sources.database import TABLE_NAME
-from coldshelf.sources.files import list_files
+from coldshelf.sources.files import find_files
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import Segment, StoredTable
 
@@ -119,13 +119,11 @@ class Archive:
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> Archive:
         """Open the first backup whose manifest lies anywhere below ``folder``."""
-        key = F.col("object_key")
-        is_manifest = (file_name(key) == MANIFEST_FILE) & key.rlike(r"(?:\A|/)runs/[0-9]+/[^/]+\z")
-        path = list_files(spark, folder).where(is_manifest).agg(F.min(key)).first()[0]
-        if path is None:
-            raise ArchiveError(f"there is no finished backup below {folder}")
-        destination, name, *_ = (Location(spark, folder) / path).qualified().rsplit("/", 4)
-        return cls(spark, destination, unquote(name))
+        paths = find_files(spark, folder, MANIFEST_FILE) if Location(spark, folder).exists() else []
+        for path in paths:
+            if found := re.fullmatch(r"(.*)/([^/]+)/runs/[0-9]+/[^/]+", path):
+                return cls(spark, found[1], unquote(found[2]))
+        raise ArchiveError(f"there is no finished backup below {folder}")
 
     def manifest(self) -> dict[str, Any]:
         """The manifest of the newest run that was finished when it was first asked for."""

@@ -23,6 +23,7 @@ _CSV_FORMAT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,12 +33,14 @@ _CSV_FORMAT = {
 def write_csv(rows: DataFrame, folder: str) -> bool:
     """Write CSV files with a header to a new folder. An empty result is reported, not written.
 
-    Null is an empty field, and empty text a quoted empty field. Returns whether there were rows.
+    Null is an empty field, and empty text a quoted empty field. A single column gets an empty one
+    beside it, because a null would otherwise be a blank line, which Spark skips. Returns whether
+    there were rows.
     """
     if not _has_rows(rows, folder):
         return False
     texts = rows.select([to_text(column(f.name), f.dataType).alias(f.name) for f in rows.schema])
-    texts.write.options(
+    texts.to(_text_columns(rows.schema)).write.options(
         **_CSV_FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_CSV_FILE
     ).csv(folder)
     return True
@@ -45,7 +48,7 @@ def write_csv(rows: DataFrame, folder: str) -> bool:
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or an unreadable value fails the job."""
-    texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    texts = _text_columns(schema)
     # Spark takes an empty field for the null marker, and then any text equal to the marker for
     # null. Only a marker that no value can equal keeps null and empty text apart.
     reader = spark.read.schema(texts).options(**_CSV_FORMAT, nullValue=uuid.uuid4().hex)
@@ -81,6 +84,11 @@ def _has_rows(rows: DataFrame, folder: str) -> bool:
     return True
 
 
+def _text_columns(schema: T.StructType) -> T.StructType:
+    names = schema.names if len(schema) > 1 else [*schema.names, f"{schema.names[0]}_padding"]
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def _strictly_typed(field: T.StructField) -> Column:
     text = column(field.name)
     if isinstance(field.dataType, T.StringType):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files at any depth as ``object_key``, ``size_bytes`` and ``modified_at`` (UTC).
 
     Keys are relative to the folder. No file is opened. As everywhere in Spark, names that start
-    with '_' or '.' are hidden, and so are empty files; to audit a bucket for those, give the
-    operators the bucket's inventory report instead.
+    with '_' or '.' are hidden, and an empty file has no time. For a bucket with many millions of
+    objects, give the operators the bucket's inventory report instead.
     """
     modified_at = F.timestamp_add(
         "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
     )
-    return _files(spark, [folder]).select(
+    return _all_files(spark, folder).select(
         _relative(F.col("path"), Location(spark, folder)).alias("object_key"),
         F.col("length").alias("size_bytes"),
         modified_at.alias("modified_at"),
     )
 
 
+def find_files(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The full paths of the files with this name at any depth, in order."""
+    return sorted(map(unquote, _files(spark, [folder], pathGlobFilter=name).inputFiles()))
+
+
 def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row with ``size_bytes`` for each visible file at or below the given paths."""
     return _files(spark, paths).select(F.col("length").alias("size_bytes"))
@@ -37,7 +44,7 @@ def read_book_folders(spark: SparkSession, shelf: str) -> DataFrame:
     """Read a folder that holds one folder per book as ``book``, ``path`` and ``content``."""
     key = _relative(F.col("path"), Location(spark, shelf))
     return (
-        _files(spark, [shelf])
+        _all_files(spark, shelf)
         .where(key.contains("/"))
         .select(
             top_folder(key).alias("book"),
@@ -59,14 +66,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     splits = (
         lines.groupBy("uri", "split")
         .count()
         .select(
             "uri",
             "split",
-            _relative(decoded, Location(spark, path)).alias("file"),
+            _relative(_decoded(F.col("uri")), Location(spark, path)).alias("file"),
             F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("lines_before"),
         )
     )
@@ -78,8 +84,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def _files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True, **options)
+
+
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark lists empty files but does not scan them, so they are added from its listing."""
+    scanned = _files(spark, [folder])
+    listed = pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())})
+    return (
+        spark.createDataFrame(listed)
+        .select(_decoded(F.col("uri")).alias("path"))
+        .join(scanned, "path", "left")
+        .fillna({"length": 0})
+        .withColumn("content", F.coalesce("content", F.lit(b"")))
+    )
+
+
+def _decoded(uri: Column) -> Column:
+    """Spell a file's URI as its plain path is spelled."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
 
 
 def _relative(path: Column, folder: Location) -> Column:

@@ -1,14 +1,41 @@
-"""Comparing Spark results with DuckDB's and with plain Python values."""
+"""Writing small tables, staging crashes, and comparing results with DuckDB or plain values."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from coldshelf.sources.tables import StoredTable
+
+
+class CrashError(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crash_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` commits to a table through, and fail the next with its files written."""
+    commit, calls = StoredTable.commit, count()
+
+    def commit_or_crash(self: StoredTable, *args, **kwargs) -> int:
+        if self.folder.uri.endswith(f"/{table}") and next(calls) >= after:
+            raise CrashError
+        return commit(self, *args, **kwargs)
+
+    with mock.patch.object(StoredTable, "commit", commit_or_crash):
+        yield
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +47,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_table(folder: Path, name: str, schema: str, rows: Iterable[tuple]) -> None:
+    """Store rows as a plain Parquet file."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, arrow_schema), folder / f"{name}.parquet")
+
+
 def fetch(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return connection.execute(sql).fetchall()
