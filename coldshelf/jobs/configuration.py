@@ -82,6 +82,13 @@ def config_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distinct_entries(spark, data_dir).withColumns(typed).drop("value")
 
 
+def config_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of each effective setting that is a list, such as a site's alert channels."""
+    effective = settings.overlay(_entries(spark, data_dir))
+    items = F.posexplode(values.as_list(F.col("value"))).alias("position", "item")
+    return effective.select(*settings.SETTING, items).withColumn("position", F.col("position") + 1)
+
+
 def config_base64(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every setting in Base64, and in hexadecimal the bytes of those that are Base64 already."""
     value = F.col("value")

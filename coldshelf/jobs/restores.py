@@ -14,6 +14,7 @@ from coldshelf.operators.conflicts import OnConflict, key_conflicts, load_dumps
 from coldshelf.operators.contents import row_key
 from coldshelf.operators.history import dumps_in, dumps_of, state_as_of
 from coldshelf.operators.relational import (
+    balanced_join,
     count_per_key,
     first_per_key,
     flag_keys,
@@ -106,7 +107,7 @@ def restore_by_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the reopened accounts back into the live table, and report on each of them."""
     requested = app.account_ids(spark, data_dir, "reopened")
-    dumps = _newest_dumps(spark, data_dir).join(requested, OWNER, "left_semi")
+    dumps = balanced_join(_newest_dumps(spark, data_dir), requested, [OWNER], "left_semi")
     live = app.live_database(spark, data_dir)
     loaded = load_dumps(dumps, live, "campaigns", OnConflict.SKIP_DUMP)
 

@@ -46,6 +46,12 @@ def book_runnable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_audit.runnable_files(_files(spark, data_dir))
 
 
+def book_unknown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps and hooks of sound books whose database or table the server does not have."""
+    tables = app.table(spark, data_dir, "db_tables")
+    return book_audit.unknown_tables(_files(spark, data_dir), tables, app.SCHEMA)
+
+
 def template_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL template: the due campaigns of all accounts that came through a friend's link."""
     source = app.live_database(spark, data_dir)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from coldshelf.jobs import application as app
 from coldshelf.operators import history
+from coldshelf.operators.backup import backup
 from coldshelf.operators.catalog import select_entries
-from coldshelf.operators.erasure import erase_from_tables
+from coldshelf.operators.contents import dump_row_counts
+from coldshelf.operators.erasure import erase_from_archive, erase_from_tables
 from coldshelf.operators.ownership import as_ids, rows_by_id
 from coldshelf.operators.relational import count_per_key
 from coldshelf.workspace import new_folder
@@ -69,6 +71,17 @@ def archive_erase_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_erase_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: back up all accounts, erase those that asked for it, and count each dump's rows."""
+    source, book = app.live_database(spark, data_dir), app.book("closed_accounts")
+    everyone = {app.CHAPTER: source.read("accounts").select("account_id", "created_at")}
+    steps = book.only("campaigns", "accounts")
+    archive = backup(steps, source, app.new_shelf(spark), "drill", indexes=everyone)
+    erased = app.account_ids(spark, data_dir, "erase")
+    erase_from_archive(archive, app.CHAPTER, erased, id_columns=["account_id"])
+    return dump_row_counts(archive).select("id", "step", "row_count")
+
+
 def archived_rows_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different campaigns in each backup, and in all backups up to it."""
     estimates = history.distinct_row_estimates(app.campaign_dumps(spark, data_dir), KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.documents import document_function
 from coldshelf.functions.paths import file_name
-from coldshelf.operators.relational import running_total, union_all
+from coldshelf.operators.relational import flag_keys, lacking_keys, running_total, union_all
 from coldshelf.plans import manifest as m
 
 STAGE_PREFIX = "t_"
@@ -117,6 +117,20 @@ def runnable_files(files: DataFrame) -> DataFrame:
     )
 
 
+def unknown_tables(files: DataFrame, tables: DataFrame, schema: str) -> DataFrame:
+    """The steps and hooks that could not be restored, as their ``problem`` says.
+
+    It is 'no_database' if the server's list ``tables`` lacks the chapter's database, and
+    'no_table' if that has no table of the step's name in ``schema``.
+    """
+    listed = tables.withColumnsRenamed({"database_name": "db", "table_name": "name"})
+    steps = backup_order(files).where(F.col("type") != m.TABLE)
+    unknown = lacking_keys(steps, listed.where(F.col("schema_name") == schema), "db", "name")
+    problem = F.when(F.col("has_database"), "no_table").otherwise("no_database")
+    flagged = flag_keys(unknown, listed, ["db"], "has_database")
+    return flagged.select("book", "chapter", "position", "db", "name", problem.alias("problem"))
+
+
 def runnable_books(files: DataFrame, db: str, tables: list[str]) -> DataFrame:
     """The sound and complete books that need nothing but the given tables of one database.
 

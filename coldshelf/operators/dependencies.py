@@ -40,8 +40,8 @@ def evaluate_in_order(
         wired = _with_inputs(pending, values, scope)
         shape = wired.select("*", F.lit(None).cast("boolean").alias("is_known"), no_value).schema
         outcome, tally = materialize_measured(
-            wired.hint("rebalance", *scope)
-            .sortWithinPartitions(*scope)
+            wired.repartitionByRange(*scope, "name")
+            .sortWithinPartitions(*scope, "name")
             .mapInArrow(partial(_evaluate_chunks, scope, evaluate), shape)
             .withColumn("needs", F.col("inputs.name"))
             .drop("inputs"),

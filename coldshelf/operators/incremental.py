@@ -14,7 +14,7 @@ from coldshelf.operators.catalog import ENTRY, last_backups, select_entries
 from coldshelf.operators.history import HOLDER, stored_archives, stored_catalogs, stored_dumps
 from coldshelf.operators.index import distinct_ids, run_index
 from coldshelf.operators.ownership import rows_by_id
-from coldshelf.operators.relational import lacking_keys, union_all
+from coldshelf.operators.relational import having_keys, lacking_keys, union_all
 from coldshelf.plans.book import Book
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import Database
@@ -56,7 +56,7 @@ def backup_changes(
     earlier = [] if older_dumps is None else [older_dumps]
     if archives := stored_archives(source.spark, destination):
         earlier.append(stored_dumps(archives, chapter.name, step.name))
-    last = union_all(earlier).join(index, HOLDER, "left_semi") if earlier else live.limit(0)
+    last = having_keys(union_all(earlier), index, *HOLDER) if earlier else live.limit(0)
 
     is_due = F.col("reason") != "unchanged"
     plan, tally = materialize_measured(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import BookError
-from coldshelf.functions.columns import OWNER, column
-from coldshelf.operators.relational import distinct_keys, union_all
+from coldshelf.functions.columns import OWNER, column, quote_name
+from coldshelf.operators.relational import balanced_join, distinct_keys, union_all
 from coldshelf.plans.book import Link, Ownership, Rule, SqlRows, Step
 from coldshelf.plans.templates import Fragment, run_template
 from coldshelf.sources.database import MATCH_VALUE, TABLE_NAME, Database, Match
@@ -47,9 +47,9 @@ def rows_together(
     tests = matches(source, rule, ids)
     parts = []
     for place, match in enumerate(tests):
-        part = rows.join(match.values, match.condition(), "left_semi")
+        part = match.join(rows, "left_semi")
         for earlier in tests[:place]:
-            part = part.join(earlier.values, earlier.condition(), "left_anti")
+            part = earlier.join(part, "left_anti")
         parts.append(part)
     return union_all(parts)
 
@@ -64,16 +64,16 @@ def rows_by_id(
     owners = [column(name).cast("string") for name in rule.owners]
     parts = []
     if owners:
-        parts.append(rows.select(_each(owners).alias(OWNER), "*").join(ids, OWNER, "left_semi"))
+        named = rows.select(_each(owners).alias(OWNER), "*")
+        parts.append(balanced_join(named, ids, [OWNER], "left_semi"))
     links = [_link_match(source, link, rows_by_id(source, link.parent, ids)) for link in rule.links]
     for place, match in enumerate(links):
-        part = rows.join(match.values, match.condition()).select(OWNER, *map(column, rows.columns))
+        part = match.join(rows, "inner").select(OWNER, *map(quote_name, rows.columns))
         for owner in owners:
             part = part.where(~owner.eqNullSafe(F.col(OWNER)))
         for earlier in links[:place]:
-            pairs = earlier.values.withColumnRenamed(OWNER, _OTHER_OWNER)
-            is_known = earlier.condition() & (F.col(OWNER) == F.col(_OTHER_OWNER))
-            part = part.join(pairs, is_known, "left_anti")
+            known = Match(earlier.column, earlier.values.withColumnRenamed(OWNER, _OTHER_OWNER))
+            part = known.join(part, "left_anti", F.col(OWNER) == F.col(_OTHER_OWNER))
         parts.append(part)
     return union_all(parts)
 
@@ -103,8 +103,7 @@ def _link_match(source: Database, link: Link, parents: DataFrame) -> Match:
     """The values that owned parent rows offer to a link, per id if ``parents`` is by id."""
     by_id = [OWNER] if OWNER in parents.columns else []
     values = parents.select(*by_id, column(link.parent_column).alias(MATCH_VALUE))
-    is_unique = source.key(link.parent.table) == [link.parent_column]
-    if not is_unique or link.parent_column in link.parent.deciding_columns:
+    if source.key(link.parent.table) != [link.parent_column]:
         values = distinct_keys(values, *values.columns)
     return Match(link.column, values)
 

@@ -8,10 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import column, comparable_row, row_struct
+from coldshelf.functions.columns import column, comparable_row, quote_name, row_struct
 from coldshelf.workspace import materialize
 
-_SPREAD = "shelf_spread"
 _RANK = "shelf_rank"
 _RANGE = "shelf_range"
 
@@ -21,44 +20,50 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by ``keys`` for use as the lookup side of a join on the same keys.
+def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by ``keys``.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. After a plain ``groupBy`` the join would reuse the aggregate's partitioning and leave
-    all rows of a hot key to one task. Grouping by a hash of the keys as well gives the same groups
-    but prevents that reuse; it costs nothing when the result is small enough to be broadcast.
+    Adaptive execution splits the hot partition of a join only if both sides come straight from a
+    shuffle and nothing above relies on the join's partitioning. Next to an aggregate, a window or
+    another join on the same keys, one task would keep all rows of a hot key. Passing the keys
+    through a function prevents that, and costs nothing if the join ends up as a broadcast.
     """
-    key_columns = [column(key) for key in keys]
-    spread = F.xxhash64(*key_columns).alias(_SPREAD)
-    if not aggregates:
-        return rows.select(*key_columns, spread).distinct().drop(_SPREAD)
-    return rows.groupBy(*key_columns, spread).agg(*aggregates).drop(_SPREAD)
+    return rows.withColumns({key: F.least(column(key), column(key)) for key in keys})
+
+
+def balanced_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys that may be hot, in a way that `unpinned` explains. Columns keep their order."""
+    joined = rows.join(other, list(keys), how)
+    order = dict.fromkeys([*rows.columns, *joined.columns])
+    return unpinned(joined.select(*map(quote_name, order)), keys)
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys`` for use as the lookup side of a join on the same keys."""
+    return unpinned(rows.groupBy(*map(quote_name, keys)).agg(*aggregates), keys)
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct values of ``keys``, shaped for a join as `summarize` explains."""
-    return summarize(rows, keys)
+    """The distinct values of ``keys``, for use as the lookup side of a join on them."""
+    return unpinned(rows.select(*map(quote_name, keys)).distinct(), keys)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows whose keys occur in ``wanted``. Either side may have hot keys."""
-    return rows.join(distinct_keys(wanted, *keys), list(keys), "left_semi").select(
-        *map(column, rows.columns)
-    )
+    return balanced_join(rows, distinct_keys(wanted, *keys), keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows whose keys do not occur in ``unwanted``. Either side may have hot keys."""
-    return rows.join(distinct_keys(unwanted, *keys), list(keys), "left_anti").select(
-        *map(column, rows.columns)
-    )
+    return balanced_join(rows, distinct_keys(unwanted, *keys), keys, "left_anti")
 
 
 def flag_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's keys occur in ``others``."""
     present = distinct_keys(others, *keys).withColumn(flag, F.lit(True))
-    return rows.join(present, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
+    return balanced_join(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def count_per_key(keys: DataFrame, on: Sequence[str], **counted: DataFrame) -> DataFrame:

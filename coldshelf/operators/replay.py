@@ -11,6 +11,7 @@ reported and not run.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -63,16 +64,20 @@ _KINDS = {
 _CONSTRAINT = r"(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|EXCLUDE|LIKE)\b"
 
 
-def replay_scripts(lines: DataFrame, target: Database) -> DataFrame:
+def replay_scripts(
+    lines: DataFrame, target: Database, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Apply scripts to ``target``, and account for every statement and every row inserted.
 
+    ``renames`` maps names in the scripts, such as those of staging tables, to the target's.
     Returns ``file``, ``line_no``, ``kind``, ``table_name`` and one of these as ``outcome``:
 
     - 'applied', or 'superseded' by a later statement that drops or empties the table;
     - 'no_table', 'table_exists' or 'bad_value' for a statement that fails;
     - 'skipped' for a database command, 'ignored' for a session setting, else 'unsupported'.
     """
-    actions = materialize(_actions(lines))
+    actions = _actions(lines)
+    actions = materialize(actions.replace(dict(renames), subset=TABLE_NAME) if renames else actions)
     kind, table = F.col("kind"), F.col(TABLE_NAME)
     plans = sorted(_plans(actions, target).collect(), key=lambda plan: plan["first"])
     unplanned = actions.where(~table.isin([plan[TABLE_NAME] for plan in plans]) | table.isNull())

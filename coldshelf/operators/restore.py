@@ -17,7 +17,13 @@ from coldshelf.functions.columns import OWNER, comparable_row
 from coldshelf.operators.backup import read_table_dump
 from coldshelf.operators.conflicts import OnConflict, resolve
 from coldshelf.operators.receipts import Receipt
-from coldshelf.operators.relational import first_per_key, having_keys, lacking_keys, union_all
+from coldshelf.operators.relational import (
+    balanced_join,
+    first_per_key,
+    having_keys,
+    lacking_keys,
+    union_all,
+)
 from coldshelf.plans.book import Book, Ownership
 from coldshelf.plans.manifest import HOOK, PARTIAL, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
@@ -250,7 +256,7 @@ class _Rows(_Task):
         is_back = reduce(or_, (receipt.covers(catalog) for receipt in received), F.lit(False))
         entries = catalog.where(self.receipt.covers(catalog) | is_back)
         holders = entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK)
-        return claims.join(holders, _HOLDER)
+        return balanced_join(claims, holders, _HOLDER)
 
     def _choose_by_key(
         self, claims: DataFrame, live_keys: DataFrame | None, is_resumed: bool
@@ -261,7 +267,7 @@ class _Rows(_Task):
         pending = claims.where(~F.col(_IS_BACK))
         if is_resumed:
             # A shared row that came back with another id is no conflict.
-            restored = claims.where(F.col(_IS_BACK)).join(live_keys, _ROW, "left_semi")
+            restored = balanced_join(claims.where(F.col(_IS_BACK)), live_keys, [_ROW], "left_semi")
             pending = lacking_keys(pending, restored, _ROW)
         try:
             resolution = resolve(pending, live_keys, [_ROW], OnConflict(self.receipt.policy), table)

@@ -20,6 +20,7 @@ from coldshelf.functions.sql_text import (
     unquote,
     without_comments,
 )
+from coldshelf.session import SPLIT_HOT_JOINS
 from coldshelf.sources.database import Database
 
 # Parameters that stand for the name of a table, not for a value.
@@ -48,7 +49,11 @@ def run_template(database: Database, sql: str, **parameters: Any) -> DataFrame:
     can have any length. `NAME_PARAMETERS` become identifiers. Everything else is bound as a value,
     also inside quotes, and so cannot change the meaning of the query. As in standard SQL, double
     quotes mark names and a backslash is a plain character.
+
+    The joins of free SQL cannot be shaped for hot keys, so `SPLIT_HOT_JOINS` is switched on unless
+    the session has set it.
     """
+    database.spark.conf.set(SPLIT_HOT_JOINS, database.spark.conf.get(SPLIT_HOT_JOINS, "true"))
     binder = _Binder(database)
     body = binder.bind(re.sub(rf";(?:\s|{COMMENT})*\Z", "", sql), parameters)
     tables = [

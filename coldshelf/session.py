@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# One id can own a third of a table, so splitting its join is always worth a further shuffle.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # One account can own a third of a table, so splitting its join is always worth a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A book is many short queries of the same few shapes; these cut the fixed cost of each.

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from coldshelf.errors import OptionError, TableError
 from coldshelf.functions.columns import column
+from coldshelf.operators.relational import unpinned
 
 TABLE_NAME = "table_name"
 MATCH_VALUE = "shelf_value"
@@ -43,10 +44,12 @@ class Match:
     def is_text(self) -> bool:
         return isinstance(self.values.schema[MATCH_VALUE].dataType, StringType)
 
-    def condition(self) -> Column:
-        """The join condition. Ids are text, and compare as text whatever the column's type."""
+    def join(self, rows: DataFrame, how: str, also: Column | None = None) -> DataFrame:
+        """Join rows to the values. Ids are text, and compare as text whatever the column's type."""
         own = column(self.column)
-        return (own.cast("string") if self.is_text else own) == F.col(MATCH_VALUE)
+        condition = (own.cast("string") if self.is_text else own) == F.col(MATCH_VALUE)
+        joined = rows.join(self.values, condition if also is None else condition & also, how)
+        return unpinned(joined, [self.column])
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def surviving_rows(rows: DataFrame, deletions: Iterable[Deletion]) -> DataFrame:
     for deletion in deletions:
         applies = F.expr(deletion.where or "true")
         for match in deletion.matches:
-            rows = rows.join(match.values, match.condition() & applies, "left_anti")
+            rows = match.join(rows, "left_anti", applies)
     return rows
 
 

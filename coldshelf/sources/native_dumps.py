@@ -1,0 +1,53 @@
+"""The database's own binary dumps, such as those of backups made before this library was used."""
+
+from __future__ import annotations
+
+import subprocess
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import islice
+from typing import IO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+# Prints a custom-format dump, given on standard input, as a plain script. It needs no database.
+PRINT_AS_SQL = ("pg_restore", "--no-owner", "--no-privileges", "--file=-")
+
+LINES_PER_BATCH = 10_000
+
+
+def read_native_dumps(
+    spark: SparkSession, folder: str, command: Sequence[str] = PRINT_AS_SQL
+) -> DataFrame:
+    """Read all ``.dump`` files below a folder as ``file``, ``line_no`` and ``line`` of plain SQL.
+
+    The binary format is the database's own business, so its tool opens each dump, inside the task
+    that reads it, and must be installed on the executors. `replay_scripts` loads the result. Spark
+    hands over files of up to 2 GB; print a larger dump as a script beforehand, which can then also
+    be read in parallel.
+    """
+    dumps = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.dump")
+    return dumps.select("path", "content").mapInArrow(
+        partial(_printed_lines, list(command)), "file string, line_no long, line string"
+    )
+
+
+def _printed_lines(command: list[str], dumps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in (pair for batch in dumps for pair in zip(*batch.columns, strict=True)):
+        tool = subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
+        with ThreadPoolExecutor(1) as feeder, tool:
+            feeder.submit(_feed, tool.stdin, content.as_buffer())
+            numbered = enumerate(tool.stdout, 1)
+            while lines := dict(islice(numbered, LINES_PER_BATCH)):
+                texts = [line.decode().removesuffix("\n") for line in lines.values()]
+                file = pa.repeat(path, len(lines))
+                yield pa.record_batch({"file": file, "line_no": list(lines), "line": texts})
+        if tool.returncode:
+            raise OSError(f"{command[0]} could not read {path}")
+
+
+def _feed(pipe: IO[bytes], content: pa.Buffer) -> None:
+    with pipe:
+        pipe.write(content)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldshelf.operators.relational import summarize, union_all
+from coldshelf.operators.relational import balanced_join, summarize, union_all
 from coldshelf.operators.scripts import split_statements
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable
@@ -47,9 +47,7 @@ class StatementAssembler:
         state = self.state.read() if self.state.exists() else arrived.limit(0).withColumns(zeros)
         progress = state.where(F.col("line_no").isNull()).select("file", *_PROGRESS)
         lines = (
-            state.select(_LINE)
-            .union(arrived.select(_LINE))
-            .join(progress, "file", "left")
+            balanced_join(state.select(_LINE).union(arrived[_LINE]), progress, ["file"], "left")
             .fillna(0, _PROGRESS)
             .where(F.col("line_no") > F.col("lines_done"))
             .dropDuplicates(["file", "line_no"])
@@ -63,7 +61,7 @@ class StatementAssembler:
 
 
 def _complete_statements(lines: DataFrame, progress: DataFrame) -> DataFrame:
-    unbroken = lines.join(_first_gaps(lines), "file").where(F.col("line_no") < F.col("gap"))
+    unbroken = balanced_join(lines, _first_gaps(lines), ["file"]).where("line_no < gap")
     stmt_no = F.col("stmt_no") + F.coalesce("statements_done", F.lit(0))
     statements = split_statements(unbroken.select(_LINE))
     return statements.join(progress, "file", "left").withColumn("stmt_no", stmt_no).drop(*_PROGRESS)

@@ -98,6 +98,7 @@ SETTING_VALUES = [None, "", " ON\n", "off", "+7", "1.0", ".5", "5.", "1e999", "1
 SETTING_VALUES += ["9223372036854775808", "QQ==", "QUI=", "QQ=", "Q===", "QQ==\n", "é" * 80]
 SETTING_VALUES += ["my-bucket", "my-bucket\n", "999.0.2.1000", "192.0.2", "ab", "x://u:@h"]
 SETTING_VALUES += ["db://u:p@ss@H:5432/d?a=b:c@d", "http://h:80/a:b@c", "//u:p@h", "x://u@h:1"]
+SETTING_VALUES += [' ["mail", null, 1]', "[]", '["cut']
 TEMPLATES = ["{a}", "{b}/{b}", "{c}{d}", "{{d}}", "{gone}", "{a.b} {} {", "{", "d}", "x", None]
 
 

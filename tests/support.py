@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -65,6 +66,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(values.to_pylist() for values in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution has left it."""
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue()
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Sort rows by their exact values first and their floats last; nulls come first."""
 

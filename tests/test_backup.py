@@ -26,7 +26,7 @@ from coldshelf.plans.manifest import COMBINED
 from coldshelf.sources import archive as archive_module
 from coldshelf.sources.archive import RUN, Share
 from tests import shop
-from tests.support import CrashError, assert_same_rows, crash_before_commit, rows_of
+from tests.support import CrashError, assert_same_rows, crash_before_commit, plan_of, rows_of
 
 
 def stored(archive, step, **selection):
@@ -55,7 +55,7 @@ def test_one_id_is_read_from_its_own_folder(spark, live, shelf, monkeypatch):
     assert len(list(Path(shelf).glob("b/chapters/users/orders/data/*/shelf_bucket=*"))) > 1
     one = stored(archive, "orders", ids=["o'b/%"])
     assert rows_of(one, "order_id") == [(5,)]
-    assert "shelf_bucket" in one._jdf.queryExecution().simpleString().split("PartitionFilters")[1]
+    assert "shelf_bucket" in plan_of(one).split("PartitionFilters")[1]
     for count in (2, 3):
         shares = [stored(archive, "orders", share=Share(number, count)) for number in range(count)]
         assert sorted(r for s in shares for r in rows_of(s, OWNER, "order_id")) == shop.ORDERS_BY_ID

@@ -1,5 +1,6 @@
 """CSV files and SQL scripts, written and read again."""
 
+import gzip
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +16,7 @@ from coldshelf.operators.replay import replay_scripts, table_schema
 from coldshelf.session import session_settings
 from coldshelf.sources import exports
 from coldshelf.sources.files import list_files, read_lines
+from coldshelf.sources.native_dumps import read_native_dumps
 from tests import shop
 from tests.support import assert_same_rows, rows_of
 
@@ -156,6 +158,21 @@ def test_a_replay_ends_as_if_each_statement_had_been_tried_in_turn(spark, live,
     assert_same_rows(rows_of(live.read("users")), shop.ROWS["users"])
 
 
+def test_binary_dumps_are_opened_by_their_tool_and_loaded(spark, live, tmp_path):
+    # Compressed scripts and gzip stand in for real dumps and the database's tool.
+    for id_, rows in (("1", 25_000), ("10", 1)):
+        data = "".join(f"7\t{id_}\n" for _ in range(rows))
+        script = f"COPY public.t_items (order_id, item) FROM stdin;\n{data}\\.\n"
+        (tmp_path / "old" / id_).mkdir(parents=True)
+        (tmp_path / "old" / id_ / "items.dump").write_bytes(gzip.compress(script.encode()))
+    lines = read_native_dumps(spark, str(tmp_path / "old"), ["gzip", "-dc"])
+    replay_scripts(lines, live, renames={"t_items": "items"})
+    loaded = live.read("items").where("order_id = 7").groupBy("item").count()
+    assert rows_of(loaded) == [("1", 25_000), ("10", 1)]
+    with pytest.raises(PySparkException, match="could not read"):
+        read_native_dumps(spark, str(tmp_path / "old"), ["false"]).collect()
+
+
 def test_column_types_of_a_dump(spark):
     declared = """(a int8, b interval, c int[], d timestamp(3) without time zone, e numeric,
                    f timestamp with time zone, "check" bool, CHECK (a > 0))"""

@@ -1,12 +1,13 @@
-"""Every job that has SQL beside it returns what that SQL returns."""
+"""Every job that has SQL beside it returns what that SQL returns, and without a cross join."""
 
+import re
 from importlib import resources
 
 import pytest
 
 from coldshelf.jobs import expected_sql
 from coldshelf.jobs.registry import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED = sorted(
     file.name.removesuffix(".sql") for file in (resources.files("coldshelf.jobs") / "sql").iterdir()
@@ -15,4 +16,6 @@ STATED = sorted(
 
 @pytest.mark.parametrize("job", STATED)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, data_dir), data_dir, expected_sql(job))
+    result = all_jobs()[job](spark, data_dir)
+    assert_matches_sql(result, data_dir, expected_sql(job))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

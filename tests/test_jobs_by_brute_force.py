@@ -138,6 +138,18 @@ def test_missing_templates(spark, data_dir, books):
     assert_same_rows(rows_of(stored_books.book_missing_templates(spark, data_dir)), expected)
 
 
+def test_unknown_tables(spark, data_dir, books):
+    listed = set(fetch(data_dir, "SELECT database_name, schema_name, table_name FROM db_tables"))
+    expected = []
+    for book, manifest, _, name, chapter in sound_chapters(books):
+        db = chapter["db"]
+        problem = "no_table" if any(table[0] == db for table in listed) else "no_database"
+        for position, step in enumerate(chapter["queries"] + manifest["hook"], 1):
+            if step["type"] == "partial" and (db, "public", step["name"]) not in listed:
+                expected.append((book, name, position, db, step["name"], problem))
+    assert_same_rows(rows_of(stored_books.book_unknown_tables(spark, data_dir)), expected)
+
+
 def test_settings_files(spark, data_dir, books):
     expected = []
     parsers = {"localConfig.json": parse_json, "localConfig.yaml": parse_settings_yaml}
