@@ -16,7 +16,7 @@ from coldshelf.jobs.registry import all_jobs
 from coldshelf.operators import book_audit
 from coldshelf.operators.backup import backup, backup_table
 from coldshelf.operators.conflicts import OnConflict
-from coldshelf.operators.inspection import Inspection, inspect_archive, inspect_book
+from coldshelf.operators.inspection import inspect_archive, inspect_book
 from coldshelf.operators.relational import union_all
 from coldshelf.operators.replay import replay_scripts
 from coldshelf.operators.restore import restore, restore_table
@@ -31,7 +31,6 @@ from coldshelf.sources.connections import open_databases
 from coldshelf.sources.database import Database, database_named
 from coldshelf.sources.files import read_book_folders, read_lines
 from coldshelf.sources.storage import Location
-from coldshelf.workspace import materialize
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -84,8 +83,8 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Size what a book would archive or, without a book, the tables of the databases."""
     databases = open_databases(spark, options.database)
     if options.book:
-        planned = inspect_book(load_book(spark, options.book), databases, _selection(options))
-        report = Inspection(materialize(planned.lines))
+        book = load_book(spark, options.book)
+        report = inspect_book(book, databases, _selection(options)).computed()
         _show(report.lines.orderBy(F.desc("bytes")))
         _show(report.totals())
         return

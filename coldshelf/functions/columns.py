@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Archived rows carry the id that owns them in this column. Source tables often have an "id" of
 # their own, hence the unusual name.
 OWNER = "shelf_id"
 
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -62,7 +65,12 @@ def row_digest(names: Sequence[str]) -> Column:
 def row_checksum(rows: DataFrame) -> Column:
     """Hash a whole row to 64 bits.
 
-    Spark's hashes pass over nulls, so (1, null) and (null, 1) would agree without the null flags.
+    Spark's hashes pass over nulls, so that (1, null) and (null, 1) would agree. Hence a flag for
+    each column, and JSON for nested values.
     """
-    names = sorted(rows.columns)
-    return F.xxhash64(comparable_row(rows, names), *(column(name).isNull() for name in names))
+    parts = []
+    for field in sorted(rows.schema, key=lambda field: field.name):
+        value = column(field.name)
+        parts.append(lossless_json(value) if isinstance(field.dataType, NESTED_TYPES) else value)
+        parts.append(value.isNull())
+    return F.xxhash64(*parts)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldshelf.functions.columns import lossless_json
+from coldshelf.functions.columns import NESTED_TYPES, lossless_json
 from coldshelf.functions.sql_text import TEXT_LITERAL, standard_name
 
 LITERAL = f"(?:NULL|{TEXT_LITERAL})"
@@ -18,7 +18,6 @@ LITERAL = f"(?:NULL|{TEXT_LITERAL})"
 COPY_ESCAPES = {r"\b": "\b", r"\f": "\f", r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\v": "\v"}
 COPY_NULL = r"\N"
 
-_NESTED = (T.ArrayType, T.MapType, T.StructType)
 _HEX_MARK = "\\x"
 
 
@@ -32,14 +31,14 @@ def to_text(value: Column, kind: T.DataType) -> Column:
     """Write a value as text: bytes in hexadecimal, and nested values as JSON."""
     if isinstance(kind, T.BinaryType):
         return F.concat(F.lit(_HEX_MARK), F.lower(F.hex(value)))
-    return lossless_json(value) if isinstance(kind, _NESTED) else value.cast("string")
+    return lossless_json(value) if isinstance(kind, NESTED_TYPES) else value.cast("string")
 
 
 def from_text(text: Column, kind: T.DataType) -> Column:
     """The inverse of `to_text`; null if the text is no value of that type."""
     if isinstance(kind, T.BinaryType):
         return F.when(text.startswith(_HEX_MARK), F.unhex(F.substr(text, F.lit(3))))
-    return F.from_json(text, kind) if isinstance(kind, _NESTED) else text.try_cast(kind)
+    return F.from_json(text, kind) if isinstance(kind, NESTED_TYPES) else text.try_cast(kind)
 
 
 def text_as_literal(text: Column) -> Column:

@@ -76,13 +76,13 @@ def template_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stored_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspect, back up and clean with a stored book, just as its manifest and templates say.
 
-    Of the books that can run on the application, the one with the most different steps is taken.
+    Of the books that can run on the application, the shortest with most kinds of step is taken.
     Each of its steps gets a row with its inspected size, the rows archived, and the rows left in
     its table. If no book can run, there are no rows.
     """
     files, source = _files(spark, data_dir), app.live_database(spark, data_dir)
     runnable = book_audit.runnable_books(files, app.DATABASE, LIVE_TABLES)
-    best = runnable.orderBy(F.desc("coverage"), "book").first()
+    best = runnable.orderBy(F.desc("coverage"), "steps", "book").first()
     if best is None:
         return spark.createDataFrame([], RUN_REPORT)
     book = book_from_table(files, best["book"])

@@ -134,14 +134,18 @@ def unknown_tables(files: DataFrame, tables: DataFrame, schema: str) -> DataFram
 def runnable_books(files: DataFrame, db: str, tables: list[str]) -> DataFrame:
     """The sound and complete books that need nothing but the given tables of one database.
 
-    ``coverage`` is the number of different steps and hooks that a book has.
+    ``steps`` counts a book's steps and hooks over all chapters, and ``coverage`` their names.
     """
     fits = (F.col("db") == db) & ((F.col("type") == m.TABLE) | F.col("name").isin(tables))
     gaps = missing_templates(files).select("book", F.lit(False).alias("fits"))
     return (
         union_all([backup_order(files).select("book", "name", fits.alias("fits")), gaps])
         .groupBy("book")
-        .agg(F.bool_and("fits").alias("fits"), F.count_distinct("name").alias("coverage"))
+        .agg(
+            F.bool_and("fits").alias("fits"),
+            F.count("name").alias("steps"),
+            F.count_distinct("name").alias("coverage"),
+        )
         .where("fits")
         .drop("fits")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from coldshelf.plans.selection import EVERYTHING, Selection
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.files import file_sizes
+from coldshelf.workspace import materialize_measured
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,14 @@ class Inspection:
 
     lines: DataFrame
 
+    def computed(self) -> Inspection:
+        """Do the sizing now and only once, and log the number of lines and their total size."""
+        lines, found = materialize_measured(
+            self.lines, count=F.count("*"), size=pretty_size(total("bytes"))
+        )
+        log.info("the inspection has %d lines and a total of %s", found["count"], found["size"])
+        return Inspection(lines)
+
     def totals(self) -> DataFrame:
         """One row: ``line_count``, and ``row_count``, ``bytes`` and ``size`` over all lines."""
         summed = self.lines.agg(F.count("*").alias("line_count"), *size_sums())

@@ -7,6 +7,7 @@ the ids if their measured size allows it, and otherwise shuffles and splits the
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -28,9 +29,9 @@ def as_ids(rows: DataFrame, name: str = "id") -> DataFrame:
     return distinct_keys(rows.select(column(name).cast("string").alias(OWNER)).dropna(), OWNER)
 
 
-def candidates(source: Database, rule: Ownership) -> DataFrame:
-    """The rows that a rule chooses from."""
-    rows = source.read(rule.table)
+def candidates(source: Database, rule: Ownership, tests: Sequence[Match] = ()) -> DataFrame:
+    """The rows that a rule chooses from. Those that pass none of the ``tests`` may be missing."""
+    rows = source.read_near(rule.table, tests) if tests else source.read(rule.table)
     return rows.where(rule.where) if rule.where else rows
 
 
@@ -43,8 +44,8 @@ def rows_together(
     """
     if isinstance(rule, SqlRows):
         return run_template(source, rule.sql, ID_LIST=ids)
-    rows = candidates(source, rule) if rows is None else rows
     tests = matches(source, rule, ids)
+    rows = candidates(source, rule, tests) if rows is None else rows
     parts = []
     for place, match in enumerate(tests):
         part = match.join(rows, "left_semi")
@@ -60,13 +61,13 @@ def rows_by_id(
     """Like `rows_together`, but a row appears once for each id that owns it, with `OWNER`."""
     if isinstance(rule, SqlRows):
         return _sql_by_id(source, rule, ids)
-    rows = candidates(source, rule) if rows is None else rows
+    links = [_link_match(source, link, rows_by_id(source, link.parent, ids)) for link in rule.links]
+    rows = candidates(source, rule, _owner_matches(rule, ids) + links) if rows is None else rows
     owners = [column(name).cast("string") for name in rule.owners]
     parts = []
     if owners:
         named = rows.select(_each(owners).alias(OWNER), "*")
         parts.append(balanced_join(named, ids, [OWNER], "left_semi"))
-    links = [_link_match(source, link, rows_by_id(source, link.parent, ids)) for link in rule.links]
     for place, match in enumerate(links):
         part = match.join(rows, "inner").select(OWNER, *map(quote_name, rows.columns))
         for owner in owners:
@@ -80,8 +81,7 @@ def rows_by_id(
 
 def matches(source: Database, rule: Ownership, ids: DataFrame) -> list[Match]:
     """The tests of which an owned row passes at least one: owner columns first, then links."""
-    wanted = ids.select(F.col(OWNER).alias(MATCH_VALUE))
-    return [Match(name, wanted) for name in rule.owners] + [
+    return _owner_matches(rule, ids) + [
         _link_match(source, link, rows_together(source, link.parent, ids)) for link in rule.links
     ]
 
@@ -99,6 +99,11 @@ def _each(owners: list[Column]) -> Column:
     return F.explode(F.array_distinct(F.array(*owners)))
 
 
+def _owner_matches(rule: Ownership, ids: DataFrame) -> list[Match]:
+    wanted = ids.withColumnRenamed(OWNER, MATCH_VALUE)
+    return [Match(name, wanted) for name in rule.owners]
+
+
 def _link_match(source: Database, link: Link, parents: DataFrame) -> Match:
     """The values that owned parent rows offer to a link, per id if ``parents`` is by id."""
     by_id = [OWNER] if OWNER in parents.columns else []

@@ -82,13 +82,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the copies that share a key. For wide rows this beats ``dropDuplicates``."""
+    return first_per_key(rows, keys, *map(column, keys))
+
+
 def running_total(
     rows: DataFrame,
     order: Sequence[Column],
     sums: Mapping[str, str] | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's ``position`` from 1 in a total order, overall or ``within`` groups.
+    """Add each row's ``position`` from 1 in a total order, overall or ``within`` non-null groups.
 
     ``sums`` names further new columns, each for a column to add up as far as the row. The sorted
     rows are cut into even ranges, so a huge group spans many tasks, and only one subtotal per

@@ -28,7 +28,7 @@ from coldshelf.functions.sql_text import (
     unquote,
     without_comments,
 )
-from coldshelf.functions.values import FLOAT_TEXT
+from coldshelf.functions.values import ASCII_SPACE, FLOAT_TEXT
 from coldshelf.operators.relational import summarize, union_all
 from coldshelf.operators.scripts import along_files, split_statements
 from coldshelf.sources.database import TABLE_NAME, Database
@@ -49,17 +49,20 @@ COLUMN_TYPES = {
     "bytea": "binary",
 }
 
+_ACCOUNT = ["file", "line_no", "kind", TABLE_NAME]
+
 _TABLE = rf"(?:{NAME}\.)?({NAME})"
 _COLUMNS = rf"(?:\(((?:\s*+{NAME}\s*+,?)++)\))?"
 _VALUE = rf"(?:{TEXT_LITERAL}|(?i:NULL|TRUE|FALSE)|{FLOAT_TEXT})"
 _ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
 _COPY = rf"(?i)\ACOPY\s+{_TABLE}\s*{_COLUMNS}\s*FROM stdin;\s*\z"
+# How each kind of statement begins, with its table as the first group, and how it must go on.
 _KINDS = {
-    "insert": rf"INSERT\s+INTO\s+{_TABLE}\s*{_COLUMNS}\s*VALUES\s*+({_ROW}(?:\s*+,\s*+{_ROW})*+)",
-    "create": rf"CREATE\s+(?:UNLOGGED\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*(\(.+\))",
-    "drop": rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_TABLE}(?:\s+CASCADE)?",
-    "truncate": rf"(?:TRUNCATE(?:\s+TABLE)?|DELETE\s+FROM)\s+{_TABLE}",
-    "session": r"()(?:SET|RESET|BEGIN|START\s+TRANSACTION|COMMIT|SELECT\s+\S*set_config)\b[^\n]*",
+    "insert": (rf"INSERT\s+INTO\s+{_TABLE}\s*{_COLUMNS}\s*VALUES", rf"{_ROW}(?:\s*+,\s*+{_ROW})*+"),
+    "create": (rf"CREATE\s+(?:UNLOGGED\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}", r"\(.+\)"),
+    "drop": (rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_TABLE}", "(?:CASCADE)?"),
+    "truncate": (rf"(?:TRUNCATE(?:\s+TABLE)?|DELETE\s+FROM)\s+{_TABLE}", ""),
+    "session": (r"()(?:SET|RESET|BEGIN|START|COMMIT|SELECT\s+\S*set_config)\b", r"[^\n]*"),
 }
 _CONSTRAINT = r"(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|EXCLUDE|LIKE)\b"
 
@@ -88,9 +91,7 @@ def replay_scripts(
         .otherwise("no_table")
     )
     parts = [_replay_table(actions, plan, target) for plan in plans]
-    return union_all([unplanned.withColumn("outcome", outcome), *parts]).select(
-        "file", "line_no", "kind", TABLE_NAME, "outcome"
-    )
+    return union_all([unplanned.select(*_ACCOUNT, outcome.alias("outcome")), *parts])
 
 
 def table_schema(definition: str) -> StructType:
@@ -114,7 +115,7 @@ def _spark_type(declared: str) -> str:
 def _actions(lines: DataFrame) -> DataFrame:
     """One row per statement, but one per inserted row, with the ``columns`` and ``texts`` given."""
     line = F.col("line")
-    opens, closes = line.rlike(_COPY), line.rlike(r"\A\\\.\r?\z")
+    opens, closes = line.startswith("COPY") & line.rlike(_COPY), line.isin("\\.", "\\.\r")
     border = F.when(opens | closes, F.struct("line_no", F.when(opens, line).alias("copy")))
     placed = along_files(lines, border, F.max).withColumn("copy", F.col("earlier.copy"))
     copied = placed.where(F.isnotnull("copy") & ~closes).select(
@@ -130,15 +131,17 @@ def _actions(lines: DataFrame) -> DataFrame:
 
 
 def _statement_actions(statements: DataFrame) -> DataFrame:
-    whole = {kind: rf"(?is)\A(?:\s|--[^\n]*+)*+{sql}\s*;\s*\z" for kind, sql in _KINDS.items()}
+    heads = {name: rf"(?is)\A(?:\s|--[^\n]*+)*+{head}" for name, (head, _) in _KINDS.items()}
     statement, kind = F.col("statement"), F.when(F.col("is_skipped"), "database")
-    for name, pattern in whole.items():
-        kind = kind.when(statement.rlike(pattern), name)
+    for name, (_, rest) in _KINDS.items():
+        kind = kind.when(statement.rlike(rf"{heads[name]}\s*+{rest}\s*;\s*\z"), name)
+
+    def in_head(name: str, group: int) -> Column:
+        return F.when(F.col("kind") == name, F.regexp_extract(statement, heads[name], group))
 
-    def part(name: str, group: int) -> Column:
-        return F.when(F.col("kind") == name, F.regexp_extract(statement, whole[name], group))
+    def after_head(name: str) -> Column:
+        return F.when(F.col("kind") == name, F.split(statement, heads[name], 2)[1])
 
-    table = F.nullif(F.coalesce(*(part(name, 1) for name in whole)), F.lit(""))
     literals = F.regexp_extract_all("row", F.lit(_VALUE), 0)
     return (
         statements.withColumn("kind", kind.otherwise("other"))
@@ -146,14 +149,15 @@ def _statement_actions(statements: DataFrame) -> DataFrame:
             "file",
             F.col("last_line_no").alias("line_no"),
             "kind",
-            table.alias(TABLE_NAME),
-            part("create", 2).alias("definition"),
-            _names(part("insert", 2)).alias("columns"),
-            F.regexp_extract_all(part("insert", 3), F.lit(_ROW), 0).alias("rows"),
+            F.coalesce(*(in_head(name, 1) for name in heads)).alias(TABLE_NAME),
+            F.rtrim(after_head("create"), F.lit(f";{ASCII_SPACE}")).alias("definition"),
+            in_head("insert", 2).alias("columns"),
+            F.regexp_extract_all(after_head("insert"), F.lit(_ROW), 0).alias("rows"),
         )
-        .withColumn(TABLE_NAME, _name(F.col(TABLE_NAME)))
+        .withColumn(TABLE_NAME, F.nullif(_name(F.col(TABLE_NAME)), F.lit("")))
         .withColumn("row", F.explode_outer("rows"))
         .withColumn("texts", F.transform(literals, literal_text))
+        .withColumn("columns", _names(F.col("columns")))
         .drop("rows", "row")
     )
 
@@ -203,21 +207,22 @@ def _replay_table(actions: DataFrame, plan: Row, target: Database) -> DataFrame:
         schema = table_schema(plan["creation"]["definition"])
         is_missing = _is_up_to(plan["creation"]["place"])
 
-    row, fits = _typed_row(schema)
     outcome = (
         F.when((kind == "drop") & ~_is_up_to(plan["dropped"], inclusive=False), "applied")
         .when(_is_up_to(plan["dropped"]), "superseded")
         .when(kind == "create", F.when(is_missing, "applied").otherwise("table_exists"))
         .when(is_missing, "no_table")
         .when(_is_up_to(plan["emptied"], inclusive=False), "superseded")
-        .when((kind == "insert") & ~fits, "bad_value")
+        .when((kind == "insert") & ~F.col("fits"), "bad_value")
         .otherwise("applied")
     )
-    actions = actions.where(F.col(TABLE_NAME) == table).withColumn("outcome", outcome)
+    own = actions.where(F.col(TABLE_NAME) == table)
+    judged = _typed(own, schema).select(*_ACCOUNT, outcome.alias("outcome"), "row")
     if schema.fields:
-        loaded = actions.where((kind == "insert") & (F.col("outcome") == "applied"))
-        target.append(table, loaded.select(row))
-    return actions
+        judged = materialize(judged)
+        loaded = judged.where((kind == "insert") & (F.col("outcome") == "applied"))
+        target.append(table, loaded.select("row.*"))
+    return judged.drop("row")
 
 
 def _is_up_to(place: Row | None, inclusive: bool = True) -> Column:
@@ -228,15 +233,18 @@ def _is_up_to(place: Row | None, inclusive: bool = True) -> Column:
     return (file < place["file"]) | ((file == place["file"]) & (F.col("line_no") <= last_line))
 
 
-def _typed_row(schema: StructType) -> tuple[list[Column], Column]:
-    """The values of an inserted row by the table's columns, and whether all of them fit."""
+def _typed(actions: DataFrame, schema: StructType) -> DataFrame:
+    """Add an inserted ``row`` with the table's columns and types, and whether it ``fits``."""
     own, count = F.lit(schema.names).cast("array<string>"), F.array_size("texts")
     given = F.when(F.array_size("columns") > 0, F.col("columns")).otherwise(F.slice(own, 1, count))
-    values = []
-    tests = [F.array_size(given) == count, F.array_size(F.array_intersect(given, own)) == count]
-    for field in schema:
-        text = F.get("texts", F.array_position(given, field.name).cast("int") - 1)
-        value = from_text(text, field.dataType)
-        values.append(value.alias(field.name))
-        tests.append(text.isNull() | value.isNotNull())
-    return values, reduce(and_, tests)
+    places = (F.array_position("given", name).cast("int") - 1 for name in schema.names)
+    texts = [F.col("in_order")[place] for place in range(len(schema))]
+    pairs = list(zip(texts, schema, strict=True))
+    tests = [F.array_size("given") == count, F.array_size(F.array_intersect("given", own)) == count]
+    tests += [text.isNull() | F.col("row")[field.name].isNotNull() for text, field in pairs]
+    return (
+        actions.withColumn("given", given)
+        .withColumn("in_order", F.array(*(F.get("texts", place) for place in places)))
+        .withColumn("row", F.struct(*(from_text(x, f.dataType).alias(f.name) for x, f in pairs)))
+        .withColumn("fits", reduce(and_, tests))
+    )

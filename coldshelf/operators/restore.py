@@ -88,7 +88,8 @@ def restore(
     in tables without a key.
 
     :param selection: only its strongest option counts. A combined backup ignores it.
-    :param on_conflict: the policy for tables that have a key.
+    :param on_conflict: the policy for tables that have a key. A table without one takes all rows,
+        or under 'skip_rows' those that it does not hold as often as the archive does.
     :param waves: in how many appends to fill each table, so that a stop loses little work.
         By default the number grows with the backup.
     :param again: disregard what the tables remember, for instance after rows were lost anew.
@@ -196,13 +197,16 @@ class _Rows(_Task):
                 chosen = self._choose_by_key(claims, live_keys, is_resumed=bool(received))
             else:
                 chosen = _choose_without_key(claims)
-            chosen = materialize(chosen) if len(due) > 1 else chosen
+            chosen = materialize(chosen)
 
         for receipt in due:
             rows = everything if waves == 1 else self._read(live, ids, receipt.share)
             if chosen is not None:
                 rows = rows.withColumn(_ROW, identity).join(chosen, [_ROW, *_HOLDER], "left_semi")
-            yield _Write(table, rows.drop(_ROW, *_HOLDER), receipt, replaces)
+            rows = rows.drop(_ROW, *_HOLDER)
+            if not key and live is not None and receipt.policy == OnConflict.SKIP_ROWS:
+                rows = rows.exceptAll(live.to(rows.schema))
+            yield _Write(table, rows, receipt, replaces)
 
     def _received(self, any_policy: bool) -> list[Receipt]:
         """Earlier restores of this backup. Under another policy a skipped dump gets a new try."""

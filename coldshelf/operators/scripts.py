@@ -29,7 +29,7 @@ LINES_PER_BLOCK = 4096
 
 def ends_statement(line: Column) -> Column:
     """A line ends a statement if it ends in ';', even inside quotes or a comment."""
-    return F.rtrim(line, F.lit(ASCII_SPACE)).endswith(";")
+    return line.endswith(";") | F.rtrim(line, F.lit(ASCII_SPACE)).endswith(";")
 
 
 def along_files(lines: DataFrame, value: Column, combine: Callable[..., Column]) -> DataFrame:
@@ -107,23 +107,23 @@ def parse_inserts(
     values = ", ".join([LITERAL] * len(schema))
     insert = rf"\A{LEADING_COMMENTS}\Q{head}\E({values})\);\s*+\z"
     literals = F.regexp_extract_all(F.regexp_extract("statement", insert, 1), F.lit(LITERAL), 0)
-    texts = [literal_text(F.get("literals", place)) for place in range(len(schema))]
-    pairs = list(zip(texts, schema, strict=True))
+    texts = {field.name: F.get("texts", place) for place, field in enumerate(schema)}
+    row = F.struct(*(from_text(texts[f.name], f.dataType).alias(f.name) for f in schema))
 
-    def is_sound(text: Column, field: StructField) -> Column:
-        is_readable = from_text(text, field.dataType).isNotNull()
+    def is_sound(field: StructField) -> Column:
+        text, is_readable = texts[field.name], F.col("row")[field.name].isNotNull()
         if forms and field.name in forms:
             is_readable &= matches_whole(text, forms[field.name])
         return F.when(text.isNull(), field.nullable).otherwise(is_readable)
 
-    problem = F.when(F.array_size("literals") == 0, "other_statement").when(
-        ~reduce(and_, (is_sound(*pair) for pair in pairs)), "bad_value"
+    problem = F.when(F.array_size("texts") == 0, "other_statement").when(
+        ~reduce(and_, map(is_sound, schema)), "bad_value"
     )
-    row = F.struct(*(from_text(text, field.dataType).alias(field.name) for text, field in pairs))
     return (
-        statements.withColumns({"line_no": F.col("last_line_no"), "literals": literals})
-        .withColumn("problem", problem)
-        .select("file", "line_no", "problem", F.when(F.col("problem").isNull(), row).alias("row"))
+        statements.withColumn("texts", F.transform(literals, literal_text))
+        .withColumn("row", row)
+        .select("file", F.col("last_line_no").alias("line_no"), problem.alias("problem"), "row")
+        .withColumn("row", F.when(F.isnull("problem"), F.col("row")))
     )
 
 

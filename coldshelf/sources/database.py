@@ -120,6 +120,10 @@ class Database(ABC):
     def drop(self, table: str) -> None:
         """Remove a table from the database."""
 
+    def read_near(self, table: str, matches: Sequence[Match]) -> DataFrame:
+        """At least the rows that pass one of the matches. A database with indexes may read less."""
+        return self.read(table)
+
     def has_table(self, table: str) -> bool:
         return table in self.table_names()
 

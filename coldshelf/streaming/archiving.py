@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from coldshelf.errors import BookError
 from coldshelf.functions.columns import OWNER, column
 from coldshelf.operators.backup import backup
+from coldshelf.operators.relational import any_per_key
 from coldshelf.plans.book import Book
 from coldshelf.sources.database import Database
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable
-from coldshelf.streaming.batches import StreamOptions, consume, for_each_batch
+from coldshelf.streaming.batches import StreamOptions, for_each_batch
 
 _HAS_OWNER = "shelf_has_owner"
 
@@ -44,30 +43,34 @@ def backup_arriving_ids(
 
 
 class RowArchive:
-    """Streamed rows, each stored once under its owner. Rows without one are set aside."""
+    """Streamed rows, each stored once under its owner. Rows without one are set aside.
 
-    def __init__(self, folder: Location):
-        self.table = StoredTable(folder)
+    ``owners`` maps the columns that it shares with the rows to one `OWNER`. A ``key`` may be
+    delivered again however much later, so no watermark could bound a stream's own state. The
+    archive itself is the memory instead: a batch looks only at the stored keys within its own
+    range, which for rising keys lets Parquet statistics skip nearly all old files.
+    """
 
-    def follow(
-        self, rows: DataFrame, key: Sequence[str], owners: DataFrame, options: StreamOptions
-    ) -> StreamingQuery:
-        """Store a stream, ignoring any ``key`` that was delivered before, however long ago.
-
-        ``owners`` maps the columns that it shares with the rows to one `OWNER`.
-        """
-        on = [name for name in owners.columns if name != OWNER]
-
-        def write(new: DataFrame, label: str) -> None:
-            if label in self.table.batches():
-                consume(new)
-                return
-            placed = new.join(owners, on, "left").select(
-                OWNER, *map(column, new.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER)
-            )
-            self.table.append(placed.sortWithinPartitions(_HAS_OWNER, OWNER), label, [_HAS_OWNER])
-
-        return for_each_batch(rows.dropDuplicates(list(key)), options, write)
+    def __init__(self, folder: Location, key: str, owners: DataFrame):
+        self.table = StoredTable(folder)
+        self.key = key
+        self.owners = owners
+
+    def follow(self, rows: DataFrame, options: StreamOptions) -> StreamingQuery:
+        return for_each_batch(rows, options, self.add)
+
+    def add(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store those of the rows whose key has not been seen before."""
+        key, new = column(self.key), any_per_key(rows, [self.key])
+        if self.table.exists():
+            lowest, highest = (rows.agg(bound(key)).scalar() for bound in (F.min, F.max))
+            seen = self.table.read().where(key.between(lowest, highest))
+            new = new.join(seen, self.key, "left_anti")
+        on = [name for name in self.owners.columns if name != OWNER]
+        placed = new.join(self.owners, on, "left").select(
+            OWNER, *map(column, rows.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER)
+        )
+        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, OWNER), label, [_HAS_OWNER])
 
     def owned(self) -> DataFrame:
         return self.table.read().where(F.col(_HAS_OWNER)).drop(_HAS_OWNER)

@@ -8,16 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coldshelf.session import session_settings
-
-# These streams never forget a key, so their state belongs on disk and not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -44,21 +34,13 @@ def for_each_batch(
 
     def write_labelled(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark switches adaptive execution off for stateful streams; hot keys need it back.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(rows, f"stream {stream_id} batch {number}")
+        write(rows, f"stream {stream_id} batch {number}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with session_settings(stream.sparkSession, STATE_SETTINGS):
-        return (
-            stream.writeStream.foreachBatch(write_labelled)
-            .outputMode(output_mode)
-            .option("checkpointLocation", options.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-
-
-def consume(rows: DataFrame) -> None:
-    """Run a batch without writing it. A stateful stream saves its state only if that happens."""
-    rows.write.format("noop").mode("append").save()
+    return (
+        stream.writeStream.foreachBatch(write_labelled)
+        .outputMode(output_mode)
+        .option("checkpointLocation", options.checkpoint)
+        .trigger(**trigger)
+        .start()
+    )

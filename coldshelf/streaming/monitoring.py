@@ -12,7 +12,7 @@ from coldshelf.operators.relational import having_keys
 from coldshelf.operators.store import is_dump
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import KeyedTable
-from coldshelf.streaming.batches import StreamOptions, consume, for_each_batch
+from coldshelf.streaming.batches import StreamOptions, for_each_batch
 
 
 class LatestBackups:
@@ -84,6 +84,7 @@ class UploadProgress:
 
     def _store(self, hours: DataFrame, label: str) -> None:
         if label in self.table.batches():
-            consume(hours)
+            # A replayed batch must still run, because the stream saves its state only then.
+            hours.write.format("noop").mode("append").save()
         else:
             self.table.upsert(hours, label)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldshelf.operators.relational import balanced_join, summarize, union_all
+from coldshelf.operators.relational import any_per_key, balanced_join, summarize, union_all
 from coldshelf.operators.scripts import split_statements
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable
@@ -46,46 +46,41 @@ class StatementAssembler:
         zeros = {name: F.lit(0).cast("long") for name in _PROGRESS}
         state = self.state.read() if self.state.exists() else arrived.limit(0).withColumns(zeros)
         progress = state.where(F.col("line_no").isNull()).select("file", *_PROGRESS)
-        lines = (
-            balanced_join(state.select(_LINE).union(arrived[_LINE]), progress, ["file"], "left")
-            .fillna(0, _PROGRESS)
-            .where(F.col("line_no") > F.col("lines_done"))
-            .dropDuplicates(["file", "line_no"])
-            .persist()
-        )
+        lines = state.select(_LINE).union(arrived.select(_LINE))
+        reach = _unbroken_reach(_not_done(lines, progress)).persist()
         try:
-            self.statements.append(_complete_statements(lines, progress), label)
-            self.state.overwrite(_next_state(lines, progress, self.statements.read([label])), label)
+            self.statements.append(_complete_statements(lines, reach), label)
         finally:
-            lines.unpersist()
-
+            reach.unpersist()
+        progress = _advanced(progress, self.statements.read([label]))
+        self.state.overwrite(union_all([_not_done(lines, progress).select(_LINE), progress]), label)
+
+
+def _not_done(lines: DataFrame, progress: DataFrame) -> DataFrame:
+    placed = balanced_join(lines, progress, ["file"], "left").fillna(0, _PROGRESS)
+    return placed.where(F.col("line_no") > F.col("lines_done"))
+
+
+def _unbroken_reach(lines: DataFrame) -> DataFrame:
+    """The files whose next line is at hand, each with the first ``gap`` in the numbers after it."""
+    number, is_missing = F.col("number"), F.col("ahead") == 1
+    return (
+        lines.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("file", *_PROGRESS, (F.col("line_no") + F.col("ahead")).alias("number"))
+        .agg(F.min("ahead").alias("ahead"))
+        .groupBy("file", *_PROGRESS)
+        .agg(F.min(number).alias("first"), F.min(F.when(is_missing, number)).alias("gap"))
+        .where(F.col("first") == F.col("lines_done") + 1)
+    )
 
-def _complete_statements(lines: DataFrame, progress: DataFrame) -> DataFrame:
-    unbroken = balanced_join(lines, _first_gaps(lines), ["file"]).where("line_no < gap")
-    stmt_no = F.col("stmt_no") + F.coalesce("statements_done", F.lit(0))
-    statements = split_statements(unbroken.select(_LINE))
-    return statements.join(progress, "file", "left").withColumn("stmt_no", stmt_no).drop(*_PROGRESS)
 
+def _complete_statements(lines: DataFrame, reach: DataFrame) -> DataFrame:
+    unbroken = balanced_join(lines, reach, ["file"]).where("line_no >= first AND line_no < gap")
+    statements = split_statements(any_per_key(unbroken.select(_LINE), ["file", "line_no"]))
+    stmt_no = F.col("stmt_no") + F.col("statements_done")
+    return statements.join(reach, "file").withColumn("stmt_no", stmt_no).select(statements.columns)
 
-def _first_gaps(lines: DataFrame) -> DataFrame:
-    """Per file, the smallest number that follows a line at hand, or the last one done, in vain."""
-    following = F.explode(F.array(F.col("line_no") + 1, F.col("lines_done") + 1))
-    awaited = lines.select("file", following.alias("line_no"), F.lit(False).alias("is_here"))
-    missing = (
-        awaited.union(lines.select("file", "line_no", F.lit(True)))
-        .groupBy("file", "line_no")
-        .agg(F.bool_or("is_here").alias("is_here"))
-        .where(~F.col("is_here"))
-    )
-    return summarize(missing, ["file"], F.min("line_no").alias("gap"))
 
-
-def _next_state(lines: DataFrame, progress: DataFrame, released: DataFrame) -> DataFrame:
+def _advanced(progress: DataFrame, released: DataFrame) -> DataFrame:
     reached = progress.union(released.select("file", "last_line_no", F.col("stmt_no") + 1))
-    progress = summarize(reached, ["file"], *(F.max(name).alias(name) for name in _PROGRESS))
-    waiting = (
-        lines.select(_LINE)
-        .join(progress, "file", "left")
-        .where(F.col("line_no") > F.coalesce("lines_done", F.lit(0)))
-    )
-    return union_all([waiting.select(_LINE), progress])
+    return summarize(reached, ["file"], *(F.max(name).alias(name) for name in _PROGRESS))

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -68,9 +67,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution has left it."""
-    with redirect_stdout(StringIO()) as plan:
-        frame.explain()
-    return plan.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Every job that has SQL beside it returns what that SQL returns, and without a cross join."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -14,8 +15,24 @@ STATED = sorted(
 )
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, data_dir, job):
+def check(spark, job, data_dir):
     result = all_jobs()[job](spark, data_dir)
     assert_matches_sql(result, data_dir, expected_sql(job))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, odd_dir):
+    """Run the selected checks a few at a time, as one small job leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["job"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(job, data): pool.submit(check, spark, job, folders[data]) for job, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+@pytest.mark.parametrize("job", STATED)
+def test_job_matches_its_sql(checks, job, data):
+    checks[job, data].result()

@@ -114,6 +114,13 @@ def test_a_skipped_dump_gets_a_new_try_under_another_policy(backups, with_change
     assert report.rows_written == {"orders": 1, "items": 0}
 
 
+def test_a_table_without_a_key_can_take_just_the_rows_it_lacks(backups, live):
+    live.stored("items").overwrite(live.read("items").distinct().where("order_id <=> 3"))
+    report = restore(backups, "rows", live, on_conflict="skip_rows")
+    assert report.rows_written == {"orders": 0, "items": 4}
+    assert_same_rows(rows_of(live.read("items")), ALL_ITEMS)
+
+
 def test_overlapping_restores_double_nothing(backups, empty):
     restore(backups, "rows", empty, Selection.of(ids="1"))
     assert restore(backups, "rows", empty).rows_written == {"orders": 2, "items": 2}

@@ -79,13 +79,10 @@ def test_arriving_ids_are_backed_up(spark, live, shelf, deliver):
 def test_rows_are_stored_once_under_their_owner(spark, output, deliver):
     owners = spark.createDataFrame([(1, "a"), (2, None)], f"parent int, {OWNER} string")
     deliveries = [[(1, 1), (1, 1), (2, 2)], [(3, None), (4, 1), (1, 1)], [(4, 1), (2, 2), (5, 9)]]
-
-    def start(rows, options):
-        return RowArchive(output).follow(rows, ["key"], owners, options)
-
-    deliver(start, "key int, parent int", deliveries, "output")
-    assert rows_of(RowArchive(output).owned()) == [("a", 1, 1), ("a", 4, 1)]
-    assert rows_of(RowArchive(output).set_aside()) == [(2, 2), (3, None), (5, 9)]
+    archive = RowArchive(output, "key", owners)
+    deliver(archive.follow, "key int, parent int", deliveries, "output")
+    assert rows_of(archive.owned()) == [("a", 1, 1), ("a", 4, 1)]
+    assert rows_of(archive.set_aside()) == [(2, 2), (3, None), (5, 9)]
 
 
 def test_an_older_backup_never_replaces_the_latest(output, deliver):
