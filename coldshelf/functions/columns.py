@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ def column(name: str) -> Column:
 
 def row_struct(names: Sequence[str]) -> Column:
     """Pack columns into one value. Two such values are equal if their nulls coincide too."""
-    return F.struct(*map(column, names))
+    return F.struct(*map(quote_name, names))
 
 
 def lossless_json(value: Column) -> Column:
@@ -42,19 +43,15 @@ def lossless_json(value: Column) -> Column:
     return F.to_json(value, _LOSSLESS_JSON)
 
 
-def comparable_row(rows: DataFrame, names: Sequence[str], within: Column | None = None) -> Column:
-    """Like `row_struct`, with maps and variants, which Spark cannot compare, turned into JSON.
+def comparable(value: Column, kind: T.DataType) -> Column:
+    """The value, or its JSON if it holds a map or a variant, which Spark cannot compare."""
+    is_opaque = re.search(r"(?:\A|[<:,])(?:map<|variant\b(?!:))", kind.simpleString())
+    return lossless_json(value) if is_opaque else value
 
-    With ``within``, the values are taken from the fields of that struct.
-    """
-
-    def comparable(name: str) -> Column:
-        value = column(name) if within is None else within[name]
-        kind = rows.schema[name].dataType.simpleString()
-        is_opaque = "map<" in kind or "variant" in kind
-        return (lossless_json(value) if is_opaque else value).alias(name)
 
-    return F.struct(*map(comparable, names))
+def comparable_row(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Like `row_struct`, with each value made `comparable`."""
+    return F.struct(*(comparable(column(x), rows.schema[x].dataType).alias(x) for x in names))
 
 
 def row_digest(names: Sequence[str]) -> Column:

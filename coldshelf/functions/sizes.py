@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldshelf.functions.columns import column
+from coldshelf.functions.columns import quote_name
 
 # Units of archive reports and of database listings, each 1024 times the one before.
 REPORT_UNITS = ("B", "KB", "MB", "GB", "TB", "PB")
@@ -33,26 +33,12 @@ FIXED_WIDTHS = {
 }
 
 
-def value_bytes(value: Column, kind: T.DataType) -> Column:
-    """Logical size of a value: 0 for null, the length of text, the contents of nested values."""
-    zero = F.lit(0).cast("long")
-    if type(kind) in FIXED_WIDTHS:
-        return F.when(value.isNotNull(), FIXED_WIDTHS[type(kind)]).otherwise(zero)
-    if isinstance(kind, T.StructType):
-        return reduce(add, (value_bytes(value[f.name], f.dataType) for f in kind), zero)
-    if isinstance(kind, T.MapType):
-        keys = value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        return keys + value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    if isinstance(kind, T.ArrayType):
-        size = F.aggregate(value, zero, lambda sum_, x: sum_ + value_bytes(x, kind.elementType))
-    else:
-        size = F.octet_length(value if isinstance(kind, T.BinaryType) else value.cast("string"))
-    return F.coalesce(size, zero)
-
-
 def row_bytes(fields: Iterable[T.StructField]) -> Column:
-    """Logical size of a row. Unlike a file size it does not depend on format or compression."""
-    return reduce(add, (value_bytes(column(field.name), field.dataType) for field in fields))
+    """Logical size of a row. Unlike a file size it does not depend on format or compression.
+
+    Null counts 0, text and bytes their length, and a nested value its contents.
+    """
+    return F.expr(_sum_sql("", fields))
 
 
 def total(value: Column | str) -> Column:
@@ -91,7 +77,29 @@ def gigabytes(size: Column) -> Column:
     return F.bround(exact, 2).cast("double")
 
 
-def _unit(size: Column, names: tuple[str, ...], first_too_large) -> tuple[Column, Column]:
+def _sum_sql(qualifier: str, fields: Iterable[T.StructField]) -> str:
+    sizes = (_bytes_sql(qualifier + quote_name(field.name), field.dataType) for field in fields)
+    return " + ".join(["0L", *sizes])
+
+
+def _bytes_sql(value: str, kind: T.DataType) -> str:
+    if type(kind) in FIXED_WIDTHS:
+        return f"if({value} IS NULL, 0, {FIXED_WIDTHS[type(kind)]})"
+    match kind:
+        case T.StructType():
+            return _sum_sql(f"{value}.", kind)
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_sql(f"map_entries({value})", T.ArrayType(entry))
+        case T.ArrayType():
+            add_item = f"(size, item) -> size + {_bytes_sql('item', kind.elementType)}"
+            return f"coalesce(aggregate({value}, 0L, {add_item}), 0)"
+    return f"coalesce(octet_length(CAST({value} AS STRING)), 0)"
+
+
+def _unit(
+    size: Column, names: tuple[str, ...], first_too_large: Callable[[int], int]
+) -> tuple[Column, Column]:
     """Pick the smallest unit for which ``size`` is not too large; return its bytes and name."""
     units = [1024**power for power in range(len(names))]
     place = reduce(add, ((size >= first_too_large(unit)).cast("int") for unit in units[:-1]))

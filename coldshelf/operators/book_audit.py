@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -202,5 +204,5 @@ def _in_order(chapters: DataFrame, steps: Column) -> DataFrame:
     return placed.withColumn("position", F.col("place") + 1)
 
 
-def _has_type(kind: str):
+def _has_type(kind: str) -> Callable[[Column], Column]:
     return lambda step: step["type"] == kind

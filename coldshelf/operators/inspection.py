@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -201,7 +201,11 @@ def _table_lines(source: Database, step: Step, ids: DataFrame) -> DataFrame:
 
 
 def _owned_sizes(
-    owned_rows, source: Database, rule: Rule, ids: DataFrame, size: Column | None = None
+    owned_rows: Callable[..., DataFrame],
+    source: Database,
+    rule: Rule,
+    ids: DataFrame,
+    size: Column | None = None,
 ) -> DataFrame:
     if not isinstance(rule, SqlRows):
         return owned_rows(source, rule, ids, size_groups(source, rule, size))

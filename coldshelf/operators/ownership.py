@@ -100,7 +100,8 @@ def _each(owners: list[Column]) -> Column:
 
 
 def _owner_matches(rule: Ownership, ids: DataFrame) -> list[Match]:
-    wanted = ids.withColumnRenamed(OWNER, MATCH_VALUE)
+    # Spark adds this filter for semi joins only; with it everywhere, all joins share one exchange.
+    wanted = ids.withColumnRenamed(OWNER, MATCH_VALUE).where(F.isnotnull(MATCH_VALUE))
     return [Match(name, wanted) for name in rule.owners]
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import column, comparable_row, quote_name, row_struct
+from coldshelf.functions.columns import column, comparable, quote_name, row_struct
 from coldshelf.workspace import materialize
 
 _RANK = "shelf_rank"
@@ -132,11 +132,9 @@ def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*map(column, keys), row_struct(values).alias(name))
 
-    def content(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), comparable_row(old, values, within=F.col(name)))
-
     paired = side(old, "old").join(side(new, "new"), list(keys), "full")
-    return paired.withColumn("is_same", content("old").eqNullSafe(content("new")))
+    contents = (comparable(F.col(name), paired.schema[name].dataType) for name in ("old", "new"))
+    return paired.withColumn("is_same", F.equal_null(*contents))
 
 
 def merge_actions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
