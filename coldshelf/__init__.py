@@ -16,11 +16,13 @@ from coldshelf.session import get_spark
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import TableFamily
 from coldshelf.sources.jdbc import JdbcDatabase
+from coldshelf.sources.metastore import CatalogDatabase
 from coldshelf.sources.parquet import ParquetDatabase
 
 __all__ = [
     "Archive",
     "Book",
+    "CatalogDatabase",
     "JdbcDatabase",
     "OnConflict",
     "ParquetDatabase",

@@ -1,15 +1,17 @@
-"""YAML and JSON documents of unknown shape.
+"""YAML, JSON, TOML and INI documents of unknown shape.
 
-Spark has no YAML reader, and its JSON functions need a schema or one query per nesting level. So
+Spark reads only JSON, and for that it needs a schema or one query per nesting level. So
 a document is opened in Python, in one Arrow-batched pass without a shuffle; everything else that
 happens to its contents is left to Spark.
 """
 
 from __future__ import annotations
 
+import configparser
 import json
 import math
 import re
+import tomllib
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -61,10 +63,21 @@ def format_yaml(document: Any) -> str:
 
 def parse_json(text: str) -> Any:
     """Parse strict JSON, which has no NaN or Infinity. Raises ValueError if malformed."""
+    return json.loads(text, parse_constant=_refuse_constant)
+
+
+def parse_ini(text: str) -> dict[str, dict[str, str]]:
+    """Parse sections of name = value lines, keeping case. Raises ValueError if malformed."""
+    parser = configparser.ConfigParser(interpolation=None)
+    parser.optionxform = str
     try:
-        return json.loads(text, parse_constant=_refuse_constant)
-    except RecursionError as error:
-        raise ValueError("JSON is nested too deeply") from error
+        parser.read_string(text)
+    except configparser.Error as error:
+        raise ValueError(f"malformed INI: {error}") from error
+    return {section: dict(parser[section]) for section in parser.sections()}
+
+
+PARSERS = {"json": parse_json, "yaml": parse_yaml, "toml": tomllib.loads, "ini": parse_ini}
 
 
 def document_function(convert: Callable[..., Any], result: str) -> Callable[..., Column]:
@@ -80,16 +93,16 @@ def document_function(convert: Callable[..., Any], result: str) -> Callable[...,
 
 
 def flatten_document(text: Column, syntax: Column, *, lower_keys: bool = False) -> Column:
-    """List the leaves of a 'json' or 'yaml' document under dotted keys, in the form `LEAVES`.
+    """List the leaves of a document under dotted keys, in the form `LEAVES`.
 
-    Lists are leaves. The result is null unless the text is a well-formed map. Where dotted keys
-    collide, the longer name at the first differing level wins.
+    ``syntax`` names one of the `PARSERS`. The result is null unless the text is a well-formed map.
+    Lists are leaves. Where dotted keys collide, the longer name at the first differing level wins.
     """
 
     def leaves(text: str | None, syntax: str) -> list[tuple] | None:
         try:
-            document = parse_json(text or "") if syntax == "json" else parse_yaml(text or "")
-        except ValueError:
+            document = PARSERS[syntax](text or "")
+        except (ValueError, RecursionError):
             return None
         if not isinstance(document, dict):
             return None
@@ -114,12 +127,12 @@ def _walk(document: dict) -> Iterator[tuple[str, Any]]:
 def _describe(leaf: Any) -> tuple[str, str | None, float | None]:
     if leaf is None:
         return "null", None, None
-    if isinstance(leaf, str):
-        return "text", _encodable(leaf), None
     if isinstance(leaf, bool):
         return "boolean", "true" if leaf else "false", None
     if isinstance(leaf, list):
         return "list", None, float(len(leaf))
+    if not isinstance(leaf, int | float):
+        return "text", _encodable(str(leaf)), None
     try:
         return "number", None, float(leaf)
     except OverflowError:

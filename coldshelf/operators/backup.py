@@ -67,7 +67,7 @@ def backup(
     archive = Archive(spark, destination, name)
     selection = selection.with_default_dates(book.dates)
     if clean:
-        require_cleanable(book)
+        require_cleanable(book, sources)
 
     request = _digest(book.to_manifest(), selection.as_options(), clean, extend, batch)
     can_resume = batch is not None or not indexes

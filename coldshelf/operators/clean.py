@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.errors import BookError, VerificationError
+from coldshelf.errors import BookError, OptionError, VerificationError
 from coldshelf.functions.columns import OWNER, column, row_checksum
 from coldshelf.operators.ownership import matches, rows_together
 from coldshelf.operators.relational import distinct_keys, lacking_keys, union_all
@@ -35,9 +35,11 @@ log = logging.getLogger(__name__)
 RuleForIds = tuple[Ownership, DataFrame]
 
 
-def require_cleanable(book: Book) -> None:
-    """Refuse a book with a delete template that could not be read as an `Ownership`."""
+def require_cleanable(book: Book, sources: Databases) -> None:
+    """Refuse a database that only appends, and a delete template that is no `Ownership`."""
     for chapter in book.chapters:
+        if not database_named(sources, chapter.db).can_remove_rows:
+            raise OptionError(f"the database {chapter.db!r} cannot be cleaned")
         for step in book.steps_and_hooks(chapter):
             if step.type != TABLE and isinstance(step.deletes, SqlRows):
                 raise BookError(f"to clean {step.name!r}, state its 'deletes' in the manifest")

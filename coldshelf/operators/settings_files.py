@@ -13,7 +13,7 @@ from coldshelf.functions.values import trim_space
 from coldshelf.operators.relational import first_per_key
 from coldshelf.workspace import materialize
 
-# A book's settings files; of the first two, the earlier one that exists is used.
+# The names of a book's settings files.
 SETTINGS_FILES = ("localConfig.json", "localConfig.yaml")
 ENV_FILE = ".env"
 
@@ -38,11 +38,16 @@ def flatten_json(
     return parsed.select(*keep, F.inline("leaves"))
 
 
-def load_settings(files: DataFrame, *, lower_keys: bool = False) -> Loaded:
-    """Flatten each book's settings file. One that is malformed or no map is rejected outright."""
+def load_settings(
+    files: DataFrame, paths: Sequence[str] = SETTINGS_FILES, *, lower_keys: bool = False
+) -> Loaded:
+    """Flatten the first of ``paths`` that each book has, in the syntax that its ending names.
+
+    A file that is malformed or no map is rejected, and the next one does not stand in for it.
+    """
     path = F.col("path")
-    preference = F.array_position(F.lit(list(SETTINGS_FILES)), path)
-    chosen = first_per_key(files.where(path.isin(*SETTINGS_FILES)), ["book"], preference)
+    preference = F.array_position(F.lit(list(paths)), path)
+    chosen = first_per_key(files.where(path.isin(*paths)), ["book"], preference)
     syntax = F.substring_index(path, ".", -1)
     leaves = flatten_document(F.col("content"), syntax, lower_keys=lower_keys)
     parsed = materialize(chosen.select("book", "path", leaves.alias("leaves")))

@@ -12,6 +12,7 @@ from coldshelf.errors import OptionError
 from coldshelf.functions.documents import parse_yaml
 from coldshelf.sources.database import Database, Databases, TableFamily
 from coldshelf.sources.jdbc import JdbcDatabase
+from coldshelf.sources.metastore import CatalogDatabase
 from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.sources.storage import Location
 
@@ -19,9 +20,9 @@ from coldshelf.sources.storage import Location
 def open_databases(spark: SparkSession, where: str) -> Databases:
     """Open a Parquet folder, a JDBC URL, or all the databases that a YAML file describes.
 
-    The file maps each name that books use as ``db`` to the arguments of a `ParquetDatabase` or, if
-    there is a ``url``, of a `JdbcDatabase`. ``$NAME`` in its ``properties`` is taken from the
-    environment, so that passwords need not stand in the file.
+    The file maps each name that books use as ``db`` to the arguments of a `ParquetDatabase`, of a
+    `CatalogDatabase` if there is a ``namespace``, or of a `JdbcDatabase` if there is a ``url``.
+    ``$NAME`` in ``properties`` is taken from the environment, to keep passwords out of the file.
     """
     if where.startswith("jdbc:"):
         return JdbcDatabase(spark, where)
@@ -41,6 +42,8 @@ def _open(spark: SparkSession, name: str, entry: Mapping[str, Any]) -> Database:
     arguments = dict(entry)
     if "family" in entry:
         arguments["family"] = TableFamily(**entry["family"])
+    if "namespace" in entry:
+        return CatalogDatabase(spark, **arguments)
     if "url" not in entry:
         return ParquetDatabase(spark, **arguments)
     properties = entry.get("properties", {}).items()

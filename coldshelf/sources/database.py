@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType
 
 from coldshelf.errors import OptionError, TableError
 from coldshelf.functions.columns import column
-from coldshelf.operators.relational import unpinned
+from coldshelf.functions.sizes import row_bytes, total
+from coldshelf.operators.relational import union_all, unpinned
 
 TABLE_NAME = "table_name"
 MATCH_VALUE = "shelf_value"
@@ -73,6 +74,8 @@ def surviving_rows(rows: DataFrame, deletions: Iterable[Deletion]) -> DataFrame:
 class Database(ABC):
     """Named tables. Each change to a table happens completely or not at all."""
 
+    can_remove_rows = False
+
     def __init__(self, spark: SparkSession, family: TableFamily | None = None):
         self.spark = spark
         self.family = family
@@ -89,10 +92,6 @@ class Database(ABC):
     def key(self, table: str) -> list[str]:
         """The columns of the table's primary key; none if it has no key."""
 
-    @abstractmethod
-    def table_sizes(self) -> DataFrame:
-        """``table_name`` and ``total_bytes`` of every stored table."""
-
     @abstractmethod
     def batches(self, table: str) -> Sequence[str]:
         """The labels of the labelled writes that the table has received."""
@@ -104,21 +103,30 @@ class Database(ABC):
         The label ``batch`` is recorded in the same step; if it is known, nothing is added.
         """
 
-    @abstractmethod
     def upsert(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
         """Like `append`, but rows replace those with the same key. They must not repeat a key."""
+        raise self._only_appends()
 
-    @abstractmethod
     def delete(self, deletions: Sequence[Deletion]) -> None:
         """Delete rows in the given order. All matches are evaluated before anything changes."""
+        raise self._only_appends()
 
-    @abstractmethod
     def truncate(self, table: str) -> None:
         """Delete all rows of a table."""
+        raise self._only_appends()
 
-    @abstractmethod
     def drop(self, table: str) -> None:
-        """Remove a table from the database."""
+        """Remove a table from the database, if it is there."""
+        raise self._only_appends()
+
+    def table_sizes(self) -> DataFrame:
+        """``table_name`` and ``total_bytes`` of every stored table."""
+        none = self.spark.sql(f"SELECT '' AS {TABLE_NAME}, 0L AS total_bytes LIMIT 0")
+        sizes = (
+            self._bytes_of(table).agg(F.lit(table), total("size_bytes")).toDF(*none.columns)
+            for table in self.table_names()
+        )
+        return union_all([none, *sizes])
 
     def read_near(self, table: str, matches: Sequence[Match]) -> DataFrame:
         """At least the rows that pass one of the matches. A database with indexes may read less."""
@@ -143,6 +151,14 @@ class Database(ABC):
             raise TableError(f"table {table!r} has no key")
         return key
 
+    def _bytes_of(self, table: str) -> DataFrame:
+        """Rows whose ``size_bytes`` add up to the table's size; by default its logical size."""
+        rows = self.read(table)
+        return rows.select(row_bytes(rows.schema).alias("size_bytes"))
+
+    def _only_appends(self) -> TableError:
+        return TableError(f"a {type(self).__name__} cannot remove or replace rows")
+
     def _required_family(self) -> TableFamily:
         if self.family is None:
             raise TableError("the database has no table family")

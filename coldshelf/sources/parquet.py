@@ -6,12 +6,9 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coldshelf.functions.sizes import total
-from coldshelf.operators.relational import union_all
 from coldshelf.session import run_together
-from coldshelf.sources.database import TABLE_NAME, Database, Deletion, TableFamily, surviving_rows
+from coldshelf.sources.database import Database, Deletion, TableFamily, surviving_rows
 from coldshelf.sources.files import file_sizes
 from coldshelf.sources.schemas import fill_by_position
 from coldshelf.sources.storage import Location
@@ -28,6 +25,8 @@ class ParquetDatabase(Database):
     keys, so they are declared in ``keys``. ``schemas`` saves looking up the plain data's schemas.
     """
 
+    can_remove_rows = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,16 +70,6 @@ class ParquetDatabase(Database):
     def key(self, table: str) -> list[str]:
         return list(self._keys.get(table, ()))
 
-    def table_sizes(self) -> DataFrame:
-        none = self.spark.createDataFrame([], f"{TABLE_NAME} string, total_bytes long").limit(0)
-        sizes = (
-            file_sizes(self.spark, self.stored(table).folders()).agg(
-                F.lit(table).alias(TABLE_NAME), total("size_bytes").alias("total_bytes")
-            )
-            for table in self.table_names()
-        )
-        return union_all([none, *sizes])
-
     def batches(self, table: str) -> Sequence[str]:
         return self.stored(table).batches()
 
@@ -124,3 +113,6 @@ class ParquetDatabase(Database):
         unused = (folder for table in changed for folder in self.stored(table).unused_folders())
         own = self.folder.qualified() + "/"
         return [path for path in unused if Location(self.spark, path).qualified().startswith(own)]
+
+    def _bytes_of(self, table: str) -> DataFrame:
+        return file_sizes(self.spark, self.stored(table).folders())

@@ -97,6 +97,13 @@ def test_yaml_keeps_names_and_dates_as_text(apply):
     ]
 
 
+@pytest.mark.parametrize("syntax", ["toml", "ini"])
+def test_sections_become_dotted_keys(apply, syntax):
+    texts = ["[Db]\nSince = 2024-01-31", "[Db"]
+    [leaf], malformed = apply(lambda x: flatten_document(x, F.lit(syntax)), texts)
+    assert (tuple(leaf), malformed) == (("Db.Since", "text", "2024-01-31", None), None)
+
+
 def test_hostile_documents_stop_no_job(apply):
     # Deliberately corrupted, made up for this test.
     texts = ["a: \x00", "a: !!int x", "a: !!bool x", "? [a]\n: 1", "a: 1\n---\nb: 2", "a: *b"]
