@@ -24,6 +24,8 @@ from coldshelf.operators.relational import (
 from coldshelf.operators.restore import restore
 from coldshelf.plans.selection import EVERYTHING, Selection
 from coldshelf.sources.database import TABLE_NAME
+from coldshelf.sources.tables import StoredTable
+from coldshelf.workspace import new_folder
 
 KEY = ["campaign_id"]
 SHOWN = ["state", "budget", "updated_at"]
@@ -99,8 +101,8 @@ def restore_by_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = app.account_entries(spark, data_dir, selection)
     copies = dumps_of(app.campaign_dumps(spark, data_dir), entries)
     rows = first_per_key(copies, ["backup_name", *KEY], OWNER)
-    per_backup = app.empty_database(spark).stored("campaigns")
-    per_backup.append(rows.drop(OWNER), partition_by=["backup_name"])
+    per_backup = StoredTable(new_folder(spark, "campaigns"), partition_by=["backup_name"])
+    per_backup.append(rows.drop(OWNER))
     return rows.select("backup_name", *KEY, F.col(OWNER).alias("id"), "state", "updated_at")
 
 

@@ -6,6 +6,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,12 @@ def backup(
     spark = database_named(sources, book.chapters[0].db).spark
     archive = Archive(spark, destination, name)
     selection = selection.with_default_dates(book.dates)
+    if selection.end and not selection.start:
+        log.warning("an end date without a start date filters nothing")
     if clean:
         require_cleanable(book, sources)
+    if extend:
+        _require_extendable(book, archive)
 
     request = _digest(book.to_manifest(), selection.as_options(), clean, extend, batch)
     can_resume = batch is not None or not indexes
@@ -122,6 +127,13 @@ def _digest(*request: object) -> str:
     return hashlib.sha256(json.dumps(request).encode()).hexdigest()
 
 
+def _require_extendable(book: Book, archive: Archive) -> None:
+    if not book.by_id:
+        raise ArchiveError("only a backup by id can be extended")
+    if archive.exists() and replace(archive.book(), dates=book.dates) != book:
+        raise ArchiveError(f"{archive.name!r} was made with another book")
+
+
 def _run_to_resume(archive: Archive, request: str | None, is_labelled: bool) -> Run | None:
     last = archive.last_run()
     if last is None:
@@ -168,6 +180,6 @@ def _whole_tables(
         members = source.members()
         listed = named.where(~is_stored).join(members, TABLE_NAME)
         planned[dump(LISTING, family.listing)] = listed.select(OWNER, *map(column, members.columns))
-        rows = having_keys(source.read(family.rows), listed, TABLE_NAME)
+        rows = having_keys(source.read(family.rows), listed, TABLE_NAME, measure=True)
         planned[dump(MEMBERS, family.rows)] = rows
     return planned

@@ -101,7 +101,7 @@ def plan_deletions(
 ) -> list[Deletion]:
     """Order deletions children first, sparing parent rows that a remaining row still refers to."""
     deletions = [
-        Deletion(rule.table, matches(source, rule, ids), rule.where)
+        Deletion(rule.table, matches(source, rule, ids, measure=True), rule.where)
         for rule, ids in sorted(steps, key=lambda step: -step[0].distance)
     ]
     for rule, ids in sorted(hooks, key=lambda hook: hook[0].distance):
@@ -111,7 +111,7 @@ def plan_deletions(
             left = surviving_rows(source.read(table), (d for d in deletions if d.table == table))
             in_use = left.select(column(link.parent_column).alias(MATCH_VALUE))
             unused = lacking_keys(tests[place].values, in_use, MATCH_VALUE)
-            tests[place] = Match(link.column, unused)
+            tests[place] = Match(link.column, unused).measured()
         deletions.append(Deletion(rule.table, tests, rule.where))
     return deletions
 

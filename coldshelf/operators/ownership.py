@@ -44,7 +44,7 @@ def rows_together(
     """
     if isinstance(rule, SqlRows):
         return run_template(source, rule.sql, ID_LIST=ids)
-    tests = matches(source, rule, ids)
+    tests = matches(source, rule, ids, measure=rows is None)
     rows = candidates(source, rule, tests) if rows is None else rows
     parts = []
     for place, match in enumerate(tests):
@@ -62,7 +62,9 @@ def rows_by_id(
     if isinstance(rule, SqlRows):
         return _sql_by_id(source, rule, ids)
     links = [_link_match(source, link, rows_by_id(source, link.parent, ids)) for link in rule.links]
-    rows = candidates(source, rule, _owner_matches(rule, ids) + links) if rows is None else rows
+    if rows is None:
+        links = [match.measured() for match in links]
+        rows = candidates(source, rule, _owner_matches(rule, ids) + links)
     owners = [column(name).cast("string") for name in rule.owners]
     parts = []
     if owners:
@@ -79,11 +81,12 @@ def rows_by_id(
     return union_all(parts)
 
 
-def matches(source: Database, rule: Ownership, ids: DataFrame) -> list[Match]:
+def matches(
+    source: Database, rule: Ownership, ids: DataFrame, *, measure: bool = False
+) -> list[Match]:
     """The tests of which an owned row passes at least one: owner columns first, then links."""
-    return _owner_matches(rule, ids) + [
-        _link_match(source, link, rows_together(source, link.parent, ids)) for link in rule.links
-    ]
+    links = (_link_match(source, x, rows_together(source, x.parent, ids)) for x in rule.links)
+    return _owner_matches(rule, ids) + [match.measured() if measure else match for match in links]
 
 
 def tables_by_id(source: Database, step: Step, ids: DataFrame) -> DataFrame:

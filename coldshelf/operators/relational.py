@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import column, comparable, quote_name, row_struct
-from coldshelf.workspace import materialize
+from coldshelf.workspace import materialize, with_true_size
 
 _RANK = "shelf_rank"
 _RANGE = "shelf_range"
@@ -50,9 +50,13 @@ def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return unpinned(rows.select(*map(quote_name, keys)).distinct(), keys)
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Keep the rows whose keys occur in ``wanted``. Either side may have hot keys."""
-    return balanced_join(rows, distinct_keys(wanted, *keys), keys, "left_semi")
+def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str, measure: bool = False) -> DataFrame:
+    """Keep the rows whose keys occur in ``wanted``. Either side may have hot keys.
+
+    For wide rows and keys that may turn out few, ``measure`` applies `with_true_size`.
+    """
+    wanted = distinct_keys(wanted, *keys)
+    return balanced_join(rows, with_true_size(wanted) if measure else wanted, keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:

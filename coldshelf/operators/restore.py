@@ -57,8 +57,8 @@ class Unit(NamedTuple):
 class RestoreReport:
     """What a restore did.
 
-    ``rows_written`` has the tables in the order in which they were restored. ``skipped`` gives,
-    per keyed table, the ``id`` and ``reason`` of each dump that was left out.
+    ``rows_written`` has the tables in the order in which they were restored. For the tables
+    where a dump can have been left out, ``skipped`` has the ``id`` and ``reason`` of each.
     """
 
     rows_written: dict[str, int] = field(default_factory=dict)
@@ -190,7 +190,7 @@ class _Rows(_Task):
         everything = self._read(live, ids)
         identity = self._identity(everything, key)
         chosen = None
-        if by_id or len(self.dumps) > 1 or (key and live is not None):
+        if by_id or len(self.dumps) > 1 or _share_keys(everything, live, key):
             claims = self._claims(everything.select(identity.alias(_ROW), *_HOLDER), received)
             if key:
                 live_keys = None if live is None else live.select(identity.alias(_ROW))
@@ -328,6 +328,10 @@ def _named_ids(receipts: list[Receipt]) -> set[str] | None:
     return ids if ids and len(ids) <= MAX_NAMED_IDS else None
 
 
+def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool:
+    return bool(key) and live is not None and not rows.join(live, key, "left_semi").isEmpty()
+
+
 def _choose_without_key(claims: DataFrame) -> DataFrame:
     """For each row, pick the one dump to take it and its repeats from."""
     holders = claims.groupBy(_ROW, *_HOLDER, _IS_BACK).count()

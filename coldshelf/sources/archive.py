@@ -195,7 +195,8 @@ class Archive:
         return self.table(dump).folders([str(number) for number in self.runs()])
 
     def table(self, dump: Dump) -> StoredTable:
-        return self._tables.setdefault(dump, StoredTable(self.folder.named(*dump.path)))
+        folder = self.folder.named(*dump.path)
+        return self._tables.setdefault(dump, StoredTable(folder, partition_by=[BUCKET]))
 
     def last_run(self) -> Run | None:
         """The newest run, finished or not."""
@@ -226,8 +227,7 @@ class Archive:
         rows = rows.withColumn(RUN, F.lit(run.number))
         if OWNER in rows.columns:
             rows = rows.withColumn(BUCKET, _bucket_of(F.col(OWNER), run.buckets))
-        folders = [BUCKET] if BUCKET in rows.columns else []
-        self.table(dump).append(_laid_out(dump, rows, run.buckets), str(run.number), folders)
+        self.table(dump).append(_laid_out(dump, rows, run.buckets), str(run.number))
 
     def written(self, run: Run, dump: Dump) -> DataFrame:
         """Read back exactly what `write` was given."""
@@ -257,9 +257,8 @@ class Archive:
 
     def rewrite(self, dump: Dump, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Reduce a dump, in all its runs, to the rows that ``keep`` returns."""
-        table, buckets = self.table(dump), max(self.runs().values())
-        folders = [BUCKET] if BUCKET in table.read().columns else []
-        table.rewrite(lambda rows: _laid_out(dump, keep(rows), buckets), folders)
+        buckets = max(self.runs().values())
+        self.table(dump).rewrite(lambda rows: _laid_out(dump, keep(rows), buckets))
 
     def rewrite_catalog(self, keep: Callable[[DataFrame], DataFrame]) -> None:
         self._catalog.rewrite(keep)

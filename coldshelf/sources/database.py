@@ -14,6 +14,7 @@ from coldshelf.errors import OptionError, TableError
 from coldshelf.functions.columns import column
 from coldshelf.functions.sizes import row_bytes, total
 from coldshelf.operators.relational import union_all, unpinned
+from coldshelf.workspace import with_true_size
 
 TABLE_NAME = "table_name"
 MATCH_VALUE = "shelf_value"
@@ -45,6 +46,10 @@ class Match:
     def is_text(self) -> bool:
         return isinstance(self.values.schema[MATCH_VALUE].dataType, StringType)
 
+    def measured(self) -> Match:
+        """The same match, prepared by `with_true_size` for a join with wide rows."""
+        return Match(self.column, with_true_size(self.values))
+
     def join(self, rows: DataFrame, how: str, also: Column | None = None) -> DataFrame:
         """Join rows to the values. Ids are text, and compare as text whatever the column's type."""
         own = column(self.column)

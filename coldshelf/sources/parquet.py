@@ -22,7 +22,8 @@ class ParquetDatabase(Database):
 
     Changes go to ``folder``. The plain data lies in ``origin``, by default the same folder, and is
     never touched; another folder therefore makes this a writable copy. Parquet knows no primary
-    keys, so they are declared in ``keys``. ``schemas`` saves looking up the plain data's schemas.
+    keys, so they are declared in ``keys``. ``partitions`` names the last columns of a table by
+    which its new files are to lie in folders. ``schemas`` saves looking up the plain schemas.
     """
 
     can_remove_rows = True
@@ -34,6 +35,7 @@ class ParquetDatabase(Database):
         *,
         origin: str | None = None,
         keys: Mapping[str, Sequence[str]] | None = None,
+        partitions: Mapping[str, Sequence[str]] | None = None,
         schemas: Mapping[str, str] | None = None,
         family: TableFamily | None = None,
     ):
@@ -41,6 +43,7 @@ class ParquetDatabase(Database):
         self.folder = Location(spark, folder)
         self._origin = Location(spark, origin or folder)
         self._keys = keys or {}
+        self._partitions = partitions or {}
         self._schemas = schemas or {}
         self._tables: dict[str, StoredTable] = {}
 
@@ -48,8 +51,12 @@ class ParquetDatabase(Database):
         if table not in self._tables:
             plain = self._origin / f"{table}{PLAIN_ENDING}"
             origin = plain.qualified() if "/" not in table and plain.exists() else None
-            stored = StoredTable(self.folder.named(table), origin, self._schemas.get(table))
-            self._tables[table] = stored
+            self._tables[table] = StoredTable(
+                self.folder.named(table),
+                origin=origin,
+                origin_schema=self._schemas.get(table),
+                partition_by=self._partitions.get(table, ()),
+            )
         return self._tables[table]
 
     def table_names(self) -> list[str]:

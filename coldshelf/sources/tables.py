@@ -51,18 +51,22 @@ class StoredTable:
     """A table in a folder.
 
     With ``origin``, the table starts out as the plain Parquet data at that URI. The origin is
-    neither copied nor changed, which makes a writable copy of a huge table free.
+    neither copied nor changed, which makes a writable copy of a huge table free. Rows that have
+    columns of ``partition_by`` are written into folders by them.
     """
 
     def __init__(
         self,
         folder: Location,
+        *,
         origin: str | None = None,
         origin_schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.folder = folder
         self._origin = origin
         self._origin_schema = origin_schema
+        self._partition_by = partition_by
         self._known: _Commit | None = None
 
     def exists(self) -> bool:
@@ -86,13 +90,11 @@ class StoredTable:
             raise TableError(f"there is no table at {self.folder}")
         return union_all(parts)
 
-    def append(
-        self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number. A batch that is already in adds nothing."""
         if batch in self.batches():
             return 0
-        return self.commit(self.stage(rows, partition_by), batch=batch)
+        return self.commit(self.stage(rows), batch=batch)
 
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> int:
         """Replace the table's rows; ``rows`` may be derived from the table itself."""
@@ -100,13 +102,11 @@ class StoredTable:
             return 0
         return self.commit(self.stage(rows), batch=batch, overwrite=True)
 
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
-    ) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace every segment by its changed rows, in one step and keeping its batch label."""
 
         def changed(segment: Segment) -> Segment:
-            staged = self.stage(change(self.read_staged(segment)), partition_by)
+            staged = self.stage(change(self.read_staged(segment)))
             return replace(staged, batch=segment.batch)
 
         latest = self._latest()
@@ -116,12 +116,13 @@ class StoredTable:
     def drop(self) -> None:
         self._publish(_Commit(self._latest().number + 1))
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
+    def stage(self, rows: DataFrame) -> Segment:
         """Write rows without making them part of the table yet."""
         name = f"{self._latest().number + 1:08d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._segment_folder(name).uri)
+        folders = [column for column in self._partition_by if column in rows.columns]
+        counted.write.partitionBy(folders).parquet(self._segment_folder(name).uri)
         return Segment(name, rows.schema.json(), written.get["rows"])
 
     def read_staged(self, segment: Segment) -> DataFrame:

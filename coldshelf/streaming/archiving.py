@@ -52,7 +52,7 @@ class RowArchive:
     """
 
     def __init__(self, folder: Location, key: str, owners: DataFrame):
-        self.table = StoredTable(folder)
+        self.table = StoredTable(folder, partition_by=[_HAS_OWNER])
         self.key = key
         self.owners = owners
 
@@ -70,7 +70,7 @@ class RowArchive:
         placed = new.join(self.owners, on, "left").select(
             OWNER, *map(column, rows.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER)
         )
-        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, OWNER), label, [_HAS_OWNER])
+        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, OWNER), label)
 
     def owned(self) -> DataFrame:
         return self.table.read().where(F.col(_HAS_OWNER)).drop(_HAS_OWNER)

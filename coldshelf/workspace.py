@@ -50,3 +50,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def with_true_size(keys: DataFrame) -> DataFrame:
+    """Store the narrow side of a join unless Spark already plans to broadcast it.
+
+    Spark takes a filtered table to be as large as the whole, and starts to shuffle the wide side
+    before it learns better. Knowing the true size, it broadcasts few keys and leaves the wide side
+    where it is; many keys are still joined by a shuffle.
+    """
+    limit = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return materialize(keys) if 0 < limit < int(str(estimate)) else keys

@@ -114,6 +114,13 @@ def test_a_rerun_replaces_its_own_ids_and_the_catalog(live, shelf):
     assert rows_of(archive.catalog(), "id") == [("001",), ("1",)]
 
 
+def test_only_the_same_book_by_id_extends_a_backup(live, shelf):
+    backup(shop.book().only(), live, shelf, "b")
+    for other in (shop.book(), shop.book(COMBINED).only()):
+        with pytest.raises(ArchiveError):
+            backup(other, live, shelf, "b", extend=True)
+
+
 def test_a_stopped_backup_is_invisible_and_is_finished_with_the_same_ids(spark, live, shelf):
     with crash_before_commit("items"), pytest.raises(CrashError):
         backup(shop.book(), live, shelf, "b")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf import ParquetDatabase
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs.registry import all_jobs
-from coldshelf.operators.ownership import rows_by_id
+from coldshelf.operators.ownership import rows_by_id, rows_together
 from coldshelf.operators.relational import having_keys, running_total
 from coldshelf.session import SPLIT_HOT_JOINS, session_settings
 from tests import shop
@@ -53,6 +53,18 @@ def test_the_rows_of_a_hot_parent_are_split(spark, skewed, tmp_path):
     assert "skew=true" in plan_of(owned)
 
 
+@pytest.mark.parametrize("owned_rows", [rows_by_id, rows_together])
+def test_few_ids_do_not_shuffle_the_children_of_a_large_table(spark, skewed, tmp_path, owned_rows):
+    source = ParquetDatabase(spark, str(tmp_path))
+    source.append("items", skewed.toDF("order_id", "item"))
+    orders = "SELECT id order_id, hex(id) buyer, '' payer FROM range(200000)"
+    source.append("orders", spark.sql(orders))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        owned = owned_rows(source, shop.ITEMS, spark.sql(f"SELECT '1' AS {OWNER}"))
+        assert len(owned.collect()) == 20
+    assert "hashpartitioning" not in plan_of(owned)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(6000).withColumn("group", F.col("id") % 3 == 0)

@@ -85,6 +85,16 @@ def test_rows_are_stored_once_under_their_owner(spark, output, deliver):
     assert rows_of(archive.set_aside()) == [(2, 2), (3, None), (5, 9)]
 
 
+def test_a_new_checkpoint_does_not_pass_for_a_replay(spark, output, tmp_path):
+    archive = RowArchive(output, "key", spark.sql(f"SELECT 1 AS parent, 'a' AS {OWNER}"))
+    (tmp_path / "landing").mkdir()
+    for key in (1, 2):
+        write_table(tmp_path / "landing", f"delivery{key}", "key int, parent int", [(key, 1)])
+        rows = spark.readStream.schema("key int, parent int").parquet(str(tmp_path / "landing"))
+        archive.follow(rows, StreamOptions(str(tmp_path / f"checkpoint{key}"))).awaitTermination()
+    assert rows_of(archive.owned(), "key") == [(1,), (2,)]
+
+
 def test_an_older_backup_never_replaces_the_latest(output, deliver):
     deliveries = [
         [("c", "1", "b2", "y"), ("c", "01", "b1", "p")],

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from coldshelf import ParquetDatabase
 from coldshelf.errors import OptionError, TableError
 from coldshelf.sources import tables
 from coldshelf.sources.storage import Location, check_destination
@@ -76,6 +77,18 @@ def test_a_writable_copy_leaves_its_origin_alone(live, shop_dir):
         live.read("Notes")
 
 
+def test_a_rewritten_table_keeps_its_partition_folders(spark, tmp_path):
+    rows = spark.sql("VALUES (1, 'a'), (2, 'b') AS t(n, day)")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "logs.parquet"))
+    database = ParquetDatabase(
+        spark, str(tmp_path), keys={"logs": ["n"]}, partitions={"logs": ["day"]}
+    )
+    database.upsert("logs", spark.sql("SELECT 2, '007'"))
+    assert rows_of(database.read("logs")) == [(1, "a"), (2, "007")]
+    assert {path.name for path in tmp_path.glob("logs/data/*/day=*")} == {"day=a", "day=007"}
+    assert database.unused_folders() == [f"file:{tmp_path}/logs.parquet"]
+
+
 def test_table_sizes_are_the_lengths_of_the_files(live, shop_dir):
     files = [(path.stem, path.stat().st_size) for path in Path(shop_dir).iterdir()]
     assert_same_rows(rows_of(live.table_sizes()), files)
