@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,22 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """Quote text for Spark SQL, which would otherwise also substitute ${...} in it."""
+    return "'" + re.sub(r"([\\'])", r"\\\1", text).replace("${", r"$\{") + "'"
+
+
 def column(name: str) -> Column:
     """Refer to a column by its exact name, which may hold dots or spaces."""
     return F.col(quote_name(name))
 
 
+def is_one_of(name: str, texts: Collection[str]) -> Column:
+    """Whether a column, as text, is among the texts. Unlike ``isin``, fast for a long list."""
+    listed = ", ".join(map(quote_text, texts))
+    return F.expr(f"CAST({quote_name(name)} AS STRING) IN ({listed})" if texts else "false")
+
+
 def row_struct(names: Sequence[str]) -> Column:
     """Pack columns into one value. Two such values are equal if their nulls coincide too."""
     return F.struct(*map(quote_name, names))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from coldshelf.functions.columns import quote_name
+from coldshelf.functions.columns import quote_name, quote_text
 
 # These patterns serve Python and Spark alike. Possessive quantifiers keep Java's matcher from
 # recursing, so text of any length can be matched.
@@ -39,10 +39,8 @@ def to_spark_sql(sql: str) -> str:
     """Respell the quoted names and texts of standard SQL as Spark expects them."""
 
     def respell(found: re.Match) -> str:
-        content = unquote(found.group())
-        if found.group().startswith('"'):
-            return quote_name(content)
-        return "'" + re.sub(r"([\\'])", r"\\\1", content) + "'"
+        quote = quote_name if found.group().startswith('"') else quote_text
+        return quote(unquote(found.group()))
 
     return re.sub(f"{TEXT_LITERAL}|{QUOTED_NAME}", respell, sql)
 
@@ -53,7 +51,7 @@ def to_standard_sql(sql: str) -> str:
     def respell(found: re.Match) -> str:
         if found.group().startswith("`"):
             return standard_name(unquote(found.group()))
-        return text_literal(re.sub(r"""\\([\\'"])""", r"\1", found.group()[1:-1]))
+        return text_literal(re.sub(r"""\\([\\'"{])""", r"\1", found.group()[1:-1]))
 
     return re.sub(r"""`(?:[^`]|``)*`|(['"])(?:\\.|(?!\1).)*\1""", respell, sql, flags=re.S)
 

@@ -78,4 +78,4 @@ def _created_at(catalog: DataFrame) -> Column:
 
 
 def _passes(catalog: DataFrame, selection: Selection) -> Column:
-    return selection.strongest().condition(catalog, F.col("id"), _created_at(catalog))
+    return selection.strongest().condition(catalog, "id", _created_at(catalog))

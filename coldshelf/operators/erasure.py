@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import ArchiveError
-from coldshelf.functions.columns import OWNER
-from coldshelf.functions.sql_text import text_literal, to_spark_sql
+from coldshelf.functions.columns import OWNER, quote_text
 from coldshelf.operators.relational import having_keys
 from coldshelf.plans.manifest import MANIFEST_FILE
 from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive
@@ -82,5 +81,5 @@ def _rows(table: str, id_columns: Sequence[str], ids: DataFrame) -> Deletion:
 
 
 def _entries(table: str, chapter: str, ids: DataFrame) -> Deletion:
-    in_chapter = f"chapters = {to_spark_sql(text_literal(chapter))}"
+    in_chapter = f"chapters = {quote_text(chapter)}"
     return Deletion(table, _rows(table, ["id"], ids).matches, in_chapter)

@@ -31,7 +31,8 @@ def select_index(rows: DataFrame, selection: Selection) -> DataFrame:
     time = column(rows.columns[1]) if len(rows.columns) > 1 else F.lit(None)
     created_at = time.cast("timestamp_ntz")
     further = [name for name in rows.columns[2:] if name not in CATALOG_COLUMNS]
-    return rows.where(id_.isNotNull() & selection.condition(rows, id_, created_at)).select(
+    is_selected = selection.condition(rows, rows.columns[0], created_at)
+    return rows.where(id_.isNotNull() & is_selected).select(
         id_.alias("id"),
         created_at.alias("created_at"),
         *(column(name).cast("string").alias(name) for name in further),

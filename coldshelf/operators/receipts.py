@@ -41,7 +41,6 @@ class Receipt:
 
     def covers(self, catalog: DataFrame) -> Column:
         """Whether a row of the backup's catalog is among the dumps received."""
-        id_ = F.col("id")
-        is_selected = Selection.of(**self.options).condition(catalog, id_, F.col("created_at"))
-        is_covered = is_selected & self.share.holds(id_) & (F.col(RUN) <= self.last_run)
+        is_selected = Selection.of(**self.options).condition(catalog, "id", F.col("created_at"))
+        is_covered = is_selected & self.share.holds(F.col("id")) & (F.col(RUN) <= self.last_run)
         return F.coalesce(is_covered, F.lit(False))

@@ -36,7 +36,6 @@ from coldshelf.workspace import materialize
 log = logging.getLogger(__name__)
 
 BUCKETS_PER_WAVE = 256
-MAX_NAMED_IDS = 1000
 
 _CHAPTER = "shelf_chapter"
 _ROW = "shelf_row"
@@ -47,7 +46,7 @@ _COPY = [TABLE_NAME, RUN, _CHAPTER, _STEP]
 
 
 class Unit(NamedTuple):
-    """A table that is restored from all chapters at once. No name stands for all whole tables."""
+    """A table that is restored from all chapters at once; an empty name means all whole tables."""
 
     db: str
     name: str
@@ -322,10 +321,9 @@ class _Tables(_Task):
 
 
 def _named_ids(receipts: list[Receipt]) -> set[str] | None:
-    """The ids, if they are few and all given by name, so that only their folders are opened."""
+    """The ids, if all are given by name, so that only their folders are opened."""
     lists = [receipt.options["ids"] for receipt in receipts]
-    ids = None if None in lists else set().union(*lists)
-    return ids if ids and len(ids) <= MAX_NAMED_IDS else None
+    return None if None in lists else set().union(*lists)
 
 
 def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool:

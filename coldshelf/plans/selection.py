@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from coldshelf.errors import OptionError
-from coldshelf.functions.columns import column
+from coldshelf.functions.columns import column, is_one_of
 from coldshelf.functions.times import time_literal
 
 Moment = datetime | date | str | None
@@ -74,13 +74,13 @@ class Selection:
             return Selection(ids=self.ids)
         return Selection(custom=self.custom)
 
-    def condition(self, rows: DataFrame, id_: Column, created_at: Column) -> Column:
+    def condition(self, rows: DataFrame, id_column: str, created_at: Column) -> Column:
         """Build the filter for all given options. Custom keys must be columns of ``rows``."""
         tests = [_equals_text(rows, key, value) for key, value in self.custom.items()]
         if self.start:
             tests.append(created_at.between(time_literal(self.start), time_literal(self.at().end)))
         if self.ids is not None:
-            tests.append(id_.isin(*self.ids))
+            tests.append(is_one_of(id_column, self.ids))
         return reduce(and_, tests, F.lit(True))
 
     def as_options(self) -> dict[str, Any]:

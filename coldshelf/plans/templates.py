@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldshelf.errors import BookError
@@ -106,7 +107,8 @@ class _Binder:
         if isinstance(value, Fragment):
             return self.bind(value.sql, value.parameters)
         if isinstance(value, list | tuple | set):
-            value = self.spark.createDataFrame([(str(item),) for item in value], "id string")
+            texts = pa.array(map(str, value), pa.string())
+            value = self.spark.createDataFrame(pa.table({"id": texts}))
         if isinstance(value, DataFrame):
             return self.subquery(value)
         if name in NAME_PARAMETERS:

@@ -18,16 +18,15 @@ import json
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
-from operator import or_
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.errors import ArchiveError
-from coldshelf.functions.columns import OWNER, column
+from coldshelf.functions.columns import OWNER, column, is_one_of
 from coldshelf.functions.documents import format_yaml, parse_yaml
 from coldshelf.operators.relational import distinct_keys, first_per_key, summarize
 from coldshelf.plans.book import Book
@@ -175,11 +174,7 @@ class Archive:
         if OWNER not in rows.columns:
             return rows
         if ids is not None:
-            places = (
-                F.col(BUCKET).isin(*(_bucket_of(F.lit(id_), buckets) for id_ in ids))
-                for buckets in set(runs.values())
-            )
-            rows = rows.where(reduce(or_, places) & F.col(OWNER).isin(*ids))
+            rows = rows.where(is_one_of(BUCKET, self._buckets_of(ids)) & is_one_of(OWNER, ids))
         if share and share.count > 1:
             is_aligned = all(buckets % share.count == 0 for buckets in runs.values())
             in_folders = F.col(BUCKET) % share.count == share.number
@@ -275,6 +270,11 @@ class Archive:
         if not self.has_mark(run, mark):
             self._run_file(run, mark).publish_text(f"{mark}\n")
 
+    def _buckets_of(self, ids: Collection[str]) -> set[str]:
+        named = self.spark.createDataFrame(pa.table({OWNER: pa.array(ids, pa.string())}))
+        places = [_bucket_of(F.col(OWNER), buckets) for buckets in set(self.runs().values())]
+        return {str(bucket) for row in named.select(places).collect() for bucket in row}
+
     def _run_file(self, run: Run, name: str) -> Location:
         return self.folder / f"runs/{run.number:08d}/{name}"
 

@@ -16,7 +16,7 @@ from coldshelf.plans.stored_book import book_from_files
 from tests import shop
 
 repeatable = settings(database=None, derandomize=True, deadline=None)
-awkward = st.text("ab'\"`\\,()-; \n", min_size=1)
+awkward = st.text("ab'\"`\\,()-;${} \n", min_size=1)
 
 
 @repeatable

@@ -8,7 +8,7 @@ from coldshelf import Selection, backup, inspect_book, load_book, run_template
 from coldshelf.errors import BookError
 from coldshelf.functions.columns import OWNER
 from coldshelf.operators import book_audit
-from coldshelf.operators.index import run_index
+from coldshelf.operators.index import run_index, select_index
 from coldshelf.operators.ownership import rows_by_id, rows_together
 from coldshelf.plans.book import Ownership, SqlRows
 from coldshelf.plans.stored_book import book_from_files, rule_from_template
@@ -60,6 +60,12 @@ def test_values_are_data(live, value):
     assert rows_of(result) == [(value, value, f"<{value}>'")]
 
 
+@pytest.mark.parametrize("id_", ["' OR '' = '", "back\\", "${spark.app.name}", "\\u0041\n", ""])
+def test_selected_ids_are_data(spark, id_):
+    index = spark.createDataFrame([(id_,), ("other",)], ["an.id"])
+    assert rows_of(select_index(index, Selection.of(ids=[id_])), "id") == [(id_,)]
+
+
 def test_templates_are_standard_sql(live):
     sql = """WITH n AS (SELECT * FROM "Notes") -- it's {{NOT_GIVEN}}
              SELECT count("note"), 'a\\b''{c}' FROM n, (SELECT 1) ORDER BY 1; -- done"""
