@@ -36,6 +36,7 @@ from coldshelf.sources.archive import (
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import StoredTable
+from coldshelf.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -82,12 +83,13 @@ def backup(
         entries = _entries(book, sources, name, selection, indexes or {})
         run = archive.begin_run(request, selection, entries, extend)
 
-    selected = select_dumps(book, sources, archive, run)
-    log.info("%s: %d dumps for %d ids", archive.folder, len(selected), run.entries.row_count)
-    run_together(spark, (partial(archive.write, run, *item) for item in selected.items()))
-    archive.finish_run(run, book, list(selected))
-    if clean:
-        clean_sources(book, sources, archive, run, selected)
+    with temporary_results(spark):
+        selected = select_dumps(book, sources, archive, run)
+        log.info("%s: %d dumps for %d ids", archive.folder, len(selected), run.entries.row_count)
+        run_together(spark, (partial(archive.write, run, *item) for item in selected.items()))
+        archive.finish_run(run, book, list(selected))
+        if clean:
+            clean_sources(book, sources, archive, run, selected)
     return archive
 
 

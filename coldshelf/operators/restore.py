@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from operator import or_
@@ -24,14 +24,14 @@ from coldshelf.operators.relational import (
     lacking_keys,
     union_all,
 )
-from coldshelf.plans.book import Book, Ownership
+from coldshelf.plans.book import Book, Ownership, Step
 from coldshelf.plans.manifest import HOOK, PARTIAL, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
 from coldshelf.session import run_together
 from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump, Share
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.schemas import fit_by_position
-from coldshelf.workspace import materialize
+from coldshelf.workspace import materialize, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -110,13 +110,12 @@ def restore(
         return list(_Rows(*task).writes(waves) if unit.name else _Tables(*task).writes())
 
     units = restore_order(book)
-    plans = run_together(archive.spark, (partial(plan, unit) for unit in units))
-    for unit, writes in zip(units, plans, strict=True):
-        target = database_named(targets, unit.db)
-        for write in writes:
-            store = target.upsert if write.replaces else target.append
-            count = store(write.table, write.rows, None if again else write.receipt.label())
-            report.rows_written[write.table] = report.rows_written.get(write.table, 0) + count
+    with temporary_results(archive.spark):
+        plans = run_together(archive.spark, (partial(plan, unit) for unit in units))
+        for unit, writes in zip(units, plans, strict=True):
+            for write in writes:
+                count = write.apply(database_named(targets, unit.db), again)
+                report.rows_written[write.table] = report.rows_written.get(write.table, 0) + count
     return report
 
 
@@ -128,11 +127,13 @@ def restore_table(destination: str, name: str, target: Database, table: str) ->
 def restore_order(book: Book) -> list[Unit]:
     """Hooks in reverse, then the steps; a backup by id leaves its table steps for last.
 
-    A table that several chapters fill appears once, so that their shared rows come back once.
+    A step never comes before one that it links to. A table that several chapters fill appears
+    once, so that their shared rows come back once.
     """
     order: list[Unit] = []
     for chapter in book.chapters:
-        steps = sorted(chapter.steps, key=lambda step: book.by_id and step.type == TABLE)
+        steps = [x for step in chapter.steps for x in _after_parents(step, chapter.steps)]
+        steps.sort(key=lambda step: book.by_id and step.type == TABLE)
         names = ("" if step.type == TABLE else step.name for step in [*book.hooks[::-1], *steps])
         units = [Unit(chapter.db, name) for name in names]
         for place, unit in enumerate(units):
@@ -142,6 +143,13 @@ def restore_order(book: Book) -> list[Unit]:
     return order
 
 
+def _after_parents(step: Step, steps: Sequence[Step]) -> list[Step]:
+    links = step.rows.links if isinstance(step.rows, Ownership) else ()
+    others = [other for other in steps if other != step]
+    parents = (other for other in others if any(other.name == x.parent.table for x in links))
+    return [*(earlier for parent in parents for earlier in _after_parents(parent, others)), step]
+
+
 def _unit_name(dump: Dump) -> str:
     return dump.table if dump.kind in (PARTIAL, HOOK) else ""
 
@@ -152,6 +160,10 @@ class _Write(NamedTuple):
     receipt: Receipt
     replaces: bool = False
 
+    def apply(self, target: Database, again: bool) -> int:
+        store = target.upsert if self.replaces else target.append
+        return store(self.table, self.rows, None if again else self.receipt.label())
+
 
 @dataclass(frozen=True)
 class _Task:

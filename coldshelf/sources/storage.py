@@ -94,8 +94,12 @@ class Location:
         if not self._file_system.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def remove(self) -> None:
+        """Remove a folder that this application has made for itself."""
+        self._file_system.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have a folder that this application has just made removed when the application ends."""
+        """Like `remove`, but when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
     @cached_property

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,8 @@ from coldshelf.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[Location | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """Return the session's checkpoint folder; only a local session may go without one."""
@@ -37,19 +42,38 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
-    folder = new_folder(rows.sparkSession, "work")
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized within a ``with`` block in a new folder, and remove that after."""
+    folder = new_folder(spark, "work")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
+    """Compute ``rows`` once and return the stored copy.
+
+    It is kept until the application ends or, unless ``lasting``, until `temporary_results` does.
+    """
+    temporary = None if lasting else _temporary_folder.get()
+    folder = temporary / uuid.uuid4().hex if temporary else new_folder(rows.sparkSession, "work")
     rows.write.parquet(folder.uri)
-    folder.remove_on_exit()
+    if not temporary:
+        folder.remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, *, lasting: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates that are taken during the same write."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), lasting=lasting), observation.get
 
 
 def with_true_size(keys: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from coldshelf.jobs import application as app
 from coldshelf.operators.restore import restore_order
 from coldshelf.plans.book import Chapter
 from coldshelf.plans.manifest import COMBINED
+from coldshelf.workspace import shared_root
 from tests import shop
 from tests.support import CrashError, assert_same_rows, crash_before_commit, rows_of
 
@@ -41,8 +42,15 @@ def order_ids(database):
     return [number for (number,) in rows_of(database.read("orders"), "order_id")]
 
 
-def test_parents_come_first_and_shared_rows_once(backups, empty):
+def test_a_step_follows_the_step_that_it_links_to():
+    children_first = shop.book(steps=(shop.EXTRA_TABLES, *shop.STEPS[::-1]))
+    assert [unit.name for unit in restore_order(children_first)] == [*shop.MAIN_TABLES, ""]
+
+
+def test_parents_come_first_and_shared_rows_once(spark, backups, empty):
+    working_folders = shared_root(spark).names()
     report = restore(backups, "full", empty)
+    assert shared_root(spark).names() == working_folders
     written = [("teams", 2), ("users", 4), ("orders", 5), ("items", 6)]
     assert list(report.rows_written.items()) == written
     assert_same_rows(rows_of(empty.read("items")), ALL_ITEMS)
