@@ -17,13 +17,13 @@ from coldshelf.operators import book_audit
 from coldshelf.operators.backup import backup, backup_table
 from coldshelf.operators.conflicts import OnConflict
 from coldshelf.operators.inspection import inspect_archive, inspect_book
-from coldshelf.operators.relational import union_all
 from coldshelf.operators.replay import replay_scripts
 from coldshelf.operators.restore import restore, restore_table
 from coldshelf.plans.manifest import OK
 from coldshelf.plans.selection import Selection
 from coldshelf.plans.stored_book import load_book
 from coldshelf.plans.templates import run_template
+from coldshelf.relational import union_all
 from coldshelf.session import get_spark
 from coldshelf.sources import exports
 from coldshelf.sources.archive import Archive

@@ -11,8 +11,8 @@ from coldshelf.operators.backup import backup, backup_table, read_table_dump
 from coldshelf.operators.contents import archived_keys, dump_row_counts, row_key
 from coldshelf.operators.incremental import backup_changes
 from coldshelf.operators.ownership import tables_by_id
-from coldshelf.operators.relational import count_per_key, flag_keys, union_all
 from coldshelf.plans.selection import Selection
+from coldshelf.relational import count_per_key, flag_keys, union_all
 from coldshelf.sources.archive import LISTING, MEMBERS
 from coldshelf.sources.database import TABLE_NAME
 

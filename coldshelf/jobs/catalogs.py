@@ -9,8 +9,8 @@ from coldshelf.jobs import application as app
 from coldshelf.operators.backup import backup
 from coldshelf.operators.catalog import answer_requests, import_catalogs
 from coldshelf.operators.index import select_index
-from coldshelf.operators.relational import union_all
 from coldshelf.plans.selection import Selection
+from coldshelf.relational import union_all
 from coldshelf.sources.archive import CATALOG_COLUMNS
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf.functions import values
 from coldshelf.jobs import application as app
 from coldshelf.operators import settings, settings_files
-from coldshelf.operators.relational import merge_actions
+from coldshelf.relational import merge_actions
 
 # The layers by priority; the lowest number wins.
 OVERRIDE, ENVIRONMENT, LOCAL_FILE, DEFAULTS = range(4)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs import application as app
 from coldshelf.operators import graphs, integrity, server
-from coldshelf.operators.relational import flag_keys, summarize, union_all
+from coldshelf.relational import flag_keys, summarize, union_all
 
 
 def clean_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from coldshelf.operators.backup import backup
 from coldshelf.operators.conflicts import OnConflict, key_conflicts, load_dumps
 from coldshelf.operators.contents import row_key
 from coldshelf.operators.history import dumps_in, dumps_of, state_as_of
-from coldshelf.operators.relational import (
+from coldshelf.operators.restore import restore
+from coldshelf.plans.selection import EVERYTHING, Selection
+from coldshelf.relational import (
     balanced_join,
     count_per_key,
     first_per_key,
@@ -21,8 +23,6 @@ from coldshelf.operators.relational import (
     merge_actions,
     union_all,
 )
-from coldshelf.operators.restore import restore
-from coldshelf.plans.selection import EVERYTHING, Selection
 from coldshelf.sources.database import TABLE_NAME
 from coldshelf.sources.tables import StoredTable
 from coldshelf.workspace import new_folder

@@ -10,9 +10,9 @@ from coldshelf.jobs import application as app
 from coldshelf.operators import book_audit
 from coldshelf.operators.backup import backup
 from coldshelf.operators.inspection import inspect_book
-from coldshelf.operators.relational import union_all
 from coldshelf.plans.stored_book import book_from_table
 from coldshelf.plans.templates import run_template
+from coldshelf.relational import union_all
 from coldshelf.sources.archive import LISTING, NAMES
 
 LIVE_TABLES = ["orgs", "accounts", "campaigns", "app_logs"]

@@ -12,7 +12,7 @@ from coldshelf.operators.catalog import select_entries
 from coldshelf.operators.contents import dump_row_counts
 from coldshelf.operators.erasure import erase_from_archive, erase_from_tables
 from coldshelf.operators.ownership import as_ids, rows_by_id
-from coldshelf.operators.relational import count_per_key
+from coldshelf.relational import count_per_key
 from coldshelf.workspace import new_folder
 
 KEY = ["campaign_id"]

@@ -17,10 +17,10 @@ from coldshelf.functions.columns import OWNER, column
 from coldshelf.operators.clean import clean_sources, require_cleanable
 from coldshelf.operators.index import catalog_entries, run_index, select_index
 from coldshelf.operators.ownership import rows_by_id, rows_together, tables_by_id
-from coldshelf.operators.relational import having_keys, union_all
 from coldshelf.plans.book import Book, Chapter, Step
 from coldshelf.plans.manifest import MANIFEST_FILE, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
+from coldshelf.relational import having_keys, union_all
 from coldshelf.session import run_together
 from coldshelf.sources.archive import (
     CLEANED,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.documents import document_function
 from coldshelf.functions.paths import file_name
-from coldshelf.operators.relational import flag_keys, lacking_keys, running_total, union_all
 from coldshelf.plans import manifest as m
+from coldshelf.relational import flag_keys, lacking_keys, running_total, union_all
 
 STAGE_PREFIX = "t_"
 

@@ -14,8 +14,8 @@ from coldshelf.functions.sizes import total
 from coldshelf.functions.times import month_start, time_literal
 from coldshelf.operators.inspection import size_groups, size_sums, sizes_by_id
 from coldshelf.operators.ownership import rows_by_id
-from coldshelf.operators.relational import running_total, union_all
 from coldshelf.plans.book import Ownership
+from coldshelf.relational import running_total, union_all
 from coldshelf.sources.database import Database
 
 MONTHS = 12

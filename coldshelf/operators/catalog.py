@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType
 
 from coldshelf.functions.columns import column
 from coldshelf.functions.times import catalog_time
-from coldshelf.operators.relational import lacking_keys, summarize, union_all
 from coldshelf.plans.selection import EVERYTHING, Selection
+from coldshelf.relational import lacking_keys, summarize, union_all
 from coldshelf.sources.tables import StoredTable
 
 ENTRY = ["backup_name", "chapters", "id"]

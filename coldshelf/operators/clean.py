@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from coldshelf.errors import BookError, OptionError, VerificationError
 from coldshelf.functions.columns import OWNER, column, row_checksum
 from coldshelf.operators.ownership import matches, rows_together
-from coldshelf.operators.relational import distinct_keys, lacking_keys, union_all
 from coldshelf.plans.book import Book, Ownership, SqlRows
 from coldshelf.plans.manifest import HOOK, TABLE
+from coldshelf.relational import distinct_keys, lacking_keys, union_all
 from coldshelf.session import run_together
 from coldshelf.sources.archive import CLEANED, CLEANING, LISTING, WHOLE, Archive, Dump, Run
 from coldshelf.sources.database import (

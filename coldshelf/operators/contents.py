@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import OWNER, column
 from coldshelf.functions.sizes import total
-from coldshelf.operators.relational import union_all
 from coldshelf.plans.manifest import HOOK, PARTIAL
+from coldshelf.relational import union_all
 from coldshelf.sources.archive import Archive, Dump
 
 

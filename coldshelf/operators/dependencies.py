@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.operators.graphs import chunks
-from coldshelf.operators.relational import union_all
+from coldshelf.relational import union_all
 from coldshelf.workspace import materialize_measured
 
 Evaluate = Callable[[str, dict[str, Any]], Any]

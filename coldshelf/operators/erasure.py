@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER, quote_text
-from coldshelf.operators.relational import having_keys
 from coldshelf.plans.manifest import MANIFEST_FILE
+from coldshelf.relational import having_keys
 from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive
 from coldshelf.sources.database import (
     MATCH_VALUE,

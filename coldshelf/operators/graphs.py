@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.operators.relational import summarize, union_all
+from coldshelf.relational import summarize, union_all
 from coldshelf.workspace import materialize, materialize_measured
 
 # Each pass multiplies the distance covered by this much.

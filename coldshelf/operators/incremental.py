@@ -14,8 +14,8 @@ from coldshelf.operators.catalog import ENTRY, last_backups, select_entries
 from coldshelf.operators.history import HOLDER, stored_archives, stored_catalogs, stored_dumps
 from coldshelf.operators.index import distinct_ids, run_index
 from coldshelf.operators.ownership import rows_by_id
-from coldshelf.operators.relational import having_keys, lacking_keys, union_all
 from coldshelf.plans.book import Book
+from coldshelf.relational import having_keys, lacking_keys, union_all
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import Database
 from coldshelf.sources.tables import StoredTable

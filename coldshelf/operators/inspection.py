@@ -20,10 +20,10 @@ from coldshelf.operators.ownership import (
     rows_together,
     tables_by_id,
 )
-from coldshelf.operators.relational import summarize, union_all
 from coldshelf.plans.book import Book, Ownership, Rule, SqlRows, Step
 from coldshelf.plans.manifest import HOOK, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
+from coldshelf.relational import summarize, union_all
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.files import file_sizes

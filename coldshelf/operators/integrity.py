@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import column
 from coldshelf.operators.ownership import candidates, matches, rows_by_id, rows_together
-from coldshelf.operators.relational import flag_keys, having_keys
 from coldshelf.plans.book import Ownership
+from coldshelf.relational import flag_keys, having_keys
 from coldshelf.sources.database import Database, Deletion, surviving_rows
 
 

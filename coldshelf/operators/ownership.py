@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import BookError
 from coldshelf.functions.columns import OWNER, column, quote_name
-from coldshelf.operators.relational import balanced_join, distinct_keys, union_all
 from coldshelf.plans.book import Link, Ownership, Rule, SqlRows, Step
 from coldshelf.plans.templates import Fragment, run_template
+from coldshelf.relational import balanced_join, distinct_keys, union_all
 from coldshelf.sources.database import MATCH_VALUE, TABLE_NAME, Database, Match
 
 _OTHER_OWNER = "shelf_other_id"

@@ -29,8 +29,8 @@ from coldshelf.functions.sql_text import (
     without_comments,
 )
 from coldshelf.functions.values import ASCII_SPACE, FLOAT_TEXT
-from coldshelf.operators.relational import summarize, union_all
 from coldshelf.operators.scripts import along_files, split_statements
+from coldshelf.relational import summarize, union_all
 from coldshelf.sources.database import TABLE_NAME, Database
 from coldshelf.workspace import materialize
 

@@ -2,48 +2,24 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from coldshelf.errors import KeyConflictError, TableError
-from coldshelf.functions.columns import OWNER, comparable_row
 from coldshelf.operators.backup import read_table_dump
-from coldshelf.operators.conflicts import OnConflict, resolve
+from coldshelf.operators.conflicts import OnConflict
 from coldshelf.operators.receipts import Receipt
-from coldshelf.operators.relational import (
-    balanced_join,
-    first_per_key,
-    having_keys,
-    lacking_keys,
-    union_all,
-)
+from coldshelf.operators.restore_tasks import RestoreReport, RowsTask, TablesTask, Write
 from coldshelf.plans.book import Book, Ownership, Step
 from coldshelf.plans.manifest import HOOK, PARTIAL, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
 from coldshelf.session import run_together
-from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump, Share
-from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
-from coldshelf.sources.schemas import fit_by_position
-from coldshelf.workspace import materialize, temporary_results
-
-log = logging.getLogger(__name__)
+from coldshelf.sources.archive import Archive, Dump
+from coldshelf.sources.database import Database, Databases, database_named
+from coldshelf.workspace import temporary_results
 
 BUCKETS_PER_WAVE = 256
 
-_CHAPTER = "shelf_chapter"
-_ROW = "shelf_row"
-_IS_BACK = "shelf_is_back"
-_HOLDER = [OWNER, _CHAPTER]
-_STEP = "shelf_step"
-_COPY = [TABLE_NAME, RUN, _CHAPTER, _STEP]
-
 
 class Unit(NamedTuple):
     """A table that is restored from all chapters at once; an empty name means all whole tables."""
@@ -52,23 +28,6 @@ class Unit(NamedTuple):
     name: str
 
 
-@dataclass
-class RestoreReport:
-    """What a restore did.
-
-    ``rows_written`` has the tables in the order in which they were restored. For the tables
-    where a dump can have been left out, ``skipped`` has the ``id`` and ``reason`` of each.
-    """
-
-    rows_written: dict[str, int] = field(default_factory=dict)
-    skipped: dict[str, DataFrame] = field(default_factory=dict)
-    notes: list[str] = field(default_factory=list)
-
-    def note(self, text: str) -> None:
-        log.warning(text)
-        self.notes.append(text)
-
-
 def restore(
     destination: str,
     name: str,
@@ -102,12 +61,12 @@ def restore(
     runs, options = archive.runs(), selection.strongest().as_options()
     waves = (waves or max(runs.values()) // BUCKETS_PER_WAVE or 1) if book.by_id else 1
 
-    def plan(unit: Unit) -> list[_Write]:
+    def plan(unit: Unit) -> list[Write]:
         chapters = {chapter.name for chapter in book.chapters if chapter.db == unit.db}
         dumps = [d for d in archive.dumps() if d.chapter in chapters and _unit_name(d) == unit.name]
         receipt = Receipt(archive.identity(), max(runs), options, policy, unit.name)
         task = (archive, dumps, database_named(targets, unit.db), receipt, again, report)
-        return list(_Rows(*task).writes(waves) if unit.name else _Tables(*task).writes())
+        return list(RowsTask(*task).writes(waves) if unit.name else TablesTask(*task).writes())
 
     units = restore_order(book)
     with temporary_results(archive.spark):
@@ -135,7 +94,7 @@ def restore_order(book: Book) -> list[Unit]:
         steps = [x for step in chapter.steps for x in _after_parents(step, chapter.steps)]
         steps.sort(key=lambda step: book.by_id and step.type == TABLE)
         names = ("" if step.type == TABLE else step.name for step in [*book.hooks[::-1], *steps])
-        units = [Unit(chapter.db, name) for name in names]
+        units = [Unit(chapter.db, name) for name in dict.fromkeys(names)]
         for place, unit in enumerate(units):
             if unit not in order:
                 followers = [order.index(later) for later in units[place:] if later in order]
@@ -152,198 +111,3 @@ def _after_parents(step: Step, steps: Sequence[Step]) -> list[Step]:
 
 def _unit_name(dump: Dump) -> str:
     return dump.table if dump.kind in (PARTIAL, HOOK) else ""
-
-
-class _Write(NamedTuple):
-    table: str
-    rows: DataFrame
-    receipt: Receipt
-    replaces: bool = False
-
-    def apply(self, target: Database, again: bool) -> int:
-        store = target.upsert if self.replaces else target.append
-        return store(self.table, self.rows, None if again else self.receipt.label())
-
-
-@dataclass(frozen=True)
-class _Task:
-    """The dumps of one `Unit`, and where and how they are to be restored."""
-
-    archive: Archive
-    dumps: list[Dump]
-    target: Database
-    receipt: Receipt
-    again: bool
-    report: RestoreReport
-
-
-class _Rows(_Task):
-    """Plans the restore of a step or hook.
-
-    Which copy of a row to take is decided on claims, which pair a row's identity with a dump that
-    holds it. The full rows then pass through a single semi join against that decision.
-    """
-
-    def writes(self, waves: int) -> Iterator[_Write]:
-        table = self.receipt.table
-        key, by_id = self.target.key(table), self.archive.book().by_id
-        replaces = bool(key) and self.receipt.policy == OnConflict.OVERWRITE
-        waves = 1 if replaces else waves
-        received = self._received(any_policy=not key)
-        shares = (replace(self.receipt, share=Share(number, waves)) for number in range(waves))
-        due = [receipt for receipt in shares if receipt not in received]
-        if not due or (received and not by_id):
-            self.report.note(f"table {table!r} has received these dumps before")
-            return
-
-        live = self.target.read(table) if self.target.has_table(table) else None
-        ids = _named_ids([self.receipt, *received])
-        everything = self._read(live, ids)
-        identity = self._identity(everything, key)
-        chosen = None
-        if by_id or len(self.dumps) > 1 or _share_keys(everything, live, key):
-            claims = self._claims(everything.select(identity.alias(_ROW), *_HOLDER), received)
-            if key:
-                live_keys = None if live is None else live.select(identity.alias(_ROW))
-                chosen = self._choose_by_key(claims, live_keys, is_resumed=bool(received))
-            else:
-                chosen = _choose_without_key(claims)
-            chosen = materialize(chosen)
-
-        for receipt in due:
-            rows = everything if waves == 1 else self._read(live, ids, receipt.share)
-            if chosen is not None:
-                rows = rows.withColumn(_ROW, identity).join(chosen, [_ROW, *_HOLDER], "left_semi")
-            rows = rows.drop(_ROW, *_HOLDER)
-            if not key and live is not None and receipt.policy == OnConflict.SKIP_ROWS:
-                rows = rows.exceptAll(live.to(rows.schema))
-            yield _Write(table, rows, receipt, replaces)
-
-    def _received(self, any_policy: bool) -> list[Receipt]:
-        """Earlier restores of this backup. Under another policy a skipped dump gets a new try."""
-        labels = () if self.again else self.target.batches(self.receipt.table)
-        return [
-            receipt
-            for receipt in Receipt.from_labels(labels)
-            if (receipt.backup, receipt.table) == (self.receipt.backup, self.receipt.table)
-            and (any_policy or receipt.policy == self.receipt.policy)
-        ]
-
-    def _read(
-        self, live: DataFrame | None, ids: set[str] | None, share: Share | None = None
-    ) -> DataFrame:
-        """The dumps' rows with the names and types of the live table, and who holds them."""
-        parts = []
-        for dump in self.dumps:
-            rows = self.archive.read(dump, ids, share).drop(RUN)
-            if OWNER not in rows.columns:
-                rows = rows.withColumn(OWNER, F.lit(dump.chapter))
-            if live is not None:
-                rows = fit_by_position(rows, live.schema, carry=[OWNER])
-            parts.append(rows.withColumn(_CHAPTER, F.lit(dump.chapter)))
-        return union_all(parts)
-
-    def _identity(self, rows: DataFrame, key: list[str]) -> Column:
-        """What tells one archived row from another, across dumps.
-
-        Without a key that is the whole row. But rows that agree in the columns which decide their
-        ownership lie in the same dumps, if these come from one run, and can be chosen together.
-        """
-        names = [name for name in rows.columns if name not in _HOLDER]
-        if not set(key) <= set(names):
-            raise TableError(f"the dumps of {self.receipt.table!r} lack its key {key}")
-        if key or len(self.archive.runs()) > 1:
-            return comparable_row(rows, key or names)
-        book = self.archive.book()
-        steps = (step for chapter in book.chapters for step in book.steps_and_hooks(chapter))
-        rule, *other_rules = {step.rows for step in steps if step.name == self.receipt.table}
-        stored = self.archive.read(self.dumps[0]).drop(OWNER, RUN).columns
-        is_uniform = isinstance(rule, Ownership) and not other_rules
-        if is_uniform and set(rule.deciding_columns) <= set(stored):
-            names = [names[stored.index(name)] for name in rule.deciding_columns]
-        return comparable_row(rows, names)
-
-    def _claims(self, claims: DataFrame, received: list[Receipt]) -> DataFrame:
-        """Keep the claims of selected dumps, and of those that the table already has."""
-        if not self.archive.book().by_id:
-            return claims.withColumn(_IS_BACK, F.lit(False))
-        catalog = self.archive.catalog()
-        is_back = reduce(or_, (receipt.covers(catalog) for receipt in received), F.lit(False))
-        entries = catalog.where(self.receipt.covers(catalog) | is_back)
-        holders = entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK)
-        return balanced_join(claims, holders, _HOLDER)
-
-    def _choose_by_key(
-        self, claims: DataFrame, live_keys: DataFrame | None, is_resumed: bool
-    ) -> DataFrame:
-        table = self.receipt.table
-        if len(self.dumps) > 1:
-            claims = first_per_key(claims, [_ROW, OWNER], F.desc(_IS_BACK), _CHAPTER)
-        pending = claims.where(~F.col(_IS_BACK))
-        if is_resumed:
-            # A shared row that came back with another id is no conflict.
-            restored = balanced_join(claims.where(F.col(_IS_BACK)), live_keys, [_ROW], "left_semi")
-            pending = lacking_keys(pending, restored, _ROW)
-        try:
-            resolution = resolve(pending, live_keys, [_ROW], OnConflict(self.receipt.policy), table)
-        except KeyConflictError as error:
-            conflicts = error.conflicts.select(f"{_ROW}.*", "*").drop(_ROW)
-            raise KeyConflictError(table, conflicts) from None
-        self.report.skipped[table] = resolution.skipped.withColumnRenamed(OWNER, "id")
-        return resolution.rows.select(_ROW, *_HOLDER)
-
-
-class _Tables(_Task):
-    """Plans the restore of each table that a selected id names and the target does not have."""
-
-    def writes(self) -> Iterator[_Write]:
-        names, listings, members = (
-            [dump for dump in self.dumps if dump.kind == kind] for kind in (NAMES, LISTING, MEMBERS)
-        )
-        if listings:
-            wanted = self._newest_copies(listings)
-            if self.target.has_table(listings[0].table):
-                wanted = lacking_keys(wanted, self.target.members(), TABLE_NAME)
-            wanted = materialize(wanted)
-            rows = having_keys(self._stack(members), wanted, *_COPY)
-            # A member is listed only after its rows are in.
-            yield _Write(members[0].table, rows.drop(RUN, _CHAPTER, _STEP), self.receipt)
-            yield _Write(listings[0].table, wanted.drop(RUN, *_HOLDER, _STEP), self.receipt)
-
-        copies = self._newest_copies(names).select(_COPY).collect() if names else []
-        for table, run, chapter, step in sorted(copies):
-            if self.target.has_table(table):
-                self.report.note(f"table {table!r} exists and is left as it is")
-                continue
-            stored = self.archive.read(Dump(chapter, step, WHOLE, table))
-            yield _Write(table, stored.where(F.col(RUN) == run).drop(RUN), self.receipt)
-
-    def _newest_copies(self, names: list[Dump]) -> DataFrame:
-        """For each table that a selected id names, the naming row of the latest run."""
-        catalog = self.archive.catalog()
-        entries = catalog.where(self.receipt.covers(catalog)).select("id", "chapters")
-        named = self._stack(names).join(entries.toDF(*_HOLDER), _HOLDER, "left_semi")
-        return first_per_key(named, [TABLE_NAME], F.desc(RUN), *_HOLDER, _STEP)
-
-    def _stack(self, dumps: list[Dump]) -> DataFrame:
-        return union_all(
-            self.archive.read(d).withColumns({_CHAPTER: F.lit(d.chapter), _STEP: F.lit(d.step)})
-            for d in dumps
-        )
-
-
-def _named_ids(receipts: list[Receipt]) -> set[str] | None:
-    """The ids, if all are given by name, so that only their folders are opened."""
-    lists = [receipt.options["ids"] for receipt in receipts]
-    return None if None in lists else set().union(*lists)
-
-
-def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool:
-    return bool(key) and live is not None and not rows.join(live, key, "left_semi").isEmpty()
-
-
-def _choose_without_key(claims: DataFrame) -> DataFrame:
-    """For each row, pick the one dump to take it and its repeats from."""
-    holders = claims.groupBy(_ROW, *_HOLDER, _IS_BACK).count()
-    best = first_per_key(holders, [_ROW], F.desc(_IS_BACK), F.desc("count"), *_HOLDER)
-    return best.where(~F.col(_IS_BACK)).select(_ROW, *_HOLDER)

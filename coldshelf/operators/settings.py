@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.operators.dependencies import evaluate_in_order
-from coldshelf.operators.relational import flag_keys, pair_rows
+from coldshelf.relational import flag_keys, pair_rows
 
 LAYER = ["site", "priority"]
 SETTING = ["site", "key"]

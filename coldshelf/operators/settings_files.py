@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.documents import flatten_document
 from coldshelf.functions.values import trim_space
-from coldshelf.operators.relational import first_per_key
+from coldshelf.relational import first_per_key
 from coldshelf.workspace import materialize
 
 # The names of a book's settings files.

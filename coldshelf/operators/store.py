@@ -20,8 +20,8 @@ from coldshelf.functions.columns import OWNER
 from coldshelf.functions.sizes import pretty_size, total
 from coldshelf.functions.times import month_start
 from coldshelf.operators.catalog import ENTRY
-from coldshelf.operators.relational import flag_keys, having_keys, lacking_keys, union_all
 from coldshelf.plans.manifest import BY_ID, COMBINED, MANIFEST_FILE
+from coldshelf.relational import flag_keys, having_keys, lacking_keys, union_all
 
 CATALOG_FILE = "index.db"
 DUMP_ENDING = ".dump"

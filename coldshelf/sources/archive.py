@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER, column, is_one_of
 from coldshelf.functions.documents import format_yaml, parse_yaml
-from coldshelf.operators.relational import distinct_keys, first_per_key, summarize
 from coldshelf.plans.book import Book
 from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, require_valid
 from coldshelf.plans.selection import Selection
+from coldshelf.relational import distinct_keys, first_per_key, summarize
 from coldshelf.sources.database import TABLE_NAME
 from coldshelf.sources.files import find_files
 from coldshelf.sources.storage import Location, check_destination

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from coldshelf.errors import OptionError, TableError
 from coldshelf.functions.columns import column
 from coldshelf.functions.sizes import row_bytes, total
-from coldshelf.operators.relational import union_all, unpinned
+from coldshelf.relational import union_all, unpinned
 from coldshelf.workspace import with_true_size
 
 TABLE_NAME = "table_name"

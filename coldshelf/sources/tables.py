@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import TableError
-from coldshelf.operators.relational import first_per_key, union_all
+from coldshelf.relational import first_per_key, union_all
 from coldshelf.session import run_together
 from coldshelf.sources.storage import Location
 

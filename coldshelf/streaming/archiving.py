@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from coldshelf.errors import BookError
 from coldshelf.functions.columns import OWNER, column
 from coldshelf.operators.backup import backup
-from coldshelf.operators.relational import any_per_key
 from coldshelf.plans.book import Book
+from coldshelf.relational import any_per_key
 from coldshelf.sources.database import Database
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable

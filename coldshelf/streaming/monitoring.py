@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldshelf.functions.paths import top_folder
 from coldshelf.functions.times import hour_start
-from coldshelf.operators.relational import having_keys
 from coldshelf.operators.store import is_dump
+from coldshelf.relational import having_keys
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import KeyedTable
 from coldshelf.streaming.batches import StreamOptions, for_each_batch

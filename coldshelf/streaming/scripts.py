@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldshelf.operators.relational import any_per_key, balanced_join, summarize, union_all
 from coldshelf.operators.scripts import split_statements
+from coldshelf.relational import any_per_key, balanced_join, summarize, union_all
 from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable
 from coldshelf.streaming.batches import StreamOptions, for_each_batch

@@ -9,7 +9,7 @@ from coldshelf import ParquetDatabase
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs.registry import all_jobs
 from coldshelf.operators.ownership import rows_by_id, rows_together
-from coldshelf.operators.relational import having_keys, running_total
+from coldshelf.relational import having_keys, running_total
 from coldshelf.session import SPLIT_HOT_JOINS, session_settings
 from tests import shop
 from tests.support import plan_of, rows_of
