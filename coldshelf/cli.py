@@ -16,7 +16,9 @@ from coldshelf.jobs.registry import all_jobs
 from coldshelf.operators import book_audit
 from coldshelf.operators.backup import backup, backup_table
 from coldshelf.operators.conflicts import OnConflict
+from coldshelf.operators.erasure import erase_from_archive
 from coldshelf.operators.inspection import inspect_archive, inspect_book
+from coldshelf.operators.ownership import as_ids
 from coldshelf.operators.replay import replay_scripts
 from coldshelf.operators.restore import restore, restore_table
 from coldshelf.plans.manifest import OK
@@ -30,6 +32,7 @@ from coldshelf.sources.archive import Archive
 from coldshelf.sources.connections import open_databases
 from coldshelf.sources.database import Database, database_named
 from coldshelf.sources.files import read_book_folders, read_lines
+from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.sources.storage import Location
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -96,8 +99,28 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
 
 
 def _inspect_backup(spark: SparkSession, options: Namespace) -> None:
-    """List the rows, files and bytes of a stored backup."""
-    _show(inspect_archive(Archive(spark, options.destination, options.name)))
+    """List the rows, files and bytes of a stored backup, and check that none are lost."""
+    archive = Archive(spark, options.destination, options.name)
+    _show(inspect_archive(archive))
+    for dump in archive.dumps():
+        archive.check(dump)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase ids from a backup, and list the folders to delete to make that final."""
+    if not options.yes:
+        raise OptionError("erased ids can no longer be restored; confirm with --yes")
+    archive = Archive(spark, options.destination, options.name)
+    ids = as_ids(spark.read.text(options.ids), "value")
+    erase_from_archive(archive, options.chapter, ids, options.id_column)
+    print(*archive.unused_folders(), sep="\n")
+
+
+def _unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """List what cleans and rewrites have left behind in a Parquet database."""
+    database = _database(spark, options)
+    if isinstance(database, ParquetDatabase):
+        print(*database.unused_folders(), sep="\n")
 
 
 def _backup_table(spark: SparkSession, options: Namespace) -> None:
@@ -178,6 +201,13 @@ def _parser() -> ArgumentParser:
     own = command("inspect", _inspect, database, selection)
     own.add_argument("--book", help="book folder or manifest file")
 
+    own = command("erase", _erase, stored)
+    own.add_argument("chapter")
+    own.add_argument("ids", help="text file with one id per line")
+    own.add_argument("--id-column", action="append", default=[], help="also in others' dumps")
+    own.add_argument("--yes", action="store_true", help="confirm the erasure")
+
+    command("unused-folders", _unused_folders, database, one_db)
     command("inspect-backup", _inspect_backup, stored)
     command("backup-table", _backup_table, database, one_db, stored).add_argument("table")
     command("restore-table", _restore_table, database, one_db, stored).add_argument("table")

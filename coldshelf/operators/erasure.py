@@ -52,6 +52,8 @@ def erase_from_archive(
     """
     if not archive.book().by_id:
         raise ArchiveError(f"{archive.name!r} does not record which id owns which row")
+    if chapter not in {known.name for known in archive.book().chapters}:
+        raise ArchiveError(f"{archive.name!r} has no chapter {chapter!r}")
     if not archive.has_mark(archive.last_run(), MANIFEST_FILE):
         raise ArchiveError(f"finish the open run of {archive.name!r} first")
 

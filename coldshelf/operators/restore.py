@@ -40,7 +40,8 @@ def restore(
 ) -> RestoreReport:
     """Bring back the selected ids of the backup ``name`` below ``destination``.
 
-    All tables are checked before the first is written. Parents come before children, and a row
+    Before the first table is written, all are checked for conflicts and, unless ids are named and
+    only their folders are opened, all dumps for lost files. Parents come before children, and a row
     that several ids share comes back once. Each table remembers which dumps it has received. A
     stopped restore can therefore be started again, and overlapping restores double nothing, even
     in tables without a key.
@@ -64,6 +65,8 @@ def restore(
     def plan(unit: Unit) -> list[Write]:
         chapters = {chapter.name for chapter in book.chapters if chapter.db == unit.db}
         dumps = [d for d in archive.dumps() if d.chapter in chapters and _unit_name(d) == unit.name]
+        if options["ids"] is None:
+            run_together(archive.spark, (partial(archive.check, dump) for dump in dumps))
         receipt = Receipt(archive.identity(), max(runs), options, policy, unit.name)
         task = (archive, dumps, database_named(targets, unit.db), receipt, again, report)
         return list(RowsTask(*task).writes(waves) if unit.name else TablesTask(*task).writes())

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.errors import ArchiveError
+from coldshelf.errors import ArchiveError, VerificationError
 from coldshelf.functions.columns import OWNER, column, is_one_of
 from coldshelf.functions.documents import format_yaml, parse_yaml
 from coldshelf.plans.book import Book
@@ -168,8 +168,7 @@ class Archive:
         Asking for some ``ids`` or a ``share`` opens only the folders that can hold them. An id
         that several runs selected has the rows of the last of them.
         """
-        runs = self.runs()
-        batches = [str(number) for number in runs]
+        runs, batches = self.runs(), self._batches()
         rows = self.table(dump).read(batches)
         if OWNER not in rows.columns:
             return rows
@@ -185,9 +184,16 @@ class Archive:
             rows = rows.join(last, [OWNER, RUN], "left_semi")
         return rows.drop(BUCKET)
 
+    def check(self, dump: Dump) -> None:
+        """Raise `VerificationError` if a dump has lost rows on storage. Only footers are read."""
+        table, batches = self.table(dump), self._batches()
+        written = sum(segment.row_count for segment in table.segments(batches))
+        if (found := table.read(batches).count()) != written:
+            raise VerificationError(f"{table.folder} holds {found} of its {written} rows")
+
     def folders(self, dump: Dump) -> list[str]:
         """The folders that `read` takes a dump's rows from."""
-        return self.table(dump).folders([str(number) for number in self.runs()])
+        return self.table(dump).folders(self._batches())
 
     def table(self, dump: Dump) -> StoredTable:
         folder = self.folder.named(*dump.path)
@@ -270,6 +276,9 @@ class Archive:
         if not self.has_mark(run, mark):
             self._run_file(run, mark).publish_text(f"{mark}\n")
 
+    def _batches(self) -> list[str]:
+        return [str(number) for number in self.runs()]
+
     def _buckets_of(self, ids: Collection[str]) -> set[str]:
         named = self.spark.createDataFrame(pa.table({OWNER: pa.array(ids, pa.string())}))
         places = [_bucket_of(F.col(OWNER), buckets) for buckets in set(self.runs().values())]

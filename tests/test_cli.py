@@ -2,6 +2,7 @@
 
 import pytest
 
+from coldshelf import backup
 from coldshelf.cli import main
 from coldshelf.functions.documents import format_yaml
 from coldshelf.sources.connections import open_databases
@@ -39,6 +40,17 @@ def test_inspect_clean_and_restore(live, database, book, shelf, capsys):
     shop.assert_untouched(live)
 
 
+def test_erase_lists_the_folders_to_delete(spark, live, shelf, tmp_path, capsys):
+    archive = backup(shop.book().only("users"), live, shelf, "b")
+    (tmp_path / "ids.txt").write_text("1\no'b/%\n")
+    stored = ["--destination", shelf, "--name", "b"]
+    assert main(["erase", *stored, "userz", str(tmp_path / "ids.txt"), "--yes"]) == 1
+    assert main(["erase", *stored, "users", str(tmp_path / "ids.txt"), "--yes"]) == 0
+    assert capsys.readouterr().out.split() == archive.unused_folders() != []
+    assert rows_of(archive.catalog(), "id") == [("001",), ("idle",)]
+    assert main(["inspect-backup", *stored]) == 0
+
+
 def test_single_tables_exports_and_replay(live, database, shelf, tmp_path):
     one = [*database, "--db", "shop"]
     stored = ["--destination", shelf, "--name", "notes"]
@@ -49,6 +61,7 @@ def test_single_tables_exports_and_replay(live, database, shelf, tmp_path):
     assert main(["restore-table", *one, *stored, "Notes"]) == 0
     assert main(["replay", *one, script]) == 0
     assert_same_rows(rows_of(live.read("Notes")), shop.ROWS["Notes"] * 3)
+    assert main(["unused-folders", *one]) == 0
 
 
 def test_listings_and_jobs(spark, book, shop_dir, sample_dir, tmp_path, capsys):

@@ -3,11 +3,18 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from coldshelf import ParquetDatabase, Selection, backup, restore
-from coldshelf.errors import ArchiveError, BookError, KeyConflictError, OptionError
+from coldshelf.errors import (
+    ArchiveError,
+    BookError,
+    KeyConflictError,
+    OptionError,
+    VerificationError,
+)
 from coldshelf.jobs import application as app
 from coldshelf.operators.restore import restore_order
 from coldshelf.plans.book import Chapter
@@ -100,6 +107,17 @@ def test_conflict_policies(backups, with_changed_order, policy, expected, first_
     assert rows_of(report.skipped["orders"]) == skipped
 
 
+def test_a_backup_that_has_lost_rows_is_not_restored_in_silence(live, empty, shelf):
+    backup(shop.book().only("orders", "items"), live, shelf, "b")
+    # A made-up accident: a file of the items is cut down to one row, and its checksum is lost.
+    file = next(Path(shelf).glob("b/chapters/users/items/data/*/*/*.parquet"))
+    pq.write_table(pq.ParquetFile(file).read().slice(0, 1), file)
+    file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(VerificationError, match="of its 9 rows"):
+        restore(shelf, "b", empty)
+    assert empty.table_names() == []
+
+
 def test_dumps_in_order_block_later_dumps(backups, empty):
     report = restore(backups, "orders", empty, on_conflict="in_order")
     assert order_ids(empty) == [3, 5, 6]
