@@ -86,7 +86,7 @@ def clean_sources(
         )
         for dump in dumps
     ]
-    run_together(archive.spark, checks + _checks_of_deletes(book, sources, archive, run))
+    run_together(archive.spark, checks + _delete_checks(book, sources, archive, run))
 
     log.info("%s: all dumps match their source, which is now cleaned", archive.folder)
     archive.set_mark(run, CLEANING)
@@ -116,7 +116,7 @@ def plan_deletions(
     return deletions
 
 
-def _checks_of_deletes(book: Book, sources: Databases, archive: Archive, run: Run) -> list[partial]:
+def _delete_checks(book: Book, sources: Databases, archive: Archive, run: Run) -> list[partial]:
     """A step may delete other rows than it archives, but never more."""
     return [
         partial(

@@ -3,12 +3,13 @@
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import yaml
 
 from coldshelf.functions.sizes import row_bytes
+from coldshelf.functions.sql_text import text_literal
 from coldshelf.jobs import application as app
 from coldshelf.jobs import (
     bucket,
@@ -22,7 +23,7 @@ from coldshelf.jobs import (
 )
 from coldshelf.operators.ownership import rows_together
 from tests import brute_force
-from tests.support import assert_same_rows, fetch, rows_of
+from tests.support import assert_same_rows, connect, fetch, rows_of
 
 
 @pytest.fixture
@@ -254,17 +255,51 @@ def test_written_archive_holds_every_row(spark, data_dir):
         assert files > 0 and size > 0
 
 
-def test_stored_book_loses_no_row(spark, sample_dir):
-    report = stored_books.run_stored_book(spark, sample_dir).collect()
-    assert any(row.archived_rows for row in report)
-    for table in {row.step for row in report} & set(stored_books.LIVE_TABLES):
-        steps = [row for row in report if row.step == table]
-        [(before,)] = fetch(sample_dir, f"SELECT count(*) FROM {table}")
-        archived = [row.archived_rows for row in steps]
-        # An archived org stays for as long as a remaining account refers to it.
-        at_least = 0 if table == "orgs" else max(archived)
-        assert at_least <= before - steps[0].rows_left <= sum(archived)
-        assert all((row.inspected_bytes > 0) == (row.archived_rows > 0) for row in steps)
+def pasted(template, **parameters):
+    """A template as a SELECT statement, with its parameters pasted in as text."""
+    select = re.sub(r"\ACREATE TABLE \S+ AS", "", template).replace("DELETE FROM", "SELECT * FROM")
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: str(parameters[found[1]]), select)
+
+
+def test_a_stored_book_takes_what_its_templates_select(spark, sample_dir):
+    lines = stored_books.run_stored_book(spark, sample_dir).collect()
+    report = {(row.chapter, row.step): row for row in lines}
+    duck, [name] = connect(sample_dir), {row.book for row in report.values()}
+    own_files = duck.execute("SELECT path, content FROM book_files WHERE book = ?", [name])
+    files = dict(own_files.fetchall())
+    deleted = defaultdict(Counter)
+
+    def run(path, **parameters):
+        return duck.execute(pasted(files[path], **parameters)).fetchall()
+
+    for _, manifest, _, chapter, entry in sound_chapters({name: files}):
+        dates = manifest.get("date") or {}
+        index = run(
+            f"chapters/{chapter}/index.sql",
+            CUSTOM_WHERE="",
+            IS_WHERE_DATE="" if dates.get("start") else "--",
+            START_DATE=dates.get("start"),
+            END_DATE=dates.get("end") or "9999-01-01",
+        )
+        ids = [text_literal(row[0]) for row in index]
+        together = ", ".join(ids) or "NULL"
+        steps = {q["name"]: f"chapters/{chapter}" for q in entry["queries"] if q["type"] != "table"}
+        for step, folder in (steps | {hook["name"]: "hook" for hook in manifest["hook"]}).items():
+            lists = ids if manifest["apiVersion"] == "v2" else [together]
+            archived = sum(len(run(f"{folder}/{step}/backup.sql", ID_LIST=x)) for x in lists)
+            assert report[chapter, step].archived_rows == archived
+            assert (report[chapter, step].inspected_bytes > 0) == (archived > 0)
+            gone = run(f"{folder}/{step}/delete.sql", ID_LIST=together)
+            deleted[step] |= Counter(row[0] for row in gone)
+
+    # An archived org stays for as long as a remaining account refers to it.
+    for account, org in duck.execute("SELECT account_id, org_id FROM accounts").fetchall():
+        if account not in deleted["accounts"]:
+            del deleted["orgs"][org]
+    assert any(deleted.values())
+    for row in (row for row in report.values() if row.step in deleted):
+        [(before,)] = duck.execute(f"SELECT count(*) FROM {row.step}").fetchall()
+        assert row.rows_left == before - deleted[row.step].total()
 
 
 def test_without_a_runnable_book_nothing_runs(spark, odd_dir):
