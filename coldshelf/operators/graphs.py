@@ -103,6 +103,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def smallest_linked(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes from 0 to ``count - 1``, the smallest one that it is connected to."""
+    smallest = np.arange(count)
+    while (smallest[ends] != smallest[other_ends]).any():
+        a, b = smallest[ends], smallest[other_ends]
+        np.minimum.at(smallest, np.maximum(a, b), np.minimum(a, b))
+        while (smallest[smallest] != smallest).any():
+            smallest = smallest[smallest]
+    return smallest
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Gather a task's batches into tables of about `ROWS_PER_CHUNK` rows."""
     gathered, rows = [], 0
@@ -147,11 +158,6 @@ def _shrink_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for links in chunks(batches):
         nodes = pa.chunked_array(links["node"].chunks + links["group"].chunks).unique().sort()
         high, low = (pc.index_in(end, nodes).to_numpy() for end in links.columns)
-        smallest = np.arange(len(nodes))
-        while (smallest[high] != smallest[low]).any():
-            a, b = smallest[high], smallest[low]
-            np.minimum.at(smallest, np.maximum(a, b), np.minimum(a, b))
-            while (smallest[smallest] != smallest).any():
-                smallest = smallest[smallest]
+        smallest = smallest_linked(len(nodes), high, low)
         moved = np.flatnonzero(smallest != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(moved), nodes.take(smallest[moved])], schema=links.schema)
