@@ -1,8 +1,8 @@
 """YAML, JSON, TOML and INI documents of unknown shape.
 
-Spark reads only JSON, and for that it needs a schema or one query per nesting level. So
-a document is opened in Python, in one Arrow-batched pass without a shuffle; everything else that
-happens to its contents is left to Spark.
+Spark has no parser for most of these, so a document is opened in Python, in one Arrow-batched pass
+without a shuffle. YAML and JSON values are built without recursion, so that neither the length nor
+the depth of a document changes what it means.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ except ImportError:
 
 LEAVES = "array<struct<key: string, kind: string, text_value: string, number_value: double>>"
 
-# The native parser is ten times faster, but a longer text could nest deeply enough to crash it.
-LONGEST_NATIVE_YAML = 8192
-
 _YAML_TAG = "tag:yaml.org,2002:"
+_TYPED_TAGS = ("int", "float", "bool")
+_TEXT_TAGS = ("str", "timestamp", "binary", "value")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_JSON_TEXT_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"|[][{}])', re.S)
 
 
 def parse_yaml(text: str, *, typed: bool = True) -> Any:
@@ -41,18 +41,9 @@ def parse_yaml(text: str, *, typed: bool = True) -> Any:
     Without ``typed``, numbers and booleans stay text as well. Raises ValueError if malformed.
     """
     _require_yaml()
-    as_written = ["timestamp", "binary", "value"] + ([] if typed else ["int", "float", "bool"])
     try:
-        is_short = len(text) <= LONGEST_NATIVE_YAML
-        loader = (yaml.CSafeLoader if is_short and yaml.__with_libyaml__ else yaml.SafeLoader)(text)
-        loader.yaml_constructors = {
-            **loader.yaml_constructors,
-            **{_YAML_TAG + tag: _written_text for tag in as_written},
-            _YAML_TAG + "map": _map_with_text_names,
-            _YAML_TAG + "set": _map_with_text_names,
-        }
-        return loader.get_single_data()
-    except (yaml.YAMLError, LookupError, RecursionError) as error:
+        return _YamlReader(text, typed).document()
+    except (yaml.YAMLError, LookupError) as error:
         raise ValueError(f"malformed YAML: {error}") from error
 
 
@@ -62,8 +53,12 @@ def format_yaml(document: Any) -> str:
 
 
 def parse_json(text: str) -> Any:
-    """Parse strict JSON, which has no NaN or Infinity. Raises ValueError if malformed."""
-    return json.loads(text, parse_constant=_refuse_constant)
+    """Parse strict JSON, which has no NaN; numbers are floats. Raises ValueError if malformed."""
+    parse = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant).decode
+    try:
+        return parse(text)
+    except RecursionError:
+        return _parse_inside_out(text, parse)
 
 
 def parse_ini(text: str) -> dict[str, dict[str, str]]:
@@ -144,15 +139,94 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
 
 
-def _written_text(loader, node) -> str:
-    return loader.construct_scalar(node)
-
-
-def _map_with_text_names(loader, node) -> dict:
-    if not isinstance(node, yaml.MappingNode):
-        raise ValueError("a value tagged as a map is none")
-    loader.flatten_mapping(node)
-    return {loader.construct_scalar(k): loader.construct_object(v, True) for k, v in node.value}
+class _YamlReader:
+    """Builds one document from the parser's events, with a stack of its own."""
+
+    def __init__(self, text: str, typed: bool):
+        self._loader = (yaml.CSafeLoader if yaml.__with_libyaml__ else yaml.SafeLoader)(text)
+        self._typed = typed
+
+    def document(self) -> Any:
+        documents, anchors = [], {}
+        unfinished = [(None, documents)]
+        for event in iter(self._loader.get_event, None):
+            match event:
+                case yaml.CollectionStartEvent():
+                    unfinished.append((event, []))
+                    continue
+                case yaml.CollectionEndEvent():
+                    event, items = unfinished.pop()
+                    item = self._collection(event, items)
+                case yaml.ScalarEvent(tag=None | "!"):
+                    tag = self._loader.resolve(yaml.ScalarNode, event.value, event.implicit)
+                    item = yaml.ScalarNode(tag, event.value)
+                case yaml.ScalarEvent():
+                    item = yaml.ScalarNode(event.tag, event.value)
+                case yaml.AliasEvent():
+                    item = anchors[event.anchor]
+                case _:
+                    continue
+            anchors[event.anchor] = item
+            unfinished[-1][1].append(item)
+        if len(documents) > 1:
+            raise ValueError("the text holds more than one YAML document")
+        return self._value(documents[0]) if documents else None
+
+    def _value(self, item: Any) -> Any:
+        if not isinstance(item, yaml.ScalarNode):
+            return item
+        kind = item.tag.removeprefix(_YAML_TAG)
+        if kind in _TEXT_TAGS or (kind in _TYPED_TAGS and not self._typed):
+            return item.value
+        if kind not in (*_TYPED_TAGS, "null"):
+            raise ValueError(f"a single value cannot have the tag {item.tag}")
+        try:
+            return self._loader.yaml_constructors[item.tag](self._loader, item)
+        except ValueError:
+            # Python refuses to read integers of thousands of digits, but not such floats.
+            return float(item.value.replace("_", ""))
+
+    def _collection(self, start: Any, items: list) -> list | dict:
+        is_list = isinstance(start, yaml.SequenceStartEvent)
+        tags = ("!", "seq", "omap", "pairs") if is_list else ("!", "map", "set")
+        if (start.tag or "!").removeprefix(_YAML_TAG) not in tags:
+            raise ValueError(f"a list or map cannot have the tag {start.tag}")
+        if is_list:
+            return list(map(self._value, items))
+        inherited, own = {}, {}
+        for name, item in zip(items[::2], items[1::2], strict=True):
+            if not isinstance(name, yaml.ScalarNode):
+                raise ValueError("a list or map cannot be a name")
+            if name.tag != f"{_YAML_TAG}merge":
+                own[name.value] = self._value(item)
+                continue
+            for merged in reversed(item) if isinstance(item, list) else [item]:
+                if not isinstance(merged, dict):
+                    raise ValueError("only maps can be merged")
+                inherited |= merged
+        return inherited | own
+
+
+def _parse_inside_out(text: str, parse: Callable[[str], Any]) -> Any:
+    """Parse each list or map as it closes. In the one around it, it stands as ``[number]``."""
+    finished, unfinished = [], [[]]
+
+    def resolved(value: Any) -> Any:
+        return finished[int(value[0])] if isinstance(value, list) else value
+
+    for piece in _JSON_TEXT_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            unfinished.append([])
+        unfinished[-1].append(piece)
+        if piece in ("]", "}") and len(unfinished) > 1:
+            level = parse("".join(unfinished.pop()))
+            for place in level if isinstance(level, dict) else range(len(level)):
+                level[place] = resolved(level[place])
+            unfinished[-1].append(f"[{len(finished)}]")
+            finished.append(level)
+    if len(unfinished) > 1:
+        raise ValueError("a JSON list or map is not closed")
+    return resolved(parse("".join(unfinished[0])))
 
 
 def _refuse_constant(name: str) -> None:

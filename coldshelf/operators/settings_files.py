@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.columns import column
 from coldshelf.functions.documents import flatten_document
+from coldshelf.functions.json_leaves import (
+    REPEATED_NAMES,
+    json_leaves,
+    may_exceed_parser,
+    strict_json,
+)
 from coldshelf.functions.values import trim_space
 from coldshelf.relational import first_per_key
-from coldshelf.workspace import materialize
+from coldshelf.session import session_settings
+from coldshelf.workspace import materialize, materialize_measured
 
 # The names of a book's settings files.
 SETTINGS_FILES = ("localConfig.json", "localConfig.yaml")
 ENV_FILE = ".env"
 
+# Keeps one thread from taking back a setting while another still parses under it.
+_PARSER_SETTING = Lock()
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -31,11 +43,27 @@ def flatten_json(
 ) -> DataFrame:
     """One row per leaf of a JSON object: ``key``, ``kind``, ``text_value`` and ``number_value``.
 
-    Text that is null, malformed or no object gives no rows. A list is a leaf with its length.
+    Text that is null, malformed or no object gives no rows. A list is a leaf with its length. The
+    work stays in the JVM and needs no shuffle. Only if some text is beyond Spark's parser, which
+    takes a thousand levels and as many digits, is that text read by Python, under the same rules.
     """
-    leaves = flatten_document(text, F.lit("json"), lower_keys=lower_keys)
-    parsed = rows.where(text.contains("{")).select(*keep, leaves.alias("leaves"))
-    return parsed.select(*keep, F.inline("leaves"))
+    unread = F.when(F.isnull("document") & may_exceed_parser(F.col("text")), F.col("text"))
+    leaves = json_leaves(F.col("document"), lower_keys=lower_keys)
+    with _PARSER_SETTING, session_settings(rows.sparkSession, REPEATED_NAMES):
+        parsed = rows.where(text.contains("{")).select(
+            F.struct(*map(column, keep)).alias("kept"),
+            text.alias("text"),
+            strict_json(text).alias("document"),
+        )
+        stored, seen = materialize_measured(
+            parsed.select("kept", leaves.alias("leaves"), unread.alias("unread")),
+            unread=F.count("unread"),
+        )
+    found = stored.select("kept", "leaves")
+    if seen["unread"]:
+        leaves = flatten_document(F.col("unread"), F.lit("json"), lower_keys=lower_keys)
+        found = found.union(stored.where(F.isnotnull("unread")).select("kept", leaves))
+    return found.select("kept.*", F.inline("leaves"))
 
 
 def load_settings(

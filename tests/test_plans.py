@@ -90,6 +90,6 @@ def test_work_is_pushed_towards_the_scan(spark, sample_dir, job, expected):
         assert re.search(expected, plan_of(all_jobs()[job](spark, sample_dir)))
 
 
-@pytest.mark.parametrize("job", ["config_flatten_json", "book_backup_order"])
-def test_a_document_is_parsed_once(spark, sample_dir, job):
-    assert plan_of(all_jobs()[job](spark, sample_dir)).count("ArrowEvalPython") == 1
+def test_a_manifest_is_parsed_once(spark, sample_dir):
+    plan = plan_of(all_jobs()["book_backup_order"](spark, sample_dir))
+    assert plan.count("ArrowEvalPython") == 1
