@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf.functions import values
 from coldshelf.jobs import application as app
 from coldshelf.operators import settings, settings_files
+from coldshelf.operators.layered_values import interpolate_layers
 from coldshelf.relational import merge_actions
 
 # The layers by priority; the lowest number wins.
@@ -61,6 +62,11 @@ def config_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.interpolate(_entries(spark, data_dir))
 
 
+def config_interpolate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill placeholders through each site's lower layers, so a setting can build on its default."""
+    return interpolate_layers(_entries(spark, data_dir))
+
+
 def config_key_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the Postgres section of every layer, and what is left without it."""
     return settings.split_at_prefix(_entries(spark, data_dir), "Postgres")

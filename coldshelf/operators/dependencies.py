@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.operators.graphs import chunks
+from coldshelf.operators.graphs import deal_connected, nearest_roots
 from coldshelf.relational import union_all
-from coldshelf.workspace import materialize_measured
+from coldshelf.workspace import materialize, materialize_measured
 
 Evaluate = Callable[[str, dict[str, Any]], Any]
 
@@ -29,22 +28,23 @@ def evaluate_in_order(
     ``evaluate`` gets the formula and the values of those needs that exist. A row's value is null
     if it needs a null value or itself, directly or not.
 
-    Each pass joins rows to their inputs and then brings a scope together, so that a task can follow
-    a whole chain at once. A scope too large for one task is split and takes further passes.
+    Rows that need each other are brought into one task, which follows chains of any length at once.
+    Only a connected group too large for a task is cut, by depth, and takes a pass for each cut.
     """
     scope = list(scope)
-    values = known.select(*scope, "name", "value")
     no_value = F.lit(None).cast(known.schema["value"].dataType).alias("value")
-    settled = []
+    states = union_all(
+        rows.select(*scope, "name", value, F.lit(is_known).alias("is_known"))
+        for rows, value, is_known in ((known, "value", True), (pending, no_value, False))
+    )
+    wired = _with_inputs(pending.select(*scope, "name", "formula", "needs"), states, scope)
+    wired, settled = _in_parts(materialize(wired), scope), []
     while True:
-        wired = _with_inputs(pending, values, scope)
         shape = wired.select("*", F.lit(None).cast("boolean").alias("is_known"), no_value).schema
         outcome, tally = materialize_measured(
-            wired.repartitionByRange(*scope, "name")
-            .sortWithinPartitions(*scope, "name")
-            .mapInArrow(partial(_evaluate_chunks, scope, evaluate), shape)
-            .withColumn("needs", F.col("inputs.name"))
-            .drop("inputs"),
+            wired.groupBy("part").applyInArrow(
+                lambda part: _evaluate_part(part, scope, evaluate), shape
+            ),
             count=F.count("*"),
             known=F.count_if("is_known"),
         )
@@ -52,38 +52,54 @@ def evaluate_in_order(
         if tally["known"] in (0, tally["count"]):
             return union_all([*settled, outcome]).select(*scope, "name", "formula", "value")
         settled.append(outcome.where("is_known"))
-        values = values.unionByName(settled[-1].select(values.columns))
-        pending = outcome.where("NOT is_known")
+        given = F.filter("inputs", lambda x: x["is_known"]).alias("given")
+        waiting = outcome.where("NOT is_known").select(
+            *scope, "name", "formula", "part", given, _open_needs().alias("needs")
+        )
+        wired = _with_inputs(waiting, outcome, scope)
+        wired = wired.withColumn("inputs", F.concat("given", "inputs")).drop("given")
 
 
-def _with_inputs(pending: DataFrame, values: DataFrame, scope: list[str]) -> DataFrame:
+def _with_inputs(pending: DataFrame, states: DataFrame, scope: list[str]) -> DataFrame:
     """Replace ``needs`` by ``inputs``: those that exist, each with its value if that is known."""
-    unknown = pending.select(*scope, "name", F.lit(False).alias("is_known"))
-    states = union_all([values.withColumn("is_known", F.lit(True)), unknown]).select(
+    kept = [name for name in pending.columns if name != "needs"]
+    states = states.select(
         *scope, F.col("name").alias("need"), F.struct("name", "is_known", "value").alias("input")
     )
     return (
-        pending.select(*scope, "name", "formula", F.explode_outer("needs").alias("need"))
+        pending.select(*kept, F.explode_outer("needs").alias("need"))
         .join(states, [*scope, "need"], "left")
-        .groupBy(*scope, "name", "formula")
+        .groupBy(kept)
         .agg(F.collect_list("input").alias("inputs"))
     )
 
 
-def _evaluate_chunks(
-    scope: list[str], evaluate: Evaluate, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        rows = {(*(row[name] for name in scope), row["name"]): row for row in chunk.to_pylist()}
-        values, waiting = _evaluate_rows(rows, evaluate)
-        value_type = chunk["inputs"].type.value_type.field("value").type
-        chunk = chunk.append_column("is_known", pa.array(key not in waiting for key in rows))
-        chunk = chunk.append_column("value", pa.array(map(values.get, rows), value_type))
-        yield from chunk.to_batches()
+def _open_needs() -> Column:
+    return F.filter("inputs", lambda given: ~given["is_known"])["name"]
+
+
+def _in_parts(wired: DataFrame, scope: list[str]) -> DataFrame:
+    rows = wired.withColumns({"node": F.xxhash64(*scope, "name"), "group": F.xxhash64(*scope)})
+    parents = F.transform(_open_needs(), lambda name: F.xxhash64(*scope, name))
+
+    def by_depth(large: DataFrame) -> tuple[DataFrame, Column]:
+        tree = large.groupBy("node").agg(F.min(F.array_min(parents)).alias("parent"))
+        depths = nearest_roots(tree.withColumn("is_root", F.isnull("parent")))
+        return large.join(depths, "node", "left"), F.asc_nulls_last("hops")
+
+    return deal_connected(rows, rows.select("node", F.explode(parents)), by_depth)
+
+
+def _evaluate_part(part: pa.Table, scope: list[str], evaluate: Evaluate) -> pa.Table:
+    rows = {(*(row[name] for name in scope), row["name"]): row for row in part.to_pylist()}
+    values, waiting = _evaluate_rows(rows, evaluate)
+    value_type = part["inputs"].type.value_type.field("value").type
+    part = part.append_column("is_known", pa.array(key not in waiting for key in rows))
+    return part.append_column("value", pa.array(map(values.get, rows), value_type))
 
 
 def _evaluate_rows(rows: dict[tuple, dict], evaluate: Evaluate) -> tuple[dict, set]:
-    """Return the values found, and the rows that wait for a row outside of this chunk.
+    """Return the values found, and the rows that wait for a row outside of this part.
 
     Rows on or behind a loop never get their turn, and so are in neither.
     """

@@ -6,15 +6,15 @@ task, not the whole computation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.relational import summarize, union_all
+from coldshelf.relational import balanced_join, running_total, summarize, union_all
 from coldshelf.workspace import materialize, materialize_measured
 
 # Each pass multiplies the distance covered by this much.
@@ -87,6 +87,23 @@ def nearest_roots(tree: DataFrame) -> DataFrame:
             return pointers.where(has_arrived).select("node", F.col("target").alias("root"), "hops")
 
 
+def reachable(links: DataFrame) -> DataFrame:
+    """Every ``node`` and ``target`` that one or more ``links``, with those columns, lead to."""
+    found, reach = materialize(links.withColumn("steps", F.lit(1))), 1
+    while True:
+        onward = found.toDF("target", "next", "more_steps")
+        further = balanced_join(found.where(F.col("steps") == reach), onward, ["target"])
+        found, seen = materialize_measured(
+            found.union(further.select("node", "next", F.col("more_steps") + reach))
+            .groupBy("node", "target")
+            .agg(F.min("steps").alias("steps")),
+            farthest=F.max("steps"),
+        )
+        reach *= 2
+        if seen["farthest"] != reach:
+            return found.drop("steps")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its ``group``, leaving out that one itself.
 
@@ -103,6 +120,34 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def deal_connected(
+    rows: DataFrame, links: DataFrame, in_order: Callable[[DataFrame], tuple[DataFrame, Column]]
+) -> DataFrame:
+    """Give stored rows a ``part`` of at most `ROWS_PER_CHUNK`, keeping connected ones together.
+
+    Rows have a numeric ``node`` and a numeric ``group``, which none of the ``links`` leaves. A
+    group that is too large falls into its connected groups. Only one of those that is still too
+    large is cut, along the order that ``in_order`` gives for its rows.
+    """
+    names, parts = [name for name in rows.columns if name not in ("node", "group")], []
+    is_large = F.col("group_size") > ROWS_PER_CHUNK
+    for is_connected in (False, True):
+        if is_connected:
+            found = balanced_join(rows.drop("group"), connected_groups(links), ["node"], "left")
+            rows = found.withColumn("group", F.coalesce("group", "node"))
+        sizes = rows.groupBy("group").agg(F.count("*").alias("group_size"))
+        large, seen = materialize_measured(sizes.where(is_large), count=F.count("*"))
+        small = balanced_join(rows, large, ["group"], "left_anti") if seen["count"] else rows
+        parts.append(small.select(*names, F.col("group").alias("part")))
+        if not seen["count"]:
+            return union_all(parts)
+        rows = balanced_join(rows, large, ["group"], "left_semi")
+    rows, order = in_order(rows)
+    ranked = running_total(rows, [order, F.col("node")], within=["group"])
+    part = F.xxhash64("group", F.ceil(F.col("position") / ROWS_PER_CHUNK))
+    return union_all([*parts, ranked.select(*names, part.alias("part"))])
+
+
 def smallest_linked(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
     """For each of the nodes from 0 to ``count - 1``, the smallest one that it is connected to."""
     smallest = np.arange(count)

@@ -45,6 +45,18 @@ def fill(settings: dict[str, str | None], key: str, trail: tuple[str, ...] = ())
     return None if None in pieces else "".join(pieces)
 
 
+def fill_layers(entries: dict, entry: tuple, backtrack: bool, trail: tuple = ()) -> str | None:
+    """The value of an entry, which is a key and a priority, filled through the weaker layers."""
+    if entries.get(entry) is None:
+        return None
+    strongest, trail = entry[1] if trail and not backtrack else -1, (*trail, entry)
+    visible = [x for x in entries if x not in trail and x[1] >= strongest]
+    pieces = re.split(r"\{(\w+)\}", entries[entry], flags=re.ASCII)
+    found = (min((x for x in visible if x[0] == name), default=None) for name in pieces[1::2])
+    pieces[1::2] = [fill_layers(entries, x, backtrack, trail) for x in found]
+    return None if None in pieces else "".join(pieces)
+
+
 def levels(parents: dict) -> dict:
     """The level of each node that is neither on nor behind a loop."""
     found, level = {}, 0

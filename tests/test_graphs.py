@@ -1,16 +1,21 @@
 """The iterative operators against brute force, with their input scattered over many tasks."""
 
+from itertools import pairwise
 from random import Random
+from unittest import mock
 
 import pytest
 
 from coldshelf.functions.columns import OWNER
-from coldshelf.operators import graphs, server, settings
+from coldshelf.operators import conflicts, dependencies, graphs, server, settings
 from coldshelf.operators.conflicts import blocked_by_earlier_dumps
+from coldshelf.operators.layered_values import interpolate_layers
 from coldshelf.session import session_settings
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
+TABLES = "database_name string, schema_name string, table_name string, refers_to array<string>"
+
 
 @pytest.fixture(autouse=True)
 def scattered(spark, monkeypatch):
@@ -77,10 +82,7 @@ def test_table_levels(spark):
     parents = {f"t{n:02d}": [f"t{n - 1:02d}"] for n in range(1, 60)} | {"t00": []}
     parents |= {f"u{n}": random.sample(sorted(parents), 3) for n in range(20)}
     parents |= {"a": ["z"], "z": ["a"], "behind": ["a", "t05"]}
-    tables = spark.createDataFrame(
-        [("db", "s", *table) for table in parents.items()],
-        "database_name string, schema_name string, table_name string, refers_to array<string>",
-    )
+    tables = spark.createDataFrame([("db", "s", *table) for table in parents.items()], TABLES)
     levels = brute_force.levels(parents)
     found = rows_of(server.table_levels(tables), "table_name", "level")
     assert_same_rows(found, [(name, levels.get(name)) for name in parents])
@@ -96,3 +98,34 @@ def test_interpolation(spark):
     )
     found = rows_of(settings.interpolate(entries), "key", "resolved")
     assert_same_rows(found, [(k, brute_force.fill(site, k)) for k in site.keys() - {"k0", "close"}])
+
+
+@pytest.mark.parametrize(("rows_per_task", "most_passes"), [(1000, 1), (400, 1), (150, 3)])
+@pytest.mark.parametrize("module", [dependencies, conflicts])
+def test_scrambled_chains_take_few_passes(spark, monkeypatch, module, rows_per_task, most_passes):
+    monkeypatch.setattr(graphs, "ROWS_PER_CHUNK", rows_per_task * (2 if module is conflicts else 1))
+    names = [f"{number:03d}" for number in Random(3).sample(range(800), 800)]
+    chains = names[:400], names[400:]
+    many = {"spark.sql.shuffle.partitions": "32"}
+    counted = mock.patch.object(module, "materialize_measured", wraps=module.materialize_measured)
+    with session_settings(spark, many), counted as passes:
+        if module is dependencies:
+            rows = [("db", "s", x, chain[:n][-1:]) for chain in chains for n, x in enumerate(chain)]
+            found = server.table_levels(spark.createDataFrame(rows, TABLES))
+            expected = [("db", "s", x, n, False) for chain in chains for n, x in enumerate(chain)]
+        else:
+            pairs = [pair for chain in chains for pair in pairwise(sorted(chain))]
+            rows = [(id_, key) for key, pair in enumerate(pairs) for id_ in pair]
+            found = blocked_by_earlier_dumps(spark.createDataFrame(rows, [OWNER, "k"]), ["k"])
+            expected = [(id_,) for chain in chains for id_ in sorted(chain)[1::2]]
+    assert_same_rows(rows_of(found), expected)
+    assert passes.call_count <= most_passes
+
+
+def test_layers_are_filled_at_any_depth(spark):
+    chain = [(0, f"k{n}", f"{{k{n - 1}}}") for n in range(1, 70)]
+    rows = [*chain, (0, "k0", "{k0}-2"), (3, "k0", "{top}"), (0, "top", "new"), (3, "top", "old")]
+    columns = ["site", "priority", "key", "value"]
+    entries = spark.createDataFrame([("s", *row) for row in rows], columns)
+    found = rows_of(interpolate_layers(entries), "resolved", "resolved_no_backtrack")
+    assert found == [("new-2", "old-2")] * 70
