@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from coldshelf.relational import (
     merge_actions,
     union_all,
 )
-from coldshelf.sources.database import TABLE_NAME
+from coldshelf.session import run_together
+from coldshelf.sources.database import TABLE_NAME, Database
 from coldshelf.sources.tables import StoredTable
 from coldshelf.workspace import new_folder
 
@@ -71,6 +74,40 @@ def restore_book_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(counts, tables))
 
 
+def restore_after_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill, in both layouts: clean the closed accounts out, and restore by default options.
+
+    The backup is also restored into a copy that was never cleaned. Returns how often each row is
+    there after the clean and in either target; both targets must equal the source.
+    """
+
+    def drill(name: str) -> DataFrame:
+        book, shelf = app.book(name), app.new_shelf(spark)
+        live, uncleaned = (app.live_database(spark, data_dir) for _ in range(2))
+        backup(book, live, shelf, "drill", clean=True)
+        cleaned = _row_keys(live)
+        run_together(spark, (partial(restore, shelf, "drill", to) for to in (live, uncleaned)))
+        counts = _copies(
+            cleaned_copies=cleaned,
+            restored_copies=_row_keys(live),
+            uncleaned_copies=_row_keys(uncleaned),
+        )
+        return counts.select(F.lit(book.version).alias("version"), "*")
+
+    books = ("closed_accounts_combined", "closed_accounts")
+    return union_all(run_together(spark, (partial(drill, name) for name in books)))
+
+
+def restore_overlapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: restore two overlapping periods into the same tables, and count rows after each."""
+    shelf, target = app.new_shelf(spark), app.empty_database(spark)
+    backup(app.book("closed_accounts"), app.live_database(spark, data_dir), shelf, "drill")
+    restore(shelf, "drill", target, Selection.of(app.DUE_FROM, "2023-12-31"))
+    first = _row_keys(target)
+    restore(shelf, "drill", target, Selection.of("2023-07-01", app.DUE_UNTIL))
+    return _copies(first_copies=first, copies=_row_keys(target))
+
+
 def restore_whole_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: back up the audience tables, restore the northern market's, and profile each."""
     shelf, target = app.new_shelf(spark), app.empty_database(spark)
@@ -173,6 +210,18 @@ def restore_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*KEY, "backup_name", F.col(OWNER).alias("id"), "state", "updated_at")
 
 
+def _row_keys(database: Database) -> DataFrame:
+    """The ``table_name`` and ``row_key`` of every row that the four main tables hold just now."""
+    tables = {table: database.read(table) for table in TEXT_COLUMNS}
+    keys = (rows.select(F.lit(table), row_key(rows)) for table, rows in tables.items())
+    return union_all(rows.toDF(TABLE_NAME, "row_key") for rows in keys)
+
+
+def _copies(**states: DataFrame) -> DataFrame:
+    tagged = union_all(keys.withColumn(name, F.lit(1)) for name, keys in states.items())
+    return tagged.groupBy(TABLE_NAME, "row_key").agg(*(F.count(x).alias(x) for x in states))
+
+
 def _newest_dumps(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:

@@ -72,13 +72,13 @@ def archive_erase_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_erase_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: back up all accounts, erase those that asked for it, and count each dump's rows."""
+    """Drill: back up all accounts, erase and purge those that asked for it, count what is left."""
     source, book = app.live_database(spark, data_dir), app.book("closed_accounts")
     everyone = {app.CHAPTER: source.read("accounts").select("account_id", "created_at")}
-    steps = book.only("campaigns", "accounts")
-    archive = backup(steps, source, app.new_shelf(spark), "drill", indexes=everyone)
+    archive = backup(book, source, app.new_shelf(spark), "drill", indexes=everyone)
     erased = app.account_ids(spark, data_dir, "erase")
     erase_from_archive(archive, app.CHAPTER, erased, id_columns=["account_id"])
+    archive.purge()
     return dump_row_counts(archive).select("id", "step", "row_count")
 
 

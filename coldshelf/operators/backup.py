@@ -36,7 +36,7 @@ from coldshelf.sources.archive import (
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import StoredTable
-from coldshelf.workspace import temporary_results
+from coldshelf.workspace import UNKNOWN_BYTES, estimated_bytes, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +81,13 @@ def backup(
     if run is None:
         selection = selection.at()
         entries = _entries(book, sources, name, selection, indexes or {})
-        run = archive.begin_run(request, selection, entries, extend)
+        run = archive.begin_run(request, selection, entries, extend, _largest_table(book, sources))
 
     with temporary_results(spark):
         selected = select_dumps(book, sources, archive, run)
         log.info("%s: %d dumps for %d ids", archive.folder, len(selected), run.entries.row_count)
         run_together(spark, (partial(archive.write, run, *item) for item in selected.items()))
+        _store_definitions(book, sources, archive, run, list(selected))
         archive.finish_run(run, book, list(selected))
         if clean:
             clean_sources(book, sources, archive, run, selected)
@@ -149,6 +150,25 @@ def _run_to_resume(archive: Archive, request: str | None, is_labelled: bool) ->
     return None
 
 
+def _largest_table(book: Book, sources: Databases) -> int:
+    """The known size of the largest table that a step is named after, which bounds its dump."""
+    sizes = [0]
+    for chapter in book.chapters if book.by_id else ():
+        source = database_named(sources, chapter.db)
+        tables = filter(source.has_table, (step.name for step in book.steps_and_hooks(chapter)))
+        sizes += [estimated_bytes(source.read(table)) for table in tables]
+    return max(size for size in sizes if size < UNKNOWN_BYTES)
+
+
+def _store_definitions(
+    book: Book, sources: Databases, archive: Archive, run: Run, dumps: list[Dump]
+) -> None:
+    databases = {chapter.name: database_named(sources, chapter.db) for chapter in book.chapters}
+    for dump in dumps:
+        if dump.kind == WHOLE:
+            archive.define(dump, run, databases[dump.chapter].definition(dump.table))
+
+
 def _entries(
     book: Book,
     sources: Databases,

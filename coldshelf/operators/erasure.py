@@ -1,7 +1,7 @@
 """Erasing ids from backups, for instance because their owners have asked for it.
 
-Erased rows can no longer be read afterwards. The library deletes no stored files itself, so the
-last step is to delete the folders that ``unused_folders`` lists.
+Erased rows can no longer be read afterwards, but still lie in the files that were replaced.
+`Archive.purge` deletes those that this run wrote, and lists the older ones for their owner.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import ArchiveError
-from coldshelf.functions.columns import OWNER, quote_text
-from coldshelf.plans.manifest import MANIFEST_FILE
-from coldshelf.relational import having_keys
-from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive
+from coldshelf.functions.columns import OWNER, column, quote_text
+from coldshelf.plans.book import Link, Ownership, Step
+from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, TABLE
+from coldshelf.relational import having_keys, lacking_keys
+from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump
 from coldshelf.sources.database import (
     MATCH_VALUE,
     TABLE_NAME,
@@ -48,7 +49,9 @@ def erase_from_archive(
 ) -> None:
     """Erase ids from a chapter of a backup by id, as `erase_from_tables` does.
 
-    A whole table goes once no remaining id names it.
+    With an erased row go all rows that the book reaches through it, at any distance and in anyone's
+    dump. A whole table goes once no remaining id names it. Children go before their parents, so a
+    stopped erasure is completed by running it again.
     """
     if not archive.book().by_id:
         raise ArchiveError(f"{archive.name!r} does not record which id owns which row")
@@ -57,13 +60,32 @@ def erase_from_archive(
     if not archive.has_mark(archive.last_run(), MANIFEST_FILE):
         raise ArchiveError(f"finish the open run of {archive.name!r} first")
 
-    def without_ids(rows: DataFrame) -> DataFrame:
+    book, dumps = archive.book(), archive.dumps(chapter=chapter)
+    [steps] = [book.steps_and_hooks(known) for known in book.chapters if known.name == chapter]
+    stored = {dump: archive.table(dump).read() for dump in dumps}
+
+    def links_of(dump: Dump) -> list[tuple[Link, Dump]]:
+        own = (link for step in steps if step.name == dump.step for link in _links(step))
+        row_dumps = [other for other in dumps if other.kind in (PARTIAL, HOOK) and other != dump]
+        return [(link, x) for link in own for x in row_dumps if x.table == link.parent.table]
+
+    def remaining(dump: Dump, rows: DataFrame, below: tuple[Dump, ...] = ()) -> DataFrame:
         holding = [name for name in (OWNER, *id_columns) if name in rows.columns]
-        return surviving_rows(rows, [_rows(chapter, holding, ids)])
+        rows = surviving_rows(rows, [_rows(chapter, holding, ids)])
+        for link, parent in links_of(dump):
+            if parent not in below:
+                offer = [OWNER, RUN, column(link.parent_column).alias(link.column)]
+                left = remaining(parent, stored[parent], (*below, dump)).select(offer)
+                lost = stored[parent].select(offer).subtract(left)
+                rows = lacking_keys(rows, lost, *lost.columns)
+        return rows
+
+    def distance(dump: Dump) -> int:
+        return max((link.parent.distance + 1 for link, _ in links_of(dump)), default=0)
 
     archive.rewrite_catalog(partial(surviving_rows, deletions=[_entries("catalog", chapter, ids)]))
-    for dump in sorted(archive.dumps(chapter=chapter), key=lambda d: d.kind in (MEMBERS, WHOLE)):
-        keep = without_ids
+    for dump in sorted(dumps, key=lambda dump: (dump.kind in (MEMBERS, WHOLE), -distance(dump))):
+        keep = partial(remaining, dump)
         if dump.kind in (MEMBERS, WHOLE):
             naming = LISTING if dump.kind == MEMBERS else NAMES
             [names] = archive.dumps(chapter=chapter, step=dump.step, kind=naming)
@@ -71,6 +93,15 @@ def erase_from_archive(
         archive.rewrite(dump, keep)
 
 
+def _links(step: Step) -> tuple[Link, ...]:
+    """How a step's rows hang on other rows. The name of a whole table hangs on the naming row."""
+    if not isinstance(step.rows, Ownership):
+        return ()
+    if step.type != TABLE:
+        return step.rows.links
+    return (Link(TABLE_NAME, step.rows, step.names_column),) if step.names_column else ()
+
+
 def _still_named(names: DataFrame, kind: str, table: str, rows: DataFrame) -> DataFrame:
     if kind == MEMBERS:
         return having_keys(rows, names, TABLE_NAME, RUN)

@@ -10,18 +10,35 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.columns import OWNER
 from coldshelf.plans.selection import Selection
 from coldshelf.sources.archive import RUN, Share
+from coldshelf.sources.database import Database
+from coldshelf.workspace import materialize
+
+# The tables in which a target notes the dumps that restores left out, and the frames of ids that
+# they were given. Each is made only when it is needed.
+SKIPPED_TABLE = "coldshelf_skipped"
+SELECTIONS_TABLE = "coldshelf_selections"
 
 _LABEL = "restore "
 
 
+def note_ids(target: Database, ids: DataFrame) -> str:
+    """Keep distinct ids in the target, once, and return a name that depends only on them."""
+    sums = (F.sum(F.xxhash64(OWNER, F.lit(seed)).cast("decimal(38,0)")) for seed in range(2))
+    name = "/".join(map(str, ids.agg(*sums).first()))
+    target.append(SELECTIONS_TABLE, ids.select(F.lit(name).alias("id_list"), OWNER), batch=name)
+    return name
+
+
 @dataclass(frozen=True)
 class Receipt:
     """Says which dumps a table has received. It is the batch label of the append with their rows.
 
     A receipt names dumps by the options and the share of ids that selected them from the catalog
-    as it stood after ``last_run``, so it stays small for any number of ids.
+    as it stood after ``last_run``, so it stays small for any number of ids. Ids that were given as
+    a frame are named by the ``id_list`` that `note_ids` returned.
     """
 
     backup: str
@@ -30,6 +47,7 @@ class Receipt:
     policy: str
     table: str
     share: Share = Share(0, 1)
+    id_list: str | None = None
 
     @classmethod
     def from_labels(cls, labels: Iterable[str]) -> list[Receipt]:
@@ -39,8 +57,31 @@ class Receipt:
     def label(self) -> str:
         return _LABEL + json.dumps(asdict(self))
 
-    def covers(self, catalog: DataFrame) -> Column:
+    def covers(self, catalog: DataFrame, target: Database) -> Column:
         """Whether a row of the backup's catalog is among the dumps received."""
         is_selected = Selection.of(**self.options).condition(catalog, "id", F.col("created_at"))
+        if self.id_list:
+            listed = target.read(SELECTIONS_TABLE).where(F.col("id_list") == self.id_list)
+            is_selected &= F.col("id").isin(listed.select(OWNER))
         is_covered = is_selected & self.share.holds(F.col("id")) & (F.col(RUN) <= self.last_run)
         return F.coalesce(is_covered, F.lit(False))
+
+    def note_skipped(self, target: Database, skipped: DataFrame) -> None:
+        """Keep the `OWNER` and ``reason`` of dumps that are left out, for a restart to go by.
+
+        Once some rows are in, the table no longer tells which conflicts were there at the start.
+        """
+        subject = (F.lit(value).alias(name) for name, value in self._subject().items())
+        target.append(SKIPPED_TABLE, skipped.select(*subject, OWNER, "reason"))
+
+    def noted_skips(self, target: Database) -> list[DataFrame]:
+        """What `note_skipped` has kept for this backup, table and policy, if it has ever run."""
+        if not target.has_table(SKIPPED_TABLE):
+            return []
+        noted = target.read(SKIPPED_TABLE)
+        for name, value in self._subject().items():
+            noted = noted.where(F.col(name) == value)
+        return [materialize(noted.select(OWNER, "reason").distinct(), lasting=True)]
+
+    def _subject(self) -> dict[str, str]:
+        return {"backup": self.backup, "table_name": self.table, "policy": str(self.policy)}

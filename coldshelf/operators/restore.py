@@ -6,9 +6,13 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from coldshelf.errors import OptionError
 from coldshelf.operators.backup import read_table_dump
 from coldshelf.operators.conflicts import OnConflict
-from coldshelf.operators.receipts import Receipt
+from coldshelf.operators.ownership import as_ids
+from coldshelf.operators.receipts import Receipt, note_ids
 from coldshelf.operators.restore_tasks import RestoreReport, RowsTask, TablesTask, Write
 from coldshelf.plans.book import Book, Ownership, Step
 from coldshelf.plans.manifest import HOOK, PARTIAL, TABLE
@@ -18,8 +22,6 @@ from coldshelf.sources.archive import Archive, Dump
 from coldshelf.sources.database import Database, Databases, database_named
 from coldshelf.workspace import temporary_results
 
-BUCKETS_PER_WAVE = 256
-
 
 class Unit(NamedTuple):
     """A table that is restored from all chapters at once; an empty name means all whole tables."""
@@ -32,10 +34,10 @@ def restore(
     destination: str,
     name: str,
     targets: Databases,
-    selection: Selection = EVERYTHING,
+    selection: Selection | DataFrame = EVERYTHING,
     *,
     on_conflict: OnConflict | str = OnConflict.SKIP_DUMP,
-    waves: int | None = None,
+    waves: int = 1,
     again: bool = False,
 ) -> RestoreReport:
     """Bring back the selected ids of the backup ``name`` below ``destination``.
@@ -46,41 +48,72 @@ def restore(
     stopped restore can therefore be started again, and overlapping restores double nothing, even
     in tables without a key.
 
-    :param selection: only its strongest option counts. A combined backup ignores it.
-    :param on_conflict: the policy for tables that have a key. A table without one takes all rows,
-        or under 'skip_rows' those that it does not hold as often as the archive does.
-    :param waves: in how many appends to fill each table, so that a stop loses little work.
-        By default the number grows with the backup.
+    :param selection: options, of which only the strongest counts, or a frame with any number of ids
+        in its first column. A combined backup ignores it.
+    :param on_conflict: the policy for tables that have a key. Rows of hooks, and rows that a clean
+        spared, never make a dump be skipped. When a dump is skipped, so are the dumps of that id
+        which link to it. A table without a key takes the rows that it does not hold as often as
+        the archive does.
+    :param waves: in how many appends to fill each table, so that a stop loses little work. The
+        result is the same for any number.
     :param again: disregard what the tables remember, for instance after rows were lost anew.
     """
+    if waves < 1:
+        raise OptionError("a restore needs at least one wave")
     any_target = targets if isinstance(targets, Database) else next(iter(targets.values()))
     archive = Archive(any_target.spark, destination, name)
     book, policy, report = archive.book(), OnConflict(on_conflict), RestoreReport()
     if not book.by_id and selection != EVERYTHING:
         report.note(f"{name!r} holds all ids together; dates, ids and custom options are ignored")
         selection = EVERYTHING
+    id_lists = {}
+    if isinstance(selection, DataFrame):
+        ids, selection = as_ids(selection, selection.columns[0]), EVERYTHING
+        id_lists = {x.db: note_ids(database_named(targets, x.db), ids) for x in book.chapters}
     runs, options = archive.runs(), selection.strongest().as_options()
-    waves = (waves or max(runs.values()) // BUCKETS_PER_WAVE or 1) if book.by_id else 1
+    waves = waves if book.by_id else 1
+    units = restore_order(book)
+    parents = {unit: _parents(book, unit, units[:place]) for place, unit in enumerate(units)}
 
     def plan(unit: Unit) -> list[Write]:
         chapters = {chapter.name for chapter in book.chapters if chapter.db == unit.db}
         dumps = [d for d in archive.dumps() if d.chapter in chapters and _unit_name(d) == unit.name]
-        if options["ids"] is None:
-            run_together(archive.spark, (partial(archive.check, dump) for dump in dumps))
-        receipt = Receipt(archive.identity(), max(runs), options, policy, unit.name)
+        receipt = Receipt(
+            archive.identity(), max(runs), options, policy, unit.name, id_list=id_lists.get(unit.db)
+        )
         task = (archive, dumps, database_named(targets, unit.db), receipt, again, report)
-        return list(RowsTask(*task).writes(waves) if unit.name else TablesTask(*task).writes())
+        if not unit.name:
+            return list(TablesTask(*task).writes())
+        return list(RowsTask(*task).writes(waves, [parent.name for parent in parents[unit]]))
+
+    def may_skip(unit: Unit) -> bool:
+        has_rows = bool(unit.name) and database_named(targets, unit.db).has_table(unit.name)
+        is_open = policy == OnConflict.IN_ORDER or (policy == OnConflict.SKIP_DUMP and has_rows)
+        return is_open or any(map(may_skip, parents[unit]))
 
-    units = restore_order(book)
     with temporary_results(archive.spark):
-        plans = run_together(archive.spark, (partial(plan, unit) for unit in units))
-        for unit, writes in zip(units, plans, strict=True):
-            for write in writes:
-                count = write.apply(database_named(targets, unit.db), again)
-                report.rows_written[write.table] = report.rows_written.get(write.table, 0) + count
+        if options["ids"] is None:
+            run_together(archive.spark, (partial(archive.check, dump) for dump in archive.dumps()))
+        plans: dict[Unit, list[Write]] = {}
+        while waiting := [unit for unit in units if unit not in plans]:
+            undecided = set(filter(may_skip, waiting))
+            ready = [unit for unit in waiting if undecided.isdisjoint(parents[unit])]
+            planned = run_together(archive.spark, (partial(plan, unit) for unit in ready))
+            plans.update(zip(ready, planned, strict=True))
+        for unit in units:
+            _apply(plans[unit], database_named(targets, unit.db), again, report)
     return report
 
 
+def _apply(writes: list[Write], target: Database, again: bool, report: RestoreReport) -> None:
+    """Append in the given order, and then make all new tables side by side."""
+    appends, new = ([x for x in writes if bool(x.definition) == is_new] for is_new in (False, True))
+    counts = [write.apply(target, again) for write in appends]
+    counts += run_together(target.spark, (partial(write.apply, target, again) for write in new))
+    for write, count in zip(appends + new, counts, strict=True):
+        report.rows_written[write.table] = report.rows_written.get(write.table, 0) + count
+
+
 def restore_table(destination: str, name: str, target: Database, table: str) -> int:
     """Append a single-table dump to ``table`` by column position; return the number of rows."""
     return target.append(table, read_table_dump(target.spark, destination, name))
@@ -112,5 +145,13 @@ def _after_parents(step: Step, steps: Sequence[Step]) -> list[Step]:
     return [*(earlier for parent in parents for earlier in _after_parents(parent, others)), step]
 
 
+def _parents(book: Book, unit: Unit, earlier: Sequence[Unit]) -> list[Unit]:
+    """Those of the ``earlier`` units that a step of this one links to."""
+    steps = (step for chapter in book.chapters if chapter.db == unit.db for step in chapter.steps)
+    rules = [x.rows for x in steps if x.name == unit.name and isinstance(x.rows, Ownership)]
+    linked = {Unit(unit.db, link.parent.table) for rule in rules for link in rule.links}
+    return [other for other in earlier if other in linked]
+
+
 def _unit_name(dump: Dump) -> str:
     return dump.table if dump.kind in (PARTIAL, HOOK) else ""

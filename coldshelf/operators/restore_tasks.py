@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
@@ -14,14 +14,32 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import KeyConflictError, TableError
 from coldshelf.functions.columns import OWNER, comparable_row
-from coldshelf.operators.conflicts import OnConflict, resolve
+from coldshelf.operators.conflicts import OnConflict, Resolution, resolve
 from coldshelf.operators.receipts import Receipt
-from coldshelf.plans.book import Ownership
-from coldshelf.relational import balanced_join, first_per_key, having_keys, lacking_keys, union_all
-from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump, Share
-from coldshelf.sources.database import TABLE_NAME, Database
+from coldshelf.plans.book import Ownership, Step
+from coldshelf.plans.manifest import HOOK
+from coldshelf.relational import (
+    balanced_join,
+    first_per_key,
+    having_keys,
+    lacking_keys,
+    surplus_rows,
+    union_all,
+)
+from coldshelf.sources.archive import (
+    CLEANING,
+    LISTING,
+    MEMBERS,
+    NAMES,
+    RUN,
+    WHOLE,
+    Archive,
+    Dump,
+    Share,
+)
+from coldshelf.sources.database import TABLE_NAME, Database, TableDefinition
 from coldshelf.sources.schemas import fit_by_position
-from coldshelf.workspace import materialize
+from coldshelf.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +69,23 @@ class RestoreReport:
 
 
 class Write(NamedTuple):
-    """Rows that go into a table in one step, together with their receipt."""
+    """Rows that go into a table in one step, together with their receipt.
+
+    With a ``definition`` they make a new table. Newly ``skipped`` dumps are noted before the rows.
+    """
 
     table: str
     rows: DataFrame
     receipt: Receipt
     replaces: bool = False
+    definition: TableDefinition | None = None
+    skipped: DataFrame | None = None
 
     def apply(self, target: Database, again: bool) -> int:
+        if self.definition:
+            return target.create(self.table, self.definition, self.rows)
+        if self.skipped is not None and not again:
+            self.receipt.note_skipped(target, self.skipped)
         store = target.upsert if self.replaces else target.append
         return store(self.table, self.rows, None if again else self.receipt.label())
 
@@ -74,6 +101,10 @@ class _Task:
     again: bool
     report: RestoreReport
 
+    def _covered(self, catalog: DataFrame, *receipts: Receipt) -> Column:
+        """Whether a row of the catalog is among the dumps of one of the receipts."""
+        return reduce(or_, (each.covers(catalog, self.target) for each in receipts), F.lit(False))
+
 
 class RowsTask(_Task):
     """Plans the restore of a step or hook.
@@ -82,12 +113,15 @@ class RowsTask(_Task):
     holds it. The full rows then pass through a single semi join against that decision.
     """
 
-    def writes(self, waves: int) -> Iterator[Write]:
+    def writes(self, waves: int, parents: Sequence[str]) -> Iterator[Write]:
+        """The writes that are still due. The ``parents`` tables must have been planned before."""
         table = self.receipt.table
         key, by_id = self.target.key(table), self.archive.book().by_id
         replaces = bool(key) and self.receipt.policy == OnConflict.OVERWRITE
         waves = 1 if replaces else waves
-        received = self._received(any_policy=not key)
+        received = self._received()
+        noted = [] if self.again else self.receipt.noted_skips(self.target)
+        self._report_skipped(noted)
         shares = (replace(self.receipt, share=Share(number, waves)) for number in range(waves))
         due = [receipt for receipt in shares if receipt not in received]
         if not due or (received and not by_id):
@@ -95,45 +129,72 @@ class RowsTask(_Task):
             return
 
         live = self.target.read(table) if self.target.has_table(table) else None
-        ids = _named_ids([self.receipt, *received])
-        everything = self._read(live, ids)
+        reach = self._reach([self.receipt, *received])
+        everything = self._read(live, reach)
         identity = self._identity(everything, key)
-        chosen = None
-        if by_id or len(self.dumps) > 1 or _share_keys(everything, live, key):
+        chosen, skipped = None, self._orphaned(parents, noted)
+        if by_id or noted or skipped or len(self.dumps) > 1 or _share_keys(everything, live, key):
             claims = self._claims(everything.select(identity.alias(_ROW), *_HOLDER), received)
+            if left_out := noted + skipped:
+                claims = lacking_keys(claims, union_all(left_out), OWNER)
             if key:
                 live_keys = None if live is None else live.select(identity.alias(_ROW))
-                chosen = self._choose_by_key(claims, live_keys, is_resumed=bool(received))
+                resolution = self._choose_by_key(claims, live_keys, is_resumed=bool(received))
+                chosen = resolution.rows.select(_ROW, *_HOLDER)
+                skipped.append(resolution.skipped)
             else:
                 chosen = _choose_without_key(claims)
             chosen = materialize(chosen)
+        self._report_skipped(noted + skipped)
+        to_note = union_all(skipped) if skipped and not union_all(skipped).isEmpty() else None
+        held = None if key or live is None else _still_held(live, everything, identity)
 
         for receipt in due:
-            rows = everything if waves == 1 else self._read(live, ids, receipt.share)
+            rows = everything if waves == 1 else self._read(live, reach, receipt.share)
             if chosen is not None:
                 rows = rows.withColumn(_ROW, identity).join(chosen, [_ROW, *_HOLDER], "left_semi")
             rows = rows.drop(_ROW, *_HOLDER)
-            if not key and live is not None and receipt.policy == OnConflict.SKIP_ROWS:
-                rows = rows.exceptAll(live.to(rows.schema))
-            yield Write(table, rows, receipt, replaces)
+            if held is not None:
+                rows = surplus_rows(rows, held)
+            yield Write(table, rows, receipt, replaces, skipped=to_note)
+            to_note = None
 
-    def _received(self, any_policy: bool) -> list[Receipt]:
+    def _received(self) -> list[Receipt]:
         """Earlier restores of this backup. Under another policy a skipped dump gets a new try."""
-        labels = () if self.again else self.target.batches(self.receipt.table)
+        own, labels = self.receipt, () if self.again else self.target.batches(self.receipt.table)
         return [
-            receipt
-            for receipt in Receipt.from_labels(labels)
-            if (receipt.backup, receipt.table) == (self.receipt.backup, self.receipt.table)
-            and (any_policy or receipt.policy == self.receipt.policy)
+            other
+            for other in Receipt.from_labels(labels)
+            if (other.backup, other.table, other.policy) == (own.backup, own.table, own.policy)
         ]
 
-    def _read(
-        self, live: DataFrame | None, ids: set[str] | None, share: Share | None = None
-    ) -> DataFrame:
+    def _orphaned(self, parents: Sequence[str], noted: list[DataFrame]) -> list[DataFrame]:
+        """The dumps, if there are any, that are newly left out because a parent's dump is."""
+        skipped = [self.report.skipped[table] for table in parents if table in self.report.skipped]
+        if not skipped or union_all(skipped).isEmpty():
+            return []
+        ids = union_all(skipped).select(F.col("id").alias(OWNER)).distinct()
+        ids = lacking_keys(ids, *noted, OWNER) if noted else ids
+        return [ids.withColumn("reason", F.lit("parent_skipped"))]
+
+    def _report_skipped(self, skipped: list[DataFrame]) -> None:
+        if skipped:
+            self.report.skipped[self.receipt.table] = union_all(skipped).toDF("id", "reason")
+
+    def _reach(self, receipts: list[Receipt]) -> dict[str, set[str] | None]:
+        """The ids if all are given by name, else their buckets, so that few folders are opened."""
+        lists = [receipt.options["ids"] for receipt in receipts]
+        if None not in lists:
+            return {"ids": set().union(*lists)}
+        catalog = self.archive.catalog()
+        entries = catalog.where(self._covered(catalog, *receipts))
+        return {"buckets": self.archive.buckets_of(entries)}
+
+    def _read(self, live: DataFrame | None, reach: dict, share: Share | None = None) -> DataFrame:
         """The dumps' rows with the names and types of the live table, and who holds them."""
         parts = []
         for dump in self.dumps:
-            rows = self.archive.read(dump, ids, share).drop(RUN)
+            rows = self.archive.read(dump, share=share, **reach).drop(RUN)
             if OWNER not in rows.columns:
                 rows = rows.withColumn(OWNER, F.lit(dump.chapter))
             if live is not None:
@@ -141,6 +202,21 @@ class RowsTask(_Task):
             parts.append(rows.withColumn(_CHAPTER, F.lit(dump.chapter)))
         return union_all(parts)
 
+    def _steps(self) -> list[Step]:
+        book = self.archive.book()
+        steps = (step for chapter in book.chapters for step in book.steps_and_hooks(chapter))
+        return [step for step in steps if step.name == self.receipt.table]
+
+    def _policy(self) -> OnConflict:
+        """Parent rows, and rows that the clean was told to spare, are expected to be there."""
+        policy, steps = OnConflict(self.receipt.policy), self._steps()
+        is_spared = any(step.type == HOOK for step in steps) or (
+            any(step.deletes != step.rows for step in steps)
+            and self.archive.has_mark(self.archive.last_run(), CLEANING)
+        )
+        skips_dumps = policy in (OnConflict.SKIP_DUMP, OnConflict.IN_ORDER)
+        return OnConflict.SKIP_ROWS if skips_dumps and is_spared else policy
+
     def _identity(self, rows: DataFrame, key: list[str]) -> Column:
         """What tells one archived row from another, across dumps.
 
@@ -152,9 +228,7 @@ class RowsTask(_Task):
             raise TableError(f"the dumps of {self.receipt.table!r} lack its key {key}")
         if key or len(self.archive.runs()) > 1:
             return comparable_row(rows, key or names)
-        book = self.archive.book()
-        steps = (step for chapter in book.chapters for step in book.steps_and_hooks(chapter))
-        rule, *other_rules = {step.rows for step in steps if step.name == self.receipt.table}
+        rule, *other_rules = {step.rows for step in self._steps()}
         stored = self.archive.read(self.dumps[0]).drop(OWNER, RUN).columns
         is_uniform = isinstance(rule, Ownership) and not other_rules
         if is_uniform and set(rule.deciding_columns) <= set(stored):
@@ -166,29 +240,27 @@ class RowsTask(_Task):
         if not self.archive.book().by_id:
             return claims.withColumn(_IS_BACK, F.lit(False))
         catalog = self.archive.catalog()
-        is_back = reduce(or_, (receipt.covers(catalog) for receipt in received), F.lit(False))
-        entries = catalog.where(self.receipt.covers(catalog) | is_back)
+        is_back = self._covered(catalog, *received)
+        entries = catalog.where(self._covered(catalog, self.receipt) | is_back)
         holders = entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK)
         return balanced_join(claims, holders, _HOLDER)
 
     def _choose_by_key(
         self, claims: DataFrame, live_keys: DataFrame | None, is_resumed: bool
-    ) -> DataFrame:
-        table = self.receipt.table
+    ) -> Resolution:
+        table, policy = self.receipt.table, self._policy()
         if len(self.dumps) > 1:
             claims = first_per_key(claims, [_ROW, OWNER], F.desc(_IS_BACK), _CHAPTER)
         pending = claims.where(~F.col(_IS_BACK))
-        if is_resumed:
+        if is_resumed and policy != OnConflict.IN_ORDER:
             # A shared row that came back with another id is no conflict.
             restored = balanced_join(claims.where(F.col(_IS_BACK)), live_keys, [_ROW], "left_semi")
             pending = lacking_keys(pending, restored, _ROW)
         try:
-            resolution = resolve(pending, live_keys, [_ROW], OnConflict(self.receipt.policy), table)
+            return resolve(pending, live_keys, [_ROW], policy, table)
         except KeyConflictError as error:
             conflicts = error.conflicts.select(f"{_ROW}.*", "*").drop(_ROW)
             raise KeyConflictError(table, conflicts) from None
-        self.report.skipped[table] = resolution.skipped.withColumnRenamed(OWNER, "id")
-        return resolution.rows.select(_ROW, *_HOLDER)
 
 
 class TablesTask(_Task):
@@ -213,13 +285,15 @@ class TablesTask(_Task):
             if self.target.has_table(table):
                 self.report.note(f"table {table!r} exists and is left as it is")
                 continue
-            stored = self.archive.read(Dump(chapter, step, WHOLE, table))
-            yield Write(table, stored.where(F.col(RUN) == run).drop(RUN), self.receipt)
+            dump = Dump(chapter, step, WHOLE, table)
+            rows = self.archive.read(dump).where(F.col(RUN) == run).drop(RUN)
+            definition = self.archive.definition(dump, run) or TableDefinition(rows.schema)
+            yield Write(table, rows, self.receipt, definition=definition)
 
     def _newest_copies(self, names: list[Dump]) -> DataFrame:
         """For each table that a selected id names, the naming row of the latest run."""
         catalog = self.archive.catalog()
-        entries = catalog.where(self.receipt.covers(catalog)).select("id", "chapters")
+        entries = catalog.where(self._covered(catalog, self.receipt)).select("id", "chapters")
         named = self._stack(names).join(entries.toDF(*_HOLDER), _HOLDER, "left_semi")
         return first_per_key(named, [TABLE_NAME], F.desc(RUN), *_HOLDER, _STEP)
 
@@ -230,10 +304,12 @@ class TablesTask(_Task):
         )
 
 
-def _named_ids(receipts: list[Receipt]) -> set[str] | None:
-    """The ids, if all are given by name, so that only their folders are opened."""
-    lists = [receipt.options["ids"] for receipt in receipts]
-    return None if None in lists else set().union(*lists)
+def _still_held(live: DataFrame, archived: DataFrame, identity: Column) -> DataFrame | None:
+    """The rows of a table without a key that may also be archived; None if there are none."""
+    known = archived.select(identity.alias(_ROW))
+    held = having_keys(live.withColumn(_ROW, identity), known, _ROW, measure=True).drop(_ROW)
+    held, seen = materialize_measured(held, count=F.count("*"))
+    return held if seen["count"] else None
 
 
 def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool:
@@ -242,6 +318,5 @@ def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool
 
 def _choose_without_key(claims: DataFrame) -> DataFrame:
     """For each row, pick the one dump to take it and its repeats from."""
-    holders = claims.groupBy(_ROW, *_HOLDER, _IS_BACK).count()
-    best = first_per_key(holders, [_ROW], F.desc(_IS_BACK), F.desc("count"), *_HOLDER)
-    return best.where(~F.col(_IS_BACK)).select(_ROW, *_HOLDER)
+    holders = claims.where(~F.col(_IS_BACK)).groupBy(_ROW, *_HOLDER).count()
+    return first_per_key(holders, [_ROW], F.desc("count"), *_HOLDER).select(_ROW, *_HOLDER)

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import column, comparable, quote_name, row_struct
+from coldshelf.functions.columns import column, comparable, quote_name, row_digest, row_struct
 from coldshelf.workspace import materialize, with_true_size
 
 _RANK = "shelf_rank"
 _RANGE = "shelf_range"
+_LOT = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -91,6 +92,27 @@ def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, *map(column, keys))
 
 
+def surplus_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Each row as often as it occurs more often than in ``held``, whatever its types."""
+    digest = row_digest(rows.columns).alias("digest")
+    signed = [
+        rows.select(digest, row_struct(rows.columns).alias("row"), F.lit(1).alias("sign")),
+        held.select(digest, F.lit(-1).alias("sign")),
+    ]
+    totals = F.first("row", ignorenulls=True).alias("row"), F.sum("sign").alias("copies")
+    # Copies are made in lots, so that no array grows with a row that is very frequent.
+    lot = F.least(F.col("copies") - F.col("made"), F.lit(_LOT)).cast("int")
+    return (
+        union_all(signed)
+        .groupBy("digest")
+        .agg(*totals)
+        .where(F.col("copies") > 0)
+        .withColumn("made", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_LOT))))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), lot)))
+        .select("row.*")
+    )
+
+
 def running_total(
     rows: DataFrame,
     order: Sequence[Column],

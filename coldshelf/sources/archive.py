@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -32,16 +33,18 @@ from coldshelf.plans.book import Book
 from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, require_valid
 from coldshelf.plans.selection import Selection
 from coldshelf.relational import distinct_keys, first_per_key, summarize
-from coldshelf.sources.database import TABLE_NAME
+from coldshelf.sources.commits import Segment
+from coldshelf.sources.database import TABLE_NAME, TableDefinition
 from coldshelf.sources.files import find_files
 from coldshelf.sources.storage import Location, check_destination
-from coldshelf.sources.tables import Segment, StoredTable
+from coldshelf.sources.tables import Change, StoredTable
 
 RUN = "shelf_run"
 BUCKET = "shelf_bucket"
 CATALOG_COLUMNS = ("id", "prefix", "created_at", "chapters")
 
 IDS_PER_BUCKET = 8192
+BYTES_PER_BUCKET = 1 << 30
 MAX_BUCKETS = 4096
 
 # A table step stores which id has which table (NAMES), and each table in a dump of its own (WHOLE).
@@ -86,11 +89,14 @@ class Run:
     options: dict[str, Any]
     extends: bool
     entries: Segment
+    source_bytes: int = 0
 
     @property
     def buckets(self) -> int:
-        """A power of two that grows with the number of ids."""
-        return min(1 << (self.entries.row_count // IDS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+        """A power of two that grows with the ids and, up to one per id, with the largest table."""
+        ids = self.entries.row_count
+        wanted = max(ids // IDS_PER_BUCKET, min(self.source_bytes // BYTES_PER_BUCKET, ids // 2))
+        return min(1 << wanted.bit_length(), MAX_BUCKETS)
 
 
 class Share(NamedTuple):
@@ -144,7 +150,8 @@ class Archive:
 
     def runs(self) -> dict[int, int]:
         """The finished runs whose dumps count, each with its number of buckets."""
-        return {run["number"]: run["buckets"] for run in self.manifest()["archive"]["runs"]}
+        series = self.manifest()["archive"]["runs"]
+        return {number: runs["buckets"] for runs in series for number in _numbers([runs])}
 
     def dumps(self, **wanted: str) -> list[Dump]:
         """The dumps in the order of the book; all, or those with the given field values."""
@@ -153,29 +160,36 @@ class Archive:
 
     def catalog(self) -> DataFrame:
         """One row per chapter and id: `CATALOG_COLUMNS`, the custom columns, and `RUN`."""
-        state = self.manifest()["archive"]
-        entries = self._catalog.read([str(number) for number in state["catalog"]])
-        if len(state["catalog"]) > 1:
+        runs = _numbers(self.manifest()["archive"]["catalog"])
+        entries = self._catalog.read([str(number) for number in runs])
+        if len(runs) > 1:
             entries = first_per_key(entries, ["chapters", "id"], F.desc(RUN))
         custom = [column(name) for name in entries.columns if name not in (*CATALOG_COLUMNS, RUN)]
         return entries.select(*CATALOG_COLUMNS, *custom, RUN)
 
     def read(
-        self, dump: Dump, ids: Collection[str] | None = None, share: Share | None = None
+        self,
+        dump: Dump,
+        ids: Collection[str] | None = None,
+        share: Share | None = None,
+        buckets: Collection[str] | None = None,
     ) -> DataFrame:
         """The rows of a dump, with `OWNER` if it is by id, and `RUN`.
 
-        Asking for some ``ids`` or a ``share`` opens only the folders that can hold them. An id
-        that several runs selected has the rows of the last of them.
+        Asking for some ``ids``, a ``share`` or the `buckets_of` some ids opens only the folders
+        that can hold them. An id that several runs selected has the rows of the last of them.
         """
         runs, batches = self.runs(), self._batches()
         rows = self.table(dump).read(batches)
         if OWNER not in rows.columns:
             return rows
         if ids is not None:
-            rows = rows.where(is_one_of(BUCKET, self._buckets_of(ids)) & is_one_of(OWNER, ids))
+            named = self.spark.createDataFrame(pa.table({"id": pa.array(ids, pa.string())}))
+            rows, buckets = rows.where(is_one_of(OWNER, ids)), self.buckets_of(named)
+        if buckets is not None:
+            rows = rows.where(is_one_of(BUCKET, buckets))
         if share and share.count > 1:
-            is_aligned = all(buckets % share.count == 0 for buckets in runs.values())
+            is_aligned = all(count % share.count == 0 for count in runs.values())
             in_folders = F.col(BUCKET) % share.count == share.number
             rows = rows.where(in_folders if is_aligned else share.holds(F.col(OWNER)))
         if len(runs) > 1:
@@ -191,9 +205,26 @@ class Archive:
         if (found := table.read(batches).count()) != written:
             raise VerificationError(f"{table.folder} holds {found} of its {written} rows")
 
-    def folders(self, dump: Dump) -> list[str]:
-        """The folders that `read` takes a dump's rows from."""
-        return self.table(dump).folders(self._batches())
+    def buckets_of(self, entries: DataFrame) -> set[str] | None:
+        """The folders, `MAX_BUCKETS` at most, that can hold the ``id`` of any of these entries."""
+        counts = set(self.runs().values())
+        if counts == {1}:
+            return None
+        places = F.explode(F.array(*(_bucket_of(F.col("id"), count) for count in counts)))
+        return {str(bucket) for (bucket,) in entries.select(places).distinct().collect()}
+
+    def file_sizes(self, dump: Dump) -> DataFrame:
+        """One row with ``size_bytes`` for each file that `read` takes a dump's rows from."""
+        return self.table(dump).file_sizes(self._batches())
+
+    def definition(self, dump: Dump, run: int) -> TableDefinition | None:
+        """How the source defined a whole table when a run archived it."""
+        file = self._definition_file(dump, run)
+        return TableDefinition.from_json(file.read_text()) if file.exists() else None
+
+    def define(self, dump: Dump, run: Run, definition: TableDefinition) -> None:
+        if not (file := self._definition_file(dump, run.number)).exists():
+            file.publish_text(definition.to_json())
 
     def table(self, dump: Dump) -> StoredTable:
         folder = self.folder.named(*dump.path)
@@ -205,15 +236,20 @@ class Archive:
         if found is None:
             return None
         stored = json.loads(found.read_text())
-        return Run(**{**stored, "entries": Segment(**stored["entries"])})
+        return Run(**{**stored, "entries": Segment.from_stored(stored["entries"])})
 
     def begin_run(
-        self, request: str, selection: Selection, entries: DataFrame, extends: bool
+        self,
+        request: str,
+        selection: Selection,
+        entries: DataFrame,
+        extends: bool,
+        source_bytes: int,
     ) -> Run:
         """Store the catalog entries of a new run, out of sight until the run is finished."""
         number = max(map(int, (self.folder / "runs").names()), default=0) + 1
         staged = self._catalog.stage(entries.withColumn(RUN, F.lit(number)))
-        run = Run(number, request, selection.as_options(), extends, staged)
+        run = Run(number, request, selection.as_options(), extends, staged, source_bytes)
         self._run_file(run, _RUN_FILE).publish_text(json.dumps(asdict(run)))
         return run
 
@@ -247,8 +283,8 @@ class Archive:
         all_dumps = [*dumps, *(Dump(**dump) for dump in kept.get("dumps", []))]
         state = {
             "identity": kept.get("identity", run.entries.name),
-            "runs": [*kept.get("runs", []), {"number": run.number, "buckets": run.buckets}],
-            "catalog": [*catalog.get("catalog", []), run.number],
+            "runs": _continued(kept.get("runs", []), run.number, buckets=run.buckets),
+            "catalog": _continued(catalog.get("catalog", []), run.number),
             "dumps": [asdict(dump) for dump in dict.fromkeys(all_dumps)],
         }
         effective = replace(book, dates=Selection.of(**run.options))
@@ -256,18 +292,25 @@ class Archive:
         self._run_file(run, MANIFEST_FILE).publish_text(format_yaml(manifest))
         self._manifest = manifest
 
-    def rewrite(self, dump: Dump, keep: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, dump: Dump, keep: Change) -> None:
         """Reduce a dump, in all its runs, to the rows that ``keep`` returns."""
-        buckets = max(self.runs().values())
-        self.table(dump).rewrite(lambda rows: _laid_out(dump, keep(rows), buckets))
+        table, buckets = self.table(dump), max(self.runs().values())
+        lay_out = partial(_laid_out, dump, buckets=buckets)
+        table.commit(onto=table.stage_removal(keep, by_batch=True, lay_out=lay_out))
 
-    def rewrite_catalog(self, keep: Callable[[DataFrame], DataFrame]) -> None:
-        self._catalog.rewrite(keep)
+    def rewrite_catalog(self, keep: Change) -> None:
+        self._catalog.commit(onto=self._catalog.stage_removal(keep, by_batch=True))
 
     def unused_folders(self) -> list[str]:
         """Half-written and rewritten data that nothing reads. Ask only while no run is open."""
-        tables = [self._catalog, *map(self.table, self.dumps())]
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [folder for table in self._all_tables() for folder in table.unused_folders()]
+
+    def purge(self) -> list[str]:
+        """Delete those `unused_folders` that were written through this very object.
+
+        Returns the others, which the library never deletes; their owner has to.
+        """
+        return [folder for table in self._all_tables() for folder in table.purge()]
 
     def has_mark(self, run: Run, mark: str) -> bool:
         return self._run_file(run, mark).exists()
@@ -279,10 +322,11 @@ class Archive:
     def _batches(self) -> list[str]:
         return [str(number) for number in self.runs()]
 
-    def _buckets_of(self, ids: Collection[str]) -> set[str]:
-        named = self.spark.createDataFrame(pa.table({OWNER: pa.array(ids, pa.string())}))
-        places = [_bucket_of(F.col(OWNER), buckets) for buckets in set(self.runs().values())]
-        return {str(bucket) for row in named.select(places).collect() for bucket in row}
+    def _all_tables(self) -> list[StoredTable]:
+        return [self._catalog, *map(self.table, self.dumps())]
+
+    def _definition_file(self, dump: Dump, run: int) -> Location:
+        return self.table(dump).folder / f"definitions/{run:08d}.json"
 
     def _run_file(self, run: Run, name: str) -> Location:
         return self.folder / f"runs/{run.number:08d}/{name}"
@@ -296,10 +340,30 @@ class Archive:
         if self._manifest is None and (found := self._newest(MANIFEST_FILE)):
             manifest = parse_yaml(found.read_text())
             require_valid(manifest)
+            for name in ("runs", "catalog"):
+                manifest["archive"][name] = list(map(_as_series, manifest["archive"][name]))
             self._manifest = manifest
         return self._manifest
 
 
+def _continued(series: list[dict], number: int, **traits: int) -> list[dict]:
+    """Add a run to a list in which consecutive runs with equal traits are one entry."""
+    if series and series[-1] == {**series[-1], **traits, "last": number - 1}:
+        return [*series[:-1], {**series[-1], "last": number}]
+    return [*series, {"first": number, "last": number, **traits}]
+
+
+def _numbers(series: list[dict]) -> list[int]:
+    return [number for runs in series for number in range(runs["first"], runs["last"] + 1)]
+
+
+def _as_series(entry: int | dict) -> dict:
+    """Read an entry of an older manifest, which listed each run by itself."""
+    entry = {"number": entry} if isinstance(entry, int) else dict(entry)
+    number = entry.pop("number", None)
+    return {"first": number, "last": number, **entry}
+
+
 def _laid_out(dump: Dump, rows: DataFrame, buckets: int) -> DataFrame:
     """Order rows so that folders and Parquet statistics lead to one id or one member table."""
     if OWNER not in rows.columns:

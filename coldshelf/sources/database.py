@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from coldshelf.errors import OptionError, TableError
-from coldshelf.functions.columns import column
+from coldshelf.functions.columns import column, row_digest
 from coldshelf.functions.sizes import row_bytes, total
-from coldshelf.relational import union_all, unpinned
+from coldshelf.relational import distinct_keys, union_all, unpinned
 from coldshelf.workspace import with_true_size
 
 TABLE_NAME = "table_name"
@@ -35,6 +36,28 @@ class TableFamily:
     size_column: str = "total_bytes"
 
 
+@dataclass(frozen=True)
+class TableDefinition:
+    """Columns with their types and null rules, and the primary key in its order.
+
+    A relational database adds the name of its ``engine``, and the types as that ``declared`` them.
+    """
+
+    schema: StructType
+    key: tuple[str, ...] = ()
+    engine: str | None = None
+    declared: tuple[str, ...] = ()
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> TableDefinition:
+        stored = json.loads(text)
+        schema = StructType.fromJson(stored["schema"])
+        return cls(schema, tuple(stored["key"]), stored["engine"], tuple(stored["declared"]))
+
+
 @dataclass(frozen=True)
 class Match:
     """The rows whose ``column`` is among ``values``, a frame with the column `MATCH_VALUE`."""
@@ -52,18 +75,32 @@ class Match:
 
     def join(self, rows: DataFrame, how: str, also: Column | None = None) -> DataFrame:
         """Join rows to the values. Ids are text, and compare as text whatever the column's type."""
-        own = column(self.column)
-        condition = (own.cast("string") if self.is_text else own) == F.col(MATCH_VALUE)
+        own, value = column(self.column), F.col(MATCH_VALUE)
+        if self.is_text or (self.column, "string") in rows.dtypes:
+            own, value = own.cast("string"), value.cast("string")
+        condition = own == value
         joined = rows.join(self.values, condition if also is None else condition & also, how)
         return unpinned(joined, [self.column])
 
 
+@dataclass(frozen=True)
+class RowMatch:
+    """The rows that equal one of ``rows`` in all its columns; for tables without a simple key."""
+
+    rows: DataFrame
+
+    def join(self, rows: DataFrame, how: str, also: Column) -> DataFrame:
+        digest = row_digest(self.rows.columns)
+        digests = distinct_keys(self.rows.select(digest.alias(MATCH_VALUE)), MATCH_VALUE)
+        return rows.join(digests, (digest == F.col(MATCH_VALUE)) & also, how)
+
+
 @dataclass(frozen=True)
 class Deletion:
     """The rows of ``table`` that pass ``where`` and one of the ``matches``."""
 
     table: str
-    matches: Sequence[Match]
+    matches: Sequence[Match | RowMatch]
     where: str | None = None
 
 
@@ -80,6 +117,9 @@ class Database(ABC):
     """Named tables. Each change to a table happens completely or not at all."""
 
     can_remove_rows = False
+    can_match_whole_rows = False
+    # The name by which templates may qualify the tables.
+    schema = "public"
 
     def __init__(self, spark: SparkSession, family: TableFamily | None = None):
         self.spark = spark
@@ -108,6 +148,14 @@ class Database(ABC):
         The label ``batch`` is recorded in the same step; if it is known, nothing is added.
         """
 
+    def definition(self, table: str) -> TableDefinition:
+        """What the database itself knows and enforces about a table."""
+        return TableDefinition(self.read(table).schema)
+
+    def create(self, table: str, definition: TableDefinition, rows: DataFrame) -> int:
+        """Make a new table of some rows, with as much of a definition as the database can keep."""
+        return self.append(table, rows)
+
     def upsert(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
         """Like `append`, but rows replace those with the same key. They must not repeat a key."""
         raise self._only_appends()
@@ -125,13 +173,12 @@ class Database(ABC):
         raise self._only_appends()
 
     def table_sizes(self) -> DataFrame:
-        """``table_name`` and ``total_bytes`` of every stored table."""
-        none = self.spark.sql(f"SELECT '' AS {TABLE_NAME}, 0L AS total_bytes LIMIT 0")
-        sizes = (
-            self._bytes_of(table).agg(F.lit(table), total("size_bytes")).toDF(*none.columns)
-            for table in self.table_names()
-        )
-        return union_all([none, *sizes])
+        """``table_name`` and ``total_bytes`` of every stored table; by default the logical size."""
+        return self._per_table("total_bytes", lambda rows: total(row_bytes(rows.schema)))
+
+    def row_counts(self) -> DataFrame:
+        """``table_name`` and ``row_count`` of every stored table."""
+        return self._per_table("row_count", lambda rows: F.count("*"))
 
     def read_near(self, table: str, matches: Sequence[Match]) -> DataFrame:
         """At least the rows that pass one of the matches. A database with indexes may read less."""
@@ -156,10 +203,11 @@ class Database(ABC):
             raise TableError(f"table {table!r} has no key")
         return key
 
-    def _bytes_of(self, table: str) -> DataFrame:
-        """Rows whose ``size_bytes`` add up to the table's size; by default its logical size."""
-        rows = self.read(table)
-        return rows.select(row_bytes(rows.schema).alias("size_bytes"))
+    def _per_table(self, name: str, measure: Callable[[DataFrame], Column]) -> DataFrame:
+        none = self.spark.sql(f"SELECT '' AS {TABLE_NAME}, 0L AS {name} LIMIT 0")
+        tables = ((table, self.read(table)) for table in self.table_names())
+        figures = (rows.agg(F.lit(table), measure(rows)) for table, rows in tables)
+        return union_all([none, *(figure.toDF(*none.columns) for figure in figures)])
 
     def _only_appends(self) -> TableError:
         return TableError(f"a {type(self).__name__} cannot remove or replace rows")
@@ -170,6 +218,35 @@ class Database(ABC):
         return self.family
 
 
+class SomeTables(Database):
+    """A read-only view of a database, in which templates can reach only the given tables."""
+
+    def __init__(self, whole: Database, tables: Iterable[str]):
+        super().__init__(whole.spark, whole.family)
+        self._whole, self.schema = whole, whole.schema
+        self._tables = {table: whole.read(table) for table in sorted(tables)}
+
+    def table_names(self) -> list[str]:
+        return list(self._tables)
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise TableError(f"table {table!r} is none of {self.table_names()}")
+        return self._tables[table]
+
+    def key(self, table: str) -> list[str]:
+        return self._whole.key(table)
+
+    def members(self) -> DataFrame:
+        return self._whole.members()
+
+    def batches(self, table: str) -> Sequence[str]:
+        return ()
+
+    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
+        raise TableError("a view of a database cannot be written to")
+
+
 Databases = Database | Mapping[str, Database]
 
 

@@ -72,7 +72,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "uri",
             "split",
-            _relative(_decoded(F.col("uri")), Location(spark, path)).alias("file"),
+            _relative(decoded_path(F.col("uri")), Location(spark, path)).alias("file"),
             F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("lines_before"),
         )
     )
@@ -94,14 +94,14 @@ def _all_files(spark: SparkSession, folder: str) -> DataFrame:
     listed = pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())})
     return (
         spark.createDataFrame(listed)
-        .select(_decoded(F.col("uri")).alias("path"))
+        .select(decoded_path(F.col("uri")).alias("path"))
         .join(scanned, "path", "left")
         .fillna({"length": 0})
         .withColumn("content", F.coalesce("content", F.lit(b"")))
     )
 
 
-def _decoded(uri: Column) -> Column:
+def decoded_path(uri: Column) -> Column:
     """Spell a file's URI as its plain path is spelled."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")

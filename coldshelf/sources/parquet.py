@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coldshelf.errors import TableError
+from coldshelf.functions.columns import column
+from coldshelf.functions.sizes import total
 from coldshelf.session import run_together
-from coldshelf.sources.database import Database, Deletion, TableFamily, surviving_rows
-from coldshelf.sources.files import file_sizes
+from coldshelf.sources.commits import Commit, Segment
+from coldshelf.sources.database import (
+    TABLE_NAME,
+    Database,
+    Deletion,
+    TableDefinition,
+    TableFamily,
+    surviving_rows,
+)
+from coldshelf.sources.files import decoded_path, file_sizes
 from coldshelf.sources.schemas import fill_by_position
 from coldshelf.sources.storage import Location
-from coldshelf.sources.tables import Segment, StoredTable
+from coldshelf.sources.tables import SEGMENT, StoredTable, named_files
 
 PLAIN_ENDING = ".parquet"
 
@@ -24,9 +38,12 @@ class ParquetDatabase(Database):
     never touched; another folder therefore makes this a writable copy. Parquet knows no primary
     keys, so they are declared in ``keys``. ``partitions`` names the last columns of a table by
     which its new files are to lie in folders. ``schemas`` saves looking up the plain schemas.
+
+    A table made by `create` carries its own definition, and refuses rows that break it.
     """
 
     can_remove_rows = True
+    can_match_whole_rows = True
 
     def __init__(
         self,
@@ -75,38 +92,53 @@ class ParquetDatabase(Database):
         return self.stored(table).read()
 
     def key(self, table: str) -> list[str]:
-        return list(self._keys.get(table, ()))
+        own = _definition_in(self.stored(table).state())
+        return list(own.key if own and own.key else self._keys.get(table, ()))
+
+    def definition(self, table: str) -> TableDefinition:
+        return _definition_in(self.stored(table).state()) or super().definition(table)
 
     def batches(self, table: str) -> Sequence[str]:
         return self.stored(table).batches()
 
+    def create(self, table: str, definition: TableDefinition, rows: DataFrame) -> int:
+        stored = self.stored(table)
+        if stored.exists():
+            raise TableError(f"table {table!r} exists already")
+        new = stored.stage(fill_by_position(rows, definition.schema))
+        _enforce(definition, stored, new)
+        return stored.commit(new, onto=replace(stored.state(), definition=definition.to_json()))
+
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
-        if self.has_table(table):
-            rows = fill_by_position(rows, self.read(table).schema)
-        return self.stored(table).append(rows, batch)
+        stored = self.stored(table)
+        if not stored.exists() or batch in stored.batches():
+            return stored.append(rows, batch)
+        live = stored.read()
+        new = stored.stage(fill_by_position(rows, live.schema))
+        _enforce(_definition_in(stored.state()), stored, new, beside=live)
+        return stored.commit(new, batch=batch)
 
     def upsert(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
-        """Store the new rows, then the live rows with other keys, and switch to both at once."""
+        """Store the new rows, rewrite the files with their keys, and switch to both at once."""
         key, stored = self.required_key(table), self.stored(table)
         if not stored.exists() or batch in stored.batches():
             return self.append(table, rows, batch)
-        live = stored.read()
-        new = stored.stage(fill_by_position(rows, live.schema))
-        others = live.join(stored.read_staged(new), key, "left_anti").to(live.schema)
-        stored.commit(stored.stage(others), new, batch=batch, overwrite=True)
-        return new.row_count
+        new = stored.stage(fill_by_position(rows, stored.read().schema))
+        _enforce(_definition_in(stored.state()), stored, new)
+        others = stored.stage_removal(lambda x: x.join(stored.read_staged(new), key, "left_anti"))
+        return stored.commit(new, batch=batch, onto=others)
 
     def delete(self, deletions: Sequence[Deletion]) -> None:
-        """Rewrite each table once. None of the rewrites counts until all have been written."""
+        """Rewrite the files that lose rows. No rewrite counts until all have been written."""
 
-        def rewrite(table: str) -> Segment:
-            own = (deletion for deletion in deletions if deletion.table == table)
-            return self.stored(table).stage(surviving_rows(self.read(table), own))
+        def rewrite(table: str) -> Commit:
+            own = [deletion for deletion in deletions if deletion.table == table]
+            return self.stored(table).stage_removal(partial(surviving_rows, deletions=own))
 
         tables = list(dict.fromkeys(deletion.table for deletion in deletions))
         rewritten = run_together(self.spark, (partial(rewrite, table) for table in tables))
-        for table, segment in zip(tables, rewritten, strict=True):
-            self.stored(table).commit(segment, overwrite=True)
+        for table, state in zip(tables, rewritten, strict=True):
+            self.stored(table).commit(onto=state)
 
     def truncate(self, table: str) -> None:
         self.stored(table).overwrite(self.read(table).limit(0))
@@ -121,5 +153,55 @@ class ParquetDatabase(Database):
         own = self.folder.qualified() + "/"
         return [path for path in unused if Location(self.spark, path).qualified().startswith(own)]
 
-    def _bytes_of(self, table: str) -> DataFrame:
-        return file_sizes(self.spark, self.stored(table).folders())
+    def table_sizes(self) -> DataFrame:
+        """The lengths of each table's files, from one listing for all tables."""
+        return self._over_files(partial(file_sizes, self.spark), "total_bytes")
+
+    def row_counts(self) -> DataFrame:
+        """The rows of each table, from one scan that reads no column of any of them."""
+
+        def ones(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema("shelf_absent int").option("recursiveFileLookup", True)
+            return reader.parquet(*folders).select(F.lit(1).alias("one"))
+
+        return self._over_files(ones, "row_count")
+
+    def _over_files(self, scan: Callable[[list[str]], DataFrame], name: str) -> DataFrame:
+        """Add up by table the only column of a scan over the folders of all tables."""
+        tables = {table: self.stored(table) for table in self.table_names()}
+        names = pa.table({TABLE_NAME: pa.array(list(tables), pa.string())})
+        figures = self.spark.createDataFrame(names).withColumn(name, F.lit(0).cast("long"))
+        if tables:
+            rows = scan([folder for table in tables.values() for folder in table.folders()])
+            replaced = [file for table in tables.values() for file in table.replaced_files()]
+            files = named_files(rows, replaced).groupBy(F.col("_metadata.file_path").alias("uri"))
+            per_file = files.agg(F.sum(*rows.columns).alias(name))
+            figures = figures.union(per_file.select(self._table_of(F.col("uri")), name))
+        return figures.groupBy(TABLE_NAME).agg(total(name).alias(name))
+
+    def _table_of(self, uri: Column) -> Column:
+        path = decoded_path(uri)
+        changed = F.regexp_extract(path, f"([^/]+)/data/{SEGMENT}=", 1)
+        below_origin = F.substr(path, F.lit(len(self._origin.qualified().rstrip("/")) + 2))
+        plain = F.regexp_extract(below_origin, rf"\A([^/]*)\Q{PLAIN_ENDING}\E", 1)
+        return F.when(changed != "", decoded_path(changed)).otherwise(plain)
+
+
+def _definition_in(state: Commit) -> TableDefinition | None:
+    return TableDefinition.from_json(state.definition) if state.definition else None
+
+
+def _enforce(
+    rules: TableDefinition | None, table: StoredTable, new: Segment, beside: DataFrame | None = None
+) -> None:
+    """Refuse staged rows with a forbidden null, or with a key that they or ``beside`` repeat."""
+    if rules is None:
+        return
+    rows = table.read_staged(new)
+    required = [column(field.name).isNull() for field in rules.schema if not field.nullable]
+    if required and not rows.where(F.array_contains(F.array(*required), True)).isEmpty():
+        raise TableError(f"{table.folder} forbids a null that the new rows have")
+    if key := list(map(column, rules.key)):
+        keys = rows.select(key) if beside is None else rows.select(key).union(beside.select(key))
+        if not keys.groupBy(F.struct(key)).count().where("count > 1").isEmpty():
+            raise TableError(f"the new rows would repeat a primary key of {table.folder}")

@@ -3,8 +3,9 @@
 Spark's own ``overwrite`` deletes before it writes, and its ``append`` cannot tell a retry from new
 data. Here every write goes to a new folder under ``data/`` and counts only once a small numbered
 file under ``commits/`` names it. That file also records a batch label, so a repeated write is
-recognised and skipped. Nothing is ever deleted; `StoredTable.unused_folders` says what may go.
-A table has one writer at a time.
+recognised and skipped. Removing rows replaces just the files that held them. Nothing that an
+earlier run wrote is ever deleted; `StoredTable.unused_folders` says what may go. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -13,38 +14,37 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import TableError
+from coldshelf.functions.columns import column, is_one_of
 from coldshelf.relational import first_per_key, union_all
 from coldshelf.session import run_together
+from coldshelf.sources.commits import Commit, CommitLog, Segment
+from coldshelf.sources.files import file_sizes
 from coldshelf.sources.storage import Location
 
 SEGMENT = "shelf_segment"
+FILE = "shelf_file"
 MAX_UPSERT_SEGMENTS = 16
 
+Change = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class Segment:
-    """The folder that one write produced."""
 
-    name: str
-    schema: str
-    row_count: int
-    batch: str | None = None
+def named_files(scan: DataFrame, replaced: Collection[str]) -> DataFrame:
+    """Name each row's `FILE` as commits do, and keep the ``replaced`` files from being opened.
 
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    origin: str | None = None
-    segments: tuple[Segment, ...] = ()
-    batches: tuple[str, ...] = ()
+    Within a segment the name starts at the segment, so that a table can be moved.
+    """
+    name = F.regexp_replace("_metadata.file_path", f".*/(?={SEGMENT}=)", "")
+    named = scan.withColumn(FILE, name)
+    return named.where(~is_one_of(FILE, replaced)) if replaced else named
 
 
 class StoredTable:
@@ -67,28 +67,23 @@ class StoredTable:
         self._origin = origin
         self._origin_schema = origin_schema
         self._partition_by = partition_by
-        self._known: _Commit | None = None
+        self._log = CommitLog(folder / "commits", Commit(origin=origin))
+        self._written_here: list[Location] = []
 
     def exists(self) -> bool:
-        latest = self._latest()
-        return bool(latest.origin or latest.segments)
+        state = self.state()
+        return bool(state.origin or state.segments)
+
+    def state(self) -> Commit:
+        return self._log.latest()
 
     def batches(self) -> tuple[str, ...]:
         """Return the labels of all labelled writes so far."""
-        return self._latest().batches
+        return self.state().batches
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """Return a snapshot that later writes do not change, of all rows or of some batches."""
-        latest = self._latest()
-        parts = [part.drop(SEGMENT) for part in self._scan(self.segments(batches))]
-        if latest.origin and batches is None:
-            reader = self.folder.spark.read
-            if self._origin_schema:
-                reader = reader.schema(self._origin_schema)
-            parts.insert(0, reader.parquet(latest.origin))
-        if not parts:
-            raise TableError(f"there is no table at {self.folder}")
-        return union_all(parts)
+        return self._rows(self.segments(batches), with_origin=batches is None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number. A batch that is already in adds nothing."""
@@ -100,63 +95,156 @@ class StoredTable:
         """Replace the table's rows; ``rows`` may be derived from the table itself."""
         if batch in self.batches():
             return 0
-        return self.commit(self.stage(rows), batch=batch, overwrite=True)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace every segment by its changed rows, in one step and keeping its batch label."""
-
-        def changed(segment: Segment) -> Segment:
-            staged = self.stage(change(self.read_staged(segment)))
-            return replace(staged, batch=segment.batch)
-
-        latest = self._latest()
-        segments = run_together(self.folder.spark, (partial(changed, s) for s in latest.segments))
-        self._publish(replace(latest, number=latest.number + 1, segments=tuple(segments)))
+        emptied = replace(self.state(), origin=None, replaced=(), segments=())
+        return self.commit(self.stage(rows), batch=batch, onto=emptied)
 
     def drop(self) -> None:
-        self._publish(_Commit(self._latest().number + 1))
+        self._log.publish(Commit(self.state().number))
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write rows without making them part of the table yet."""
-        name = f"{self._latest().number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        name = f"{self.state().number + 1:08d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        folders = [column for column in self._partition_by if column in rows.columns]
+        folders = [each for each in self._partition_by if each in rows.columns]
         counted.write.partitionBy(folders).parquet(self._segment_folder(name).uri)
+        self._written_here.append(self._segment_folder(name))
         return Segment(name, rows.schema.json(), written.get["rows"])
 
-    def read_staged(self, segment: Segment) -> DataFrame:
-        return self._scan([segment])[0].drop(SEGMENT)
-
-    def commit(self, *staged: Segment, batch: str | None = None, overwrite: bool = False) -> int:
-        """Make staged rows visible, beside or instead of the present ones; return their number."""
-        latest = self._latest()
-        kept = _Commit() if overwrite else latest
-        self._publish(
-            _Commit(
-                latest.number + 1,
-                kept.origin,
-                (*kept.segments, *(replace(segment, batch=batch) for segment in staged)),
-                (*latest.batches, batch) if batch else latest.batches,
+    def stage_removal(
+        self, keep: Change, *, by_batch: bool = False, lay_out: Change = lambda rows: rows
+    ) -> Commit:
+        """Write anew the files that would lose rows, and return the state to `commit` onto.
+
+        ``keep`` leaves rows out, and passes any further column through. With ``by_batch`` the
+        remaining rows keep their batch labels.
+        """
+        state, losing = self.state(), self._losing_files(keep)
+        groups = defaultdict(list, {None: []} if "" in losing else {})
+        for segment in state.segments:
+            if segment.name in losing:
+                groups[segment.batch if by_batch else None].append(segment)
+        spared = [file for files in losing.values() for file, rows in files.items() if not rows]
+
+        def rewrite(batch: str | None) -> Segment:
+            with_origin = batch is None and "" in losing
+            rows = self._rows(groups[batch], with_origin, spared)
+            kept = keep(rows).select(*map(column, rows.columns))
+            return replace(self.stage(lay_out(kept)), batch=batch)
+
+        def replaced(part: str) -> tuple[str, ...]:
+            return tuple(file for file, rows in losing.get(part, {}).items() if rows)
+
+        def remains(part: str) -> bool:
+            return part not in losing or not all(losing[part].values())
+
+        rewritten = run_together(self.folder.spark, (partial(rewrite, batch) for batch in groups))
+        segments = [
+            replace(
+                segment,
+                row_count=segment.row_count - sum(losing.get(segment.name, {}).values()),
+                replaced=segment.replaced + replaced(segment.name),
             )
-        )
+            for segment in state.segments
+            if remains(segment.name)
+        ]
+        state = replace(state, segments=(*segments, *rewritten))
+        if remains(""):
+            return replace(state, replaced=state.replaced + replaced(""))
+        return replace(state, origin=None, replaced=())
+
+    def read_staged(self, segment: Segment) -> DataFrame:
+        return self._rows([segment], with_origin=False)
+
+    def commit(self, *staged: Segment, batch: str | None = None, onto: Commit | None = None) -> int:
+        """Make staged rows visible in the present or a changed state; return their number."""
+        state = onto or self.state()
+        segments = (*state.segments, *(replace(segment, batch=batch) for segment in staged))
+        batches = (*state.batches, batch) if batch else state.batches
+        self._log.publish(replace(state, segments=segments, batches=batches))
         return sum(segment.row_count for segment in staged)
 
     def segments(self, batches: Collection[str] | None = None) -> list[Segment]:
-        return [s for s in self._latest().segments if batches is None or s.batch in batches]
+        wanted = None if batches is None else set(batches)
+        return [s for s in self.state().segments if wanted is None or s.batch in wanted]
 
     def folders(self, batches: Collection[str] | None = None) -> list[str]:
         """Return the folders that hold the rows which `read` returns."""
-        origin = self._latest().origin if batches is None else None
+        origin = self.state().origin if batches is None else None
         own = [self._segment_folder(segment.name).uri for segment in self.segments(batches)]
         return [origin, *own] if origin else own
 
+    def replaced_files(self) -> list[str]:
+        """Return the files within `folders` that no longer count, as `named_files` names them."""
+        return [file for part in (self.state(), *self.segments()) for file in part.replaced]
+
+    def file_sizes(self, batches: Collection[str] | None = None) -> DataFrame:
+        """One row with ``size_bytes`` for each file that `read` takes rows from."""
+        sizes = file_sizes(self.folder.spark, self.folders(batches))
+        return named_files(sizes, self.replaced_files()).drop(FILE)
+
     def unused_folders(self) -> list[str]:
-        """Return replaced and half-written data that the table no longer reads."""
+        """Return the replaced or half-written folders and files that are no longer read."""
         data = self.folder / "data"
         candidates = [self._origin, *((data / name).uri for name in data.names())]
         in_use = set(self.folders())
-        return [folder for folder in candidates if folder and folder not in in_use]
+        files = (
+            data / file if file.startswith(SEGMENT) else Location(data.spark, file)
+            for file in map(unquote, self.replaced_files())
+        )
+        folders = [folder for folder in candidates if folder and folder not in in_use]
+        return folders + [file.uri for file in files if file.exists()]
+
+    def purge(self) -> list[str]:
+        """Delete the unused data that this very object wrote, and return the rest, which it won't.
+
+        Earlier snapshots of the table may not be readable afterwards.
+        """
+        foreign, own = [], tuple(f"{folder.uri}/" for folder in self._written_here)
+        for path in self.unused_folders():
+            if f"{path}/".startswith(own) and ".." not in path.removeprefix(self.folder.uri):
+                Location(self.folder.spark, path).remove()
+            else:
+                foreign.append(path)
+        return foreign
+
+    def _losing_files(self, keep: Change) -> dict[str, dict[str, int]]:
+        """By segment, with '' for the origin: the rows of each file that would lose some, else 0.
+
+        A table of one file is not searched; its only part is given without files, to go whole.
+        """
+        rows = self._rows(self.segments(), with_origin=True, with_files=True)
+        if len(self.folders()) == 1 and len(rows.inputFiles()) == 1:
+            return {"".join(segment.name for segment in self.segments()): {}}
+        both = rows.select(FILE, F.lit(True).alias("is_old")).union(
+            keep(rows).select(FILE, F.lit(False))
+        )
+        before, after = F.count_if("is_old"), F.count_if(~F.col("is_old"))
+        part = F.regexp_extract(FILE, rf"\A{SEGMENT}=([^/]*)", 1)
+        found = defaultdict(dict)
+        counts = both.groupBy(part, FILE).agg(F.when(before > after, before).otherwise(0))
+        for name, file, count in sorted(counts.collect()):
+            found[name][file] = count
+        return {name: files for name, files in found.items() if any(files.values())}
+
+    def _rows(
+        self,
+        segments: Sequence[Segment],
+        with_origin: bool,
+        spared: Sequence[str] = (),
+        with_files: bool = False,
+    ) -> DataFrame:
+        scans = self._scan(segments)
+        if with_origin and (origin := self.state().origin):
+            reader = self.folder.spark.read
+            if self._origin_schema:
+                reader = reader.schema(self._origin_schema)
+            scans.insert(0, reader.parquet(origin))
+        if not scans:
+            raise TableError(f"there is no table at {self.folder}")
+        if (closed := [*self.replaced_files(), *spared]) or with_files:
+            scans = [named_files(scan, closed) for scan in scans]
+        return union_all(scans).drop(SEGMENT, *(() if with_files else (FILE,)))
 
     def _scan(self, segments: Sequence[Segment]) -> list[DataFrame]:
         """Plan one scan per schema, however many segments there are."""
@@ -173,30 +261,6 @@ class StoredTable:
     def _segment_folder(self, name: str) -> Location:
         return self.folder / f"data/{SEGMENT}={name}"
 
-    def _commit_file(self, number: int) -> Location:
-        return self.folder / f"commits/{number:08d}.json"
-
-    def _latest(self) -> _Commit:
-        if self._known is None:
-            names = (self.folder / "commits").names()
-            self._known = (
-                self._load(int(names[-1].removesuffix(".json")))
-                if names
-                else _Commit(origin=self._origin)
-            )
-        while self._commit_file(self._known.number + 1).exists():
-            self._known = self._load(self._known.number + 1)
-        return self._known
-
-    def _load(self, number: int) -> _Commit:
-        stored = json.loads(self._commit_file(number).read_text())
-        segments = tuple(Segment(**segment) for segment in stored["segments"])
-        return _Commit(number, stored["origin"], segments, tuple(stored["batches"]))
-
-    def _publish(self, commit: _Commit) -> None:
-        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
-        self._known = commit
-
 
 class KeyedTable(StoredTable):
     """A table with one row per key, for frequent small upserts.

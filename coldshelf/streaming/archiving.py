@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from coldshelf.errors import BookError
-from coldshelf.functions.columns import OWNER, column
+from coldshelf.functions.columns import OWNER, column, is_one_of
 from coldshelf.operators.backup import backup
 from coldshelf.plans.book import Book
 from coldshelf.relational import any_per_key
@@ -16,7 +17,11 @@ from coldshelf.sources.storage import Location
 from coldshelf.sources.tables import StoredTable
 from coldshelf.streaming.batches import StreamOptions, for_each_batch
 
+# Ranges of keys take turns among this many folders.
+KEY_FOLDERS = 1024
+
 _HAS_OWNER = "shelf_has_owner"
+_KEY_RANGE = "shelf_key_range"
 
 
 def backup_arriving_ids(
@@ -47,12 +52,14 @@ class RowArchive:
 
     ``owners`` maps the columns that it shares with the rows to one `OWNER`. A ``key`` may be
     delivered again however much later, so no watermark could bound a stream's own state. The
-    archive itself is the memory instead: a batch looks only at the stored keys within its own
-    range, which for rising keys lets Parquet statistics skip nearly all old files.
+    archive itself is the memory instead. Rows lie in folders by ranges of ``keys_per_range``, and a
+    batch opens only those that it hits, so one old key costs one more folder. Keys that are not
+    integers share one folder, in which Parquet statistics narrow the search.
     """
 
-    def __init__(self, folder: Location, key: str, owners: DataFrame):
-        self.table = StoredTable(folder, partition_by=[_HAS_OWNER])
+    def __init__(self, folder: Location, key: str, owners: DataFrame, keys_per_range: int = 2**24):
+        self.table = StoredTable(folder, partition_by=[_HAS_OWNER, _KEY_RANGE])
+        self.keys_per_range = keys_per_range
         self.key = key
         self.owners = owners
 
@@ -62,18 +69,22 @@ class RowArchive:
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Store those of the rows whose key has not been seen before."""
         key, new = column(self.key), any_per_key(rows, [self.key])
+        is_integer = isinstance(rows.schema[self.key].dataType, IntegralType)
+        number = F.call_function("div", key, F.lit(self.keys_per_range)) if is_integer else F.lit(0)
+        key_range = F.pmod(number, KEY_FOLDERS).cast("int").alias(_KEY_RANGE)
         if self.table.exists():
+            hit = [str(folder) for (folder,) in rows.select(key_range).distinct().collect()]
             lowest, highest = (rows.agg(bound(key)).scalar() for bound in (F.min, F.max))
-            seen = self.table.read().where(key.between(lowest, highest))
-            new = new.join(seen, self.key, "left_anti")
+            is_near = is_one_of(_KEY_RANGE, hit) & key.between(lowest, highest)
+            new = new.join(self.table.read().where(is_near), self.key, "left_anti")
         on = [name for name in self.owners.columns if name != OWNER]
         placed = new.join(self.owners, on, "left").select(
-            OWNER, *map(column, rows.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER)
+            OWNER, *map(column, rows.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER), key_range
         )
-        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, OWNER), label)
+        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, _KEY_RANGE, OWNER), label)
 
     def owned(self) -> DataFrame:
-        return self.table.read().where(F.col(_HAS_OWNER)).drop(_HAS_OWNER)
+        return self.table.read().where(F.col(_HAS_OWNER)).drop(_HAS_OWNER, _KEY_RANGE)
 
     def set_aside(self) -> DataFrame:
-        return self.table.read().where(~F.col(_HAS_OWNER)).drop(_HAS_OWNER, OWNER)
+        return self.table.read().where(~F.col(_HAS_OWNER)).drop(_HAS_OWNER, _KEY_RANGE, OWNER)

@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldshelf.operators.scripts import split_statements
-from coldshelf.relational import any_per_key, balanced_join, summarize, union_all
+from coldshelf.relational import any_per_key, balanced_join, having_keys, summarize
 from coldshelf.sources.storage import Location
-from coldshelf.sources.tables import StoredTable
+from coldshelf.sources.tables import KeyedTable, StoredTable
 from coldshelf.streaming.batches import StreamOptions, for_each_batch
 
 _LINE = ["file", "line_no", "line"]
 _PROGRESS = ["lines_done", "statements_done"]
+_FEWEST_TO_CLEAR = 8
 
 
 class StatementAssembler:
     """Releases a statement once all lines of its file, from 1 up to its end, have arrived.
 
     Spark's keyed state would hold all waiting lines of a file in one task, and a single late line
-    can make most of a huge file wait. So they wait in the table ``state``, together with one row
-    per file that says how far it is done, and every batch is a handful of ordinary joins.
+    can make most of a huge file wait. So they are appended to the table ``waiting``, and ``state``
+    says how far each file is done. A batch is a handful of joins over the files that got new lines.
+    Released lines are cleared out whenever ``waiting`` has doubled.
     """
 
     def __init__(self, folder: Location):
         self.statements = StoredTable(folder / "statements")
-        self.state = StoredTable(folder / "state")
+        self.waiting = StoredTable(folder / "waiting")
+        self.state = KeyedTable(folder / "state", ["file"])
 
     def follow(self, lines: DataFrame, options: StreamOptions) -> StreamingQuery:
         return for_each_batch(lines, options, self.add)
@@ -43,17 +46,26 @@ class StatementAssembler:
         """
         if label in self.state.batches():
             return
-        zeros = {name: F.lit(0).cast("long") for name in _PROGRESS}
-        state = self.state.read() if self.state.exists() else arrived.limit(0).withColumns(zeros)
-        progress = state.where(F.col("line_no").isNull()).select("file", *_PROGRESS)
-        lines = state.select(_LINE).union(arrived.select(_LINE))
+        arrived = arrived.select(_LINE)
+        zeros = (F.lit(0).cast("long").alias(name) for name in _PROGRESS)
+        lines, progress = arrived, arrived.select("file", *zeros).limit(0)
+        if self.state.exists():
+            progress = self.state.read()
+        if self.waiting.exists():
+            lines = lines.union(having_keys(self.waiting.read(), arrived, "file"))
         reach = _unbroken_reach(_not_done(lines, progress)).persist()
         try:
             self.statements.append(_complete_statements(lines, reach), label)
         finally:
             reach.unpersist()
-        progress = _advanced(progress, self.statements.read([label]))
-        self.state.overwrite(union_all([_not_done(lines, progress).select(_LINE), progress]), label)
+        advanced = _reached(self.statements.read([label]))
+        still_open = _not_done(_not_done(arrived, progress).select(_LINE), advanced)
+        self.waiting.append(still_open.select(_LINE).sortWithinPartitions("file"), label)
+        self.state.upsert(advanced, label)
+
+        oldest, *newer = (segment.row_count for segment in self.waiting.segments())
+        if len(newer) >= _FEWEST_TO_CLEAR and sum(newer) >= oldest:
+            self.waiting.overwrite(_not_done(self.waiting.read(), self.state.read()).select(_LINE))
 
 
 def _not_done(lines: DataFrame, progress: DataFrame) -> DataFrame:
@@ -81,6 +93,6 @@ def _complete_statements(lines: DataFrame, reach: DataFrame) -> DataFrame:
     return statements.join(reach, "file").withColumn("stmt_no", stmt_no).select(statements.columns)
 
 
-def _advanced(progress: DataFrame, released: DataFrame) -> DataFrame:
-    reached = progress.union(released.select("file", "last_line_no", F.col("stmt_no") + 1))
-    return summarize(reached, ["file"], *(F.max(name).alias(name) for name in _PROGRESS))
+def _reached(released: DataFrame) -> DataFrame:
+    ends = summarize(released, ["file"], F.max("last_line_no"), F.max("stmt_no") + 1)
+    return ends.toDF("file", *_PROGRESS)

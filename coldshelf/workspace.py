@@ -19,6 +19,7 @@ from coldshelf.errors import OptionError
 from coldshelf.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+UNKNOWN_BYTES = 1 << 60
 
 _temporary_folder: ContextVar[Location | None] = ContextVar("temporary_folder", default=None)
 
@@ -84,5 +85,9 @@ def with_true_size(keys: DataFrame) -> DataFrame:
     where it is; many keys are still joined by a shuffle.
     """
     limit = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return materialize(keys) if 0 < limit < int(str(estimate)) else keys
+    return materialize(keys) if 0 < limit < estimated_bytes(keys) else keys
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's idea of a frame's size; `UNKNOWN_BYTES` or more if it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from coldshelf import Selection, backup, restore
+from coldshelf import Archive, Selection, backup, restore
 from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs import application as app
@@ -82,13 +82,30 @@ def test_an_erased_id_cannot_be_restored(spark, live, empty, shelf):
     book = shop.book(steps=(shop.STEPS[0], shop.EXTRA_TABLES)).only("orders", "extras")
     backup(book, live, shelf, "b", Selection.of(ids="1"))
     archive = backup(book, live, shelf, "b", Selection.of(ids="001"), extend=True)
-    old_folders = {folder for dump in archive.dumps() for folder in archive.folders(dump)}
+    old_folders = archive.table(archive.dumps(table="orders")[0]).folders()
 
-    erase_from_archive(archive, "users", spark.createDataFrame([("1",)], [OWNER]), ["buyer"])
+    erase_from_archive(archive, "users", spark.createDataFrame([("1",)], [OWNER]))
     assert rows_of(archive.catalog(), "id") == [("001",)]
     assert archive.read(archive.dumps(table="scores")[0]).isEmpty()
-    assert restore(shelf, "b", empty).rows_written == {"orders": 1, "Notes": 3}
-    assert old_folders < set(archive.unused_folders())
+    assert restore(shelf, "b", empty).rows_written == {"orders": 2, "Notes": 3}
+    assert [folder in archive.unused_folders() for folder in old_folders] == [True, False]
+
+
+def test_erasure_follows_links_and_purges_only_its_own_files(spark, live, shelf):
+    book = shop.book(steps=(*shop.STEPS, shop.EXTRA_TABLES))
+    archive = backup(book, live, shelf, "b")
+    erase_from_archive(archive, "users", spark.createDataFrame([("1",)], [OWNER]), ["buyer"])
+
+    def left(step, name):
+        return rows_of(archive.read(archive.dumps(step=step)[0]), OWNER, name)
+
+    assert left("orders", "order_id") == left("items", "order_id") == [("001", 6), ("o'b/%", 5)]
+    assert left("teams", "team_id") == [("001", 2), ("o'b/%", 1)]
+    assert left("extras", "table_name") == []
+    unused = archive.unused_folders()
+    assert Archive(spark, shelf, "b").purge() == unused == archive.unused_folders() != []
+    assert archive.purge() == archive.unused_folders() == []
+    assert left("users", "id") == [(id_, id_) for id_ in ("001", "idle", "o'b/%")]
 
 
 def test_erasure_takes_the_members_that_nobody_else_names(spark, odd_dir, shelf):

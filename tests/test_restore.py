@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coldshelf import ParquetDatabase, Selection, backup, restore
+from coldshelf import Archive, OnConflict, ParquetDatabase, Selection, backup, restore
 from coldshelf.errors import (
     ArchiveError,
     BookError,
@@ -17,11 +18,11 @@ from coldshelf.errors import (
 )
 from coldshelf.jobs import application as app
 from coldshelf.operators.restore import restore_order
-from coldshelf.plans.book import Chapter
-from coldshelf.plans.manifest import COMBINED
+from coldshelf.plans.book import Chapter, Link, Ownership, SqlRows, Step
+from coldshelf.plans.manifest import COMBINED, PARTIAL
 from coldshelf.workspace import shared_root
 from tests import shop
-from tests.support import CrashError, assert_same_rows, crash_before_commit, rows_of
+from tests.support import CrashError, assert_same_rows, crash_before_commit, rows_of, write_table
 
 ALL_ITEMS = shop.rows_with("items", 1, 3, 5, 6)
 
@@ -135,9 +136,28 @@ def test_a_strict_restore_names_the_keys_and_changes_no_table(backups, with_chan
 
 
 def test_a_skipped_dump_gets_a_new_try_under_another_policy(backups, with_changed_order):
-    restore(backups, "rows", with_changed_order)
+    report = restore(backups, "rows", with_changed_order)
+    assert rows_of(report.skipped["items"]) == [("1", "parent_skipped")]
+    assert_same_rows(rows_of(with_changed_order.read("items")), shop.rows_with("items", 3, 5, 6))
     report = restore(backups, "rows", with_changed_order, on_conflict="skip_rows")
-    assert report.rows_written == {"orders": 1, "items": 0}
+    assert report.rows_written == {"orders": 1, "items": 1}
+
+
+@pytest.mark.parametrize("version", ["v1", "v2"])
+def test_a_clean_that_spared_rows_is_undone_by_default(live, shelf, version):
+    orders = replace(shop.STEPS[0], deletes=replace(shop.ORDERS, where="order_id <> 3"))
+    sql = "SELECT i.* FROM items i JOIN orders o ON i.order_id = o.order_id"
+    sql += " WHERE item > '' AND buyer IN ({{ID_LIST}})"
+    items = replace(shop.STEPS[1], deletes=SqlRows(sql))
+    backup(shop.book(version, steps=(orders, items)), live, shelf, "b", clean=True)
+    assert (live.read("orders").count(), live.read("items").count()) == (3, 4)
+    restore(shelf, "b", live)
+    shop.assert_untouched(live)
+
+
+def test_a_restore_into_uncleaned_tables_doubles_nothing(backups, live):
+    assert set(restore(backups, "full", live).rows_written.values()) == {0}
+    shop.assert_untouched(live)
 
 
 def test_a_table_without_a_key_can_take_just_the_rows_it_lacks(backups, live):
@@ -147,8 +167,12 @@ def test_a_table_without_a_key_can_take_just_the_rows_it_lacks(backups, live):
     assert_same_rows(rows_of(live.read("items")), ALL_ITEMS)
 
 
-def test_overlapping_restores_double_nothing(backups, empty):
-    restore(backups, "rows", empty, Selection.of(ids="1"))
+@pytest.mark.parametrize("as_frame", [False, True])
+def test_overlapping_restores_double_nothing(spark, backups, empty, as_frame):
+    first = spark.range(100_000) if as_frame else Selection.of(ids="1")
+    assert restore(backups, "rows", empty, first).rows_written == {"orders": 3, "items": 4}
+    assert restore(backups, "rows", empty, first).rows_written == {}
+    assert max(map(len, empty.batches("orders"))) < 500
     assert restore(backups, "rows", empty).rows_written == {"orders": 2, "items": 2}
     assert order_ids(empty) == [1, 2, 3, 5, 6]
     assert_same_rows(rows_of(empty.read("items")), ALL_ITEMS)
@@ -165,6 +189,51 @@ def test_a_stopped_restore_carries_on(spark, backups, empty, table, after):
     assert_same_rows(rows_of(empty.read("items")), ALL_ITEMS)
 
 
+@pytest.fixture(scope="module")
+def chained(spark, tmp_path_factory):
+    """Backups of 20 ids: in 'shared' each order also belongs to the next id, in 'apart' not."""
+    folder = tmp_path_factory.mktemp("chained")
+    orders = [(n, f"{n // 2:02d}", f"{(n + 1) // 2:02d}", None) for n in range(39)]
+    write_table(folder, "orders", shop.SCHEMAS["orders"], orders)
+    write_table(folder, "items", shop.SCHEMAS["items"], [(n, "x") for n in range(39)] * 2)
+    bought = Ownership("orders", ("buyer",))
+    rules = (bought, Ownership("items", links=(Link("order_id", bought, "order_id"),)))
+    apart = tuple(Step(rule.table, PARTIAL, rule, rule) for rule in rules)
+    source = ParquetDatabase(spark, str(folder), keys=shop.KEYS)
+    for name, steps in (("shared", shop.STEPS), ("apart", apart)):
+        book = shop.book(index="SELECT buyer FROM orders", steps=steps).only("orders", "items")
+        backup(book, source, str(folder / "shelf"), name)
+    return str(folder / "shelf")
+
+
+@pytest.mark.parametrize("policy", list(OnConflict))
+def test_a_resumed_restore_equals_an_unbroken_one(spark, chained, tmp_path, policy):
+    name, in_the_way = ("apart", 99) if policy == OnConflict.FAIL else ("shared", 21)
+    unbroken, resumed = (ParquetDatabase(spark, str(tmp_path / x), keys=shop.KEYS) for x in "ab")
+    for target in (unbroken, resumed):
+        order = [(in_the_way, "x", None, None)]
+        target.append("orders", spark.createDataFrame(order, shop.SCHEMAS["orders"]))
+    expected = restore(chained, name, unbroken, on_conflict=policy)
+    stop = "items" if policy == OnConflict.OVERWRITE else "orders"
+    with crash_before_commit(stop, after=1), pytest.raises(CrashError):
+        restore(chained, name, resumed, on_conflict=policy, waves=2)
+    report = restore(chained, name, resumed, on_conflict=policy, waves=2)
+    for table in ("orders", "items"):
+        assert rows_of(resumed.read(table)) == rows_of(unbroken.read(table))
+    if policy in (OnConflict.SKIP_DUMP, OnConflict.IN_ORDER):
+        assert rows_of(report.skipped["orders"]) == rows_of(expected.skipped["orders"]) != []
+
+
+def test_a_restore_by_date_opens_only_its_own_buckets(live, empty, shelf, monkeypatch):
+    monkeypatch.setattr("coldshelf.sources.archive.BYTES_PER_BUCKET", 1)
+    archive = backup(shop.book().only("users"), live, shelf, "b")
+    [own] = archive.buckets_of(archive.catalog().where("id = '001'"))
+    with mock.patch.object(Archive, "read", autospec=True, side_effect=Archive.read) as read:
+        restore(shelf, "b", empty, Selection.of("2024-01-01", "2024-01-01"))
+    assert archive.runs() == {1: 4} and read.call_args.kwargs["buckets"] == {own}
+    assert rows_of(empty.read("users"), "id") == [("001",)]
+
+
 def test_rows_lost_anew_can_be_restored_again(backups, empty):
     restore(backups, "orders", empty)
     empty.truncate("orders")
@@ -181,15 +250,15 @@ def test_columns_renamed_since_the_backup_are_filled_by_position(spark, backups,
         (5, None, 0),
         (6, "001", None),
     ]
-    assert_same_rows(rows_of(target.read("items")), ALL_ITEMS)
+    assert_same_rows(rows_of(target.read("items")), shop.rows_with("items", 1, 3, 6))
 
 
 def test_a_combined_restore_ignores_options_and_says_so(backups, with_changed_order):
     report = restore(backups, "combined", with_changed_order, Selection.of(start="2030-01-01"))
     assert "ignored" in report.notes[0]
-    assert report.rows_written == {"orders": 0, "items": 6}
+    assert report.rows_written == {"orders": 0, "items": 0}
     report = restore(backups, "combined", with_changed_order, on_conflict="skip_rows")
-    assert report.rows_written == {"orders": 4}
+    assert report.rows_written == {"orders": 4, "items": 6}
 
 
 @pytest.mark.parametrize("version", ["v1", "v2"])

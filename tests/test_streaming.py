@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -139,3 +140,30 @@ def test_statements_wait_for_their_lines(output, deliver):
         ("f", 3, "drop database\n;", True),
         ("g", 0, "\nh;", False),
     ]
+
+
+def test_a_small_batch_leaves_the_waiting_lines_alone(spark, output):
+    assembler = StatementAssembler(output)
+    lines = "SELECT '{}' AS file, id AS line_no, 'x;' AS line FROM range({})"
+    assembler.add(spark.sql(lines.format("huge", "2, 500")), "first")
+    [waiting] = assembler.waiting.segments()
+    assembler.add(spark.sql(lines.format("small", "1, 4, 2")), "second")
+    assert [x.row_count for x in assembler.waiting.segments() if x != waiting] == [1]
+
+
+def test_released_lines_are_cleared_out(spark, output, monkeypatch):
+    monkeypatch.setattr("coldshelf.streaming.scripts._FEWEST_TO_CLEAR", 1)
+    assembler, schema = StatementAssembler(output), "file string, line_no long, line string"
+    assembler.add(spark.createDataFrame([("f", 2, "b;")], schema), "first")
+    assembler.add(spark.createDataFrame([("f", 1, "a"), ("f", 4, "d;")], schema), "second")
+    assert rows_of(assembler.waiting.read()) == [("f", 4, "d;")]
+
+
+def test_an_old_key_opens_only_its_own_range(spark, output):
+    archive = RowArchive(output, "id", spark.sql(f"SELECT 1L id, 'a' {OWNER}"), keys_per_range=10)
+    archive.add(spark.range(30, numPartitions=1))
+    # Deliberately corrupted, so that opening the middle range would fail.
+    [middle] = Path(output.uri).glob("data/*/*/shelf_key_range=1/*.parquet")
+    middle.write_text("no Parquet")
+    archive.add(spark.createDataFrame([(0,), (29,), (30,)], "id long"))
+    assert [segment.row_count for segment in archive.table.segments()] == [30, 1]

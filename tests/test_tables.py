@@ -1,15 +1,19 @@
-"""Stored tables change completely or not at all, and never delete a file."""
+"""Stored tables change completely or not at all, and only as far as they must."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coldshelf import ParquetDatabase
 from coldshelf.errors import OptionError, TableError
 from coldshelf.sources import tables
+from coldshelf.sources.database import MATCH_VALUE, Deletion, Match, TableDefinition
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import KeyedTable, StoredTable
 from coldshelf.workspace import CHECKPOINT_SETTING, materialize
@@ -77,16 +81,54 @@ def test_a_writable_copy_leaves_its_origin_alone(live, shop_dir):
         live.read("Notes")
 
 
-def test_a_rewritten_table_keeps_its_partition_folders(spark, tmp_path):
-    rows = spark.sql("VALUES (1, 'a'), (2, 'b') AS t(n, day)")
+def test_only_the_files_that_lose_rows_are_rewritten(spark, tmp_path):
+    rows = spark.sql("VALUES (1, 'a'), (2, 'b c'), (3, 'b c') AS t(n, day)").coalesce(1)
     rows.write.partitionBy("day").parquet(str(tmp_path / "logs.parquet"))
     database = ParquetDatabase(
         spark, str(tmp_path), keys={"logs": ["n"]}, partitions={"logs": ["day"]}
     )
     database.upsert("logs", spark.sql("SELECT 2, '007'"))
-    assert rows_of(database.read("logs")) == [(1, "a"), (2, "007")]
-    assert {path.name for path in tmp_path.glob("logs/data/*/day=*")} == {"day=a", "day=007"}
-    assert database.unused_folders() == [f"file:{tmp_path}/logs.parquet"]
+    assert rows_of(database.read("logs")) == [(1, "a"), (2, "007"), (3, "b c")]
+    assert {path.name for path in tmp_path.glob("logs/data/*/day=*")} == {"day=b c", "day=007"}
+    [replaced] = tmp_path.glob("logs.parquet/day=b c/*.parquet")
+    assert database.unused_folders() == [f"file:{replaced}"]
+    in_use = sum(x.stat().st_size for x in tmp_path.glob("**/part-*.parquet") if x != replaced)
+    figures = database.table_sizes().join(database.row_counts(), "table_name")
+    assert rows_of(figures) == [("logs", in_use, 3)]
+    replaced.unlink()
+    assert database.read("logs").count() == 3 and database.unused_folders() == []
+
+
+def test_a_table_with_replaced_files_can_be_moved(spark, tmp_path):
+    database = ParquetDatabase(spark, str(tmp_path / "here"))
+    database.append("t", spark.range(40, numPartitions=4))
+    for gone in (5, 6, 99):
+        database.delete([Deletion("t", [Match("id", spark.sql(f"SELECT {gone} {MATCH_VALUE}"))])])
+    assert [segment.row_count for segment in database.stored("t").segments()] == [30, 8]
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    moved = ParquetDatabase(spark, str(tmp_path / "there")).read("t")
+    assert rows_of(moved) == [(n,) for n in range(40) if n not in (5, 6)]
+
+
+def test_commits_stay_small_however_many_there_are(spark, folder):
+    table = StoredTable(folder)
+    staged = table.stage(spark.range(1))
+    for number in range(1, 101):
+        table.commit(replace(staged, row_count=number), batch=str(number))
+    sizes = [file.stat().st_size for file in sorted(Path(folder.uri).glob("commits/*.json"))]
+    assert sum(sizes) < 5 * len(sizes) * sizes[0]
+    reopened = StoredTable(folder)
+    assert [segment.row_count for segment in reopened.segments()] == list(range(1, 101))
+    assert reopened.batches() == tuple(map(str, range(1, 101)))
+
+
+@pytest.mark.parametrize("rows", ["(1, 'x')", "(2, 'x'), (2, 'y')", "(NULL, 'x')", "(3, NULL)"])
+def test_a_defined_table_refuses_what_breaks_its_definition(spark, empty, rows):
+    definition = TableDefinition(StructType.fromDDL("n int NOT NULL, x string NOT NULL"), ("n",))
+    empty.create("t", definition, spark.sql("VALUES (1, 'a')"))
+    with pytest.raises(TableError):
+        ParquetDatabase(spark, empty.folder.uri).append("t", spark.sql(f"VALUES {rows}"))
+    assert rows_of(empty.read("t")) == [(1, "a")]
 
 
 def test_table_sizes_are_the_lengths_of_the_files(live, shop_dir):
