@@ -14,6 +14,21 @@ QUOTED_NAME = r'"[^"]*+(?:""[^"]*+)*+"'
 NAME = rf"(?:\w+|{QUOTED_NAME})"
 COMMENT = r"--[^\n]*|/\*.*?\*/"
 
+# PostgreSQL's names for types in casts, where Spark has another; the first is the way back.
+CAST_TYPES = {
+    "string": ("text", "character varying", "varchar"),
+    "smallint": ("smallint", "int2"),
+    "int": ("int", "int4"),
+    "bigint": ("bigint", "int8"),
+    "float": ("real", "float4"),
+    "double": ("double precision", "float8"),
+    "decimal(38,18)": ("numeric", "decimal"),
+    "boolean": ("boolean", "bool"),
+    "binary": ("bytea",),
+    "timestamp_ltz": ("timestamptz", "timestamp with time zone"),
+    "timestamp_ntz": ("timestamp without time zone", "timestamp"),
+}
+
 
 def without_comments(sql: str) -> str:
     pattern = rf"({TEXT_LITERAL}|{QUOTED_NAME})|{COMMENT}"
@@ -36,13 +51,28 @@ def unquote(quoted: str) -> str:
 
 
 def to_spark_sql(sql: str) -> str:
-    """Respell the quoted names and texts of standard SQL as Spark expects them."""
+    """Respell the quoted names, texts and casts of standard SQL as Spark expects them."""
 
     def respell(found: re.Match) -> str:
         quote = quote_name if found.group().startswith('"') else quote_text
         return quote(unquote(found.group()))
 
-    return re.sub(f"{TEXT_LITERAL}|{QUOTED_NAME}", respell, sql)
+    return re.sub(f"{TEXT_LITERAL}|{QUOTED_NAME}", respell, with_spark_types(sql))
+
+
+def with_spark_types(sql: str) -> str:
+    """Rename the `CAST_TYPES` in ``x::type`` and ``CAST(x AS type)``."""
+    return _with_types(sql, {name: own for own, names in CAST_TYPES.items() for name in names})
+
+
+def replace_in_code(pattern: str, replacement: Callable[[re.Match], str], sql: str) -> str:
+    """Replace a pattern, in any case, where it does not start within quotes or a comment."""
+
+    def replace(found: re.Match) -> str:
+        return found["other"] or replacement(found)
+
+    others = f"{TEXT_LITERAL}|{QUOTED_NAME}|`[^`]*`|{COMMENT}"
+    return re.sub(f"{pattern}|(?P<other>{others})", replace, sql, flags=re.I | re.S)
 
 
 def to_standard_sql(sql: str) -> str:
@@ -53,7 +83,8 @@ def to_standard_sql(sql: str) -> str:
             return standard_name(unquote(found.group()))
         return text_literal(re.sub(r"""\\([\\'"{])""", r"\1", found.group()[1:-1]))
 
-    return re.sub(r"""`(?:[^`]|``)*`|(['"])(?:\\.|(?!\1).)*\1""", respell, sql, flags=re.S)
+    quoted = re.sub(r"""`(?:[^`]|``)*`|(['"])(?:\\.|(?!\1).)*\1""", respell, sql, flags=re.S)
+    return _with_types(quoted, {own: names[0] for own, names in CAST_TYPES.items()})
 
 
 def split_top_level(sql: str, separator: str) -> list[str]:
@@ -77,6 +108,12 @@ def hide_quoted(sql: str) -> str:
     return re.sub(f"{TEXT_LITERAL}|{QUOTED_NAME}", _blank("''"), sql)
 
 
+def _with_types(sql: str, renamed: dict[str, str]) -> str:
+    names = "|".join(re.escape(name) for name in sorted(renamed, key=len, reverse=True))
+    cast = rf"(::\s*|\bAS\s+(?=(?:{names})\s*\)))((?>{names}))(?![\w(])"
+    return replace_in_code(cast, lambda found: found[1] + renamed[found[2].lower()], sql)
+
+
 def _top_level(sql: str) -> str:
     sql, blanked = hide_quoted(sql), 1
     while blanked:

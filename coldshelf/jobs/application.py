@@ -51,6 +51,8 @@ SCHEMAS = {
     "store_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz, etag string",
     "book_files": "book string, path string, content string",
     "script_lines": "file string, line_no bigint, line string",
+    "live_book_files": "book string, path string, content string",
+    "dump_lines": "file string, line_no bigint, line string",
     "config_entries": "site string, source string, priority int, key string, value string",
 }
 

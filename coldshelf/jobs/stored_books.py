@@ -1,4 +1,4 @@
-"""Checking, laying out and running the books that are stored in the table ``book_files``."""
+"""Checking, laying out and running books whose files are stored as rows of a table."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from coldshelf.jobs import application as app
 from coldshelf.operators import book_audit
 from coldshelf.operators.backup import backup
 from coldshelf.operators.inspection import inspect_book
+from coldshelf.operators.shelf_inspection import inspect_books
 from coldshelf.plans.stored_book import book_from_table
 from coldshelf.plans.templates import run_template
 from coldshelf.relational import union_all
 from coldshelf.sources.archive import LISTING, NAMES
+from coldshelf.sources.database import SomeTables
 
 LIVE_TABLES = ["orgs", "accounts", "campaigns", "app_logs"]
 RUN_REPORT = """
@@ -73,22 +75,26 @@ def template_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_stored_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inspect, back up and clean with a stored book, just as its manifest and templates say.
+def inspect_all_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run every stored book by its own templates: ids and bytes per chapter, as of New Year."""
+    source = SomeTables(app.live_database(spark, data_dir), LIVE_TABLES)
+    return inspect_books(_files(spark, data_dir), source, app.DATABASE, now="2025-01-01")
 
-    Of the books that can run on the application, the shortest with most kinds of step is taken.
-    Each of its steps gets a row with its inspected size, the rows archived, and the rows left in
-    its table. If no book can run, there are no rows.
+
+def run_stored_book(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Inspect, back up and clean with a book of ``live_book_files``, just as its templates say.
+
+    Without a ``name``, the first book by name runs; with no books there are no rows. Each step gets
+    a row with the size that its own template gives, the rows archived, and those left in its table.
     """
-    files, source = _files(spark, data_dir), app.live_database(spark, data_dir)
-    runnable = book_audit.runnable_books(files, app.DATABASE, LIVE_TABLES)
-    best = runnable.orderBy(F.desc("coverage"), "steps", "book").first()
-    if best is None:
+    files = app.table(spark, data_dir, "live_book_files")
+    name = name or files.agg(F.min("book")).first()[0]
+    if name is None:
         return spark.createDataFrame([], RUN_REPORT)
-    book = book_from_table(files, best["book"])
+    book, source = book_from_table(files, name), app.live_database(spark, data_dir)
 
     figures = [inspect_book(book, source).lines.select("chapter", "step", "bytes")]
-    archive = backup(book, source, app.new_shelf(spark), best["book"], clean=True)
+    archive = backup(book, source, app.new_shelf(spark), name, clean=True)
     for dump in (dump for dump in archive.dumps() if dump.kind not in (NAMES, LISTING)):
         step = [F.lit(dump.chapter).alias("chapter"), F.lit(dump.step).alias("step")]
         figures.append(archive.read(dump).select(*step, F.lit(1).alias("archived")))
@@ -96,7 +102,7 @@ def run_stored_book(spark: SparkSession, data_dir: str) -> DataFrame:
             figures.append(source.read(dump.table).select(*step, F.lit(1).alias("left")))
     return (
         union_all(figures)
-        .groupBy(F.lit(best["book"]).alias("book"), "chapter", "step")
+        .groupBy(F.lit(name).alias("book"), "chapter", "step")
         .agg(
             total("bytes").alias("inspected_bytes"),
             pretty_size(total("bytes")).alias("inspected_size"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coldshelf.functions.documents import document_function
 from coldshelf.functions.paths import file_name
 from coldshelf.plans import manifest as m
-from coldshelf.relational import flag_keys, lacking_keys, running_total, union_all
+from coldshelf.relational import flag_keys, lacking_keys, running_total
 
 STAGE_PREFIX = "t_"
 
@@ -25,7 +25,7 @@ TABLE_TEMPLATES = (m.SELECT_FILE,)
 
 _STEPS = "array<struct<name: string, type: string, is_inline: boolean>>"
 _OUTLINE = (
-    f"struct<verdict: string, api_version: string, hooks: {_STEPS},"
+    f"struct<verdict: string, api_version: string, start: string, end: string, hooks: {_STEPS},"
     f" chapters: array<struct<name: string, db: string, is_inline: boolean, steps: {_STEPS}>>>"
 )
 
@@ -51,7 +51,7 @@ def validate_manifests(files: DataFrame) -> DataFrame:
 
 def backup_order(files: DataFrame) -> DataFrame:
     """For each chapter of each sound book, its steps and then the hooks, as written."""
-    return _in_order(_chapters(files), F.concat("steps", "hooks")).select(
+    return _in_order(sound_chapters(files), F.concat("steps", "hooks")).select(
         "book", "chapter", "position", "chapter_no", "db", "step.name", "step.type"
     )
 
@@ -65,7 +65,7 @@ def restore_order(files: DataFrame) -> DataFrame:
     steps = F.when(F.col("api_version") == m.BY_ID, F.concat(partial, whole))
     kind = F.col("step.type")
     return _in_order(
-        _chapters(files), F.concat(F.reverse("hooks"), steps.otherwise(F.col("steps")))
+        sound_chapters(files), F.concat(F.reverse("hooks"), steps.otherwise(F.col("steps")))
     ).select(
         "book",
         "chapter",
@@ -92,7 +92,7 @@ def missing_templates(files: DataFrame) -> DataFrame:
     index = F.when(~F.col("is_inline"), F.concat_ws("/", chapter_folder, F.lit(m.INDEX_FILE)))
     steps = F.filter(F.concat("steps", "hooks"), lambda step: ~step["is_inline"])
     paths = F.array_append(F.flatten(F.transform(steps, templates_of)), index)
-    needed = _chapters(files).select("book", F.explode(paths).alias("path")).dropna().distinct()
+    needed = sound_chapters(files).select("book", F.explode(paths).alias("path")).dropna().distinct()
     return needed.join(files, ["book", "path"], "left_anti")
 
 
@@ -133,23 +133,23 @@ def unknown_tables(files: DataFrame, tables: DataFrame, schema: str) -> DataFram
     return flagged.select("book", "chapter", "position", "db", "name", problem.alias("problem"))
 
 
-def runnable_books(files: DataFrame, db: str, tables: list[str]) -> DataFrame:
-    """The sound and complete books that need nothing but the given tables of one database.
-
-    ``steps`` counts a book's steps and hooks over all chapters, and ``coverage`` their names.
-    """
-    fits = (F.col("db") == db) & ((F.col("type") == m.TABLE) | F.col("name").isin(tables))
-    gaps = missing_templates(files).select("book", F.lit(False).alias("fits"))
+def sound_chapters(files: DataFrame) -> DataFrame:
+    """One row per chapter of each sound book, with its steps and the book's hooks and dates."""
     return (
-        union_all([backup_order(files).select("book", "name", fits.alias("fits")), gaps])
-        .groupBy("book")
-        .agg(
-            F.bool_and("fits").alias("fits"),
-            F.count("name").alias("steps"),
-            F.count_distinct("name").alias("coverage"),
+        _outlines(files)
+        .select("*", F.posexplode("chapters").alias("place", "chapter"))
+        .select(
+            "book",
+            "api_version",
+            "start",
+            "end",
+            "hooks",
+            (F.col("place") + 1).alias("chapter_no"),
+            F.col("chapter.name").alias("chapter"),
+            "chapter.db",
+            "chapter.is_inline",
+            "chapter.steps",
         )
-        .where("fits")
-        .drop("fits")
     )
 
 
@@ -169,36 +169,21 @@ def _outline(text: str) -> tuple:
     manifest = m.read_manifest(text)
     verdict = m.manifest_verdict(manifest)
     if verdict != m.OK:
-        return verdict, None, None, None
+        return verdict, *[None] * 5
     chapters = [
         (name, chapter["db"], "index" in chapter, [_step(q, q["type"]) for q in chapter["queries"]])
         for name, chapter in manifest["chapters"].items()
     ]
     hooks = [_step(hook, m.HOOK) for hook in manifest.get("hook") or ()]
-    return verdict, manifest["apiVersion"], hooks, chapters
+    dates = manifest["date"] if isinstance(manifest.get("date"), dict) else {}
+    start, end = (str(dates[name]) if dates.get(name) else None for name in ("start", "end"))
+    return verdict, manifest["apiVersion"], start, end, hooks, chapters
 
 
 def _step(entry: dict, kind: str) -> tuple:
     return entry["name"], kind, "rows" in entry
 
 
-def _chapters(files: DataFrame) -> DataFrame:
-    return (
-        _outlines(files)
-        .select("*", F.posexplode("chapters").alias("place", "chapter"))
-        .select(
-            "book",
-            "api_version",
-            "hooks",
-            (F.col("place") + 1).alias("chapter_no"),
-            F.col("chapter.name").alias("chapter"),
-            "chapter.db",
-            "chapter.is_inline",
-            "chapter.steps",
-        )
-    )
-
-
 def _in_order(chapters: DataFrame, steps: Column) -> DataFrame:
     placed = chapters.select("*", F.posexplode(steps).alias("place", "step"))
     return placed.withColumn("position", F.col("place") + 1)

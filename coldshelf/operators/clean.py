@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from coldshelf.errors import BookError, OptionError, VerificationError
 from coldshelf.functions.columns import OWNER, column, row_checksum
 from coldshelf.operators.ownership import matches, rows_together
-from coldshelf.plans.book import Book, Ownership, SqlRows
+from coldshelf.plans.book import Book, Link, Ownership, SqlRows, Step
 from coldshelf.plans.manifest import HOOK, TABLE
+from coldshelf.plans.templates import placeholders
 from coldshelf.relational import distinct_keys, lacking_keys, union_all
 from coldshelf.session import run_together
 from coldshelf.sources.archive import CLEANED, CLEANING, LISTING, WHOLE, Archive, Dump, Run
@@ -26,22 +27,28 @@ from coldshelf.sources.database import (
     Databases,
     Deletion,
     Match,
+    RowMatch,
     database_named,
     surviving_rows,
 )
 
 log = logging.getLogger(__name__)
 
-RuleForIds = tuple[Ownership, DataFrame]
+StepForIds = tuple[Step, DataFrame]
 
 
 def require_cleanable(book: Book, sources: Databases) -> None:
-    """Refuse a database that only appends, and a delete template that is no `Ownership`."""
+    """Refuse a database that only appends, and delete templates that could not be carried out."""
     for chapter in book.chapters:
-        if not database_named(sources, chapter.db).can_remove_rows:
+        source = database_named(sources, chapter.db)
+        if not source.can_remove_rows:
             raise OptionError(f"the database {chapter.db!r} cannot be cleaned")
         for step in book.steps_and_hooks(chapter):
-            if step.type != TABLE and isinstance(step.deletes, SqlRows):
+            if step.type == TABLE or not isinstance(step.deletes, SqlRows):
+                continue
+            if "ID_LIST" not in placeholders(step.deletes.sql):
+                raise BookError(f"what {step.name!r} deletes does not depend on the list of ids")
+            if len(source.key(step.name)) != 1 and not source.can_match_whole_rows:
                 raise BookError(f"to clean {step.name!r}, state its 'deletes' in the manifest")
 
 
@@ -97,25 +104,52 @@ def clean_sources(
 
 
 def plan_deletions(
-    source: Database, steps: Sequence[RuleForIds], hooks: Sequence[RuleForIds]
+    source: Database, steps: Sequence[StepForIds], hooks: Sequence[StepForIds]
 ) -> list[Deletion]:
     """Order deletions children first, sparing parent rows that a remaining row still refers to."""
-    deletions = [
-        Deletion(rule.table, matches(source, rule, ids, measure=True), rule.where)
-        for rule, ids in sorted(steps, key=lambda step: -step[0].distance)
-    ]
-    for rule, ids in sorted(hooks, key=lambda hook: hook[0].distance):
+
+    def deletion(step: Step, ids: DataFrame) -> Deletion:
+        rule = step.deletes
+        if isinstance(rule, Ownership):
+            return Deletion(rule.table, matches(source, rule, ids, measure=True), rule.where)
+        return _deletion_of(source, step.name, rows_together(source, rule, ids))
+
+    def in_use(link: Link, name: str) -> DataFrame:
+        table = link.parent.table
+        left = surviving_rows(source.read(table), (d for d in deletions if d.table == table))
+        return left.select(column(link.parent_column).alias(name))
+
+    deletions = [deletion(*step) for step in sorted(steps, key=lambda step: -_distance(step[0]))]
+    for hook, ids in sorted(hooks, key=lambda hook: _distance(hook[0])):
+        rule = hook.deletes
+        if isinstance(rule, SqlRows):
+            rows = rows_together(source, rule, ids)
+            for link in hook.rows.links if isinstance(hook.rows, Ownership) else ():
+                rows = lacking_keys(rows, in_use(link, link.column), link.column)
+            deletions.append(_deletion_of(source, hook.name, rows))
+            continue
         tests = matches(source, rule, ids)
         for place, link in enumerate(rule.links, start=len(rule.owners)):
-            table = link.parent.table
-            left = surviving_rows(source.read(table), (d for d in deletions if d.table == table))
-            in_use = left.select(column(link.parent_column).alias(MATCH_VALUE))
-            unused = lacking_keys(tests[place].values, in_use, MATCH_VALUE)
+            unused = lacking_keys(tests[place].values, in_use(link, MATCH_VALUE), MATCH_VALUE)
             tests[place] = Match(link.column, unused).measured()
         deletions.append(Deletion(rule.table, tests, rule.where))
     return deletions
 
 
+def _distance(step: Step) -> int:
+    """How far a step's rows are from the id. Free SQL is mostly a join, and so one link away."""
+    rules = [rule for rule in (step.deletes, step.rows) if isinstance(rule, Ownership)]
+    return rules[0].distance if rules else 1
+
+
+def _deletion_of(source: Database, table: str, rows: DataFrame) -> Deletion:
+    """Delete the given rows of a table by their key if that is one column, else by content."""
+    key = source.key(table)
+    if len(key) != 1:
+        return Deletion(table, [RowMatch(rows)])
+    return Deletion(table, [Match(*key, rows.select(column(*key).alias(MATCH_VALUE))).measured()])
+
+
 def _delete_checks(book: Book, sources: Databases, archive: Archive, run: Run) -> list[partial]:
     """A step may delete other rows than it archives, but never more."""
     return [
@@ -135,12 +169,12 @@ def _delete_checks(book: Book, sources: Databases, archive: Archive, run: Run) -
 
 
 def _clean(book: Book, source: Database, archive: Archive, run: Run, checked: list[Dump]) -> None:
-    """Clean one database. A rule that several chapters share is applied once, for all their ids."""
+    """Clean one database. A step that several chapters share is applied once, for all their ids."""
     steps, hooks, members = defaultdict(list), defaultdict(list), []
     for chapter in book.chapters:
         for step in filter(lambda step: step.deletes, book.steps_and_hooks(chapter)):
             if step.type != TABLE:
-                (hooks if step.type == HOOK else steps)[step.deletes].append(chapter.name)
+                (hooks if step.type == HOOK else steps)[step].append(chapter.name)
                 continue
             for dump in (d for d in checked if (d.chapter, d.step) == (chapter.name, step.name)):
                 if dump.kind == WHOLE:
@@ -148,8 +182,8 @@ def _clean(book: Book, source: Database, archive: Archive, run: Run, checked: li
                 elif dump.kind == LISTING:
                     members.append(archive.written(run, dump))
 
-    def with_ids(rules: dict[Ownership, list[str]]) -> list[RuleForIds]:
-        return [(rule, archive.ids(run, *chapters)) for rule, chapters in rules.items()]
+    def with_ids(shared: dict[Step, list[str]]) -> list[StepForIds]:
+        return [(step, archive.ids(run, *chapters)) for step, chapters in shared.items()]
 
     dropped = _member_deletions(source, union_all(members)) if members else []
     source.delete(dropped + plan_deletions(source, with_ids(steps), with_ids(hooks)))

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +22,19 @@ from coldshelf.operators.ownership import (
 from coldshelf.plans.book import Book, Ownership, Rule, SqlRows, Step
 from coldshelf.plans.manifest import HOOK, TABLE
 from coldshelf.plans.selection import EVERYTHING, Selection
-from coldshelf.relational import summarize, union_all
+from coldshelf.plans.stored_book import measure_from_template
+from coldshelf.plans.templates import ROW_BYTES
+from coldshelf.relational import flag_keys, summarize, union_all
 from coldshelf.sources.archive import Archive
 from coldshelf.sources.database import TABLE_NAME, Database, Databases, database_named
-from coldshelf.sources.files import file_sizes
-from coldshelf.workspace import materialize_measured
+from coldshelf.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
+_PLAIN_MEASURE = f"sum({ROW_BYTES})"
+# Rows that look alike this often or more are all sized, as a sample would take all or none.
+_MANY_COPIES = 3
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -66,7 +70,7 @@ class Inspection:
 
 
 def inspect_book(book: Book, sources: Databases, selection: Selection = EVERYTHING) -> Inspection:
-    """Size what a backup would archive, writing nothing.
+    """Size what a backup would archive, by each step's size template, without changing anything.
 
     A step gets one line for all ids, and a table step one line per id and table. A hook gets one
     line too, but one per id in a book by id, where a chapter without ids gets no lines at all.
@@ -75,9 +79,9 @@ def inspect_book(book: Book, sources: Databases, selection: Selection = EVERYTHI
     parts = []
     for chapter in book.chapters:
         source = database_named(sources, chapter.db)
-        ids = as_ids(run_index(source, chapter, selection))
+        ids = materialize(as_ids(run_index(source, chapter, selection)))
         for step in book.steps_and_hooks(chapter):
-            lines = _step_lines(source, step, ids, book.by_id)
+            lines = step_lines(source, step, ids, book.by_id)
             parts.append(_labelled(lines, chapter=chapter.name, step=step.name, type=step.type))
     return Inspection(
         union_all(parts).select(
@@ -99,7 +103,7 @@ def inspect_archive(archive: Archive) -> DataFrame:
     parts = []
     for dump in filter(lambda dump: dump.table, archive.dumps()):
         rows = archive.read(dump).agg(F.count("*").alias("row_count"))
-        files = file_sizes(archive.spark, archive.folders(dump)).select(
+        files = archive.file_sizes(dump).select(
             F.lit(1).alias("file_count"), F.col("size_bytes").alias("stored_bytes")
         )
         labels = {"chapter": dump.chapter, "step": dump.step, TABLE_NAME: dump.table}
@@ -108,25 +112,45 @@ def inspect_archive(archive: Archive) -> DataFrame:
     return union_all(parts).groupBy("chapter", "step", TABLE_NAME).agg(*sums)
 
 
+def describe_tables(source: Database) -> DataFrame:
+    """Each column of each table as the database defines it, with its rows and non-null values."""
+
+    def described(table: str) -> DataFrame:
+        definition = source.definition(table)
+        places = {name: place for place, name in enumerate(definition.key, 1)}
+        columns = (
+            F.struct(
+                F.lit(table).alias(TABLE_NAME),
+                F.lit(field.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(field.dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
+                F.lit(field.nullable).alias("is_nullable"),
+                F.lit(places.get(field.name)).cast("int").alias("key_position"),
+                F.count("*").alias("row_count"),
+                F.count(column(field.name)).alias("value_count"),
+            )
+            for position, field in enumerate(definition.schema, 1)
+        )
+        return source.read(table).agg(F.array(*columns).alias("all")).select(F.inline("all"))
+
+    return union_all(map(described, source.table_names()))
+
+
 def estimate_sizes(
     source: Database, rules: Sequence[Ownership], ids: DataFrame, one_in: int = 10
 ) -> DataFrame:
     """Per rule, estimate the owned rows and bytes by joining and sizing one row in ``one_in``.
 
     Returns ``table_name``, the exact ``id_count``, ``est_rows`` and ``est_bytes``. The sample is
-    drawn by hash, so the same files give the same estimate on any cluster.
+    drawn by content, so the same rows give the same estimate however they lie in files.
     """
     estimates = []
     for rule in rules:
-        rows = candidates(source, rule)
-        sample = rows.where(F.pmod(_lottery_number(rows, rule), F.lit(one_in)) == 0).select(
-            *map(column, rule.deciding_columns), row_bytes(rows.schema).alias("bytes")
-        )
         estimates.append(
-            rows_together(source, rule, ids, sample).agg(
+            rows_together(source, rule, ids, _sample(source, rule, one_in)).agg(
                 F.lit(rule.table).alias(TABLE_NAME),
-                (F.count("*") * one_in).alias("est_rows"),
-                (total("bytes") * one_in).alias("est_bytes"),
+                total("weight").alias("est_rows"),
+                total(F.col("bytes") * F.col("weight")).alias("est_bytes"),
             )
         )
     id_count = ids.agg(F.count("*")).scalar().alias("id_count")
@@ -160,6 +184,57 @@ def sizes_by_id(
     return union_all([ids, owned]).groupBy(OWNER).agg(*size_sums())
 
 
+def step_lines(source: Database, step: Step, ids: DataFrame, by_id: bool) -> DataFrame:
+    """The lines that `inspect_book` gives one step or hook."""
+    if step.type == TABLE:
+        return _table_lines(source, step, ids)
+    per_id = by_id and step.type == HOOK
+    if step.size:
+        lines = template_sizes(source, step.size, ids, per_id)
+    else:
+        lines = _rule_sizes(source, step.rows, ids, per_id)
+    if by_id and not per_id:
+        lines = lines.where(ids.exists())
+    return lines.withColumns({TABLE_NAME: F.lit(step.name), "is_listed": F.lit(True)})
+
+
+def template_sizes(source: Database, sql: str, ids: DataFrame, per_id: bool) -> DataFrame:
+    """The first cell of a size template as ``bytes``, per id or under an empty `OWNER` for all.
+
+    ``row_count`` is known only if the template plainly selects the rows of one table.
+    """
+    if rule := plainly_sized(sql):
+        return _rule_sizes(source, rule, ids, per_id)
+    owned_rows = rows_by_id if per_id else rows_together
+    everyone = F.lit("").alias(OWNER)
+    if found := measure_from_template(sql):
+        rows = owned_rows(source, found[0], ids)
+        rows = rows.withColumn(ROW_BYTES, row_bytes(rows.drop(OWNER).schema))
+        figures = F.count("*").alias("row_count"), F.expr(found[1]).alias("bytes")
+        if per_id:
+            of_nothing = rows.limit(0).agg(figures[1]).scalar()
+            size = F.when(F.isnull("row_count"), of_nothing).otherwise(F.col("bytes"))
+            lines = ids.join(rows.groupBy(OWNER).agg(*figures), OWNER, "left")
+            lines = lines.withColumn("bytes", size).fillna(0, ["row_count"])
+        else:
+            lines = rows.agg(everyone, *figures)
+    else:
+        cells = owned_rows(source, SqlRows(sql), ids)
+        size = F.first(cells[int(per_id)]).alias("bytes")
+        if per_id:
+            lines = ids.join(cells.groupBy(OWNER).agg(size), OWNER, "left")
+        else:
+            lines = cells.limit(1).agg(everyone, size)
+        lines = lines.withColumn("row_count", F.lit(None).cast("long"))
+    return lines.withColumn("bytes", F.coalesce(F.col("bytes").cast("long"), F.lit(0)))
+
+
+def plainly_sized(sql: str) -> Ownership | None:
+    """The rows of a size template, if all it does is add up their logical sizes."""
+    rule, measure = measure_from_template(sql) or (None, "")
+    return rule if "".join(measure.lower().split()) == _PLAIN_MEASURE else None
+
+
 def size_sums() -> list[Column]:
     return [total("row_count").alias("row_count"), total("bytes").alias("bytes")]
 
@@ -168,17 +243,11 @@ def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.withColumns({name: F.lit(text) for name, text in labels.items()})
 
 
-def _step_lines(source: Database, step: Step, ids: DataFrame, by_id: bool) -> DataFrame:
-    if step.type == TABLE:
-        return _table_lines(source, step, ids)
-    if by_id and step.type == HOOK:
-        lines = sizes_by_id(source, step.rows, ids)
-    else:
-        owned = _owned_sizes(rows_together, source, step.rows, ids)
-        lines = owned.agg(F.lit("").alias(OWNER), *size_sums())
-        if by_id:
-            lines = lines.where(ids.exists())
-    return lines.withColumns({TABLE_NAME: F.lit(step.name), "is_listed": F.lit(True)})
+def _rule_sizes(source: Database, rule: Rule, ids: DataFrame, per_id: bool) -> DataFrame:
+    if per_id:
+        return sizes_by_id(source, rule, ids)
+    owned = _owned_sizes(rows_together, source, rule, ids)
+    return owned.agg(F.lit("").alias(OWNER), *size_sums())
 
 
 def _table_lines(source: Database, step: Step, ids: DataFrame) -> DataFrame:
@@ -214,12 +283,16 @@ def _owned_sizes(
     return rows.withColumns({"row_count": F.lit(1), "bytes": size})
 
 
-def _lottery_number(rows: DataFrame, rule: Ownership) -> Column:
-    """Hash a row's cheap columns. Its place in its file, if known, lets copies draw separately."""
+def _sample(source: Database, rule: Ownership, one_in: int) -> DataFrame:
+    """Draw rows by a hash of their cheap columns; each stands for ``weight`` rows of its size."""
+    rows, key = candidates(source, rule), source.key(rule.table)
     cheap = [field.name for field in rows.schema if type(field.dataType) in FIXED_WIDTHS]
-    inputs = [column(name) for name in [*rule.deciding_columns, *cheap]]
-    try:
-        inputs.append(rows.metadataColumn("_metadata")["row_index"])
-    except AnalysisException:
-        inputs.append(F.monotonically_increasing_id())
-    return F.xxhash64(*inputs)
+    lot = F.xxhash64(*map(column, [*key, *rule.deciding_columns, *cheap]))
+    drawn, weight = rows, F.when(F.pmod(lot, F.lit(one_in)) == 0, one_in)
+    if not key:
+        common = rows.groupBy(lot.alias("shelf_lot")).count().where(F.col("count") >= _MANY_COPIES)
+        common = materialize(common)
+        drawn = flag_keys(rows.withColumn("shelf_lot", lot), common, ["shelf_lot"], "shelf_common")
+        weight = F.when(F.col("shelf_common"), 1).otherwise(weight)
+    sizes = row_bytes(rows.schema).alias("bytes"), weight.alias("weight")
+    return drawn.where(weight.isNotNull()).select(*map(column, rule.deciding_columns), *sizes)

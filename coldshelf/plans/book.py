@@ -67,6 +67,8 @@ class Step:
     ``deletes`` is what a clean removes; None keeps everything. In a table step, ``rows`` only name
     the tables to archive, in ``names_column`` or else in their first column. With
     ``members_only`` the names can reach nothing but members of the database's table family.
+    ``size`` is a SQL template whose first cell an inspection reports; without one, it reports the
+    logical size of the ``rows``.
     """
 
     name: str
@@ -75,6 +77,7 @@ class Step:
     deletes: Rule | None
     names_column: str | None = None
     members_only: bool = False
+    size: str | None = None
 
 
 @dataclass(frozen=True)
@@ -207,6 +210,7 @@ def _step(entry: Mapping[str, Any]) -> Step:
         _rule(deletes) if deletes else None,
         entry.get("names_column"),
         str(entry.get("members_only")).lower() in TRUE_WORDS,
+        entry.get("size"),
     )
 
 
@@ -218,4 +222,6 @@ def _step_entry(step: Step) -> dict[str, Any]:
         entry["names_column"] = step.names_column
     if step.members_only:
         entry["members_only"] = True
+    if step.size:
+        entry["size"] = step.size
     return entry

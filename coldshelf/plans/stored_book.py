@@ -19,11 +19,12 @@ from coldshelf.functions import sql_text
 from coldshelf.functions.paths import file_name
 from coldshelf.plans import manifest as m
 from coldshelf.plans.book import Book, Link, Ownership, Rule, SqlRows, rule_entry
-from coldshelf.plans.templates import placeholders
+from coldshelf.plans.templates import ROW_BYTES, ROW_SIZE, placeholders, without_schema
 from coldshelf.sources.storage import Location
 
 _NAME = sql_text.NAME
-_COLUMN = rf"(?:{_NAME}\.)?({_NAME})"
+# Ids and links compare as text wherever that matters, so a cast to text changes nothing.
+_COLUMN = rf"(?:{_NAME}\.)?({_NAME})(?:\s*::\s*(?i:text|varchar)\b)?"
 _THE_ID = r"'\{\{\s*ID\s*\}\}'"
 
 _SELECT = (
@@ -33,6 +34,7 @@ _SELECT = (
 _HOLDS_ID = rf"{_COLUMN}(?:\s+IN\s*\(\s*\{{\{{\s*ID_LIST\s*\}}\}}\s*\)|\s*=\s*{_THE_ID})"
 _ANY_HOLDS_ID = rf"{_THE_ID}\s+IN\s*\(((?:\s*{_COLUMN}\s*,)*\s*{_COLUMN}\s*)\)"
 _IN_SUBQUERY = rf"{_COLUMN}\s+IN\s*(\(.*\))"
+_AGGREGATE = r"\b(?:sum|count|avg|min|max)\s*\("
 _NOT_PLAIN = r"\b(?:CASE|SELECT|GROUP|HAVING|ORDER|LIMIT|OFFSET|FETCH|UNION|EXCEPT|INTERSECT)\b"
 
 
@@ -60,7 +62,7 @@ def book_from_table(files: DataFrame, name: str) -> Book:
     for chapter, entry in manifest["chapters"].items():
         folders += [f"chapters/{chapter}/{step['name']}" for step in entry["queries"]]
         folders.append(f"chapters/{chapter}")
-    names = (m.INDEX_FILE, m.SELECT_FILE, m.BACKUP_FILE, m.DELETE_FILE)
+    names = (m.INDEX_FILE, m.SIZE_FILE, m.SELECT_FILE, m.BACKUP_FILE, m.DELETE_FILE)
     templates = own.where(path.isin([f"{folder}/{file}" for folder in folders for file in names]))
     return book_from_files(found | dict(templates.collect()))
 
@@ -86,14 +88,35 @@ def rule_from_template(template: str, step_name: str) -> tuple[Rule, str | None]
     Returns the rule for its rows and, if that is an `Ownership` of which a single column is
     selected, that column.
     """
-    sql = sql_text.without_comments(template).strip().removesuffix(";")
-    sql = re.sub(r"\ACREATE\s+(?:\w+\s+)?TABLE\s+.*?\s+AS\b", "", sql, flags=re.I | re.S)
-    sql = re.sub(r"\ADELETE\s+FROM\b", "SELECT * FROM", sql, flags=re.I)
-    own_table = r"""(?<!['\w])"?\{\{\s*CURRENT_DIR\s*\}\}"?(?!['\w])"""
-    sql = re.sub(own_table, lambda _: sql_text.standard_name(step_name), sql).strip()
+    sql = plain_template(template, step_name)
+    sql = re.sub(r"\ACREATE\s+(?:\w+\s+)?TABLE\s+.*?\s+AS\b\s*", "", sql, flags=re.I | re.S)
+    sql = _delete_as_select(sql)
     return _ownership(sql) or (SqlRows(sql), None)
 
 
+def measure_from_template(sql: str) -> tuple[Ownership, str] | None:
+    """Read a size template as the rows that it selects, and its first aggregate over them."""
+    selected, *rest = _split(sql, "FROM")
+    whole_rows = f"SELECT * FROM {' FROM '.join(rest)}"
+    found, items = _ownership(whole_rows), _match(r"SELECT\s+(.*)", selected)
+    if not found or not items or placeholders(selected):
+        return None
+    first = sql_text.split_top_level(items[1], ",")[0]
+    code = sql_text.hide_quoted(first)
+    if not re.search(_AGGREGATE, code, re.I) or re.search(r"\b(?:SELECT|OVER)\b", code, re.I):
+        return None
+    _, table, alias, _ = _match(_SELECT, whole_rows).groups()
+    measure = sql_text.replace_in_code(ROW_SIZE, lambda _: ROW_BYTES, first)
+    return found[0], _unqualified(measure, alias or table)
+
+
+def plain_template(template: str, step_name: str) -> str:
+    """A step's template without comments and schema names, and with its own name filled in."""
+    sql = without_schema(sql_text.without_comments(template)).strip().removesuffix(";")
+    own_table = r"""(?<!['\w])"?\{\{\s*CURRENT_DIR\s*\}\}"?(?!['\w])"""
+    return re.sub(own_table, lambda _: sql_text.standard_name(step_name), sql).strip()
+
+
 def _manifest(files: Mapping[str, str]) -> dict[str, Any]:
     manifests = [path for path in files if path.rsplit("/", 1)[-1] == m.MANIFEST_FILE]
     if not manifests:
@@ -120,10 +143,23 @@ def _completed(step: dict[str, Any], files: Mapping[str, str], parent: str) -> d
     rule, only = rule_from_template(_needed(files, f"{parent}/{name}/{m.BACKUP_FILE}"), name)
     if only:
         raise BookError(f"{parent}/{name}/{m.BACKUP_FILE} selects one column, not whole rows")
-    delete = files.get(f"{parent}/{name}/{m.DELETE_FILE}", "")
-    has_delete = sql_text.without_comments(delete).strip()
-    deletes = rule_entry(rule_from_template(delete, name)[0]) if has_delete else None
-    return {**step, "rows": rule_entry(rule), "deletes": deletes}
+    delete, size = (
+        plain_template(files.get(f"{parent}/{name}/{file}", ""), name)
+        for file in (m.DELETE_FILE, m.SIZE_FILE)
+    )
+    deletes = rule_entry(rule_from_template(delete, name)[0]) if delete else None
+    return {"size": size or None, **step, "rows": rule_entry(rule), "deletes": deletes}
+
+
+def _delete_as_select(sql: str) -> str:
+    """Turn ``[WITH ...] DELETE FROM table [USING ...] WHERE ...`` into a query for those rows."""
+    *prologue, rest = _split(sql, r"DELETE\s+FROM")
+    if not prologue:
+        return sql
+    target, *joined = _split(rest, "USING")
+    if joined:
+        rest = f"{target} WHERE EXISTS (SELECT 1 FROM {' USING '.join(joined)})"
+    return f"{prologue[0]} SELECT * FROM {rest}".strip()
 
 
 def _ownership(sql: str) -> tuple[Ownership, str | None] | None:
@@ -149,12 +185,17 @@ def _ownership(sql: str) -> tuple[Ownership, str | None] | None:
         else:
             return None
 
-    qualifier = rf"({sql_text.TEXT_LITERAL})|(?<![\w.]){re.escape(alias or table)}\."
-    where = sql_text.to_spark_sql(re.sub(qualifier, lambda found: found.group(1) or "", where))
+    where = _unqualified(where, alias or table)
     rule = Ownership(_plain(table), tuple(map(_plain, owners)), tuple(links), where or None)
     return rule, selected and _plain(selected)
 
 
+def _unqualified(sql: str, table: str) -> str:
+    """An expression over one table, as Spark takes it on a frame of that table."""
+    qualifier = rf"(?<![\w.]){re.escape(table)}\."
+    return sql_text.to_spark_sql(sql_text.replace_in_code(qualifier, lambda _: "", sql))
+
+
 def _link(test: str) -> Link | None:
     """Recognise ``column IN (SELECT parent_column FROM ...)``."""
     found = _match(_IN_SUBQUERY, test)

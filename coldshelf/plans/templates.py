@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame
 
 from coldshelf.errors import BookError
 from coldshelf.functions.columns import quote_name
+from coldshelf.functions.sizes import row_bytes
 from coldshelf.functions.sql_text import (
     COMMENT,
+    NAME,
     QUOTED_NAME,
     TEXT_LITERAL,
+    replace_in_code,
     to_spark_sql,
     unquote,
+    with_spark_types,
     without_comments,
 )
-from coldshelf.session import SPLIT_HOT_JOINS
 from coldshelf.sources.database import Database
 
 # Parameters that stand for the name of a table, not for a value.
 NAME_PARAMETERS = ("CURRENT_DIR", "BACKUP_TABLE_NAME")
 
 PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
+# The size of a whole row, and the column that a template which asks for it finds in each table.
+ROW_SIZE = rf"\bpg_column_size\s*\(\s*({NAME})\s*(?:\.\s*\*\s*)?\)"
+ROW_BYTES = "shelf_row_bytes"
 
 _PIECE = re.compile(
     "|".join([TEXT_LITERAL, QUOTED_NAME, "`[^`]*`", COMMENT, PLACEHOLDER.pattern, "[{}]"]), re.S
@@ -51,20 +57,32 @@ def run_template(database: Database, sql: str, **parameters: Any) -> DataFrame:
     also inside quotes, and so cannot change the meaning of the query. As in standard SQL, double
     quotes mark names and a backslash is a plain character.
 
-    The joins of free SQL cannot be shaped for hot keys, so `SPLIT_HOT_JOINS` is switched on unless
-    the session has set it.
+    Of PostgreSQL's own spellings, it takes the type names in casts, the database's schema before a
+    table, and ``pg_column_size`` of a table's row, which gives the logical size of `row_bytes`.
     """
-    database.spark.conf.set(SPLIT_HOT_JOINS, database.spark.conf.get(SPLIT_HOT_JOINS, "true"))
+    sql = without_schema(with_spark_types(sql), database.schema)
+    sized = replace_in_code(ROW_SIZE, lambda found: f"{found[1]}.{ROW_BYTES}", sql)
     binder = _Binder(database)
-    body = binder.bind(re.sub(rf";(?:\s|{COMMENT})*\Z", "", sql), parameters)
+    body = binder.bind(re.sub(rf";(?:\s|{COMMENT})*\Z", "", sized), parameters)
+
+    def table(name: str) -> DataFrame:
+        rows = database.read(name)
+        return rows if sized == sql else rows.withColumn(ROW_BYTES, row_bytes(rows.schema))
+
     tables = [
-        f"{_escape_braces(quote_name(name))} AS ({binder.subquery(database.read(name))})"
+        f"{_escape_braces(quote_name(name))} AS ({binder.subquery(table(name))})"
         for name in _tables_named(body, database.table_names())
     ]
     prologue = f"WITH {', '.join(tables)} " if tables else ""
     return database.spark.sql(f"{prologue}({body}\n)", args=binder.values, **binder.frames)
 
 
+def without_schema(sql: str, schema: str = Database.schema) -> str:
+    """Drop a schema's name from before the tables."""
+    qualifier = rf'(?<![\w."])(?:{re.escape(schema)}|"{re.escape(schema)}")\s*\.\s*'
+    return replace_in_code(qualifier, lambda _: "", sql)
+
+
 def placeholders(sql: str) -> set[str]:
     """The names of the parameters that a template uses outside of comments."""
     return set(PLACEHOLDER.findall(without_comments(sql)))
@@ -96,6 +114,9 @@ class _Binder:
         text = piece.group()
         if piece.group(1):
             return self._parameter(piece.group(1), look_up(piece))
+        if text.startswith('"') and PLACEHOLDER.search(text):
+            name = PLACEHOLDER.sub(lambda x: str(look_up(x)), unquote(text))
+            return _escape_braces(quote_name(name))
         if text.startswith("'") and PLACEHOLDER.search(text):
             alone = PLACEHOLDER.fullmatch(unquote(text))
             if alone and (look_up(alone) is None or isinstance(look_up(alone), Fragment)):

@@ -92,6 +92,13 @@ SCRIPT_LINES = [
     *["second line');", "", "-- note", "-- ends;", "drop Database x;", "\\CONNECT x", " ", ";"],
 ]
 
+DUMP_LINES = [
+    "SET client_encoding = 'UTF8';",
+    "COPY public.old_logs (log_id, logged_at, level, message) FROM stdin;",
+    *["1\t2024-03-10 02:30:00\t\ta\\tb;", "1\t\\N\t\t", "\\N\t\\N\t\t", "2\tshort"],
+    *["3\t\\N\t-- x\t\\N", "\\."],
+]
+
 SETTING_KEYS = ["Postgres", "Postgres.Host", "Postgres..", "PostgresReplica.Url", "postgres.host"]
 SETTING_KEYS += ["Aws.Bucket", "Aws.SecretKey", "Api.TOKEN", "a", "b", "c", "d", "", ".x.y"]
 SETTING_VALUES = [None, "", " ON\n", "off", "+7", "1.0", ".5", "5.", "1e999", "1,5", "5d", "٣"]
@@ -119,6 +126,8 @@ def write_tables(folder: Path, seed: int = 1) -> None:
         "book_files": _book_files(random),
         "script_lines": _script_lines(random),
         "config_entries": _settings(random),
+        "live_book_files": [],
+        "dump_lines": [("d.sql", *line) for line in enumerate(DUMP_LINES, 1)],
     }
     for name, rows in tables.items():
         write_table(folder, name, SCHEMAS[name], random.sample(rows, len(rows)))

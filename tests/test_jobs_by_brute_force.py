@@ -3,18 +3,16 @@
 import json
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 import yaml
 
 from coldshelf.functions.sizes import row_bytes
-from coldshelf.functions.sql_text import text_literal
 from coldshelf.jobs import application as app
 from coldshelf.jobs import (
     bucket,
     configuration,
-    exchange,
     inspections,
     relations,
     restores,
@@ -23,7 +21,7 @@ from coldshelf.jobs import (
 )
 from coldshelf.operators.ownership import rows_together
 from tests import brute_force
-from tests.support import assert_same_rows, connect, fetch, rows_of
+from tests.support import assert_same_rows, fetch, rows_of
 
 
 @pytest.fixture
@@ -183,6 +181,18 @@ def test_interpolation(spark, data_dir):
     assert_same_rows(rows_of(configuration.config_interpolate(spark, data_dir)), expected)
 
 
+def test_interpolation_through_layers(spark, data_dir):
+    sites, expected = defaultdict(dict), []
+    for site, _, priority, key, value in fetch(data_dir, "FROM config_entries"):
+        sites[site][key, priority] = value
+    for site, entries in sites.items():
+        for entry in dict(sorted(entries, reverse=True)).items():
+            if re.search(r"\{\w+\}", entries[entry] or "", re.ASCII):
+                filled = (brute_force.fill_layers(entries, entry, back) for back in (True, False))
+                expected.append((site, entry[0], entries[entry], *filled))
+    assert_same_rows(rows_of(configuration.config_interpolate_layers(spark, data_dir)), expected)
+
+
 def test_table_levels(spark, data_dir):
     listed = fetch(data_dir, "SELECT * EXCLUDE (is_template, total_bytes) FROM db_tables")
     tables = {row[:3]: {(*row[:2], name) for name in row[3] or ()} for row in listed}
@@ -207,9 +217,12 @@ def test_dumps_applied_in_order(spark, data_dir):
     assert_same_rows(rows_of(restores.restore_dumps_in_order(spark, data_dir)), expected)
 
 
-def test_size_estimate_is_close_and_repeatable(spark, data_dir):
+def test_size_estimate_is_close_and_the_same_for_other_files(spark, data_dir, tmp_path):
+    for table in ("accounts", "campaigns", "app_logs"):
+        shuffled = app.table(spark, data_dir, table).repartition(3)
+        shuffled.write.parquet(f"{tmp_path}/{table}.parquet")
     estimates = rows_of(inspections.inspect_size_estimate(spark, data_dir))
-    assert estimates == rows_of(inspections.inspect_size_estimate(spark, data_dir))
+    assert estimates == rows_of(inspections.inspect_size_estimate(spark, str(tmp_path)))
     assert [row[0] for row in estimates] == ["app_logs", "campaigns"]
     source, ids = app.live_database(spark, data_dir), app.account_ids(spark, data_dir, "closed")
     for table, id_count, est_rows, est_bytes in estimates:
@@ -253,61 +266,3 @@ def test_written_archive_holds_every_row(spark, data_dir):
     for table, rows, files, size in report:
         assert [(rows,)] == fetch(data_dir, f"SELECT count(*) FROM {table}")
         assert files > 0 and size > 0
-
-
-def pasted(template, **parameters):
-    """A template as a SELECT statement, with its parameters pasted in as text."""
-    select = re.sub(r"\ACREATE TABLE \S+ AS", "", template).replace("DELETE FROM", "SELECT * FROM")
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: str(parameters[found[1]]), select)
-
-
-def test_a_stored_book_takes_what_its_templates_select(spark, sample_dir):
-    lines = stored_books.run_stored_book(spark, sample_dir).collect()
-    report = {(row.chapter, row.step): row for row in lines}
-    duck, [name] = connect(sample_dir), {row.book for row in report.values()}
-    own_files = duck.execute("SELECT path, content FROM book_files WHERE book = ?", [name])
-    files = dict(own_files.fetchall())
-    deleted = defaultdict(Counter)
-
-    def run(path, **parameters):
-        return duck.execute(pasted(files[path], **parameters)).fetchall()
-
-    for _, manifest, _, chapter, entry in sound_chapters({name: files}):
-        dates = manifest.get("date") or {}
-        index = run(
-            f"chapters/{chapter}/index.sql",
-            CUSTOM_WHERE="",
-            IS_WHERE_DATE="" if dates.get("start") else "--",
-            START_DATE=dates.get("start"),
-            END_DATE=dates.get("end") or "9999-01-01",
-        )
-        ids = [text_literal(row[0]) for row in index]
-        together = ", ".join(ids) or "NULL"
-        steps = {q["name"]: f"chapters/{chapter}" for q in entry["queries"] if q["type"] != "table"}
-        for step, folder in (steps | {hook["name"]: "hook" for hook in manifest["hook"]}).items():
-            lists = ids if manifest["apiVersion"] == "v2" else [together]
-            archived = sum(len(run(f"{folder}/{step}/backup.sql", ID_LIST=x)) for x in lists)
-            assert report[chapter, step].archived_rows == archived
-            assert (report[chapter, step].inspected_bytes > 0) == (archived > 0)
-            gone = run(f"{folder}/{step}/delete.sql", ID_LIST=together)
-            deleted[step] |= Counter(row[0] for row in gone)
-
-    # An archived org stays for as long as a remaining account refers to it.
-    for account, org in duck.execute("SELECT account_id, org_id FROM accounts").fetchall():
-        if account not in deleted["accounts"]:
-            del deleted["orgs"][org]
-    assert any(deleted.values())
-    for row in (row for row in report.values() if row.step in deleted):
-        [(before,)] = duck.execute(f"SELECT count(*) FROM {row.step}").fetchall()
-        assert row.rows_left == before - deleted[row.step].total()
-
-
-def test_without_a_runnable_book_nothing_runs(spark, odd_dir):
-    assert stored_books.run_stored_book(spark, odd_dir).isEmpty()
-
-
-def test_replay_applies_at_least_the_strictly_formed_inserts(spark, data_dir):
-    outcomes = exchange.script_execute(spark, data_dir).where("outcome = 'applied'")
-    applied = dict(rows_of(outcomes.where("kind = 'insert'"), "file", "statements"))
-    strict = exchange.restore_table_from_script(spark, data_dir).groupBy("file").count()
-    assert all(applied[file] >= count for file, count in rows_of(strict))

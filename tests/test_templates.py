@@ -72,6 +72,16 @@ def test_templates_are_standard_sql(live):
     assert rows_of(run_template(live, sql)) == [(2, "a\\b'{c}")]
 
 
+def test_templates_may_use_the_spellings_of_postgresql(spark, live):
+    settings = spark.conf.getAll
+    sql = """SELECT team_id::text, CAST(team_id AS int8), '{{DAY}}'::timestamp, 'public.a::text',
+                    pg_column_size(t.*), 1.5::numeric::double precision
+             FROM "public"."{{CURRENT_DIR}}" t WHERE team_id = 2"""
+    found = run_template(live, sql, CURRENT_DIR="teams", DAY="2024-03-10 02:30")
+    assert rows_of(found) == [("2", 2, datetime(2024, 3, 10, 2, 30), "public.a::text", 9, 1.5)]
+    assert spark.conf.getAll == settings
+
+
 def test_lists_names_and_times_as_parameters(live):
     result = run_template(
         live,
