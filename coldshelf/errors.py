@@ -35,3 +35,11 @@ class KeyConflictError(ColdshelfError):
     def __init__(self, table: str, conflicts: DataFrame):
         super().__init__(f"restoring into {table!r} would repeat keys")
         self.conflicts = conflicts
+
+
+class DumpError(ColdshelfError):
+    """SQL dumps cannot be loaded as they are; ``problems`` says where and why."""
+
+    def __init__(self, table: str, problems: DataFrame):
+        super().__init__(f"the dumps of {table!r} cannot be loaded")
+        self.problems = problems

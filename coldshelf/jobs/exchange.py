@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldshelf.errors import DumpError
 from coldshelf.functions.times import CLOCK_TEXT, DATE_TEXT
 from coldshelf.jobs import application as app
-from coldshelf.operators.replay import replay_scripts
+from coldshelf.operators.dump_loading import load_table
 from coldshelf.operators.scripts import load_inserts, runnable_statements
 from coldshelf.sources import exports
+from coldshelf.sources.database import TableDefinition
 from coldshelf.workspace import new_folder
 
 SCRIPTED_LOGS = "log_id bigint not null, logged_at timestamp_ntz, level string, message string"
@@ -55,10 +57,19 @@ def restore_table_from_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(is_loaded).select("file", "line_no", "row.*")
 
 
-def script_execute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all scripts against the application, and count each file's statements by outcome."""
-    target = app.live_database(spark, data_dir)
-    outcomes = replay_scripts(app.table(spark, data_dir, "script_lines"), target)
-    return outcomes.groupBy("file", "kind", "table_name", "outcome").agg(
-        F.count("*").alias("statements"), F.min("line_no").alias("first_line_no")
-    )
+def restore_table_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the old logs of the plain SQL dumps into a keyed table, and return that table.
+
+    Bad rows are left out, and listed in the table ``dump_problems``. If the dumps cannot be loaded
+    at all, the reasons are listed there and the table stays empty.
+    """
+    target, schema = app.empty_database(spark), StructType.fromDDL(SCRIPTED_LOGS)
+    no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType) for field in schema))
+    target.create("old_logs", TableDefinition(schema, ("log_id",)), no_rows.toDF(*schema.names))
+    lines = app.table(spark, data_dir, "dump_lines")
+    try:
+        problems = load_table(lines, target, "old_logs", skip_bad_rows=True)
+    except DumpError as refusal:
+        problems = refusal.problems
+    target.append("dump_problems", problems)
+    return target.read("old_logs")

@@ -1,6 +1,5 @@
 """CSV files and SQL scripts, written and read again."""
 
-import gzip
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,12 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from coldshelf.errors import DumpError
 from coldshelf.operators import scripts
-from coldshelf.operators.replay import replay_scripts, table_schema
+from coldshelf.operators.dump_loading import load_table, table_definition
 from coldshelf.session import session_settings
 from coldshelf.sources import exports
 from coldshelf.sources.files import list_files, read_lines
-from coldshelf.sources.native_dumps import read_native_dumps
 from tests import shop
 from tests.support import assert_same_rows, rows_of
 
@@ -30,31 +29,30 @@ TYPED_ROWS = [
     (None,) * 10,
 ]
 
+# A made-up dump with some deliberately bad rows.
 DUMP = """\
 SET client_encoding = 'UTF8';
-INSERT INTO pets VALUES (0, 'too early');
 DROP TABLE IF EXISTS public.pets;
-INSERT INTO pets VALUES (0, 'no table yet');
 -- the pets
 CREATE TABLE public.Pets (
-    id integer NOT NULL,
-    "Name" character varying(20) DEFAULT 'a, b',
+    id integer,
+    "Name" character varying(20),
     weight numeric(5,2),
-    CONSTRAINT pets_key PRIMARY KEY (id, "Name")
+    CONSTRAINT pets_key PRIMARY KEY (id)
 );
-insert into pets ("Name", id) values ('Rex, (the) ''1st''', 1), (NULL, 2);
-INSERT INTO pets VALUES ('three', 'bad number');
+insert into pets ("Name", id) values ('Rex, (the) ''1st''', 1), (NULL, 2), ('again', 2);
+INSERT INTO pets VALUES ('three', 'bad number', NULL);
 INSERT INTO pets (id, colour) VALUES (3, 'unknown column');
 COPY public.pets (id, "Name", weight) FROM stdin;
 4\ttab\\there;\t1.50
+COPY teams FROM stdin;
 5\t\\\\N\\\\n\t\\N
 \\.
-CREATE TABLE pets (id integer);
-UPDATE pets SET id = 9;
 DROP DATABASE shop;
-INSERT INTO teams VALUES (7, 'emptied later');
-INSERT INTO nowhere VALUES (1);
-INSERT INTO pets VALUES (6, 'unfinished'
+INSERT INTO attic.pets VALUES (6, 'of another schema', NULL);
+DROP TABLE attic.pets;
+INSERT INTO teams VALUES (7, 'new'), (1, 'known');
+-- the end
 """
 
 
@@ -136,45 +134,46 @@ def test_statements_span_blocks(spark, monkeypatch):
     ]
 
 
-def test_a_replay_ends_as_if_each_statement_had_been_tried_in_turn(spark, live, tmp_path):
-    (tmp_path / "scripts").mkdir()
-    (tmp_path / "scripts/1.sql").write_text(DUMP)
-    (tmp_path / "scripts/2.sql").write_text("TRUNCATE teams;\nINSERT INTO teams VALUES (8);\n")
-    outcomes = replay_scripts(read_lines(spark, str(tmp_path / "scripts")), live)
-
-    assert [row[1:] for row in rows_of(outcomes, "file", "line_no", "outcome")] == [
-        *[(1, "ignored"), (2, "superseded"), (3, "applied"), (4, "no_table"), (11, "applied")],
-        *[(12, "applied"), (12, "applied"), (13, "bad_value"), (14, "bad_value")],
-        *[(16, "applied"), (17, "applied"), (19, "table_exists"), (20, "unsupported")],
-        *[(21, "skipped"), (22, "superseded"), (23, "no_table"), (1, "applied"), (2, "applied")],
-    ]
+def test_a_table_is_loaded_from_a_dump_with_its_definition(spark, live, tmp_path):
+    (tmp_path / "dump.sql").write_text(DUMP)
+    lines = read_lines(spark, str(tmp_path / "dump.sql"))
+    problems = load_table(lines, live, "pets", skip_bad_rows=True)
+    bad_values = [(line_no, "bad_value") for line_no in (11, 12, 15)]
+    assert rows_of(problems, "line_no", "problem") == [(10, "repeated_key"), *bad_values]
     assert rows_of(live.read("pets"), "id", "Name", "weight") == [
         (1, "Rex, (the) '1st'", None),
         (2, None, None),
         (4, "tab\there;", Decimal("1.50")),
         (5, "\\N\\n", None),
     ]
-    assert rows_of(live.read("teams")) == [(8, None)]
-    assert_same_rows(rows_of(live.read("users")), shop.ROWS["users"])
-
-
-def test_binary_dumps_are_opened_by_their_tool_and_loaded(spark, live, tmp_path):
-    # Compressed scripts and gzip stand in for real dumps and the database's tool.
-    for id_, rows in (("1", 25_000), ("10", 1)):
-        data = "".join(f"7\t{id_}\n" for _ in range(rows))
-        script = f"COPY public.t_items (order_id, item) FROM stdin;\n{data}\\.\n"
-        (tmp_path / "old" / id_).mkdir(parents=True)
-        (tmp_path / "old" / id_ / "items.dump").write_bytes(gzip.compress(script.encode()))
-    lines = read_native_dumps(spark, str(tmp_path / "old"), ["gzip", "-dc"])
-    replay_scripts(lines, live, renames={"t_items": "items"})
-    loaded = live.read("items").where("order_id = 7").groupBy("item").count()
-    assert rows_of(loaded) == [("1", 25_000), ("10", 1)]
-    with pytest.raises(PySparkException, match="could not read"):
-        read_native_dumps(spark, str(tmp_path / "old"), ["false"]).collect()
+    assert live.key("pets") == ["id"]
+    with pytest.raises(DumpError) as refusal:
+        load_table(lines, live, "teams")
+    assert rows_of(refusal.value.problems, "line_no", "problem") == [(21, "repeated_key")]
+    shop.assert_untouched(live)
+
+
+def test_a_dump_that_cannot_be_honoured_is_refused_before_writing(spark, live):
+    endings = {
+        "ROLLBACK;": "unsupported",
+        "UPDATE t_teams SET name = '';": "unsupported",
+        "DELETE FROM t_teams WHERE team_id = 9;": "unsupported",
+        "TRUNCATE t_teams;": "unsupported",
+        "INSERT INTO t_teams (team_id) VALUES (8);": "bad_value",
+        "INSERT INTO t_teams VALUES (8, 'unfinished'": "cut_off",
+        "COPY t_teams FROM stdin;": "cut_off",
+    }
+    rows = [(x, 1, f"INSERT INTO t_teams VALUES ({n}, '');") for n, x in enumerate(endings, 10)]
+    rows += [(ending, 2, ending) for ending in endings]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string")
+    with pytest.raises(DumpError) as refusal:
+        load_table(lines, live, "teams", dumped_as="t_teams", skip_bad_rows=True)
+    assert dict(rows_of(refusal.value.problems, "file", "problem")) == endings
+    shop.assert_untouched(live)
 
 
 def test_column_types_of_a_dump(spark):
     declared = """(a int8, b interval, c int[], d timestamp(3) without time zone, e numeric,
                    f timestamp with time zone, "check" bool, CHECK (a > 0))"""
     kinds = ["bigint", "string", "string", "timestamp_ntz", "string", "timestamp", "boolean"]
-    assert [field.dataType.simpleString() for field in table_schema(declared)] == kinds
+    assert [field.dataType.simpleString() for field in table_definition(declared).schema] == kinds
