@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -10,16 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.errors import ColdshelfError, KeyConflictError, OptionError
+from coldshelf.errors import ColdshelfError, DumpError, KeyConflictError, OptionError
 from coldshelf.functions.sizes import listing_size, total
 from coldshelf.jobs.registry import all_jobs
-from coldshelf.operators import book_audit
+from coldshelf.operators import book_audit, server
 from coldshelf.operators.backup import backup, backup_table
 from coldshelf.operators.conflicts import OnConflict
+from coldshelf.operators.dump_loading import load_table
 from coldshelf.operators.erasure import erase_from_archive
 from coldshelf.operators.inspection import inspect_archive, inspect_book
 from coldshelf.operators.ownership import as_ids
-from coldshelf.operators.replay import replay_scripts
 from coldshelf.operators.restore import restore, restore_table
 from coldshelf.plans.manifest import OK
 from coldshelf.plans.selection import Selection
@@ -33,12 +34,12 @@ from coldshelf.sources.connections import open_databases
 from coldshelf.sources.database import Database, database_named
 from coldshelf.sources.files import read_book_folders, read_lines
 from coldshelf.sources.parquet import ParquetDatabase
+from coldshelf.sources.servers import list_server
 from coldshelf.sources.storage import Location
+from coldshelf.workspace import materialize
 
 Command = Callable[[SparkSession, Namespace], None]
 
-SHOWN_ROWS = 100
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the library refuses it."""
@@ -49,7 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.run(SparkSession.getActiveSession() or get_spark(), options)
     except ColdshelfError as error:
         if isinstance(error, KeyConflictError):
-            _show(error.conflicts)
+            _report(options, "conflicts", error.conflicts)
+        if isinstance(error, DumpError):
+            _report(options, "problems", error.problems)
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -61,7 +64,8 @@ def _backup(spark: SparkSession, options: Namespace) -> None:
         raise OptionError("--clean deletes the archived rows from the source; confirm with --yes")
     book, sources = load_book(spark, options.book), open_databases(spark, options.database)
     place = (options.destination, options.name)
-    _show(inspect_archive(backup(book, sources, *place, _selection(options), clean=options.clean)))
+    archive = backup(book, sources, *place, _selection(options), clean=options.clean)
+    _report(options, "dumps", inspect_archive(archive))
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
@@ -70,16 +74,16 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
         options.destination,
         options.name,
         open_databases(spark, options.database),
-        _selection(options),
+        spark.read.text(options.select_file) if options.select_file else _selection(options),
         on_conflict=options.on_conflict,
+        waves=options.waves,
         again=options.again,
     )
     for table, rows in report.rows_written.items():
         print(f"{table}: {rows} rows")
     for table, skipped in report.skipped.items():
         if not skipped.isEmpty():
-            print(f"dumps of {table} that were skipped:")
-            _show(skipped)
+            _report(options, f"skipped-{table}", skipped)
 
 
 def _inspect(spark: SparkSession, options: Namespace) -> None:
@@ -88,20 +92,27 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     if options.book:
         book = load_book(spark, options.book)
         report = inspect_book(book, databases, _selection(options)).computed()
-        _show(report.lines.orderBy(F.desc("bytes")))
-        _show(report.totals())
+        _report(options, "lines", report.lines.orderBy(F.desc("bytes")))
+        _report(options, "totals", report.totals())
         return
     named = {"database": databases} if isinstance(databases, Database) else databases
     tables = union_all(db.table_sizes().withColumn("db", F.lit(name)) for name, db in named.items())
     sizes = tables.rollup("db", "table_name").agg(total("total_bytes").alias("bytes"))
     shown = sizes.withColumn("size", listing_size(F.col("bytes"))).orderBy("db", "table_name")
-    _show(shown.fillna("(all)"))
+    _report(options, "tables", shown.fillna("(all)"))
+
+
+def _inspect_server(spark: SparkSession, options: Namespace) -> None:
+    """Find the databases and tables of a server, with their sizes."""
+    tables = materialize(list_server(spark, options.server, options.db, options.schema))
+    _report(options, "tables", server.table_sizes(tables).orderBy(*server.SCHEMA, "table_name"))
+    _report(options, "databases", server.database_sizes(tables).orderBy("database_name"))
 
 
 def _inspect_backup(spark: SparkSession, options: Namespace) -> None:
     """List the rows, files and bytes of a stored backup, and check that none are lost."""
     archive = Archive(spark, options.destination, options.name)
-    _show(inspect_archive(archive))
+    _report(options, "dumps", inspect_archive(archive))
     for dump in archive.dumps():
         archive.check(dump)
 
@@ -145,18 +156,24 @@ def _export(spark: SparkSession, options: Namespace) -> None:
         exports.write_csv(rows, options.output)
 
 
-def _replay(spark: SparkSession, options: Namespace) -> None:
-    """Load the tables and rows of plain SQL dumps."""
-    outcomes = replay_scripts(read_lines(spark, options.scripts), _database(spark, options))
-    _show(outcomes.groupBy("table_name", "kind", "outcome").count().orderBy("table_name", "kind"))
+def _load_table(spark: SparkSession, options: Namespace) -> None:
+    """Load the rows of one table from plain SQL dumps."""
+    skipped = load_table(
+        read_lines(spark, options.scripts),
+        _database(spark, options),
+        options.table,
+        dumped_as=options.dumped_as,
+        skip_bad_rows=options.skip_bad_rows,
+    )
+    _report(options, "problems", skipped)
 
 
 def _check_books(spark: SparkSession, options: Namespace) -> None:
     """List the faulty manifests and missing templates in a folder of books."""
     files = read_book_folders(spark, options.folder)
     faulty = book_audit.validate_manifests(files).where(F.col("verdict") != OK)
-    _show(faulty.select("book", "manifest_path", "verdict").orderBy("book"))
-    _show(book_audit.missing_templates(files).orderBy("book", "path"))
+    _report(options, "faulty", faulty.select("book", "manifest_path", "verdict").orderBy("book"))
+    _report(options, "missing", book_audit.missing_templates(files).orderBy("book", "path"))
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
@@ -165,7 +182,7 @@ def _job(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(result)
+        _report(options, options.job, result)
 
 
 def _parser() -> ArgumentParser:
@@ -186,6 +203,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
         own = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        own.add_argument("--reports", help="new folder for the reports, as Parquet; else printed")
         own.set_defaults(run=run)
         return own
 
@@ -196,6 +214,8 @@ def _parser() -> ArgumentParser:
 
     own = command("restore", _restore, database, stored, selection)
     own.add_argument("--on-conflict", choices=list(OnConflict), default=OnConflict.SKIP_DUMP)
+    own.add_argument("--select-file", help="text with one id per line; replaces all other options")
+    own.add_argument("--waves", type=int, default=1, help="appends per table; a stop loses one")
     own.add_argument("--again", action="store_true", help="also dumps that were restored before")
 
     own = command("inspect", _inspect, database, selection)
@@ -217,7 +237,17 @@ def _parser() -> ArgumentParser:
     own.add_argument("output", help="new folder for the files")
     own.add_argument("--insert-into", metavar="TABLE", help="write INSERT statements, not CSV")
 
-    command("replay", _replay, database, one_db).add_argument("scripts", help="file or folder")
+    own = command("load-table", _load_table, database, one_db)
+    own.add_argument("table")
+    own.add_argument("scripts", help="file or folder of plain SQL dumps")
+    own.add_argument("--dumped-as", metavar="NAME", help="the table's name in the dumps")
+    own.add_argument("--skip-bad-rows", action="store_true", help="report them and load the rest")
+
+    own = command("inspect-server", _inspect_server)
+    own.add_argument("server", help="folder of databases, or JDBC URL with {database} in it")
+    own.add_argument("--db", help="only this database")
+    own.add_argument("--schema", help="only this schema")
+
     command("check-books", _check_books).add_argument("folder")
 
     own = command("job", _job)
@@ -235,5 +265,12 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
     return database_named(open_databases(spark, options.database), options.db)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _report(options: Namespace, name: str, rows: DataFrame) -> None:
+    """Write or print all of a report. Printing holds one partition at a time."""
+    if options.reports:
+        rows.write.parquet(Location(rows.sparkSession, options.reports).named(name).uri)
+        return
+    print(f"{name}:")
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(rows.columns)
+    table.writerows(rows.toLocalIterator())

@@ -7,7 +7,7 @@ from coldshelf.cli import main
 from coldshelf.functions.documents import format_yaml
 from coldshelf.sources.connections import open_databases
 from tests import shop
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_table
 
 
 @pytest.fixture
@@ -51,7 +51,7 @@ def test_erase_lists_the_folders_to_delete(spark, live, shelf, tmp_path, capsys)
     assert main(["inspect-backup", *stored]) == 0
 
 
-def test_single_tables_exports_and_replay(live, database, shelf, tmp_path):
+def test_single_tables_exports_and_loading(live, database, shelf, tmp_path):
     one = [*database, "--db", "shop"]
     stored = ["--destination", shelf, "--name", "notes"]
     query, script = tmp_path / "query.sql", str(tmp_path / "script")
@@ -59,7 +59,7 @@ def test_single_tables_exports_and_replay(live, database, shelf, tmp_path):
     assert main(["backup-table", *one, *stored, "Notes"]) == 0
     assert main(["export", *one, str(query), script, "--insert-into", "Notes"]) == 0
     assert main(["restore-table", *one, *stored, "Notes"]) == 0
-    assert main(["replay", *one, script]) == 0
+    assert main(["load-table", *one, "Notes", script]) == 0
     assert_same_rows(rows_of(live.read("Notes")), shop.ROWS["Notes"] * 3)
     assert main(["unused-folders", *one]) == 0
 
@@ -73,6 +73,19 @@ def test_listings_and_jobs(spark, book, shop_dir, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["mode", "id", "created_at"]
 
 
+def test_a_long_report_is_given_in_full(spark, tmp_path, capsys):
+    schema = tmp_path / "server" / "shop" / "public"
+    schema.mkdir(parents=True)
+    for number in range(120):
+        write_table(schema, f"table{number}", "n int", [(number,)])
+    command = ["inspect-server", str(tmp_path / "server")]
+    assert main(command) == 0
+    assert capsys.readouterr().out.count("shop\tpublic\ttable") == 120
+    assert main([*command, "--reports", str(tmp_path / "reports")]) == 0
+    assert spark.read.parquet(str(tmp_path / "reports/tables")).count() == 120
+    assert spark.read.parquet(str(tmp_path / "reports/databases")).first().table_count == 120
+
+
 def test_a_described_jdbc_database_takes_its_name(spark, tmp_path):
     file = tmp_path / "databases.yaml"
     file.write_text("billing: {url: 'jdbc:postgresql://db.example/{database}', schema: s}")
