@@ -13,11 +13,13 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from coldshelf.llm.frames import spread, whole_text
 
@@ -34,8 +36,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Elements that end a block; that have no content; whose content is not shown as text; and that
-# surround an article.
+# Elements that end a block; that hold blocks together; that have no content; whose content is not
+# shown as text; and that surround an article.
 BLOCK_TAGS = frozenset(
     """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -43,6 +45,7 @@ BLOCK_TAGS = frozenset(
     ol p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
+CONTAINER_TAGS = frozenset("article div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSHOWN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -60,7 +63,12 @@ FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar widget
     """.split()
 )
-ARTICLE_NAME = re.compile(r"main|article|(article|entry|main|post|story)[-_]?(body|content|text)")
+ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]?(body|content|text)")
+MAIN_NAME = re.compile(r"main([-_]?content)?")
+# A heading that opens the readers' comments, in the four languages of the stop words.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|replies|(leser)?kommentare?|commentaires?|comentarios?)[\W\d]*"
+)
 # Classes such as "has-sidebar" or "tag-cookies" describe an element; they do not name it.
 DESCRIBING_CLASS = re.compile(r"(^|[-_])(has|with|without|no|is|tag|category)[-_]")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -70,7 +78,10 @@ _BLOCK = pa.struct(
         "text": pa.string(),
         "link_density": pa.float64(),
         "stop_density": pa.float64(),
+        "container": pa.int64(),
         "is_heading": pa.bool_(),
+        "is_title": pa.bool_(),
+        "in_main": pa.bool_(),
         "in_article": pa.bool_(),
         "in_form": pa.bool_(),
         "is_furniture": pa.bool_(),
@@ -101,11 +112,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Markup narrows the search. Scripts, hidden elements and whatever is named as furniture are left
     out, and if a page marks its article, so is everything else. Forms are left out too, unless a
-    form wraps the entire page.
+    form wraps the entire page, and so is the rest of an element after a heading like "Comments".
     """
     stop_words = frozenset(word.lower() for word in rules.stop_words)
 
-    @F.arrow_udf(f"array<struct<{', '.join(map(_field_ddl, _BLOCK))}>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))
     def page_blocks(markup: pa.Array) -> pa.Array:
         blocks = (_BlockParser(stop_words).blocks_of(page.as_py()) for page in markup)
         return pa.array(blocks, pa.list_(_BLOCK), size=len(markup))
@@ -115,7 +126,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     steps = (
         page_blocks(whole_text("html")),
         F.filter(work, lambda block: ~block["is_furniture"]),
-        _narrowed(work, rules),
+        _outside_forms(work, rules),
+        _only_if(work, "in_main", F.array_contains(work["in_main"], True)),
+        _only_if(work, "in_article", _has_real_article(work)),
+        _with_setting(work, rules),
         F.struct(work.alias("blocks"), _first_pass(work, rules).alias("labels")),
         _second_pass(work["blocks"], work["labels"]),
     )
@@ -125,35 +139,61 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return pages.withColumn("text", F.array_join(work, "\n\n")).drop("html")
 
 
-def _field_ddl(field: pa.Field) -> str:
-    return f"{field.name}: {'boolean' if field.type == pa.bool_() else field.type}"
+def _outside_forms(blocks: Column, rules: BlockRules) -> Column:
+    outside = F.filter(blocks, lambda block: ~block["in_form"])
+    has_prose = F.exists(blocks, lambda block: F.length(block["text"]) >= rules.long_length)
+    return F.when((F.size(outside) == 0) & has_prose, blocks).otherwise(outside)
+
 
+def _only_if(blocks: Column, zone: str, condition: Column) -> Column:
+    """Just the blocks of a zone; or, without the condition, all of them as if there were none."""
+    unmarked = F.transform(blocks, lambda block: block.withField(zone, F.lit(False)))
+    return F.when(condition, F.filter(blocks, lambda block: block[zone])).otherwise(unmarked)
 
-def _narrowed(blocks: Column, rules: BlockRules) -> Column:
-    """The article's blocks if there are any, else those outside forms, else a page-wide form's."""
-    open_text = F.filter(blocks, lambda block: ~block["in_form"])
-    article = F.filter(open_text, lambda block: block["in_article"])
-    has_prose = F.exists(blocks, lambda block: F.length(block["text"]) >= rules.long_length)
+
+def _has_real_article(blocks: Column) -> Column:
+    """Teasers are marked as articles too, but have neither the title nor a fifth of the text."""
+
+    def add(balance: Column, block: Column) -> Column:
+        return balance + F.length(block["text"]) * F.when(block["in_article"], 4).otherwise(-1)
+
+    has_title = F.exists(blocks, lambda block: block["in_article"] & block["is_title"])
+    return has_title | (F.aggregate(blocks, F.lit(0).cast("long"), add) >= 0)
+
+
+def _with_setting(blocks: Column, rules: BlockRules) -> Column:
+    """Say of each block whether it ``is_marked`` as content, or else at least ``is_near_prose``."""
+    prose = F.filter(blocks, lambda block: _is_prose(block, rules) & (block["container"] > 0))
+
+    def placed(containers: Column, block: Column) -> Column:
+        is_marked = block["in_main"] | block["in_article"]
+        is_near = is_marked | F.array_contains(containers, block["container"])
+        return block.withField("is_marked", is_marked).withField("is_near_prose", is_near)
+
+    found = F.array(F.array_distinct(prose["container"]))
+    return F.transform(found, lambda x: F.transform(blocks, lambda block: placed(x, block)))[0]
+
+
+def _is_prose(block: Column, rules: BlockRules) -> Column:
     return (
-        F.when(F.size(article) > 0, article)
-        .when((F.size(open_text) == 0) & has_prose, blocks)
-        .otherwise(open_text)
+        (F.length(block["text"]) >= rules.long_length)
+        & (block["stop_density"] >= rules.high_stop_density)
+        & (block["link_density"] <= rules.max_link_density)
     )
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
-    """One letter per block. Inside an article, only links can make a block bad."""
+    """One letter per block. In an element with prose, a lack of stop words only raises doubt."""
 
     def label(block: Column) -> Column:
         length, links, stops = F.length(block["text"]), block["link_density"], block["stop_density"]
-        is_short, is_long = length < rules.short_length, length >= rules.long_length
-        is_loose = ~block["in_article"]
+        is_loose, is_notice = ~block["is_near_prose"], block["text"].contains("©")
         return (
             F.when(links > rules.max_article_link_density, _BAD)
             .when(is_loose & (links > rules.max_link_density), _BAD)
-            .when(is_loose & ~is_long & block["text"].contains("©"), _BAD)
-            .when(is_short | block["is_heading"], _SHORT)
-            .when(is_long & (stops >= rules.high_stop_density), _GOOD)
+            .when(~block["is_marked"] & is_notice & (length < rules.long_length), _BAD)
+            .when((length < rules.short_length) | block["is_heading"], _SHORT)
+            .when(_is_prose(block, rules), _GOOD)
             .when(is_loose & (stops < rules.low_stop_density), _BAD)
             .otherwise(_NEAR_GOOD)
         )
@@ -164,13 +204,13 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 def _second_pass(blocks: Column, labels: Column) -> Column:
     """The text of each block that is good or inherits that, and null for each other block.
 
-    Near-good blocks, and short ones in an article, need one good neighbour. Other short blocks
-    need a good one on one side and a good or near-good one on the other; a heading only needs good
-    text after it. The ends of a page are bad neighbours, but those of an article are good ones,
-    and so are those of a page on which nothing was decided. If no block is good, near-good is.
+    Near-good blocks, and short ones near prose, need one good neighbour. Other short blocks need a
+    good one on one side and a good or near-good one on the other; a heading only needs good text
+    after it. The ends of a page are bad neighbours, but those of marked content are good ones, and
+    so are those of a page on which nothing was decided. If no block is good, near-good is.
     """
-    is_article = F.exists(blocks, lambda block: block["in_article"])
-    edge = F.when(is_article | ~labels.rlike(f"[{_GOOD}{_BAD}]"), _GOOD).otherwise(_BAD)
+    is_marked = F.exists(blocks, lambda block: block["is_marked"])
+    edge = F.when(is_marked | ~labels.rlike(f"[{_GOOD}{_BAD}]"), _GOOD).otherwise(_BAD)
     promoted = F.translate(labels, _NEAR_GOOD, _GOOD)
     framed = F.concat(edge, F.when(labels.contains(_GOOD), labels).otherwise(promoted), edge)
 
@@ -185,7 +225,7 @@ def _second_pass(blocks: Column, labels: Column) -> Column:
     def kept_text(x: Column) -> Column:
         before, after = x["decided_before"] == _GOOD, x["decided_after"] == _GOOD
         is_enclosed = (x["solid_before"] != _BAD) & (x["solid_after"] != _BAD)
-        inherits = (before | after) & (x["block"]["in_article"] | is_enclosed)
+        inherits = (before | after) & (x["block"]["is_near_prose"] | is_enclosed)
         return F.when(inherits | (x["block"]["is_heading"] & after), x["block"]["text"])
 
     decided, solid = nearest(_GOOD + _BAD, "decided"), nearest(_GOOD + _BAD + _NEAR_GOOD, "solid")
@@ -205,15 +245,19 @@ class _Context(NamedTuple):
     is_unshown: bool = False
     is_furniture: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    container: int = 0
+    block_tag: str = ""
+    in_main: bool = False
     in_article: bool = False
     in_header: bool = False
     in_form: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None]) -> _Context:
+    def enter(self, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
         names = _names_of(attributes) if attributes and tag not in ("html", "body") else []
         words = {word for name in names for word in re.findall("[a-z]+", name)}
-        is_article = tag in ("article", "main") or any(map(ARTICLE_NAME.fullmatch, names))
+        is_main = any(map(MAIN_NAME.fullmatch, [tag, *names]))
+        is_article = any(map(ARTICLE_NAME.fullmatch, [tag, *names]))
+        is_content = is_main or is_article
         # Whatever holds the main element is a wrapper, even if it is named after a sidebar.
         in_furniture = self.is_furniture and "main" not in (tag, attributes.get("role"))
         is_hidden = "hidden" in attributes or bool(HIDING.search(attributes.get("style") or ""))
@@ -222,10 +266,12 @@ class _Context(NamedTuple):
             is_unshown=self.is_unshown or is_hidden or tag in UNSHOWN_TAGS,
             is_furniture=in_furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
             is_link=self.is_link or (tag == "a" and "href" in attributes),
-            is_heading=bool(re.fullmatch("h[1-6]", tag)) if tag in BLOCK_TAGS else self.is_heading,
+            container=number if tag in CONTAINER_TAGS else self.container,
+            block_tag=tag if tag in BLOCK_TAGS else self.block_tag,
+            in_main=self.in_main or is_main,
             in_article=self.in_article or is_article,
-            in_header=not is_article and (self.in_header or tag == "header" or "header" in words),
-            in_form=not is_article and (self.in_form or tag == "form"),
+            in_header=not is_content and (self.in_header or tag == "header" or "header" in words),
+            in_form=not is_content and (self.in_form or tag == "form"),
         )
 
 
@@ -243,10 +289,11 @@ class _BlockParser(HTMLParser):
         self._stop_words = stop_words
         self._open, self._open_tags = [_Context()], Counter()
         self._pieces: list[tuple[str, _Context]] = []
-        self._blocks: list[tuple] = []
+        self._blocks: list[dict] = []
         self._is_after_break = False
+        self._numbers = count(1)
 
-    def blocks_of(self, markup: str) -> list[tuple]:
+    def blocks_of(self, markup: str) -> list[dict]:
         # To a browser "<![" starts a comment; to some versions of the parser it is an error.
         self.feed(markup.removeprefix("\ufeff").replace("<![", "<! ["))
         # What is left over is text, unless the page ends within a tag or a comment.
@@ -266,7 +313,7 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
             self._is_after_break = True
         elif tag not in VOID_TAGS:
-            self._open.append(self._open[-1].enter(tag, dict(attrs)))
+            self._open.append(self._open[-1].enter(tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -290,7 +337,23 @@ class _BlockParser(HTMLParser):
         _, context = max(pieces, key=lambda piece: len(piece[0].strip()))
         linked = sum(len(" ".join(part.split())) for part, within in pieces if within.is_link)
         stops = sum(word.strip(".,;:!?") in self._stop_words for word in text.lower().split())
-        is_title = context.is_heading and context.in_article
-        is_furniture = context.is_furniture or (context.in_header and not is_title)
-        zone = (context.is_heading, context.in_article, context.in_form, is_furniture)
-        self._blocks.append((text, linked / len(text), stops / len(words), *zone))
+        is_heading = bool(re.fullmatch("h[1-6]", context.block_tag))
+        heads_content = is_heading and (context.in_article or context.in_main)
+        opens_comments = is_heading and not linked and COMMENTS_HEADING.fullmatch(text.lower())
+        if opens_comments:
+            self._open = [
+                x._replace(is_furniture=True) if x.container == context.container else x
+                for x in self._open
+            ]
+        is_aside = opens_comments or (context.in_header and not heads_content)
+        self._blocks.append(
+            {
+                **context._asdict(),
+                "text": text,
+                "link_density": linked / len(text),
+                "stop_density": stops / len(words),
+                "is_heading": is_heading,
+                "is_title": context.block_tag == "h1",
+                "is_furniture": bool(context.is_furniture or is_aside),
+            }
+        )

@@ -43,6 +43,10 @@ PAGES = [
     (f"<main><header><h1>T</h1>By someone</header><p>{LONG}{LINKS}<p>End.", ["T", LONG, "End."]),
     (f"<body class=sidebar><div class=has-sidebar><p>{LONG}", [LONG]),
     (f"<div class=content-sidebar-wrap><main><p>Hm.</main><div>{LONG}</div></div>", ["Hm."]),
+    (f"<main><article><h1>T</h1><p>Hm.</article><div>{LONG}</div></main>", ["T", "Hm."]),
+    (f"<div><p>{LONG}</div>{LINKS}<article>A teaser</article>", [LONG]),
+    (f"<p>Log in<div><p>So.<p>{LONG}<p>{KEYWORDS}</div>{LINKS}", ["So.", LONG, KEYWORDS]),
+    (f"<div><p>{LONG}<h3>2 Comments</h3><div>{OTHER}</div></div><p>{LONG}", [LONG, LONG]),
     (f"<form>{LINKS}<p>{LONG}</form>", [LONG]),
     ("<form><label>Your name</label><button>Send</button></form>", []),
     # Very long and very deep pages are taken whole.
