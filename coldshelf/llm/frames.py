@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable
 from typing import Any, TypeVar
 
 from pyspark import Broadcast, cloudpickle
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.session import session_settings
-from coldshelf.workspace import materialize_measured
+from coldshelf.workspace import estimated_bytes, materialize_measured
 
 T = TypeVar("T")
 
@@ -39,11 +40,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row. Within an array function, Spark would do so per element."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work; a large one stays where it is."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size < SMALL_INPUT_BYTES else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < SMALL_INPUT_BYTES else rows
 
 
 def store(rows: DataFrame, *, lasting: bool = False) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from coldshelf.llm.frames import spread, whole_text
+from coldshelf.llm.frames import spread, whole_text, with_value
 
 # The commonest function words of English, German, French and Spanish, in that order.
 STOP_WORDS = frozenset(
@@ -170,8 +170,8 @@ def _with_setting(blocks: Column, rules: BlockRules) -> Column:
         is_near = is_marked | F.array_contains(containers, block["container"])
         return block.withField("is_marked", is_marked).withField("is_near_prose", is_near)
 
-    found = F.array(F.array_distinct(prose["container"]))
-    return F.transform(found, lambda x: F.transform(blocks, lambda block: placed(x, block)))[0]
+    found = F.array_distinct(prose["container"])
+    return with_value(found, lambda known: F.transform(blocks, lambda block: placed(known, block)))
 
 
 def _is_prose(block: Column, rules: BlockRules) -> Column:

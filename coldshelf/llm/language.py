@@ -29,7 +29,7 @@ FEATURE_BITS = 16
 # A model has at most this many centroids of 256 KiB each, which bounds its broadcast.
 MAX_CENTROIDS = 1024
 TEXTS_PER_CENTROID = 10
-CLUSTERING_ROUNDS = 8
+CLUSTERING_STEPS = 8
 # The cosine of a text with n features varies by chance, so it is allowed this much over sqrt(n).
 SHORT_TEXT_ALLOWANCE = 0.4
 
@@ -209,7 +209,7 @@ def _cluster(vectors: list[tuple], most: int) -> tuple[np.ndarray, np.ndarray]:
     k = min(most, max(1, len(vectors) // TEXTS_PER_CENTROID))
     sizes = np.array([len(features) for features, _ in vectors])
     members = sizes.argsort(kind="stable").argsort() * k // len(vectors)
-    for _ in range(CLUSTERING_ROUNDS):
+    for _ in range(CLUSTERING_STEPS):
         sums = np.zeros((k, 1 << FEATURE_BITS), np.float32)
         for cluster, (features, weights) in zip(members, vectors, strict=True):
             sums[cluster][features] += weights

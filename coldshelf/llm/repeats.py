@@ -34,7 +34,7 @@ from coldshelf.llm.arrays import (
     true_runs,
     whole_groups,
 )
-from coldshelf.llm.frames import doc_id, spread, store, store_measured
+from coldshelf.llm.frames import doc_id, spread, store, store_measured, with_value
 from coldshelf.llm.suffix_array import permuted_common_prefixes, suffix_array
 from coldshelf.relational import summarize, union_all
 from coldshelf.workspace import temporary_results
@@ -85,11 +85,13 @@ def remove_repeats(
         "kept", F.struct(doc_id(), row_key.alias("row_key"))
     )
     removed = F.coalesce("removed", F.array())
+    if whole_characters:
+        removed = with_value(data, partial(_between_characters, removed))
     return (
         docs.join(found.hint("shuffle_hash"), docs["kept"] == found["kept"], "left")
         .drop("kept")
-        .withColumn("removed", _between_characters(removed, data) if whole_characters else removed)
-        .withColumn("kept", _without(F.col("removed"), data))
+        .withColumn("removed", removed)
+        .withColumn("kept", with_value(data, partial(_without, F.col("removed"))))
     )
 
 
