@@ -145,17 +145,23 @@ class _YamlReader:
     def __init__(self, text: str, typed: bool):
         self._loader = (yaml.CSafeLoader if yaml.__with_libyaml__ else yaml.SafeLoader)(text)
         self._typed = typed
+        # The parser slows down with each open bracket. A closing one ends two levels at most.
+        self._closable_levels = 2 * (text.count("]") + text.count("}"))
 
     def document(self) -> Any:
-        documents, anchors = [], {}
+        documents, anchors, bracketed = [], {}, 0
         unfinished = [(None, documents)]
         for event in iter(self._loader.get_event, None):
             match event:
                 case yaml.CollectionStartEvent():
                     unfinished.append((event, []))
+                    bracketed += bool(event.flow_style)
+                    if bracketed > self._closable_levels:
+                        raise ValueError("a YAML list or map is not closed")
                     continue
                 case yaml.CollectionEndEvent():
                     event, items = unfinished.pop()
+                    bracketed -= bool(event.flow_style)
                     item = self._collection(event, items)
                 case yaml.ScalarEvent(tag=None | "!"):
                     tag = self._loader.resolve(yaml.ScalarNode, event.value, event.implicit)
