@@ -15,7 +15,6 @@ adds files, and nothing that it wrote can be seen until its manifest exists.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -35,7 +34,6 @@ from coldshelf.plans.selection import Selection
 from coldshelf.relational import distinct_keys, first_per_key, summarize
 from coldshelf.sources.commits import Segment
 from coldshelf.sources.database import TABLE_NAME, TableDefinition
-from coldshelf.sources.files import find_files
 from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import Change, StoredTable
 
@@ -123,11 +121,14 @@ class Archive:
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> Archive:
-        """Open the first backup whose manifest lies anywhere below ``folder``."""
-        paths = find_files(spark, folder, MANIFEST_FILE) if Location(spark, folder).exists() else []
-        for path in paths:
-            if found := re.fullmatch(r"(.*)/([^/]+)/runs/[0-9]+/[^/]+", path):
-                return cls(spark, found[1], unquote(found[2]))
+        """Open the first backup at or below ``folder``, without listing the files of any."""
+        waiting = [Location(spark, folder)]
+        while waiting:
+            place = waiting.pop()
+            if any((run / MANIFEST_FILE).exists() for run in (place / "runs").folders()):
+                destination, name = place.qualified().rsplit("/", 1)
+                return cls(spark, destination, unquote(name))
+            waiting += reversed(place.folders())
         raise ArchiveError(f"there is no finished backup below {folder}")
 
     def manifest(self) -> dict[str, Any]:

@@ -2,54 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from coldshelf.functions.paths import top_folder
-from coldshelf.sources.storage import Location
+from coldshelf.functions.paths import file_name, top_folder
+from coldshelf.relational import union_all
+from coldshelf.sources.storage import Location, task_file_system
+from coldshelf.workspace import materialize_measured
+
+_ENTRY = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files at any depth as ``object_key``, ``size_bytes`` and ``modified_at`` (UTC).
 
-    Keys are relative to the folder. No file is opened. As everywhere in Spark, names that start
-    with '_' or '.' are hidden, and an empty file has no time. For a bucket with many millions of
-    objects, give the operators the bucket's inventory report instead.
+    Keys are relative to the folder. Tasks list the folders of one level at a time, through
+    `task_file_system`, so the whole listing is never in one place. No file is opened.
     """
-    modified_at = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    return _all_files(spark, folder).select(
-        _relative(F.col("path"), Location(spark, folder)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        modified_at.alias("modified_at"),
-    )
-
-
-def find_files(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The full paths of the files with this name at any depth, in order."""
-    return sorted(map(unquote, _files(spark, [folder], pathGlobFilter=name).inputFiles()))
+    uri = Location(spark, folder).qualified()
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = task_file_system(uri)
+        for prefix in (key for batch in batches for key in batch[0].to_pylist()):
+            found = file_system.get_file_info(FileSelector(f"{root}/{prefix}"))
+            keys = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in found]
+            times = [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found]
+            yield pa.record_batch([keys, [entry.size for entry in found], times], schema=_ENTRY)
+
+    is_folder, levels = F.col("object_key").endswith("/"), []
+    folders, tasks = spark.sql("SELECT '' AS object_key"), 1
+    while tasks:
+        entries = folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_ENTRY))
+        entries, seen = materialize_measured(entries, folders=F.count_if(is_folder))
+        levels.append(entries.where(~is_folder))
+        folders = entries.where(is_folder)
+        tasks = min(seen["folders"], spark.sparkContext.defaultParallelism)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified_at = F.timestamp_add("MICROSECOND", "micros", epoch).alias("modified_at")
+    return union_all(levels).select("object_key", "size_bytes", modified_at)
+
+
+def find_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Those rows of `list_files` whose file has this name."""
+    return list_files(spark, folder).where(file_name(F.col("object_key")) == name)
 
 
 def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row with ``size_bytes`` for each visible file at or below the given paths."""
-    return _files(spark, paths).select(F.col("length").alias("size_bytes"))
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("length").alias("size_bytes"))
 
 
 def read_book_folders(spark: SparkSession, shelf: str) -> DataFrame:
     """Read a folder that holds one folder per book as ``book``, ``path`` and ``content``."""
-    key = _relative(F.col("path"), Location(spark, shelf))
+    uri, key = Location(spark, shelf).qualified(), F.col("object_key")
+
+    @F.arrow_udf("binary")
+    def contents(keys: pa.Array) -> pa.Array:
+        file_system, root = task_file_system(uri)
+
+        def read(key: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{key}") as file:
+                return file.read()
+
+        return pa.array(map(read, keys.to_pylist()), pa.binary())
+
     return (
-        _all_files(spark, shelf)
+        list_files(spark, shelf)
         .where(key.contains("/"))
         .select(
             top_folder(key).alias("book"),
             F.substr(key, F.instr(key, "/") + 1).alias("path"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+            F.make_valid_utf8(contents(key).cast("string")).alias("content"),
         )
     )
 
@@ -84,23 +113,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
-    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True, **options)
-
-
-def _all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark lists empty files but does not scan them, so they are added from its listing."""
-    scanned = _files(spark, [folder])
-    listed = pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())})
-    return (
-        spark.createDataFrame(listed)
-        .select(decoded_path(F.col("uri")).alias("path"))
-        .join(scanned, "path", "left")
-        .fillna({"length": 0})
-        .withColumn("content", F.coalesce("content", F.lit(b"")))
-    )
-
-
 def decoded_path(uri: Column) -> Column:
     """Spell a file's URI as its plain path is spelled."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

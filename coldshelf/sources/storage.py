@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 from coldshelf.errors import OptionError
@@ -24,6 +25,15 @@ def check_destination(uri: str) -> None:
         raise OptionError(f"{parts.netloc!r} is not a valid bucket name")
 
 
+def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's access to what `Location.qualified` names, for tasks, which cannot use Hadoop's."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(use_mmap=True), path
+    scheme = "s3" if scheme in BUCKET_SCHEMES else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed by a Hadoop URI."""
@@ -67,6 +77,12 @@ class Location:
         found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(unquote(name) for name in found if name[0] not in "._")
 
+    def folders(self) -> list[Location]:
+        """The folders directly within this one, in order; none if it is absent."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [self / name for name in names]
+
     def walk(self) -> Iterator[str]:
         """Yield the relative path of each file at any depth. Meant for small folders."""
         root = self.qualified().rstrip("/") + "/"

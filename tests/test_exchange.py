@@ -15,7 +15,7 @@ from coldshelf.operators import scripts
 from coldshelf.operators.dump_loading import load_table, table_definition
 from coldshelf.session import session_settings
 from coldshelf.sources import exports
-from coldshelf.sources.files import list_files, read_lines
+from coldshelf.sources.files import find_files, list_files, read_lines
 from tests import shop
 from tests.support import assert_same_rows, rows_of
 
@@ -117,9 +117,12 @@ def test_a_listing_includes_empty_files(spark, tmp_path):
     (tmp_path / "5% é").mkdir()
     (tmp_path / "5% é" / "empty.dump").touch()
     (tmp_path / "a+b.dump").write_text("abc")
-    os.utime(tmp_path / "a+b.dump", (60, 60))
-    listed = [("5% é/empty.dump", 0, None), ("a+b.dump", 3, datetime(1970, 1, 1, 0, 1))]
+    minute = datetime(1970, 1, 1, 0, 1)
+    listed = [("5% é/empty.dump", 0, minute), ("a+b.dump", 3, minute)]
+    for key, _, _ in listed:
+        os.utime(tmp_path / key, (60, 60))
     assert rows_of(list_files(spark, str(tmp_path))) == listed
+    assert rows_of(find_files(spark, str(tmp_path), "empty.dump")) == listed[:1]
 
 
 def test_statements_span_blocks(spark, monkeypatch):
