@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import BookError, OptionError
 from coldshelf.functions.columns import column, quote_name
+from coldshelf.functions.sql_text import standard_name, text_literal, without_comments
 from coldshelf.plans.book import Chapter
 from coldshelf.plans.selection import Selection
-from coldshelf.plans.templates import Fragment, placeholders, run_template
+from coldshelf.plans.templates import PLACEHOLDER, Fragment, placeholders, run_template
 from coldshelf.sources.archive import CATALOG_COLUMNS
 from coldshelf.sources.database import Database
 
@@ -44,7 +45,7 @@ def run_index(source: Database, chapter: Chapter, selection: Selection) -> DataF
 
     A template may place the dates and custom options itself, through {{IS_WHERE_DATE}},
     {{START_DATE}}, {{END_DATE}} and {{CUSTOM_WHERE}}. What it does not place is applied to its
-    result.
+    result. An index that Spark does not understand is sent to the database, if that runs SQL.
     """
     selection = selection.at()
     options = selection.as_options()
@@ -58,7 +59,9 @@ def run_index(source: Database, chapter: Chapter, selection: Selection) -> DataF
             CUSTOM_WHERE=_custom_where(selection.custom),
         )
     except AnalysisException as error:
-        raise BookError(f"the index of {chapter.name!r} fails: {error.getMessage()}") from error
+        rows = source.read_query(_in_own_dialect(chapter.index, selection))
+        if rows is None:
+            raise BookError(f"the index of {chapter.name!r} fails: {error.getMessage()}") from error
     placed = placeholders(chapter.index)
     if placed & {"START_DATE", "END_DATE"}:
         selection = replace(selection, start=None, end=None)
@@ -86,6 +89,24 @@ def catalog_entries(
     return distinct_ids(index).withColumns({"prefix": prefix, **constants})
 
 
+def _in_own_dialect(template: str, selection: Selection) -> str:
+    """Fill in an index as text, since Spark's JDBC reader binds no values. They are all quoted."""
+    if any("\\" in key + value for key, value in selection.custom.items()):
+        raise OptionError("engines disagree on what a backslash in a custom option means")
+    options = selection.as_options()
+    tests = [f"{standard_name(key)} = {text_literal(x)}" for key, x in selection.custom.items()]
+    texts = {
+        "IS_WHERE_DATE": "" if selection.start else "--",
+        "START_DATE": options["start"],
+        "END_DATE": options["end"],
+    }
+    custom = f"WHERE {' AND '.join(tests)}" if tests else ""
+    sql = PLACEHOLDER.sub(lambda found: texts.get(found[1], found[0]) or "", template)
+    # Comments go first, so that no line break in a value can end one.
+    sql = without_comments(sql).strip().removesuffix(";")
+    return PLACEHOLDER.sub(lambda found: custom if found[1] == "CUSTOM_WHERE" else found[0], sql)
+
+
 def _custom_where(custom: Mapping[str, str]) -> Fragment:
     values = {f"VALUE_{place}": value for place, value in enumerate(custom.values())}
     tests = [

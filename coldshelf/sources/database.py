@@ -184,6 +184,10 @@ class Database(ABC):
         """At least the rows that pass one of the matches. A database with indexes may read less."""
         return self.read(table)
 
+    def read_query(self, sql: str) -> DataFrame | None:
+        """The result of a SELECT in the database's own dialect; None if it cannot run that."""
+        return None
+
     def has_table(self, table: str) -> bool:
         return table in self.table_names()
 
