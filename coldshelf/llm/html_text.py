@@ -294,8 +294,9 @@ class _BlockParser(HTMLParser):
         self._numbers = count(1)
 
     def blocks_of(self, markup: str) -> list[dict]:
-        # To a browser "<![" starts a comment; to some versions of the parser it is an error.
-        self.feed(markup.removeprefix("\ufeff").replace("<![", "<! ["))
+        # The parser would fail on "<![", a comment to browsers, and on absurdly long references.
+        markup = re.sub(r"&#[0-9]{99,};?", "\ufffd", markup.replace("<![", "<! ["))
+        self.feed(markup.removeprefix("\ufeff"))
         # What is left over is text, unless the page ends within a tag or a comment.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()

@@ -17,11 +17,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ from coldshelf.llm.arrays import SLICE_BYTES, binary_array, offsets_of, slice_bo
 from coldshelf.llm.frames import store, texts_of
 from coldshelf.llm.tokens import ID_TYPE, TextEncoder, shared_encoder
 from coldshelf.relational import running_total
-from coldshelf.sources.storage import Location
+from coldshelf.sources.storage import Location, task_file_system
 from coldshelf.workspace import temporary_results
 
 MANIFEST = "manifest"
@@ -201,7 +199,7 @@ def _documents_of(rows: pa.Table, first_token: int) -> Iterator[pa.RecordBatch]:
 
 def _write_stream(uri: str, file: str, rows: pa.RecordBatch, rows_per_batch: int) -> list[int]:
     """Write one file, and return the byte at which each of its batches starts."""
-    file_system, folder = _file_system(uri)
+    file_system, folder = task_file_system(uri)
     file_system.create_dir(folder)
     offsets = [rows.schema.serialize().size]
     with file_system.open_output_stream(f"{folder}/{file}") as sink:
@@ -213,14 +211,5 @@ def _write_stream(uri: str, file: str, rows: pa.RecordBatch, rows_per_batch: int
 
 
 def _open(uri: str, file: str) -> pa.NativeFile:
-    file_system, folder = _file_system(uri)
+    file_system, folder = task_file_system(uri)
     return file_system.open_input_file(f"{folder}/{file}")
-
-
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's own access to a folder, from the URI that Hadoop gives it."""
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(use_mmap=True), path
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")

@@ -29,6 +29,7 @@ PAGES = [
     ("<p>un<b>bro</b>ken<br>line<br> <br>new block<!-- note -->", ["unbroken line", "new block"]),
     ("<p>a<script>var p = '</p>';</script> b<style>p {}</style><svg><text>x</text></svg>", ["a b"]),
     ("<p>open <![if x]><![broken <i>and</i></b></div> 1 < 2 <a href='x", ["open and", "1 < 2"]),
+    ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
     # Short blocks follow their nearest decided neighbours.
     (f"{LINKS}<p>{LONG}<p>Yes.<p>No.<p>{OTHER}{LINKS}", [LONG, "Yes.", "No.", OTHER]),
     (f"{LINKS}<p>Log in{LINKS}<p>{LONG}<p>Back to top{LINKS}", [LONG]),
