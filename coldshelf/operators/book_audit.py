@@ -92,8 +92,8 @@ def missing_templates(files: DataFrame) -> DataFrame:
     index = F.when(~F.col("is_inline"), F.concat_ws("/", chapter_folder, F.lit(m.INDEX_FILE)))
     steps = F.filter(F.concat("steps", "hooks"), lambda step: ~step["is_inline"])
     paths = F.array_append(F.flatten(F.transform(steps, templates_of)), index)
-    needed = sound_chapters(files).select("book", F.explode(paths).alias("path")).dropna().distinct()
-    return needed.join(files, ["book", "path"], "left_anti")
+    needed = sound_chapters(files).select("book", F.explode(paths).alias("path"))
+    return needed.dropna().distinct().join(files, ["book", "path"], "left_anti")
 
 
 def runnable_files(files: DataFrame) -> DataFrame:

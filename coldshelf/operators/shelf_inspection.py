@@ -6,7 +6,6 @@ once, and joins carry its figures back to the books.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
