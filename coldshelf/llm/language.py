@@ -71,33 +71,18 @@ def fit_language_model(
     if min(texts_per_language, centroids_per_language) < 1:
         raise OptionError("a language needs at least one text and one centroid")
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = NgramCounter()
-        for batch in small_batches(batches, "text"):
-            counted = (counter.count(text) for text in batch["text"].to_pylist())
-            ngrams = pa.array([np.array(pair, np.int32).tobytes() for pair in counted])
-            yield batch.drop_columns("text").append_column("ngrams", ngrams)
-
-    def count_texts(texts: pa.Table) -> pa.Table:
-        features = np.concatenate([features for features, _ in _unpack(texts)])
-        share_of_texts = np.bincount(features, minlength=1 << FEATURE_BITS) / len(texts)
-        return pa.table({"n": [len(texts)], "share": [share_of_texts.astype(np.float32).tobytes()]})
-
-    def cluster(texts: pa.Table) -> pa.Table:
-        vectors = [(at, _unit_vector(at, n, idf)) for at, n in _unpack(texts.sort_by("draw"))]
-        centroids, typical = _cluster(vectors, centroids_per_language)
-        entry = {"lang": texts["lang"][0].as_py(), "typical": typical.tolist()}
-        return pa.Table.from_pylist([entry | {"centroid": row.tobytes()} for row in centroids])
-
     with temporary_results(labelled.sparkSession):
         sample = _sample(labelled, texts_per_language, MAX_CENTROIDS // centroids_per_language)
-        counted = sample.mapInArrow(count_ngrams, "lang string, draw long, ngrams binary")
+        counted = sample.mapInArrow(_count_ngrams, "lang string, draw long, ngrams binary")
         by_language = store(counted.where(F.length("ngrams") > 0)).groupBy("lang")
         idf = _inverse_frequencies(
-            sorted(by_language.applyInArrow(count_texts, "n long, share binary").collect())
+            sorted(by_language.applyInArrow(_count_texts, "n long, share binary").collect())
+        )
+        clusters = by_language.applyInArrow(
+            lambda texts: _centroid_rows(texts, idf, centroids_per_language),
+            "lang string, typical array<double>, centroid binary",
         )
-        schema = "lang string, typical array<double>, centroid binary"
-        found = sorted(by_language.applyInArrow(cluster, schema).collect())
+        found = sorted(clusters.collect())
     centroids = np.array([np.frombuffer(row.centroid, np.float32) for row in found])
     typical = np.array([row.typical for row in found])
     return LanguageModel(idf, centroids.T.copy(), [row.lang for row in found], typical)
@@ -187,6 +172,28 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     return sampled.drop("cutoff").distinct()
 
 
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counter = NgramCounter()
+    for batch in small_batches(batches, "text"):
+        counted = (counter.count(text) for text in batch["text"].to_pylist())
+        ngrams = pa.array([np.array(pair, np.int32).tobytes() for pair in counted])
+        yield batch.drop_columns("text").append_column("ngrams", ngrams)
+
+
+def _count_texts(texts: pa.Table) -> pa.Table:
+    """How many texts one language has, and the share of them that has each feature."""
+    features = np.concatenate([features for features, _ in _unpack(texts)])
+    share_of_texts = np.bincount(features, minlength=1 << FEATURE_BITS) / len(texts)
+    return pa.table({"n": [len(texts)], "share": [share_of_texts.astype(np.float32).tobytes()]})
+
+
+def _centroid_rows(texts: pa.Table, idf: np.ndarray, most: int) -> pa.Table:
+    vectors = [(at, _unit_vector(at, n, idf)) for at, n in _unpack(texts.sort_by("draw"))]
+    centroids, typical = _cluster(vectors, most)
+    entry = {"lang": texts["lang"][0].as_py(), "typical": typical.tolist()}
+    return pa.Table.from_pylist([entry | {"centroid": row.tobytes()} for row in centroids])
+
+
 def _unpack(texts: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for x in texts["ngrams"]]
 
