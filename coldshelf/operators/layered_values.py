@@ -45,14 +45,14 @@ def interpolate_layers(entries: DataFrame) -> DataFrame:
     fill = document_function(_fill_both, "struct<resolved: string, resolved_no_backtrack: string>")
     return (
         keys.where(raw_value.rlike(PLACEHOLDER))
-        .join(needed.groupBy("node").agg(others), "node")
+        .join(needed.groupBy("node").agg(others), "node", "left")
         .withColumn("filled", fill("node.key", "layers", "others"))
         .select("node.*", raw_value.alias("raw_value"), "filled.*")
     )
 
 
-def _fill_both(key: str, own: list[dict], others: list[dict]) -> tuple[str | None, str | None]:
-    layers = defaultdict(list, {other["key"]: other["layers"] for other in others})
+def _fill_both(key: str, own: list[dict], others: list[dict] | None) -> tuple:
+    layers = defaultdict(list, {other["key"]: other["layers"] for other in others or ()})
     return _fill(key, own[0], layers, True), _fill(key, own[0], layers, False)
 
 
