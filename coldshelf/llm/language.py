@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import run_bounds, small_batches
-from coldshelf.llm.frames import share, spread, store, whole_text
-from coldshelf.session import session_settings
+from coldshelf.llm.frames import share, spread, store, store_measured, whole_text
 from coldshelf.workspace import temporary_results
 
 UNDETERMINED = "und"
@@ -154,22 +153,21 @@ class NgramCounter:
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Find each language's highest sampled hash first, so that only sampled texts are shuffled."""
-    spark = labelled.sparkSession
+    """Estimate how many texts each language has, so that few more than the sample are shuffled."""
     texts = (
         labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("text").alias("draw"), "text")
+        .select("lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), "text")
     )
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = texts.drop("text").distinct().withColumn("rank", rank).where(F.col("rank") <= size)
-    # With this setting each task sends on only its own lowest hashes.
-    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
-        cutoffs = store(lowest.groupBy("lang").agg(F.max("draw").alias("cutoff")))
-    if cutoffs.count() > max_languages:
+    estimates, seen = store_measured(
+        texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    )
+    if seen["count"] > max_languages:
         raise OptionError(f"a model holds at most {max_languages} languages of so many centroids")
-    sampled = texts.join(F.broadcast(cutoffs), "lang").where(F.col("draw") <= F.col("cutoff"))
-    return sampled.drop("cutoff").distinct()
+    is_low = F.col("draw") / 2.0**63 * F.col("texts") <= 1.5 * size + 30
+    lowest = texts.join(F.broadcast(estimates), "lang").where(is_low).drop("texts").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return lowest.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
