@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import (
-    binary_array,
     expand_ranges,
     flat_bytes,
-    offsets_of,
     run_bounds,
     scramble,
     small_batches,
@@ -141,7 +139,7 @@ def _deal_to_shards(spans: DataFrame, min_length: int, anchor_bytes: int, copies
     )
     routed = spans.join(routes.hint("shuffle_hash"), "span")
     cut = partial(_cut_spans, min_length=min_length)
-    return routed.mapInArrow(cut, f"{_SPAN}, shard long").distinct()
+    return routed.mapInArrow(cut, f"{_SPAN}, shard long")
 
 
 def _find_anchors(
@@ -195,7 +193,8 @@ def _combine_hashes(left: np.ndarray, right: np.ndarray, covered: int) -> np.nda
 
 def _cut_spans(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """Cut out the bytes of each stretch of consecutive windows that go to one shard."""
-    for batch in small_batches(batches, "data", INDEX_BYTES):
+    once_each = (x.take(np.unique(x["span"].to_numpy(), return_index=True)[1]) for x in batches)
+    for batch in small_batches(once_each, "data", INDEX_BYTES):
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["routes"]))
         first, windows, shard = (x.to_numpy() for x in batch["routes"].flatten().flatten())
         is_apart = (np.diff(row) != 0) | (np.diff(first) != windows[:-1]) | (np.diff(shard) != 0)
@@ -210,6 +209,8 @@ def _judge_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
     in_corpus_order = [(name, "ascending") for name in ("doc_id", "row_key", "start")]
     for shards in whole_groups(batches, "shard", "data", INDEX_BYTES):
         (spans,) = shards.sort_by(in_corpus_order).combine_chunks().to_batches()
+        spans, copies = _split_off_copies(spans)
+        yield copies
         data, offsets = flat_bytes(spans["data"])
         sizes = np.diff(offsets)
         is_window = np.repeat(offsets[1:] - min_length, sizes) >= np.arange(len(data))
@@ -222,6 +223,16 @@ def _judge_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
             yield _parts_of(spans, row, first, lengths, with_data=flags is is_undecided)
 
 
+def _split_off_copies(spans: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Only the first of equal spans is indexed. Those from other places repeat it in full."""
+    first = pc.index_in(spans["data"], spans["data"]).to_numpy()
+    places = np.column_stack([spans["row_key"], spans["start"]])
+    later = np.flatnonzero((places != places[first]).any(axis=1))
+    lengths = pc.binary_length(spans["data"]).to_numpy()[later]
+    copies = _parts_of(spans, later, np.zeros_like(later), lengths, with_data=False)
+    return spans.filter(first == np.arange(len(spans))), copies
+
+
 def _parts_of(
     spans: pa.RecordBatch, row: np.ndarray, first: np.ndarray, lengths: np.ndarray, with_data: bool
 ) -> pa.RecordBatch:
