@@ -67,16 +67,17 @@ def list_server(
 
 
 def _in_folder(root: Location, only: str | None) -> Iterator[_Found]:
-    for name in _folders_in(root):
+    for name, folder in _visible_folders(root).items():
         if only in (None, name):
-            is_template = (root / name / TEMPLATE_MARK).exists()
-            schemas = [] if is_template else _folders_in(root / name)
-            opened = {x: ParquetDatabase(root.spark, (root / name / x).uri) for x in schemas}
+            is_template = (folder / TEMPLATE_MARK).exists()
+            schemas = {} if is_template else _visible_folders(folder)
+            opened = {schema: ParquetDatabase(root.spark, x.uri) for schema, x in schemas.items()}
             yield _Found(name, is_template, opened)
 
 
-def _folders_in(folder: Location) -> list[str]:
-    return [name for name in folder.names() if not (folder / name).is_file()]
+def _visible_folders(parent: Location) -> dict[str, Location]:
+    named = {folder.uri.rsplit("/", 1)[1]: folder for folder in parent.folders()}
+    return {name: folder for name, folder in named.items() if name[0] not in "._"}
 
 
 def _over_jdbc(
