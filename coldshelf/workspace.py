@@ -21,6 +21,7 @@ from coldshelf.sources.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 UNKNOWN_BYTES = 1 << 60
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _temporary_folder: ContextVar[Location | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -62,7 +63,7 @@ def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """
     temporary = None if lasting else _temporary_folder.get()
     folder = temporary / uuid.uuid4().hex if temporary else new_folder(rows.sparkSession, "work")
-    rows.write.parquet(folder.uri)
+    rows.write.options(**_NO_SUCCESS_FILE).parquet(folder.uri)
     if not temporary:
         folder.remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 from coldshelf import ParquetDatabase, get_spark
 from tests import odd_application, shop
 
+JAVA_OPTIONS = [
+    # On such small tables, optimising the machine code takes longer than running it.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file and folder that it makes.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,8 +31,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # On such small tables, optimising the machine code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        # Spark describes every plan for its listeners, at each adaptive step.
+        "spark.sql.ui.explainMode": "simple",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
