@@ -9,6 +9,7 @@ digest with its length, and likeness is the share of bytes whose chunks another
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from coldshelf.errors import OptionError
-from coldshelf.llm.arrays import flat_bytes, map_slices, run_bounds, scramble
+from coldshelf.llm.arrays import flat_bytes, run_bounds, scramble, small_batches
 from coldshelf.llm.frames import whole_text
 
 # A chunk is one 64-bit word: its digest above, and its length in these lowest bits.
@@ -27,6 +29,7 @@ LENGTH_BITS = 12
 # How many zero bits more a cut needs before the usual size, and how many fewer after it.
 NORMALIZATION = 2
 
+_STEP_BYTES = 1 << 20
 _HASH_BITS = 16
 _LENGTH_MASK = np.uint64((1 << LENGTH_BITS) - 1)
 _GEAR = scramble(np.arange(256)).astype(np.uint16)
@@ -46,26 +49,32 @@ class ChunkSizes:
 
 
 def with_fingerprints(
-    docs: DataFrame, sizes: ChunkSizes = ChunkSizes(), /, **texts: Column | str
+    docs: DataFrame, sizes: ChunkSizes = ChunkSizes(), /, **others: Column | str
 ) -> DataFrame:
-    """Add one fingerprint per keyword from that text column; by default ``fingerprint="text"``.
+    """Add the ``fingerprint`` of each ``text``, and compare it with other texts of the same row.
 
-    A fingerprint is the Base64 of the sorted chunks of the whole text, so equal texts have equal
-    fingerprints, and that of a null or empty text is the empty string. There is no shuffle: every
-    row stays, and so does every column but those with the new names, which are replaced.
+    Each keyword ``x`` names such a text, and adds ``x_fingerprint`` and the `containment` in it as
+    ``near_x``. A fingerprint is the Base64 of the sorted chunks of the whole text, so equal texts
+    have equal fingerprints, and that of a null or empty text is the empty string. There is no
+    shuffle: every row stays, and so does every column but those with the new names.
     """
-    texts = texts or {"fingerprint": "text"}
+    fields = {"fingerprint": pa.string()} | {f"{name}_fingerprint": pa.string() for name in others}
+    result = pa.struct(fields | {f"near_{name}": pa.float64() for name in others})
 
-    @F.arrow_udf("array<string>")
-    def fingerprint_texts(*columns: pa.Array) -> pa.Array:
-        distinct = pa.concat_arrays(columns).dictionary_encode()
-        found = map_slices(lambda x: _fingerprints(x, sizes), distinct.dictionary, pa.string())
-        by_row = distinct.indices.to_numpy().reshape(len(columns), -1).T.ravel()
-        rows = np.arange(0, len(by_row) + 1, len(columns), dtype=np.int32)
-        return pa.ListArray.from_arrays(rows, found.take(by_row))
+    @F.arrow_udf(from_arrow_type(result))
+    def fingerprint_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in small_batches(map(pa.RecordBatch.from_struct_array, batches), "0", _STEP_BYTES):
+            distinct = pa.concat_arrays(rows.columns).dictionary_encode()
+            found = _chunk_sets(distinct.dictionary, sizes)
+            own, *rest = places = distinct.indices.to_numpy().reshape(rows.num_columns, -1)
+            written = pa.array(map(base64.b64encode, found), pa.string())
+            pairs = (zip(own, other, strict=True) for other in rest)
+            shares = ([_contained_share(found[a], found[b]) for a, b in each] for each in pairs)
+            yield pa.StructArray.from_arrays([*map(written.take, places), *shares], type=result)
 
-    found = fingerprint_texts(*map(whole_text, texts.values()))
-    return docs.withColumns({name: found[place] for place, name in enumerate(texts)})
+    texts = (whole_text(text).alias(str(n)) for n, text in enumerate(["text", *others.values()]))
+    found = fingerprint_texts(F.struct(*texts))
+    return docs.withColumns({name: found[name] for name in result.names})
 
 
 def containment(fingerprint: Column | str, other: Column | str) -> Column:
@@ -119,14 +128,14 @@ def _gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _fingerprints(texts: pa.Array, sizes: ChunkSizes) -> pa.Array:
+def _chunk_sets(texts: pa.Array, sizes: ChunkSizes) -> list[np.ndarray]:
     data, found = flat_bytes(texts)[0].tobytes(), []
     for bounds in chunk_bounds(texts, sizes):
         digests = [xxh3_64_intdigest(data[start:end]) for start, end in pairwise(bounds)]
         chunks = np.array(digests, "<u8") << LENGTH_BITS | np.diff(np.array(bounds, "<u8"))
         chunks.sort()
-        found.append(base64.b64encode(chunks[run_bounds(chunks)[:-1]]))
-    return pa.array(found, pa.string())
+        found.append(chunks[run_bounds(chunks)[:-1]])
+    return found
 
 
 def _chunks_of(fingerprint: pa.StringScalar) -> np.ndarray:

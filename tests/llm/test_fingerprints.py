@@ -58,10 +58,12 @@ def test_containment_resists_shifts_and_weighs_by_length(spark):
         (None, "", 1, 1),
     ]
     rows = [(n, *case[:2]) for n, case in enumerate(cases)]
-    pairs = frame(spark, rows, "n int, a string, b string")
-    found = rows_of(with_fingerprints(pairs, a="a", b="b"), "n", containment("a", "b"))
-    for (_, share), (one, other, low, high) in zip(found, cases, strict=True):
-        assert low <= share <= high and share == pytest.approx(plain_containment(one, other))
+    pairs = frame(spark, rows, "n int, text string, b string")
+    from_stored = containment("fingerprint", "b_fingerprint")
+    found = rows_of(with_fingerprints(pairs, b="b"), "n", "near_b", from_stored)
+    for (_, share, again), (one, other, low, high) in zip(found, cases, strict=True):
+        assert low <= share <= high
+        assert share == again == pytest.approx(plain_containment(one, other))
 
 
 def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(spark):
