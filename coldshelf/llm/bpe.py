@@ -37,7 +37,7 @@ _MERGED_AWAY = -1
 class BpeCodec:
     """Column functions that encode and decode as the ``tokenizers`` library does.
 
-    ``path`` is the JSON file of a byte-level BPE tokenizer without a normalizer. Both functions
+    ``path`` is the JSON file of a byte-level BPE tokenizer without a normalizer. The functions
     work row by row without a shuffle, so repeated rows give repeated results, other columns play
     no part, and texts of any length are taken whole.
     """
@@ -71,6 +71,18 @@ class BpeCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` from `encode` and the ``text`` from `decode`, in one pass."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("ids binary, text string")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = map_slices(vocabulary.value.encode, texts, pa.binary())
+            decoded = map_slices(vocabulary.value.decode, ids, pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        return bpe_round_trip(whole_text(text))
+
 
 class Vocabulary:
     """The tokens and merges of one tokenizer, and the byte pairs that occur inside its tokens."""
