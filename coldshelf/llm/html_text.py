@@ -8,20 +8,16 @@ the markup into measured blocks; both passes are column expressions and need no
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import count
-from typing import NamedTuple
+from functools import partial
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from coldshelf.llm.frames import spread, whole_text, with_value
+from coldshelf.llm.frames import spread, with_value
+from coldshelf.llm.html_blocks import FORM, NO_FURNITURE, page_blocks
 
 # The commonest function words of English, German, French and Spanish, in that order.
 STOP_WORDS = frozenset(
@@ -36,58 +32,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Elements that end a block; that hold blocks together; that have no content; whose content is not
-# shown as text; and that surround an article.
-BLOCK_TAGS = frozenset(
-    """
-    address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
-    ol p pre section summary table tbody td tfoot th thead tr ul
-    """.split()
-)
-CONTAINER_TAGS = frozenset("article div main section td".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSHOWN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# The marks that end a sentence in Latin, East Asian, Arabic and Indic scripts.
+SENTENCE_END = r"[.!?…。！？؟।]\P{Alnum}*$"
+# The usual wording of copyright and cookie notices.
+NOTICE = "(?i)©|all rights reserved|(we use|site uses) cookies"
 
-# Words of a class, id or role that mark page furniture, and those that mark the article.
-FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget
-    """.split()
-)
-ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]?(body|content|text)")
-MAIN_NAME = re.compile(r"main([-_]?content)?")
-# A heading that opens the readers' comments, in the four languages of the stop words.
-COMMENTS_HEADING = re.compile(
-    r"[\W\d]*((reader )?comments?|replies|(leser)?kommentare?|commentaires?|comentarios?)[\W\d]*"
-)
-# Classes such as "has-sidebar" or "tag-cookies" describe an element; they do not name it.
-DESCRIBING_CLASS = re.compile(r"(^|[-_])(has|with|without|no|is|tag|category)[-_]")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-_BLOCK = pa.struct(
-    {
-        "text": pa.string(),
-        "link_density": pa.float64(),
-        "stop_density": pa.float64(),
-        "container": pa.int64(),
-        "is_heading": pa.bool_(),
-        "is_title": pa.bool_(),
-        "in_main": pa.bool_(),
-        "in_article": pa.bool_(),
-        "in_form": pa.bool_(),
-        "is_furniture": pa.bool_(),
-    }
-)
 _GOOD, _BAD, _NEAR_GOOD, _SHORT = "GBNS"
+_IS_TITLE = itemgetter("is_title")
 
 
 @dataclass(frozen=True)
@@ -108,27 +59,23 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     References are decoded, and white space within a block becomes one blank. A null or empty page,
     or one without good blocks, gives an empty text. Pages are parsed whole, however long or badly
-    nested. Every row stays, and so does every other column but an earlier ``text``.
+    nested. Every row stays, and so does every other column but an earlier ``text``. On a page in a
+    language that the stop words do not cover, sentences are judged by length and links alone.
 
-    Markup narrows the search. Scripts, hidden elements and whatever is named as furniture are left
-    out, and if a page marks its article, so is everything else. Forms are left out too, unless a
-    form wraps the entire page, and so is the rest of an element after a heading like "Comments".
+    Markup narrows the search. Scripts, hidden elements and the rest of an element after a heading
+    like "Comments" are left out. So are forms and whatever is named as furniture, unless they wrap
+    the content. If a page marks its article, everything else is left out too.
     """
-    stop_words = frozenset(word.lower() for word in rules.stop_words)
-
-    @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))
-    def page_blocks(markup: pa.Array) -> pa.Array:
-        blocks = (_BlockParser(stop_words).blocks_of(page.as_py()) for page in markup)
-        return pa.array(blocks, pa.list_(_BLOCK), size=len(markup))
-
     # Each step is a projection of its own, so that it is computed once and not once per use.
     work = F.col("html")
     steps = (
-        page_blocks(whole_text("html")),
-        F.filter(work, lambda block: ~block["is_furniture"]),
-        _outside_forms(work, rules),
+        page_blocks("html", rules.stop_words),
+        _outside_furniture(work, rules),
         _only_if(work, "in_main", F.array_contains(work["in_main"], True)),
+        _without_other_articles(work),
+        _with_title_of_body(work),
         _only_if(work, "in_article", _has_real_article(work)),
+        _in_any_language(work, rules),
         _with_setting(work, rules),
         F.struct(work.alias("blocks"), _first_pass(work, rules).alias("labels")),
         _second_pass(work["blocks"], work["labels"]),
@@ -136,13 +83,55 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     pages = spread(pages.drop("text"))
     for step in steps:
         pages = pages.withColumn("html", step)
-    return pages.withColumn("text", F.array_join(work, "\n\n")).drop("html")
+    # A filter on the text stops at this generator. Pushed further, it would multiply at each step.
+    text = F.explode(F.array(F.array_join(work, "\n\n")))
+    return pages.withColumn("text", text).drop("html")
+
 
+def _outside_furniture(blocks: Column, rules: BlockRules) -> Column:
+    """Drop furniture, but not a wrapper that is merely named like it, as in "sidebar-left".
 
-def _outside_forms(blocks: Column, rules: BlockRules) -> Column:
-    outside = F.filter(blocks, lambda block: ~block["in_form"])
-    has_prose = F.exists(blocks, lambda block: F.length(block["text"]) >= rules.long_length)
-    return F.when((F.size(outside) == 0) & has_prose, blocks).otherwise(outside)
+    A wrapper has a title and a body, while no title or article lies outside the furniture. A form
+    needs no title if it holds an article, or if there is nothing but links outside.
+    """
+
+    def is_body(block: Column) -> Column:
+        is_solid = block["in_article"] | (block["length"] >= rules.long_length)
+        return is_solid & ~block["is_heading"] & _is_unlinked(block, rules)
+
+    def lies_in(name: str, test: Callable[[Column], Column]) -> Column:
+        return F.exists(blocks, lambda block: (block["furniture"] == name) & test(block))
+
+    titled = _values_where(blocks, "furniture", _IS_TITLE)
+    has_text = lies_in(NO_FURNITURE, partial(_is_unlinked, rules=rules))
+    form_may_wrap = ~has_text | lies_in(FORM, itemgetter("in_article"))
+    suspects = F.when(form_may_wrap, F.array_append(titled, FORM)).otherwise(titled)
+    wrappers = F.array_intersect(suspects, _values_where(blocks, "furniture", is_body))
+    has_content = lies_in(NO_FURNITURE, lambda block: block["is_title"] | block["in_article"])
+    kept = F.array_append(F.when(has_content, F.array()).otherwise(wrappers), NO_FURNITURE)
+    return _having(blocks, "furniture", kept)
+
+
+def _without_other_articles(blocks: Column) -> Column:
+    """Next to or within an article with title and text, those without are teasers or comments."""
+    titled = _values_where(blocks, "article", _IS_TITLE)
+    filled = _values_where(blocks, "article", lambda block: ~block["is_heading"])
+    whole = F.array_intersect(titled, filled)
+    kept = _having(blocks, "article", F.array_append(whole, F.lit(0).cast("long")))
+    return F.when(F.array_max(whole) > 0, kept).otherwise(blocks)
+
+
+def _with_title_of_body(blocks: Column) -> Column:
+    """A name like "entry-content" marks just the body of an article, so the title is added."""
+
+    def is_whole(block: Column) -> Column:
+        return block["in_article"] & (block["is_title"] | (block["article"] > 0))
+
+    def widened(block: Column) -> Column:
+        return block.withField("in_article", block["in_article"] | block["is_title"])
+
+    is_body_only = ~F.exists(blocks, is_whole) & _has_real_article(blocks)
+    return F.when(is_body_only, F.transform(blocks, widened)).otherwise(blocks)
 
 
 def _only_if(blocks: Column, zone: str, condition: Column) -> Column:
@@ -153,45 +142,90 @@ def _only_if(blocks: Column, zone: str, condition: Column) -> Column:
 
 def _has_real_article(blocks: Column) -> Column:
     """Teasers are marked as articles too, but have neither the title nor a fifth of the text."""
+    has_title = F.exists(blocks, lambda block: block["in_article"] & block["is_title"])
+    balance = _weighted_length(blocks, lambda block: F.when(block["in_article"], 4).otherwise(-1))
+    return has_title | (balance >= 0)
 
-    def add(balance: Column, block: Column) -> Column:
-        return balance + F.length(block["text"]) * F.when(block["in_article"], 4).otherwise(-1)
 
-    has_title = F.exists(blocks, lambda block: block["in_article"] & block["is_title"])
-    return has_title | (F.aggregate(blocks, F.lit(0).cast("long"), add) >= 0)
+def _in_any_language(blocks: Column, rules: BlockRules) -> Column:
+    """If most sentences are short of stop words, the list is at fault, and they all pass."""
+
+    def weight(block: Column) -> Column:
+        is_short = block["stop_density"] < rules.high_stop_density
+        return F.when(~_is_sentences(block, rules), 0).when(is_short, 1).otherwise(-1)
+
+    def excused(block: Column) -> Column:
+        density = F.when(_is_sentences(block, rules), 1.0).otherwise(block["stop_density"])
+        return block.withField("stop_density", density)
+
+    is_foreign = _weighted_length(blocks, weight) > 0
+    return F.when(is_foreign, F.transform(blocks, excused)).otherwise(blocks)
 
 
 def _with_setting(blocks: Column, rules: BlockRules) -> Column:
-    """Say of each block whether it ``is_marked`` as content, or else at least ``is_near_prose``."""
-    prose = F.filter(blocks, lambda block: _is_prose(block, rules) & (block["container"] > 0))
+    """Say of each block whether it ``is_marked`` as content, or else at least ``is_near_prose``.
+
+    It is near if its element also holds prose, or both the title and a sentence.
+    """
 
     def placed(containers: Column, block: Column) -> Column:
         is_marked = block["in_main"] | block["in_article"]
-        is_near = is_marked | F.array_contains(containers, block["container"])
-        return block.withField("is_marked", is_marked).withField("is_near_prose", is_near)
+        is_beside = (block["container"] > 0) & F.array_contains(containers, block["container"])
+        marked = block.withField("is_marked", is_marked)
+        return marked.withField("is_near_prose", is_marked | is_beside)
 
-    found = F.array_distinct(prose["container"])
+    tests = (partial(_is_prose, rules=rules), _ends_sentence, _IS_TITLE)
+    prose, sentences, titles = (_values_where(blocks, "container", test) for test in tests)
+    found = F.array_union(prose, F.array_intersect(titles, sentences))
     return with_value(found, lambda known: F.transform(blocks, lambda block: placed(known, block)))
 
 
+def _is_unlinked(block: Column, rules: BlockRules) -> Column:
+    return block["link_density"] <= rules.max_link_density
+
+
+def _ends_sentence(block: Column) -> Column:
+    return F.right(block["text"], F.lit(3)).rlike(SENTENCE_END)
+
+
+def _is_sentences(block: Column, rules: BlockRules) -> Column:
+    is_long = block["length"] >= rules.short_length
+    return is_long & _is_unlinked(block, rules) & _ends_sentence(block)
+
+
 def _is_prose(block: Column, rules: BlockRules) -> Column:
-    return (
-        (F.length(block["text"]) >= rules.long_length)
-        & (block["stop_density"] >= rules.high_stop_density)
-        & (block["link_density"] <= rules.max_link_density)
-    )
+    has_stop_words = block["stop_density"] >= rules.high_stop_density
+    return (block["length"] >= rules.long_length) & _is_unlinked(block, rules) & has_stop_words
+
+
+def _values_where(blocks: Column, field: str, test: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.filter(blocks, lambda block: test(block))[field])
+
+
+def _having(blocks: Column, field: str, values: Column) -> Column:
+    def among(known: Column) -> Column:
+        return F.filter(blocks, lambda block: F.array_contains(known, block[field]))
+
+    return with_value(values, among)
+
+
+def _weighted_length(blocks: Column, weight: Callable[[Column], Column]) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(blocks, zero, lambda total, block: total + block["length"] * weight(block))
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     """One letter per block. In an element with prose, a lack of stop words only raises doubt."""
 
     def label(block: Column) -> Column:
-        length, links, stops = F.length(block["text"]), block["link_density"], block["stop_density"]
-        is_loose, is_notice = ~block["is_near_prose"], block["text"].contains("©")
+        length, links, stops = block["length"], block["link_density"], block["stop_density"]
+        is_loose = ~block["is_near_prose"]
+        is_notice = (length < rules.long_length) & block["text"].rlike(NOTICE)
         return (
             F.when(links > rules.max_article_link_density, _BAD)
             .when(is_loose & (links > rules.max_link_density), _BAD)
-            .when(~block["is_marked"] & is_notice & (length < rules.long_length), _BAD)
+            .when(~block["is_marked"] & is_notice, _BAD)
+            .when(block["is_title"] & ~is_loose, _NEAR_GOOD)
             .when((length < rules.short_length) | block["is_heading"], _SHORT)
             .when(_is_prose(block, rules), _GOOD)
             .when(is_loose & (stops < rules.low_stop_density), _BAD)
@@ -206,8 +240,9 @@ def _second_pass(blocks: Column, labels: Column) -> Column:
 
     Near-good blocks, and short ones near prose, need one good neighbour. Other short blocks need a
     good one on one side and a good or near-good one on the other; a heading only needs good text
-    after it. The ends of a page are bad neighbours, but those of marked content are good ones, and
-    so are those of a page on which nothing was decided. If no block is good, near-good is.
+    after it, and a sentence good text before it. The ends of a page are bad neighbours, but those
+    of marked content are good ones, and so are those of a page on which nothing was decided. If no
+    block is good, near-good is.
     """
     is_marked = F.exists(blocks, lambda block: block["is_marked"])
     edge = F.when(is_marked | ~labels.rlike(f"[{_GOOD}{_BAD}]"), _GOOD).otherwise(_BAD)
@@ -226,7 +261,8 @@ def _second_pass(blocks: Column, labels: Column) -> Column:
         before, after = x["decided_before"] == _GOOD, x["decided_after"] == _GOOD
         is_enclosed = (x["solid_before"] != _BAD) & (x["solid_after"] != _BAD)
         inherits = (before | after) & (x["block"]["is_near_prose"] | is_enclosed)
-        return F.when(inherits | (x["block"]["is_heading"] & after), x["block"]["text"])
+        leads, follows = x["block"]["is_heading"] & after, before & _ends_sentence(x["block"])
+        return F.when(inherits | leads | follows, x["block"]["text"])
 
     decided, solid = nearest(_GOOD + _BAD, "decided"), nearest(_GOOD + _BAD + _NEAR_GOOD, "solid")
     return F.transform(F.arrays_zip(blocks.alias("block"), *decided, *solid), kept_text)
@@ -236,125 +272,3 @@ def _fill_forward(letters: Column, kinds: str) -> Column:
     """Replace each letter by the last one up to it that is among ``kinds``."""
     runs = F.regexp_extract_all(letters, F.lit(f"[{kinds}][^{kinds}]*"), 0)
     return F.array_join(F.transform(runs, lambda run: F.repeat(run[1:1], F.length(run))), "")
-
-
-class _Context(NamedTuple):
-    """What an open element and those around it say about the text inside."""
-
-    tag: str = ""
-    is_unshown: bool = False
-    is_furniture: bool = False
-    is_link: bool = False
-    container: int = 0
-    block_tag: str = ""
-    in_main: bool = False
-    in_article: bool = False
-    in_header: bool = False
-    in_form: bool = False
-
-    def enter(self, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
-        names = _names_of(attributes) if attributes and tag not in ("html", "body") else []
-        words = {word for name in names for word in re.findall("[a-z]+", name)}
-        is_main = any(map(MAIN_NAME.fullmatch, [tag, *names]))
-        is_article = any(map(ARTICLE_NAME.fullmatch, [tag, *names]))
-        is_content = is_main or is_article
-        # Whatever holds the main element is a wrapper, even if it is named after a sidebar.
-        in_furniture = self.is_furniture and "main" not in (tag, attributes.get("role"))
-        is_hidden = "hidden" in attributes or bool(HIDING.search(attributes.get("style") or ""))
-        return _Context(
-            tag=tag,
-            is_unshown=self.is_unshown or is_hidden or tag in UNSHOWN_TAGS,
-            is_furniture=in_furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
-            is_link=self.is_link or (tag == "a" and "href" in attributes),
-            container=number if tag in CONTAINER_TAGS else self.container,
-            block_tag=tag if tag in BLOCK_TAGS else self.block_tag,
-            in_main=self.in_main or is_main,
-            in_article=self.in_article or is_article,
-            in_header=not is_content and (self.in_header or tag == "header" or "header" in words),
-            in_form=not is_content and (self.in_form or tag == "form"),
-        )
-
-
-def _names_of(attributes: dict[str, str | None]) -> list[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    return [name for name in names.split() if not DESCRIBING_CLASS.search(name)]
-
-
-class _BlockParser(HTMLParser):
-    """Cuts one page into blocks at block-level tags and at repeated line breaks."""
-
-    def __init__(self, stop_words: frozenset[str]):
-        super().__init__()
-        self._stop_words = stop_words
-        self._open, self._open_tags = [_Context()], Counter()
-        self._pieces: list[tuple[str, _Context]] = []
-        self._blocks: list[dict] = []
-        self._is_after_break = False
-        self._numbers = count(1)
-
-    def blocks_of(self, markup: str) -> list[dict]:
-        # The parser would fail on "<![", a comment to browsers, and on absurdly long references.
-        markup = re.sub(r"&#[0-9]{99,};?", "\ufffd", markup.replace("<![", "<! ["))
-        self.feed(markup.removeprefix("\ufeff"))
-        # What is left over is text, unless the page ends within a tag or a comment.
-        if not re.match("<[a-zA-Z/!?]", self.rawdata):
-            self.close()
-        self._end_block()
-        return self._blocks
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS and self._open[-1].tag not in UNSHOWN_TAGS:
-            self.handle_endtag("p")
-        if tag == "a" or (tag in ("li", "dd", "dt", "td", "th") and self._open[-1].tag == tag):
-            self.handle_endtag(tag)
-        if tag == "br":
-            if self._is_after_break:
-                self._end_block()
-            self.handle_data(" ")
-            self._is_after_break = True
-        elif tag not in VOID_TAGS:
-            self._open.append(self._open[-1].enter(tag, dict(attrs), next(self._numbers)))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS and not self._open[-1].is_unshown:
-            self._end_block()
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unshown:
-            self._pieces.append((data, self._open[-1]))
-            self._is_after_break &= data.isspace()
-
-    def _end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        words = "".join(text for text, _ in pieces).split()
-        if not words:
-            return
-        text = " ".join(words)
-        _, context = max(pieces, key=lambda piece: len(piece[0].strip()))
-        linked = sum(len(" ".join(part.split())) for part, within in pieces if within.is_link)
-        stops = sum(word.strip(".,;:!?") in self._stop_words for word in text.lower().split())
-        is_heading = bool(re.fullmatch("h[1-6]", context.block_tag))
-        heads_content = is_heading and (context.in_article or context.in_main)
-        opens_comments = is_heading and not linked and COMMENTS_HEADING.fullmatch(text.lower())
-        if opens_comments:
-            self._open = [
-                x._replace(is_furniture=True) if x.container == context.container else x
-                for x in self._open
-            ]
-        is_aside = opens_comments or (context.in_header and not heads_content)
-        self._blocks.append(
-            {
-                **context._asdict(),
-                "text": text,
-                "link_density": linked / len(text),
-                "stop_density": stops / len(words),
-                "is_heading": is_heading,
-                "is_title": context.block_tag == "h1",
-                "is_furniture": bool(context.is_furniture or is_aside),
-            }
-        )

@@ -12,6 +12,10 @@ LONG = " ".join(["The river rose in the night and by morning it was at the door
 OTHER = LONG.replace("river", "water")
 MIDDLE = "It is said that the miller slept through all of it, and that the cat did not at all."
 KEYWORDS = " ".join(["cheap watches casino bonus jackpot"] * 8)
+FOREIGN = " ".join(["Korva pelun dastri movel harnet sulvo trebin okasta miren."] * 4)
+UNSPACED = "河水在夜里上涨了，到了早晨已经漫到磨坊的门口。" * 5
+STORY = f"<h1>T</h1><p>{LONG}</p>"
+SIDEBAR = f"<div class=sidebar><p>{OTHER}</div>"
 LINKS = "<div><a href='/'>Home</a> | <a href='/news'>All the news of the day</a></div>"
 FURNITURE = (
     f"<nav>{LONG}</nav><aside><p>{LONG}</aside><div class='cookie-notice'>{LONG}</div>"
@@ -50,6 +54,35 @@ PAGES = [
     (f"<div><p>{LONG}<h3>2 Comments</h3><div>{OTHER}</div></div><p>{LONG}", [LONG, LONG]),
     (f"<form>{LINKS}<p>{LONG}</form>", [LONG]),
     ("<form><label>Your name</label><button>Send</button></form>", []),
+    (f"<article>{STORY}<div aria-hidden=true>{OTHER}</div></article>", ["T", LONG]),
+    (f"<article><p>{LONG} <span class=ad>Buy now<p>{OTHER}</article>", [LONG, OTHER]),
+    (f"<div>{STORY}</div><div><h3>Leave a comment</h3><p>{OTHER}</div>", ["T", LONG]),
+    (f"<div>{STORY}</div><div>All rights reserved. {MIDDLE}</div>", ["T", LONG]),
+    # What wraps the content is no furniture, whatever its name.
+    (f"<div class='site sidebar-left'>{LINKS}<div>{STORY}</div>{SIDEBAR}</div>", ["T", LONG]),
+    (f"<div class=sidebar-wrap><article><h1>T</h1><p>Hm.</article>{SIDEBAR}", ["T", "Hm."]),
+    (f"<article class='post comments-open'>{STORY}</article>{SIDEBAR}", ["T", LONG]),
+    (f"<main><div class=widget><h1>T</h1></div><div class=widget>{LONG}</div>", ["T", LONG]),
+    (f"<a href=#top>Skip</a><form>{LINKS}<p>{LONG}</p>{SIDEBAR}</form>", [LONG]),
+    (f"<p>Welcome<form>{LINKS}<article><p>{MIDDLE}</article></form>", [MIDDLE]),
+    (f"<div class=sidebar>{STORY}</div><article><p>Hm.</article>", ["Hm."]),
+    (f"<div class=masthead><h1>Site</h1></div>{SIDEBAR}", []),
+    # Nor do the names of code, links and headings make furniture.
+    (f"<article>{STORY}<pre><span class=comment># sum</span> a+b</pre>", ["T", LONG, "# sum a+b"]),
+    (f"<article><p>{LONG} <a class=related href=/x>See</a>", [f"{LONG} See"]),
+    (f"<article><h2 id=social-life>Social life</h2><p>{LONG}", ["Social life", LONG]),
+    # The article is the one with the title, which may stand in a header or ahead of the body.
+    (f"<article>{STORY}<section><article><p>{OTHER}</article></section></article>", ["T", LONG]),
+    (f"<article>{STORY}</article><article><h1><a href=/x>Next</a></h1>{MIDDLE}", ["T", LONG]),
+    (f"<article><h1>T</h1><article><p>{LONG}</article></article>", ["T", LONG]),
+    (f"{LINKS}<div><div class=post-header><h1>T</h1>By someone</div><p>{LONG}", ["T", LONG]),
+    (f"{LINKS}<h1>T</h1><p>By someone<div class=entry-content><p>{LONG}</div>", ["T", LONG]),
+    # Articles that are short, or in a language without listed stop words.
+    (f"{LINKS}<div><h1>T</h1><p>Hm.<p>So</div>{LINKS}", ["T", "Hm.", "So"]),
+    (f"{LINKS}<p>{LONG}<p>The end.<p>Version 1.2{LINKS}", [LONG, "The end."]),
+    (f"{LINKS}<h1>T</h1><p>{FOREIGN}{LINKS}<p>{KEYWORDS}", ["T", FOREIGN]),
+    (f"{LINKS}<h1>T</h1><p>{UNSPACED}<p>{UNSPACED}{LINKS}", ["T", UNSPACED, UNSPACED]),
+    (f"<p>{LONG}<p>{OTHER}{LINKS}<p>{FOREIGN}", [LONG, OTHER]),
     # Very long and very deep pages are taken whole.
     (f"<p>{LONG}<p>Yes." * 10_000 + f"<p>{LONG}", [LONG, "Yes."] * 10_000 + [LONG]),
     ("<div><span>" * 20_000 + LONG + "</i>" * 20_000, [LONG]),
@@ -66,6 +99,13 @@ def test_pages_of_many_layouts(spark):
     assert plan_of(found).split("Initial Plan")[0].count("ArrowEvalPython") == 1
 
 
+def test_a_filter_on_the_text_does_not_repeat_the_rules(spark):
+    found = extract_main_text(spark.createDataFrame([(STORY,), (LINKS,)], "html string"))
+    filled = found.where("text != ''")
+    assert plan_of(filled).count("lambdafunction") == plan_of(found).count("lambdafunction")
+    assert rows_of(filled) == [(f"T\n\n{LONG}",)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], "html string")).collect() == []
 
