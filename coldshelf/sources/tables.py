@@ -33,6 +33,9 @@ from coldshelf.sources.storage import Location
 SEGMENT = "shelf_segment"
 FILE = "shelf_file"
 MAX_UPSERT_SEGMENTS = 16
+# Segments are merged at least this many at a time, until they have this many rows.
+SEGMENTS_PER_MERGE = 16
+FULL_SEGMENT_ROWS = 10_000_000
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -98,6 +101,22 @@ class StoredTable:
         emptied = replace(self.state(), origin=None, replaced=(), segments=())
         return self.commit(self.stage(rows), batch=batch, onto=emptied)
 
+    def merge_small_segments(self, lay_out: Change) -> None:
+        """Write small segments as one, if enough have piled up. No row changes.
+
+        Each row lands in a segment at least twice as large, so it moves only a logarithmic number
+        of times. The merged batches are still known as written, but cannot be read apart any more.
+        """
+        state = self.state()
+        small = [segment for segment in state.segments if segment.row_count < FULL_SEGMENT_ROWS]
+        small.sort(key=lambda segment: segment.row_count)
+        while small and 2 * small[-1].row_count > sum(segment.row_count for segment in small):
+            small.pop()
+        if len(small) >= SEGMENTS_PER_MERGE:
+            merged, gone = self.stage(lay_out(self._rows(small, with_origin=False))), set(small)
+            rest = tuple(segment for segment in state.segments if segment not in gone)
+            self.commit(merged, onto=replace(state, segments=rest))
+
     def drop(self) -> None:
         self._log.publish(Commit(self.state().number))
 

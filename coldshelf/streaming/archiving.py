@@ -54,7 +54,8 @@ class RowArchive:
     delivered again however much later, so no watermark could bound a stream's own state. The
     archive itself is the memory instead. Rows lie in folders by ranges of ``keys_per_range``, and a
     batch opens only those that it hits, so one old key costs one more folder. Keys that are not
-    integers share one folder, in which Parquet statistics narrow the search.
+    integers share one folder, in which Parquet statistics narrow the search. The files of small
+    batches are merged as they pile up, so that a long-running stream has few to open.
     """
 
     def __init__(self, folder: Location, key: str, owners: DataFrame, keys_per_range: int = 2**24):
@@ -81,10 +82,17 @@ class RowArchive:
         placed = new.join(self.owners, on, "left").select(
             OWNER, *map(column, rows.columns), F.col(OWNER).isNotNull().alias(_HAS_OWNER), key_range
         )
-        self.table.append(placed.sortWithinPartitions(_HAS_OWNER, _KEY_RANGE, OWNER), label)
+        self.table.append(_in_file_order(placed), label)
+        self.table.merge_small_segments(
+            lambda stored: _in_file_order(stored.hint("rebalance", _HAS_OWNER, _KEY_RANGE))
+        )
 
     def owned(self) -> DataFrame:
         return self.table.read().where(F.col(_HAS_OWNER)).drop(_HAS_OWNER, _KEY_RANGE)
 
     def set_aside(self) -> DataFrame:
         return self.table.read().where(~F.col(_HAS_OWNER)).drop(_HAS_OWNER, _KEY_RANGE, OWNER)
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(_HAS_OWNER, _KEY_RANGE, OWNER)

@@ -167,3 +167,16 @@ def test_an_old_key_opens_only_its_own_range(spark, output):
     middle.write_text("no Parquet")
     archive.add(spark.createDataFrame([(0,), (29,), (30,)], "id long"))
     assert [segment.row_count for segment in archive.table.segments()] == [30, 1]
+
+
+def test_a_stop_while_batches_are_merged_loses_and_doubles_nothing(spark, output, monkeypatch):
+    monkeypatch.setattr("coldshelf.sources.tables.SEGMENTS_PER_MERGE", 2)
+    archive = RowArchive(output, "id", spark.sql(f"SELECT 1L id, 'a' {OWNER}"), keys_per_range=3)
+    archive.add(spark.range(2), "first")
+    with crash_before_commit("output", after=1), pytest.raises(CrashError):
+        archive.add(spark.range(4), "second")
+    archive.add(spark.range(4), "second")
+    archive.add(spark.range(5), "third")
+    assert [segment.row_count for segment in archive.table.segments()] == [4, 1]
+    assert rows_of(archive.owned()) == [("a", 1)]
+    assert rows_of(archive.set_aside()) == [(0,), (2,), (3,), (4,)]

@@ -44,6 +44,20 @@ def test_a_snapshot_outlives_an_overwrite_derived_from_it(spark, folder):
     assert table.unused_folders() == replaced
 
 
+def test_only_small_segments_of_like_size_are_merged(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "SEGMENTS_PER_MERGE", 3)
+    monkeypatch.setattr(tables, "FULL_SEGMENT_ROWS", 50)
+    table, sizes = StoredTable(folder), [50, 50, 20, 2, 0, 2]
+    for number, size in enumerate(sizes):
+        table.append(spark.range(size), f"batch {number}")
+        table.merge_small_segments(lambda rows: rows)
+    reopened = StoredTable(folder)
+    assert [segment.row_count for segment in reopened.segments()] == [50, 50, 20, 4]
+    assert rows_of(reopened.read()) == sorted((n,) for size in sizes for n in range(size))
+    assert len(reopened.unused_folders()) == 3
+    assert reopened.append(spark.range(2), "batch 3") == 0
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(live):
     orders = live.read("orders")
     failing = orders.withColumn("buyer", F.when(F.col("order_id") == 6, F.raise_error("disk full")))
