@@ -34,6 +34,8 @@ from coldshelf.workspace import temporary_results
 
 MANIFEST = "manifest"
 TOKENS_PER_RESULT_BATCH = 1 << 21
+# Sequence numbers meet their batches in a join on all but these lowest bits.
+_STRETCH_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,37 @@ class TokenFiles:
         one_each = files.repartitionByRange(max(1, files.count()), "first_token")
         return one_each.mapInArrow(read, "doc_id long, start long, ids binary")
 
+    def sequences(self, wanted: DataFrame) -> DataFrame:
+        """Each ``number`` in ``wanted`` with its ``input_ids`` and ``attention_mask``.
+
+        Tasks seek to just the batches that hold one, and read each once. A repeated number counts
+        once, and one that is null or names no sequence gives no row. Other columns are ignored.
+        """
+        uri, number = self.uri, F.col("number").cast("long")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entry in (entry for batch in batches for entry in batch.to_struct_array()):
+                file, offset, first, numbers = entry.as_py().values()
+                rows = _read_batch(uri, file, offset).take(np.array(numbers) - first)
+                yield pa.record_batch(
+                    {
+                        "number": numbers,
+                        "input_ids": rows["input_ids"].cast(pa.list_(pa.int32())),
+                        "attention_mask": rows["attention_mask"].cast(pa.list_(pa.bool_())),
+                    }
+                )
+
+        return (
+            wanted.select(number, F.shiftright(number, _STRETCH_BITS).alias("stretch"))
+            .distinct()
+            .join(self._batches_by_stretch(), "stretch")
+            .where(number.between(F.col("first"), F.col("last")))
+            .repartition(max(1, self.manifest.count()), "file", "offset")
+            .groupBy("file", "offset", "first")
+            .agg(F.collect_list("number"))
+            .mapInArrow(read, "number long, input_ids array<int>, attention_mask array<boolean>")
+        )
+
     def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the mask of one sequence, counted from 0 over all files."""
         within = number - F.col("first_sequence")
@@ -129,16 +162,30 @@ class TokenFiles:
         batch, row = divmod(number - entry.first_sequence, entry.sequences_per_batch)
         return read_sequence(self.uri, entry.file, entry.batch_offsets[batch], row)
 
+    def _batches_by_stretch(self) -> DataFrame:
+        """Each batch with its ``first`` and ``last`` number, once per stretch that it touches."""
+        batches = self.manifest.select("*", F.posexplode("batch_offsets").alias("batch", "offset"))
+        start, size = F.col("first_sequence"), F.col("sequences_per_batch")
+        first = start + F.col("batch") * size
+        last = F.least(first + size, start + F.col("n_sequences")) - 1
+        stretch = F.explode(F.sequence(*(F.shiftright(x, _STRETCH_BITS) for x in (first, last))))
+        columns = first.alias("first"), last.alias("last"), stretch.alias("stretch")
+        return batches.select("file", "offset", *columns)
+
 
 def read_sequence(
     uri: str, file: str, batch_offset: int, row: int
 ) -> tuple[np.ndarray, pa.BooleanArray]:
     """Seek to one batch of a file. On a mounted file system, both results are views of the file."""
+    batch = _read_batch(uri, file, batch_offset)
+    return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
+
+
+def _read_batch(uri: str, file: str, batch_offset: int) -> pa.RecordBatch:
     with _open(uri, file) as source:
         schema = pa.ipc.read_schema(source)
         source.seek(batch_offset)
-        batch = pa.ipc.read_record_batch(pa.ipc.read_message(source), schema)
-    return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
+        return pa.ipc.read_record_batch(pa.ipc.read_message(source), schema)
 
 
 def _sequence_tables(

@@ -69,6 +69,18 @@ def test_any_sequence_is_read_without_a_copy(spark, folder):
         files.sequence(last + 1)
 
 
+def test_many_sequences_are_read_at_once(spark, folder):
+    files = TokenFiles(spark, str(folder))
+    names = [name for _, name in rows_of(files.manifest, "first_sequence", "file")]
+    plain = pa.concat_tables(pa.ipc.open_stream(folder / x).read_all() for x in names).to_pylist()
+    numbers = [n for n in range(len(plain)) if n % 5 != 2]
+    wanted = [(n,) for n in [*reversed(numbers), 0, 0, None, -1, len(plain)]]
+    assert rows_of(files.sequences(frame(spark, wanted, "number int"))) == [
+        (n, plain[n]["input_ids"], plain[n]["attention_mask"]) for n in numbers
+    ]
+    assert files.sequences(frame(spark, [], "number long")).collect() == []
+
+
 def test_a_used_folder_is_refused(spark, folder):
     with pytest.raises(OptionError, match="not empty"):
         write(spark, ROWS, folder)
@@ -82,6 +94,7 @@ def test_large_ids_get_wide_files(spark, tmp_path):
 def test_no_documents_give_no_files(spark, tmp_path):
     files = write(spark, [], tmp_path / "none")
     assert files.manifest.collect() == files.documents().collect() == []
+    assert files.sequences(spark.range(3).toDF("number")).collect() == []
 
 
 def test_round_trip_query(spark, sample_dir):
