@@ -14,10 +14,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import binary_array, flat_bytes, slice_bounds
@@ -26,11 +28,11 @@ from coldshelf.sources.storage import Location
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, each of at most so many bytes.
+# A worker remembers the ids of this many recent words, each of at most so many bytes.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 # The library needs some hundred bytes of memory for each byte of text that it is given.
-LIBRARY_CALL_BYTES = 1 << 16
+LIBRARY_CALL_BYTES = 1 << 12
 
 # The settings of a tokenizer that encodes each lower-cased word by itself and drops white space.
 WORD_NORMALIZERS = [
@@ -120,7 +122,10 @@ class TextEncoder:
             and all(step["type"] == "ByteLevel" for step in splits[1:])
             and not any(token["normalized"] for token in added)
         )
-        self._known: dict[bytes, bytes] = {}
+        spells_bytes = self._is_word_wise and len(splits) > 1
+        self._word_end = settings["model"].get("end_of_word_suffix") if spells_bytes else None
+        nothing = pa.array([], pa.large_binary())
+        self._known = pa.record_batch({"word": nothing, "ids": nothing})
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -148,13 +153,13 @@ class TextEncoder:
         """Cut before spaces and where ASCII letters give way to other ASCII, and fold ASCII case.
 
         A capital before a non-ASCII byte is left alone, as it may be about to take an accent.
-        Texts that may spell an added token stay whole and unchanged.
+        Line feeds count as spaces. Texts that may spell an added token stay whole and unchanged.
         """
         is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
         before_ascii = is_letter[:-1] & (data[1:] < 0x80)
-        is_cut = data == ord(" ")
+        folded = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+        is_cut = folded == ord(" ")
         is_cut[1:] |= before_ascii & ~is_letter[1:]
-        folded = data.copy()
         folded[:-1] |= before_ascii * np.uint8(0x20)
 
         lowered = data.tobytes().lower()
@@ -169,18 +174,45 @@ class TextEncoder:
         return folded, is_cut
 
     def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
-        words = fragments.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, packed, strict=True) if ids}
-        sizes = np.array([len(words[place]) for place in missing], np.int64)
-        for start, end in slice_bounds(sizes, LIBRARY_CALL_BYTES):
-            places = missing[start:end]
-            texts = [words[place].decode() for place in places]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self._known[words[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
+        """Encode the fragments that the cache lacks, and move all short ones to its front."""
+        places = pc.index_in(self._known["word"], fragments)
+        hits, sizes = places.drop_null().to_numpy(), pc.binary_length(fragments).to_numpy()
+        missing = np.delete(np.arange(len(fragments)), hits)
+        new = fragments.take(missing).cast(pa.large_string())
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim(new, " ")).to_numpy(zero_copy_only=False)
+
+        order, parts = [hits], [self._known["ids"].filter(places.is_valid())]
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+            texts = new.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            bounds = slice_bounds(sizes[missing[chosen]], LIBRARY_CALL_BYTES)
+            order.append(missing[chosen])
+            parts.extend(encode(texts[start:end]) for start, end in bounds)
+        packed = pa.concat_arrays(parts).take(np.concatenate(order).argsort())
+
+        recent = pa.record_batch({"word": fragments, "ids": packed})
+        kept = [recent.filter(sizes <= CACHED_WORD_BYTES), self._known.filter(places.is_null())]
+        self._known = pa.concat_batches(kept)[:CACHED_WORDS]
+        return packed
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode words as one text, and part them at their last tokens if each has just one."""
+        [encoding] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word.take(ids)) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return binary_array(ids, np.append(0, ends))
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Which ids end a word; none, unless every word is sure to end in one of them."""
+        ends_word = np.zeros(self.highest_id + 1, bool)
+        ids, suffix = self.tokenizer.get_vocab(), self._word_end
+        if suffix and all(byte + suffix in ids for byte in ByteLevel.alphabet()):
+            ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+        return ends_word

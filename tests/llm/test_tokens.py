@@ -59,6 +59,13 @@ def test_a_full_word_cache_changes_nothing(name, monkeypatch):
         assert found == [[*library_ids(name, text), 0] for text in texts]
 
 
+def test_a_word_that_falls_apart_when_lowered_shifts_no_ids():
+    fresh = TextEncoder(library(WORD_TOKENIZER).to_str())
+    for texts in (prose(5, 40).split(), ["İstanbul", *prose(6, 40).split(), "one\n\nTwo"]):
+        found = per_text(*fresh.encode(pa.array(texts), end_id=0))
+        assert found == [[*library_ids(WORD_TOKENIZER, text), 0] for text in texts]
+
+
 def test_no_token_spans_a_forced_cut():
     text = "xqzjXQ" * 30 + prose(1, 300).title().replace(" ", "")
     cuts = np.flatnonzero(vocabulary().forced_cuts(np.frombuffer(text.encode(), np.uint8)))
