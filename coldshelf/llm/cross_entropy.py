@@ -1,19 +1,20 @@
 """Scoring documents by the difference of their cross-entropies under two language models.
 
 One model is learned from a target corpus and one from the background. They are matched: both are
-interpolated Kneser-Ney bigram models with the same discount over one vocabulary, that of the
-target. So their losses on a token can be subtracted, and a document scores lower the more it is
+interpolated Kneser-Ney bigram models with the same discount over one vocabulary, that of both
+corpora. So their losses on a token can be subtracted, and a document scores lower the more it is
 like the target and the less like the rest (Moore and Lewis, "Intelligent Selection of Language
 Model Training Data", 2010).
 
-The table of bigrams grows with the corpus and stays distributed. Only its most frequent rows, up
-to a fixed number, are broadcast; the other bigrams of a document are joined to it, and none of
-those can be a hot key.
+The tables of words and of bigrams grow with the corpus and stay distributed. Only their most
+frequent rows, up to a fixed number, are broadcast; the other words and bigrams of a document are
+joined to them. Words are numbered rather than hashed, so no two ever share their counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -26,16 +27,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import OptionError
-from coldshelf.llm.arrays import binary_array, flat_bytes, offsets_of, run_bounds, small_batches
-from coldshelf.llm.frames import share, spread, store, texts_of, whole_text
-from coldshelf.relational import balanced_join, union_all
+from coldshelf.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    run_bounds,
+    scramble,
+    small_batches,
+    whole_groups,
+)
+from coldshelf.llm.frames import share, spread, store, store_measured, texts_of, whole_text
+from coldshelf.relational import balanced_join, running_total, union_all
+from coldshelf.session import session_settings
 from coldshelf.workspace import temporary_results
 
 MODELS = ("target", "background")
-# Longer words never enter the vocabulary, so that its size bounds its broadcast.
-LONGEST_WORD_BYTES = 64
+BROADCAST_WORDS = 500_000
+# Longer words are always joined, so that the number of broadcast words bounds their size.
+LONGEST_BROADCAST_BYTES = 64
 
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
+_ID_TYPE = np.dtype("<u4")
+_ID_BITS = 8 * _ID_TYPE.itemsize
+_SCORING_ID_BYTES = 1 << 20
+_TOKENS_PER_SHARD = 500_000
+_SHARDS_PER_TASK = 8
+_FITTING_SETTINGS = {
+    # The default codec hardly shrinks ids and bigrams.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Packed rows are wide, so their number alone does not keep a batch small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 _COUNTING_BYTES = 16 << 20
 # Losses are multiples of this, so that their sums are exact in any order.
 _RESOLUTION = 2.0**-24
@@ -49,20 +71,17 @@ _BYTE_KINDS = np.array(
 )
 
 
-@dataclass(frozen=True)
-class Backoff:
-    """The shared words, and for each model the losses of a bigram that it has never seen."""
-
-    words: pa.Array
-    context_losses: np.ndarray
-    word_losses: np.ndarray
-
-
 @dataclass(frozen=True)
 class MatchedModels:
-    """``bigrams`` has the ``count`` of each ``bigram``, and the loss each model saves on it."""
+    """Both models over ``size`` ids, of which the unknown word and the boundary have no ``word``.
 
-    backoff: Backoff
+    ``words`` has the ``id`` of each ``word``, and the loss that each model has on it, as the end of
+    one unseen bigram and the start of the next. ``bigrams`` has the ``count`` of each ``bigram``,
+    and the loss that each model saves on it.
+    """
+
+    words: DataFrame
+    size: int
     bigrams: DataFrame
 
 
@@ -70,16 +89,16 @@ def fit_matched_models(
     target: DataFrame,
     background: DataFrame,
     *,
-    vocabulary_size: int = 100_000,
     min_count: int = 2,
     discount: float = 1.0,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> MatchedModels:
     """Count every bigram of every whole ``text`` of both corpora; repeated rows count repeatedly.
 
-    Tokens are lower-cased words and runs of ASCII punctuation. The vocabulary holds the target's
-    most frequent ones, each seen ``min_count`` times at least; those that tie for the last place
-    all stay out. Any other token counts as one unknown word in both models. A corpus without rows
-    gives a uniform model.
+    Tokens are lower-cased words and runs of ASCII punctuation. The vocabulary holds every one that
+    either corpus has ``min_count`` times at least, however many and however long they are. Any
+    other token counts as one unknown word in both models. A corpus without rows gives a uniform
+    model. ``broadcast_words`` does not affect the result.
 
     With the default ``discount`` of 1, a bigram seen once gains nothing from that. Documents of the
     two corpora can thus be scored without profiting from their own presence.
@@ -88,52 +107,48 @@ def fit_matched_models(
         raise OptionError("the discount must be above 0 and at most 1")
     spark = target.sparkSession
     target, background = (x.select(whole_text().alias("text")) for x in (target, background))
-    with temporary_results(spark):
-        target = store(target)
-        words = _frequent_words(target, vocabulary_size, min_count)
-        count = partial(_count_bigrams, words=share(spark, words))
-        counted = union_all(
-            spread(texts).mapInArrow(count, "bigram long, count long").toDF("bigram", model)
-            for model, texts in zip(MODELS, (target, background), strict=True)
+    with temporary_results(spark), session_settings(spark, _FITTING_SETTINGS):
+        corpora = store(target), background
+        words, size = _vocabulary(corpora, min_count)
+        counts, kinds = store_measured(
+            _bigram_counts(corpora, words, _head(words, broadcast_words), size),
+            **{model: F.count_if(F.col(model) > 0) for model in MODELS},
         )
-        counts = store(counted.fillna(0).groupBy("bigram").sum(*MODELS).toDF("bigram", *MODELS))
-
-        size = _FIRST_WORD + len(words)
-        totals, followers = _margins(counts, F.expr(f"bigram div {size}"), size)
-        _, contexts = _margins(counts, F.col("bigram") % size, size)
-        word_chances = (contexts + 1) / (contexts + 1).sum(axis=1, keepdims=True)
-        held_back = np.where(totals > 0, discount * followers, 1)
-        context_losses = np.log(np.maximum(totals, 1) / held_back)
-        backoff = Backoff(words, _rounded(context_losses), _rounded(-np.log(word_chances)))
-
-        margins = share(spark, (held_back, word_chances))
-        weigh = partial(_savings, margins=margins, discount=discount)
-        schema = "bigram long, count long, target double, background double"
-        bigrams = counts.where(F.greatest(*MODELS) > discount).mapInArrow(weigh, schema)
-        return MatchedModels(backoff, store(bigrams, lasting=True))
+        margins = store(_margins(words, counts, size, kinds, discount))
+        bigrams = store(_savings(counts, margins, size, discount), lasting=True)
+        words = store(margins.select("id", "word", *MODELS), lasting=True)
+        return MatchedModels(words, size, bigrams)
 
 
 def score_documents(
-    docs: DataFrame, models: MatchedModels, *, broadcast_bigrams: int = 1_000_000
+    docs: DataFrame,
+    models: MatchedModels,
+    *,
+    broadcast_words: int = BROADCAST_WORDS,
+    broadcast_bigrams: int = 1_000_000,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are nats per token of the whole text, with its end as one more token, and ``score`` is
     the first minus the second. A null or empty text is only that end. Each row is scored by itself,
     also with a null or repeated id, and equal texts tie exactly. Other columns are ignored, and no
-    rows give no rows. ``broadcast_bigrams`` does not affect the result.
+    rows give no rows. ``broadcast_words`` and ``broadcast_bigrams`` do not affect the result.
     """
     spark, bigrams = docs.sparkSession, models.bigrams
+    head = _head(models.words, broadcast_words)
     is_frequent = F.col("count") >= _lowest_count(bigrams, broadcast_bigrams)
     frequent = bigrams.where(is_frequent).drop("count").toArrow()
-    scorer = share(spark, _Scorer(models.backoff, frequent))
+    scorer = share(spark, _Scorer(head, frequent, models.size))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(scorer.value.score, small_batches(batches, "text"))
+        return map(scorer.value.score, small_batches(batches, "ids", _SCORING_ID_BYTES))
 
     schema = "doc_id long, n_tokens long, target double, background double, rare array<long>"
-    scored = spread(texts_of(docs)).mapInArrow(score, schema)
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()), lasting=True)
+    tail_losses = (F.sum(model).alias(model) for model in MODELS)
+    with temporary_results(spark):
+        encoded = _with_ids(texts_of(docs), models.words, head, *tail_losses)
+        scored = encoded.mapInArrow(score, schema)
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), lasting=True)
     rare = scored.select("row", F.explode("rare").alias("bigram"))
     saved = (
         balanced_join(rare, bigrams.where(~is_frequent).hint("shuffle_hash"), ["bigram"])
@@ -154,10 +169,11 @@ def score_documents(
 
 
 class _Scorer:
-    """Sums the losses that the broadcast part of the models can tell, and lists what is left."""
+    """Sums the losses of words less what broadcast bigrams save, and lists the other bigrams."""
 
-    def __init__(self, backoff: Backoff, frequent: pa.Table):
-        self._backoff = backoff
+    def __init__(self, head: pa.Table, frequent: pa.Table, size: int):
+        self._size = size
+        self._losses = [np.append(head[model].to_numpy(), 0) for model in MODELS]
         self._bigrams = frequent["bigram"].to_numpy()
         self._savings = [np.append(frequent[model].to_numpy(), 0) for model in MODELS]
 
@@ -166,14 +182,13 @@ class _Scorer:
         return pd.Index(self._bigrams)
 
     def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        backoff = self._backoff
-        bigrams, offsets = _bigrams(batch["text"], backoff.words)
-        contexts, words = np.divmod(bigrams, _FIRST_WORD + len(backoff.words))
-        places = self._index.get_indexer(bigrams)
+        bigrams, offsets = _bigrams(batch, self._size)
+        words, places = bigrams % self._size, self._index.get_indexer(bigrams)
         columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets)}
         for n, model in enumerate(MODELS):
-            losses = backoff.context_losses[n].take(contexts) + backoff.word_losses[n].take(words)
-            columns[model] = np.add.reduceat(losses - self._savings[n].take(places), offsets[:-1])
+            losses = self._losses[n].take(words, mode="clip") - self._savings[n].take(places)
+            tail_losses = batch[model].fill_null(0).to_numpy()
+            columns[model] = np.add.reduceat(losses, offsets[:-1]) + tail_losses
         rare = np.flatnonzero(places < 0)
         rare_offsets = np.searchsorted(rare, offsets).astype(np.int32)
         columns["rare"] = pa.ListArray.from_arrays(rare_offsets, bigrams[rare])
@@ -193,42 +208,154 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.searchsorted(cuts.take(runs), offsets)
 
 
-def _bigrams(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams of some texts end to end as numbers, with the offset of each text among them."""
-    tokens, offsets = _tokens(texts)
-    ids = pc.add(pc.index_in(tokens, words), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-    ids = np.insert(ids.astype(np.int64), offsets, _BOUNDARY)
-    return ids[:-1] * (_FIRST_WORD + len(words)) + ids[1:], offsets + np.arange(len(offsets))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text", _COUNTING_BYTES):
+        parts = [_tokens(part["text"])[0] for part in small_batches([batch], "text")]
+        words, counts = pa.chunked_array(parts).value_counts().flatten()
+        yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vocabulary(corpora: Sequence[DataFrame], min_count: int) -> tuple[DataFrame, int]:
+    """Each ``word`` with its ``id``, those most worth a broadcast first, and the number of ids."""
+    counted = union_all(
+        spread(texts).mapInArrow(_count_words, "word binary, count long").toDF("word", model)
+        for model, texts in zip(MODELS, corpora, strict=True)
+    )
+    counts = counted.fillna(0).groupBy("word").sum(*MODELS).toDF("word", *MODELS)
+    words, found = store_measured(counts.where(F.greatest(*MODELS) >= min_count))
+    size = _FIRST_WORD + found["count"]
+    if size**2 > np.iinfo(np.int64).max:
+        raise OptionError(f"the bigrams of {size} words cannot be numbered in 64 bits")
+    count = F.col("target") + F.col("background")
+    order = [F.length("word") > LONGEST_BROADCAST_BYTES, count.desc(), F.col("word")]
+    number = F.col("position") + (_FIRST_WORD - 1)
+    numbered = running_total(words, order).select(number.alias("id"), "word")
+    wordless = words.sparkSession.range(0, _FIRST_WORD, numPartitions=1)
+    return store(union_all([numbered, wordless])), size
+
+
+def _head(words: DataFrame, most: int) -> pa.Table:
+    """The rows of the lowest ids in their order, with ``most`` words at most and no long one."""
+    is_short = F.isnull("word") | (F.length("word") <= LONGEST_BROADCAST_BYTES)
+    return words.where((F.col("id") < _FIRST_WORD + most) & is_short).toArrow().sort_by("id")
+
+
+def _with_ids(texts: DataFrame, words: DataFrame, head: pa.Table, *sums: Column) -> DataFrame:
+    """Replace ``text`` by the ``ids`` of its tokens, with a gap for each that is not in ``head``.
+
+    ``found`` lists the gaps that other ``words`` fill, each as its number above the bits of the id,
+    and ``sums`` are taken over those words. The remaining gaps are unknown words.
+    """
+    known = head["word"][_FIRST_WORD:].combine_chunks().cast(pa.large_binary())
+    encode = partial(_head_ids, words=share(texts.sparkSession, known))
+    columns = [" ".join(column) for column in texts.drop("text").dtypes]
+    rows = spread(texts).mapInArrow(encode, ", ".join([*columns, "ids binary, gaps array<binary>"]))
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+    gaps = rows.select("row", F.posexplode("gaps").alias("gap", "word"))
+    tail = words.where(F.col("id") >= len(head)).hint("shuffle_hash")
+    filled = F.shiftleft(F.col("gap").cast("long"), _ID_BITS) + F.col("id")
+    found = (
+        balanced_join(gaps, tail, ["word"])
+        .groupBy("row")
+        .agg(F.collect_list(filled).alias("found"), *sums)
+    )
+    return rows.drop("gaps").join(found, "row", "left").drop("row")
+
+
+def _stored_ids(texts: DataFrame, words: DataFrame, head: pa.Table) -> tuple[DataFrame, int]:
+    """`_with_ids` among the caller's temporary results, and the number of its tokens.
+
+    The files that led to it are removed at once.
+    """
+    caller, tokens = copy_context(), F.sum(F.length("ids") / _ID_TYPE.itemsize)
+    with temporary_results(texts.sparkSession):
+        rows, found = caller.run(store_measured, _with_ids(texts, words, head), tokens=tokens)
+    return rows, int(found["tokens"] or 0)
+
+
+def _head_ids(
+    batches: Iterator[pa.RecordBatch], words: Broadcast[pa.Array]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
-        words, counts = _tokens(batch["text"])[0].value_counts().flatten()
-        yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
+        tokens, offsets = _tokens(batch["text"])
+        # Each search builds a hash table, and that of a slice's own words is the smaller one.
+        own = tokens.dictionary_encode()
+        hits = pc.index_in(words.value, own.dictionary)
+        ids = np.full(len(own.dictionary), _UNKNOWN, _ID_TYPE)
+        ids[hits.drop_null().to_numpy()] = _FIRST_WORD + np.flatnonzero(hits.is_valid())
+        ids = ids.take(own.indices)
+        places = np.flatnonzero(ids == _UNKNOWN)
+        gap_offsets = np.searchsorted(places, offsets).astype(np.int32)
+        gaps = pa.ListArray.from_arrays(gap_offsets, tokens.take(places).cast(pa.binary()))
+        packed = binary_array(ids, offsets).cast(pa.binary())
+        yield batch.drop_columns("text").append_column("ids", packed).append_column("gaps", gaps)
+
+
+def _bigrams(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams of rows of `_with_ids` end to end as numbers, with the offset of each row."""
+    data, offsets = flat_bytes(batch["ids"])
+    ids, offsets = data.view(_ID_TYPE).astype(np.int64), offsets // _ID_TYPE.itemsize
+    places = np.flatnonzero(ids == _UNKNOWN)
+    gaps, words = np.divmod(batch["found"].flatten().to_numpy(), 1 << _ID_BITS)
+    lengths = pc.list_value_length(batch["found"]).fill_null(0).to_numpy()
+    ids[places[np.searchsorted(places, offsets[:-1]).repeat(lengths) + gaps]] = words
+    ids = np.insert(ids, offsets, _BOUNDARY)
+    return ids[:-1] * size + ids[1:], offsets + np.arange(len(offsets))
+
+
+def _bigram_counts(
+    corpora: Sequence[DataFrame], words: DataFrame, head: pa.Table, size: int
+) -> DataFrame:
+    """Each ``bigram`` with its count in each model's corpus.
+
+    Most bigrams are rare, so there is little to combine ahead of the shuffle. They travel as packed
+    arrays instead of rows, to shards whose number grows with the corpora.
+    """
+    encoded, tokens = zip(*(_stored_ids(texts, words, head) for texts in corpora), strict=True)
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(tokens) // (_TOKENS_PER_SHARD * _SHARDS_PER_TASK) + 1)
+    count = partial(_count_bigrams, size=size, shards=tasks * _SHARDS_PER_TASK)
+    schema = "shard long, bigrams binary, counts binary"
+    counted = union_all(
+        rows.mapInArrow(count, schema).withColumn("model", F.lit(n))
+        for n, rows in enumerate(encoded)
+    )
+    dealt = counted.repartition(tasks, "shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(_sum_shards, "bigram long, target long, background long")
 
 
 def _count_bigrams(
-    batches: Iterator[pa.RecordBatch], words: Broadcast[pa.Array]
+    batches: Iterator[pa.RecordBatch], size: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", _COUNTING_BYTES):
-        parts = small_batches([batch], "text")
-        bigrams = np.concatenate([_bigrams(part["text"], words.value)[0] for part in parts])
-        bigrams.sort()
+    for batch in small_batches(batches, "ids"):
+        bigrams = np.sort(_bigrams(batch, size)[0])
         bounds = run_bounds(bigrams)
-        yield pa.record_batch({"bigram": bigrams[bounds[:-1]], "count": np.diff(bounds)})
+        bigrams, counts = bigrams[bounds[:-1]], np.diff(bounds).astype(_ID_TYPE)
+        homes = (scramble(bigrams) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        order = homes.argsort(kind="stable")
+        bounds = run_bounds(homes[order])
+        yield pa.record_batch(
+            {
+                "shard": homes[order[bounds[:-1]]].astype(np.int64),
+                "bigrams": binary_array(bigrams[order], bounds).cast(pa.binary()),
+                "counts": binary_array(counts[order], bounds).cast(pa.binary()),
+            }
+        )
 
 
-def _frequent_words(texts: DataFrame, most: int, min_count: int) -> pa.Array:
-    counts = store(
-        spread(texts)
-        .mapInArrow(_count_words, "word binary, count long")
-        .where(F.length("word") <= LONGEST_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
-    words = counts.where(F.col("count") >= _lowest_count(counts, most)).toArrow()["word"]
-    return words.combine_chunks().cast(pa.large_binary()).sort()
+def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shards in whole_groups(batches, "shard", "bigrams"):
+        bigrams = flat_bytes(shards["bigrams"])[0].view(np.int64)
+        counts, offsets = flat_bytes(shards["counts"])
+        models = shards["model"].to_numpy().repeat(np.diff(offsets) // _ID_TYPE.itemsize)
+        order = bigrams.argsort()
+        bigrams, counts, models = bigrams[order], counts.view(_ID_TYPE)[order], models[order]
+        starts = run_bounds(bigrams)[:-1]
+        sums = {
+            model: np.add.reduceat(counts * (models == n), starts, dtype=np.int64)
+            for n, model in enumerate(MODELS)
+        }
+        yield pa.record_batch({"bigram": bigrams[starts]} | sums)
 
 
 def _lowest_count(rows: DataFrame, most: int) -> int:
@@ -244,27 +371,51 @@ def _lowest_count(rows: DataFrame, most: int) -> int:
     return 0
 
 
-def _margins(counts: DataFrame, word: Column, size: int) -> np.ndarray:
-    """By model and word: how often its bigrams occur, and how many different ones there are."""
-    totals = [F.sum(model) for model in MODELS]
-    kinds = [F.count_if(F.col(model) > 0) for model in MODELS]
-    ids, *columns = counts.groupBy(word).agg(*totals, *kinds).toArrow().columns
-    margins = np.zeros((len(columns), size))
-    margins[:, ids.to_numpy()] = [values.to_numpy() for values in columns]
-    return margins.reshape(2, len(MODELS), size)
-
+def _with_ends(counts: DataFrame, size: int) -> DataFrame:
+    ends = {"first": F.expr(f"bigram div {size}"), "second": F.col("bigram") % size}
+    return counts.withColumns(ends)
 
-def _savings(
-    batches: Iterator[pa.RecordBatch], margins: Broadcast[tuple], discount: float
-) -> Iterator[pa.RecordBatch]:
-    held_back, word_chances = margins.value
-    for batch in batches:
-        contexts, words = np.divmod(batch["bigram"].to_numpy(), held_back.shape[1])
-        counts = np.array([batch[model].to_numpy() for model in MODELS])
-        gains = np.maximum(counts - discount, 0) / held_back[:, contexts] / word_chances[:, words]
-        savings = dict(zip(MODELS, _rounded(np.log1p(gains)), strict=True))
-        yield pa.record_batch({"bigram": batch["bigram"], "count": counts.sum(axis=0)} | savings)
 
+def _margins(
+    words: DataFrame, counts: DataFrame, size: int, kinds: dict[str, int], discount: float
+) -> DataFrame:
+    """By word and model: the count held back after it, its chance to get such, and its loss.
 
-def _rounded(losses: np.ndarray) -> np.ndarray:
-    return np.round(losses / _RESOLUTION) * _RESOLUTION
+    ``kinds`` is the number of different bigrams in each model.
+    """
+    counts = _with_ends(counts, size)
+
+    def different(name: str) -> list[Column]:
+        return [F.count_if(F.col(model) > 0).alias(f"{model}_{name}") for model in MODELS]
+
+    totals = [F.sum(model).alias(f"{model}_total") for model in MODELS]
+    after = counts.groupBy(F.col("first").alias("id")).agg(*totals, *different("followers"))
+    before = counts.groupBy(F.col("second").alias("id")).agg(*different("contexts"))
+    columns = []
+    for model in MODELS:
+        total = F.col(f"{model}_total")
+        held = F.when(total > 0, discount * F.col(f"{model}_followers")).otherwise(1.0)
+        chance = (F.col(f"{model}_contexts") + 1) / (kinds[model] + size)
+        loss = _rounded(F.log(F.greatest(total, F.lit(1)) / held)) + _rounded(-F.log(chance))
+        columns += [held.alias(f"{model}_held"), chance.alias(f"{model}_chance"), loss.alias(model)]
+    joined = words.join(after, "id", "left").join(before, "id", "left")
+    return joined.fillna(0).select("id", "word", *columns)
+
+
+def _savings(counts: DataFrame, margins: DataFrame, size: int, discount: float) -> DataFrame:
+    rows = _with_ends(counts.where(F.greatest(*MODELS) > discount), size)
+    for end, name in (("first", "held"), ("second", "chance")):
+        margin = margins.select(F.col("id").alias(end), *(f"{model}_{name}" for model in MODELS))
+        rows = balanced_join(rows, margin.hint("shuffle_hash"), [end])
+
+    def saving(model: str) -> Column:
+        seen = F.greatest(F.col(model) - discount, F.lit(0))
+        gain = seen / F.col(f"{model}_held") / F.col(f"{model}_chance")
+        return _rounded(F.log1p(gain)).alias(model)
+
+    count = F.col("target") + F.col("background")
+    return rows.select("bigram", count.alias("count"), *map(saving, MODELS))
+
+
+def _rounded(loss: Column) -> Column:
+    return F.rint(loss / _RESOLUTION) * _RESOLUTION

@@ -18,10 +18,9 @@ def tokens(text):
     return re.findall(r"[a-z0-9\x80-\U0010ffff]+|[!-/:-@\[-`{-\x7f]+", lowered)
 
 
-def scores_by_brute_force(rows, target, background, size=100_000, discount=1.0):
-    counts = Counter(x for text in target for x in tokens(text) if len(x.encode()) <= 64)
-    too_rare = max([1, *sorted(counts.values(), reverse=True)[size:]])
-    words = {word for word, count in counts.items() if count > too_rare}
+def scores_by_brute_force(rows, target, background, discount=1.0):
+    counts = [Counter(x for text in texts for x in tokens(text)) for texts in (target, background)]
+    words = {word for corpus in counts for word, count in corpus.items() if count >= 2}
 
     def bigrams(text):
         return list(pairwise(["", *(x if x in words else " " for x in tokens(text)), ""]))
@@ -55,14 +54,29 @@ def test_odd_rows_score_as_in_plain_models_whatever_is_broadcast(spark, size, di
     background = target + odd_rows() + [(n, prose(n, 200, "de")) for n in range(20)]
     scored = [*odd_rows(), (500, prose(500, 200)), (501, prose(501, 200, "es"))]
     models = fit_matched_models(
-        frame(spark, target), frame(spark, background), vocabulary_size=size, discount=discount
+        frame(spark, target), frame(spark, background), broadcast_words=size, discount=discount
     )
     texts = ([text for _, text in rows] for rows in (target, background))
     docs = frame(spark, scored)
     found = rows_of(score_documents(docs, models))
-    assert_close(found, scores_by_brute_force(scored, *texts, size, discount))
+    assert_close(found, scores_by_brute_force(scored, *texts, discount))
     for most in (0, 40):
         assert rows_of(score_documents(docs, models, broadcast_bigrams=most)) == found
+        assert rows_of(score_documents(docs, models, broadcast_words=most)) == found
+
+
+def test_every_repeated_word_of_either_corpus_keeps_its_own_counts(spark):
+    many = [" ".join(f"w{n}x{m}" for m in range(1000)) for n in range(101)]
+    target = [*many, f"{'a' * 65} {'b' * 65}"] * 2 + ["once"]
+    background = ["only in the background"] * 2 + ["once", many[0]]
+    scored = list(enumerate([*target[99:102], "b" * 65, "in the background", "once", "never"]))
+    corpora = [frame(spark, enumerate(texts)) for texts in (target, background)]
+    docs, models = frame(spark, scored), fit_matched_models(*corpora)
+    found = rows_of(score_documents(docs, models))
+    assert_close(found, scores_by_brute_force(scored, target, background))
+    assert models.words.dropna(subset="word").count() == 101_006
+    joined = fit_matched_models(*corpora, broadcast_words=0)
+    assert rows_of(score_documents(docs, joined, broadcast_words=0)) == found
 
 
 def test_unseen_documents_like_the_target_score_lower(spark):
