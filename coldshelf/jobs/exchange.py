@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.errors import DumpError
 from coldshelf.functions.times import CLOCK_TEXT, DATE_TEXT
 from coldshelf.jobs import application as app
-from coldshelf.operators.dump_loading import load_table
+from coldshelf.operators.dump_loading import table_definition
+from coldshelf.operators.dump_tables import read_tables
 from coldshelf.operators.scripts import load_inserts, runnable_statements
 from coldshelf.sources import exports
-from coldshelf.sources.database import TableDefinition
 from coldshelf.workspace import new_folder
 
 SCRIPTED_LOGS = "log_id bigint not null, logged_at timestamp_ntz, level string, message string"
 SCRIPTED_FORMS = {"log_id": "[0-9]{1,18}", "logged_at": f"{DATE_TEXT} {CLOCK_TEXT}"}
+OLD_LOGS = "(log_id bigint PRIMARY KEY, logged_at timestamp, level text, message text)"
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +58,16 @@ def restore_table_from_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_table_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the old logs of the plain SQL dumps into a keyed table, and return that table.
+    """Load every table of the plain SQL dumps, and return its numbers of rows or its refusal.
 
-    Bad rows are left out, and listed in the table ``dump_problems``. If the dumps cannot be loaded
-    at all, the reasons are listed there and the table stays empty.
+    The rows of all tables go to ``dump_rows``, their definitions to ``dump_tables``, and bad rows
+    and statements to ``dump_problems``. The application's own ``old_logs`` is also a keyed table.
     """
-    target, schema = app.empty_database(spark), StructType.fromDDL(SCRIPTED_LOGS)
-    no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType) for field in schema))
-    target.create("old_logs", TableDefinition(schema, ("log_id",)), no_rows.toDF(*schema.names))
-    lines = app.table(spark, data_dir, "dump_lines")
-    try:
-        problems = load_table(lines, target, "old_logs", skip_bad_rows=True)
-    except DumpError as refusal:
-        problems = refusal.problems
-    target.append("dump_problems", problems)
-    return target.read("old_logs")
+    target, lines = app.empty_database(spark), app.table(spark, data_dir, "dump_lines")
+    dumped = read_tables(lines, definitions={"old_logs": OLD_LOGS})
+    logs = table_definition(OLD_LOGS)
+    target.append("dump_rows", dumped.rows)
+    target.append("dump_problems", dumped.problems)
+    target.append("dump_tables", dumped.tables)
+    target.create("old_logs", logs, dumped.typed("old_logs", logs.schema))
+    return target.read("dump_tables").drop("definition")

@@ -21,6 +21,7 @@ from coldshelf.functions.columns import row_struct
 from coldshelf.functions.literals import copy_fields, from_text, literal_text
 from coldshelf.functions.sql_text import (
     NAME,
+    QUOTED_NAME,
     TEXT_LITERAL,
     hide_quoted,
     split_top_level,
@@ -62,9 +63,11 @@ _COPY = rf"(?i)\ACOPY\s+{_TABLE}\s*{_COLUMNS}\s*FROM stdin;\s*\z"
 _KINDS = {
     "row": (rf"INSERT\s+INTO\s+{_TABLE}\s*{_COLUMNS}\s*VALUES", rf"{_ROW}(?:\s*+,\s*+{_ROW})*+"),
     "create": (rf"CREATE\s+(?:UNLOGGED\s+)?TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}", r"\(.+\)"),
-    "empty": (rf"(?:DROP\s+TABLE(?:\s+IF\s+EXISTS)?|TRUNCATE(?:\s+TABLE)?)\s+{_TABLE}", ""),
+    "drop": (rf"DROP\s+TABLE(?:\s+IF\s+EXISTS)?\s+{_TABLE}", ""),
+    "empty": (rf"TRUNCATE(?:\s+TABLE)?\s+{_TABLE}", ""),
     "harmless": (r"()()(?:SET|COMMENT|GRANT|CREATE\s+INDEX|SELECT\s+\S*set_config)\b", "[^;]*"),
 }
+_CLOSED_LINE = rf"(?s)\A(?:--.*|{QUOTED_NAME}|{TEXT_LITERAL}|[^'])*+\z"
 _CONSTRAINT = r"(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|EXCLUDE|LIKE)\b"
 
 
@@ -97,11 +100,11 @@ def load_table(
     if is_new and not is_defined:
         raise TableError(f"there is no table {table!r}, nor one definition of it in the dumps")
     definition = table_definition(written[0]) if is_new else target.definition(table)
-    may_omit = bool(is_defined) and not re.search(r"(?i)DEFAULT|SERIAL", hide_quoted(written[0]))
+    may_omit = bool(is_defined) and not has_defaults(written[0])
 
     rows = _typed(items.where("is_own AND kind = 'row'"), definition.schema, may_omit)
     if key := list(definition.key if is_new else target.key(table)):
-        rows = _with_repeats_marked(rows, key, None if is_new else target.read(table))
+        rows = with_repeats_marked(rows, key, None if is_new else target.read(table))
     rows = materialize(rows)
     problems = union_all([rows.drop("row"), _faults(items)]).dropna(subset="problem").drop("row_no")
     is_fatal = ~F.col("problem").isin(*ROW_PROBLEMS) | F.lit(not skip_bad_rows)
@@ -117,6 +120,20 @@ def load_table(
 
 def table_definition(columns: str) -> TableDefinition:
     """Read the bracketed list of a CREATE TABLE statement: types, null rules and primary key."""
+    fields, key = declared_columns(columns)
+    schema = StructType()
+    for name, kind, is_nullable in fields:
+        schema.add(name, DataType.fromDDL(kind), is_nullable)
+    return TableDefinition(schema, tuple(key))
+
+
+def has_defaults(columns: str) -> bool:
+    """Whether a column that a row leaves out might be anything but null."""
+    return bool(re.search(r"(?i)DEFAULT|SERIAL", hide_quoted(columns)))
+
+
+def declared_columns(columns: str) -> tuple[list[tuple[str, str, bool]], list[str]]:
+    """`table_definition` in plain values, for tasks: names, types and nullability, and the key."""
     fields, key = [], []
     for part in split_top_level(without_comments(columns), ","):
         is_key = re.search(r"(?i)\bPRIMARY\s+KEY\b", hide_quoted(part))
@@ -126,11 +143,8 @@ def table_definition(columns: str) -> TableDefinition:
         elif found := re.match(rf"({NAME})\s*(.*)", part, re.S):
             fields.append((_plain_name(found[1]), hide_quoted(found[2])))
             key += [fields[-1][0]] if is_key else []
-    schema = StructType()
-    for name, rest in fields:
-        is_required = name in key or re.search(r"(?i)\bNOT\s+NULL\b", rest)
-        schema.add(name, DataType.fromDDL(_spark_type(rest)), not is_required)
-    return TableDefinition(schema, tuple(key))
+    required = {*key, *(name for name, rest in fields if re.search(r"(?i)\bNOT\s+NULL\b", rest))}
+    return [(name, _spark_type(rest), name not in required) for name, rest in fields], key
 
 
 def _plain_name(written: str) -> str:
@@ -146,6 +160,17 @@ def _spark_type(declared: str) -> str:
 
 def _items(lines: DataFrame, schema: str, table: str) -> DataFrame:
     """The table's rows, every statement that is no row, and the ends of files that are cut off."""
+    items = dump_items(lines).where("kind <> 'copy'")
+    is_own = F.col("schema").isin("", schema) & (F.col("table") == table)
+    return materialize(items.withColumn("is_own", is_own).where("is_own OR kind <> 'row'"))
+
+
+def dump_items(lines: DataFrame) -> DataFrame:
+    """The rows and statements of dumps, each with its place, ``kind``, ``schema`` and ``table``.
+
+    A 'row' has ``columns`` and ``texts``, and a 'create' its ``definition``. The further kinds are
+    'copy', 'drop' and 'empty', and without a table 'other' and 'cut_off'.
+    """
     line = F.col("line")
     opens, closes = line.startswith("COPY") & line.rlike(_COPY), line.isin("\\.", "\\.\r")
     # A line of data may look like a COPY command, so only the first after a block's end is one.
@@ -157,26 +182,54 @@ def _items(lines: DataFrame, schema: str, table: str) -> DataFrame:
     placed = materialize(balanced_join(blocks, heads, ["file", "block"], "left"))
 
     head, in_block = F.col("copy.line"), F.col("line_no") >= F.col("copy.line_no")
+    names = _named(lambda group: F.regexp_extract(head, _COPY, group))
     copied = placed.where((F.col("line_no") > F.col("copy.line_no")) & ~closes).select(
         "file",
         "line_no",
         F.lit(0).alias("row_no"),
         F.lit("row").alias("kind"),
-        *_named(lambda group: F.regexp_extract(head, _COPY, group)),
+        *names,
         copy_fields(line).alias("texts"),
     )
-    code = placed.where(~F.coalesce(in_block, F.lit(False))).select(lines.columns)
-    is_end = F.when(in_block, closes).otherwise(ends_statement(line))
+    code = _with_open_texts(placed.where(~F.coalesce(in_block, F.lit(False))).select(lines.columns))
+    is_end = ends_statement(line) & ~F.col("ends_open")
+    is_blank = line.rlike(r"(?s)\A\s*+(?:--.*)?\z") & ~F.col("starts_open")
+    filled = [
+        code.where(~is_blank).withColumns({"is_end": is_end, "code_no": F.col("line_no")}),
+        placed.where(in_block).withColumn("is_end", closes),
+    ]
+    is_whole = F.max_by("is_end", "line_no") & ~F.max_by("ends_open", "code_no").eqNullSafe(True)
     cut_off = (
-        placed.where(in_block | ~line.rlike(r"(?s)\A\s*+(?:--.*)?\z"))
+        union_all(filled)
         .groupBy("file")
-        .agg(F.max("line_no").alias("line_no"), F.max_by(is_end, "line_no").alias("is_end"))
-        .where("NOT is_end")
+        .agg(F.max("line_no").alias("line_no"), is_whole.alias("is_whole"))
+        .where("NOT is_whole")
         .select("file", "line_no", F.lit("cut_off").alias("kind"))
     )
-    items = union_all([copied, _statement_items(split_statements(code)), cut_off])
-    is_own = F.col("schema").isin("", schema) & (F.col("table") == table)
-    return materialize(items.withColumn("is_own", is_own).where("is_own OR kind <> 'row'"))
+    opened = placed.where(F.col("line_no") == F.col("copy.line_no")).select(
+        "file", "line_no", F.lit("copy").alias("kind"), *names
+    )
+    return union_all([copied, opened, _statement_items(split_statements(code, is_end)), cut_off])
+
+
+def _with_open_texts(code: DataFrame) -> DataFrame:
+    """Add whether a line ``starts_open`` and ``ends_open``, that is, within a quoted text.
+
+    A line keeps that state, flips it, or ends the same either way, as with a quote in a comment.
+    So the state follows from the last line of the third sort and the flips since.
+    """
+    line, state = F.col("line"), F.coalesce("earlier", F.lit(0))
+    outcomes = {"if_closed": line, "if_open": F.concat(F.lit("' "), line)}
+    marked = code.withColumns({name: ~text.rlike(_CLOSED_LINE) for name, text in outcomes.items()})
+    if_closed, if_open, flips = F.col("if_closed"), F.col("if_open"), F.col("flips")
+    counted = along_files(marked, (if_closed & ~if_open).cast("long"), F.sum)
+    counted = materialize(counted.select(*marked.columns, state.alias("flips")))
+    reset = 2 * F.col("line_no") + (flips + if_closed.cast("long")) % 2
+    starts_open = F.pmod(state + flips, 2) == 1
+    ends_open = F.when(starts_open, if_open).otherwise(if_closed)
+    states = [starts_open.alias("starts_open"), ends_open.alias("ends_open")]
+    followed = along_files(counted, F.when(if_closed == if_open, reset), F.max)
+    return materialize(followed.select(*code.columns, *states))
 
 
 def _statement_items(statements: DataFrame) -> DataFrame:
@@ -250,7 +303,8 @@ def _typed(items: DataFrame, schema: StructType, may_omit: bool) -> DataFrame:
     )
 
 
-def _with_repeats_marked(rows: DataFrame, key: list[str], live: DataFrame | None) -> DataFrame:
+def with_repeats_marked(rows: DataFrame, key: list[str], live: DataFrame | None) -> DataFrame:
+    """Give a ``problem`` to each ``row`` whose key ``live`` or an earlier sound row has."""
     place = F.struct(F.lit(True).alias("is_new"), *_PLACE)
     rows = rows.withColumn("key", F.struct(*(F.col("row")[name].alias(name) for name in key)))
     holders = rows.where(F.isnull("problem")).select("key", place.alias("place"))

@@ -62,16 +62,17 @@ def along_files(lines: DataFrame, value: Column, combine: Callable[..., Column])
     )
 
 
-def split_statements(lines: DataFrame) -> DataFrame:
+def split_statements(lines: DataFrame, is_end: Column | None = None) -> DataFrame:
     """Join lines into statements, numbered from 0 per file. An unfinished tail is dropped.
 
     Returns ``file``, ``stmt_no``, ``first_line_no``, ``last_line_no``, ``statement`` and
-    ``is_skipped``, which marks `DATABASE_COMMANDS`.
+    ``is_skipped``, which marks `DATABASE_COMMANDS`. ``is_end`` stands in for `ends_statement`.
     """
+    is_end = ends_statement(F.col("line")) if is_end is None else is_end
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     command = "(?i)" + "|".join(rf"\Q{words}\E" for words in DATABASE_COMMANDS)
     return (
-        along_files(lines, ends_statement(F.col("line")).cast("long"), F.sum)
+        along_files(lines, is_end.cast("long"), F.sum)
         .withColumn("stmt_no", F.coalesce("earlier", F.lit(0)))
         .where(F.col("stmt_no") < F.col("in_file"))
         .groupBy("file", "stmt_no")

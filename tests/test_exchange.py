@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import DumpError
+from coldshelf.jobs.exchange import restore_table_from_dump
 from coldshelf.operators import scripts
 from coldshelf.operators.dump_loading import load_table, table_definition
 from coldshelf.session import session_settings
@@ -175,6 +176,43 @@ def test_a_dump_that_cannot_be_honoured_is_refused_before_writing(spark, live):
     shop.assert_untouched(live)
 
 
+def test_every_dumped_table_is_loaded_or_refused(spark, tmp_path):
+    # Made-up dumps, some of them deliberately broken.
+    endings = {
+        "keyed": "INSERT INTO keyed VALUES ('01'), (2), (NULL);",
+        "emptied": "TRUNCATE emptied;",
+        "updated": "UPDATE updated SET id = 2;",
+        "quoted": "-- it's two rows\nINSERT INTO quoted VALUES ('a;\n-- b;\n'), (2);",
+        "open": "INSERT INTO open VALUES ('2);\nCOPY open FROM stdin;\n\\.",
+        "cut": "COPY cut FROM stdin;\n2",
+    }
+    dumps = {
+        x: f"CREATE TABLE {x} (id int PRIMARY KEY);\nINSERT INTO {x} VALUES (1);\n{ending}"
+        for x, ending in endings.items()
+    }
+    dumps["rowless"] = "CREATE TABLE bare (a text);\nCREATE TABLE gone (a text);\nDROP TABLE gone;"
+    dumps["unkeyed"] = "CREATE TABLE n (a text);\nTRUNCATE n;\nINSERT INTO n VALUES ('x'), ('x');"
+    dumps |= {"pets": DUMP, "missing": "COPY missing FROM stdin;\n\\."}
+    rows = [(file, *x) for file, text in dumps.items() for x in enumerate(text.splitlines(), 1)]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "dump_lines.parquet"))
+    assert rows_of(restore_table_from_dump(spark, str(tmp_path))) == [
+        ("attic", "pets", 1, 0, "undefined,unsupported"),
+        ("public", "bare", 0, 0, None),
+        ("public", "cut", 2, 0, "cut_off"),
+        ("public", "emptied", 1, 0, "unsupported"),
+        ("public", "gone", 0, 0, "unsupported"),
+        ("public", "keyed", 4, 2, None),
+        ("public", "missing", 0, 0, "undefined"),
+        ("public", "n", 2, 2, None),
+        ("public", "open", 1, 0, "cut_off"),
+        ("public", "pets", 8, 4, None),
+        ("public", "quoted", 3, 2, None),
+        ("public", "teams", 2, 0, "undefined"),
+        ("public", "updated", 1, 0, "unsupported"),
+    ]
+
+
 def test_column_types_of_a_dump(spark):
     declared = """(a int8, b interval, c int[], d timestamp(3) without time zone, e numeric,
                    f timestamp with time zone, "check" bool, CHECK (a > 0))"""

@@ -80,9 +80,12 @@ def test_loaded_rows_and_rejected_statements_are_written(spark, run, odd_dir):
 
 def test_a_dump_is_loaded_and_its_bad_rows_are_written(run):
     result, target = run("restore_table_from_dump")
-    assert rows_of(result, "log_id", "message") == [(1, "a\tb;"), (3, None)]
+    assert rows_of(result) == [("public", "old_logs", 5, 2, None)]
+    assert rows_of(target.read("old_logs"), "log_id", "message") == [(1, "a\tb;"), (3, None)]
+    stored = rows_of(target.read("dump_rows"), "values.log_id", "values.message")
+    assert stored == [("1", "a\tb;"), ("3", None)]
     problems = [("d.sql", 4, "repeated_key"), ("d.sql", 5, "bad_value"), ("d.sql", 6, "bad_value")]
-    assert rows_of(target.read("dump_problems")) == problems
+    assert rows_of(target.read("dump_problems")) == [("public", "old_logs", *x) for x in problems]
 
 
 def test_unreadable_settings_are_written(run):
