@@ -7,7 +7,7 @@ Erased rows can no longer be read afterwards, but still lie in the files that we
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from coldshelf.errors import ArchiveError
 from coldshelf.functions.columns import OWNER, column, quote_text
 from coldshelf.plans.book import Link, Ownership, Step
 from coldshelf.plans.manifest import HOOK, MANIFEST_FILE, PARTIAL, TABLE
-from coldshelf.relational import having_keys, lacking_keys
+from coldshelf.relational import balanced_join, having_keys, unpinned
 from coldshelf.sources.archive import LISTING, MEMBERS, NAMES, RUN, WHOLE, Archive, Dump
 from coldshelf.sources.database import (
     MATCH_VALUE,
@@ -26,6 +26,7 @@ from coldshelf.sources.database import (
     Match,
     surviving_rows,
 )
+from coldshelf.workspace import temporary_results, with_true_size
 
 
 def erase_from_tables(
@@ -74,12 +75,17 @@ def erase_from_archive(
         rows = surviving_rows(rows, [_rows(chapter, holding, ids)])
         for link, parent in links_of(dump):
             if parent not in below:
-                offer = [OWNER, RUN, column(link.parent_column).alias(link.column)]
-                left = remaining(parent, stored[parent], (*below, dump)).select(offer)
-                lost = stored[parent].select(offer).subtract(left)
-                rows = lacking_keys(rows, lost, *lost.columns)
+                lost = lost_offers(link, parent, (*below, dump))
+                rows = balanced_join(rows, lost, lost.columns, "left_anti")
         return rows
 
+    @cache
+    def lost_offers(link: Link, parent: Dump, below: tuple[Dump, ...]) -> DataFrame:
+        offer = [OWNER, RUN, column(link.parent_column).alias(link.column)]
+        left = remaining(parent, stored[parent], below).select(offer)
+        lost = stored[parent].select(offer).subtract(left)
+        return with_true_size(unpinned(lost, lost.columns))
+
     def distance(dump: Dump) -> int:
         return max((link.parent.distance + 1 for link, _ in links_of(dump)), default=0)
 
@@ -90,7 +96,8 @@ def erase_from_archive(
             naming = LISTING if dump.kind == MEMBERS else NAMES
             [names] = archive.dumps(chapter=chapter, step=dump.step, kind=naming)
             keep = partial(_still_named, archive.read(names), dump.kind, dump.table)
-        archive.rewrite(dump, keep)
+        with temporary_results(archive.spark):
+            archive.rewrite(dump, keep)
 
 
 def _links(step: Step) -> tuple[Link, ...]:

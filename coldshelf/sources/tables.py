@@ -43,10 +43,12 @@ Change = Callable[[DataFrame], DataFrame]
 def named_files(scan: DataFrame, replaced: Collection[str]) -> DataFrame:
     """Name each row's `FILE` as commits do, and keep the ``replaced`` files from being opened.
 
-    Within a segment the name starts at the segment, so that a table can be moved.
+    Within a segment the name starts at the segment, so that a table can be moved. Spark works the
+    name out anew for every row, so it takes a plain search: a pattern costs more than the scan.
     """
-    name = F.regexp_replace("_metadata.file_path", f".*/(?={SEGMENT}=)", "")
-    named = scan.withColumn(FILE, name)
+    path, mark = F.col("_metadata.file_path"), f"/{SEGMENT}="
+    from_segment = F.concat(F.lit(f"{SEGMENT}="), F.substring_index(path, mark, -1))
+    named = scan.withColumn(FILE, F.when(path.contains(mark), from_segment).otherwise(path))
     return named.where(~is_one_of(FILE, replaced)) if replaced else named
 
 
@@ -241,8 +243,8 @@ class StoredTable:
         before, after = F.count_if("is_old"), F.count_if(~F.col("is_old"))
         part = F.regexp_extract(FILE, rf"\A{SEGMENT}=([^/]*)", 1)
         found = defaultdict(dict)
-        counts = both.groupBy(part, FILE).agg(F.when(before > after, before).otherwise(0))
-        for name, file, count in sorted(counts.collect()):
+        counts = both.groupBy(FILE).agg(F.when(before > after, before).otherwise(0))
+        for name, file, count in sorted(counts.select(part, "*").collect()):
             found[name][file] = count
         return {name: files for name, files in found.items() if any(files.values())}
 

@@ -18,7 +18,7 @@ from coldshelf.sources.storage import Location, check_destination
 from coldshelf.sources.tables import KeyedTable, StoredTable
 from coldshelf.workspace import CHECKPOINT_SETTING, materialize
 from tests import shop
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -124,6 +124,19 @@ def test_a_table_with_replaced_files_can_be_moved(spark, tmp_path):
     assert rows_of(moved) == [(n,) for n in range(40) if n not in (5, 6)]
 
 
+@pytest.mark.parametrize(
+    ("above", "named"),
+    [("table/data/", f"{tables.SEGMENT}=1/day=2"), (f"{tables.SEGMENT}=0/", f"{tables.SEGMENT}=1")],
+)
+def test_files_are_named_without_matching_a_pattern_for_each_row(spark, tmp_path, above, named):
+    place = tmp_path / above / named
+    spark.range(2, numPartitions=2).write.parquet(str(place))
+    first, second = (f"{named}/{file.name}" for file in sorted(place.glob("*.parquet")))
+    rows = tables.named_files(spark.read.parquet(str(place)), replaced=[first])
+    assert rows_of(rows) == [(1, second)]
+    assert "regexp" not in plan_of(rows)
+
+
 def test_commits_stay_small_however_many_there_are(spark, folder):
     table = StoredTable(folder)
     staged = table.stage(spark.range(1))
