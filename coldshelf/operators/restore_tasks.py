@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import KeyConflictError, TableError
-from coldshelf.functions.columns import OWNER, comparable_row
+from coldshelf.functions.columns import OWNER, column, comparable_row
 from coldshelf.operators.conflicts import OnConflict, Resolution, resolve
 from coldshelf.operators.receipts import Receipt
 from coldshelf.plans.book import Ownership, Step
 from coldshelf.plans.manifest import HOOK
 from coldshelf.relational import (
     balanced_join,
+    distinct_keys,
     first_per_key,
     having_keys,
     lacking_keys,
@@ -39,7 +40,12 @@ from coldshelf.sources.archive import (
 )
 from coldshelf.sources.database import TABLE_NAME, Database, TableDefinition
 from coldshelf.sources.schemas import fit_by_position
-from coldshelf.workspace import materialize, materialize_measured
+from coldshelf.workspace import (
+    materialize,
+    materialize_keys,
+    materialize_measured,
+    shuffled_unless_small,
+)
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +140,8 @@ class RowsTask(_Task):
         identity = self._identity(everything, key)
         chosen, skipped = None, self._orphaned(parents, noted)
         if by_id or noted or skipped or len(self.dumps) > 1 or _share_keys(everything, live, key):
-            claims = self._claims(everything.select(identity.alias(_ROW), *_HOLDER), received)
+            claims = everything.select(identity.alias(_ROW), *_HOLDER)
+            claims = self._claims(claims if key else _count_repeats(claims), received)
             if left_out := noted + skipped:
                 claims = lacking_keys(claims, union_all(left_out), OWNER)
             if key:
@@ -144,10 +151,10 @@ class RowsTask(_Task):
                 skipped.append(resolution.skipped)
             else:
                 chosen = _choose_without_key(claims)
-            chosen = materialize(chosen)
+            chosen = materialize_keys(chosen)
         self._report_skipped(noted + skipped)
         to_note = union_all(skipped) if skipped and not union_all(skipped).isEmpty() else None
-        held = None if key or live is None else _still_held(live, everything, identity)
+        held = None if key or live is None else _still_held(live, everything, chosen, identity)
 
         for receipt in due:
             rows = everything if waves == 1 else self._read(live, reach, receipt.share)
@@ -243,7 +250,7 @@ class RowsTask(_Task):
         is_back = self._covered(catalog, *received)
         entries = catalog.where(self._covered(catalog, self.receipt) | is_back)
         holders = entries.select("id", "chapters", is_back).toDF(*_HOLDER, _IS_BACK)
-        return balanced_join(claims, holders, _HOLDER)
+        return balanced_join(claims, shuffled_unless_small(holders), _HOLDER)
 
     def _choose_by_key(
         self, claims: DataFrame, live_keys: DataFrame | None, is_resumed: bool
@@ -304,19 +311,33 @@ class TablesTask(_Task):
         )
 
 
-def _still_held(live: DataFrame, archived: DataFrame, identity: Column) -> DataFrame | None:
-    """The rows of a table without a key that may also be archived; None if there are none."""
-    known = archived.select(identity.alias(_ROW))
-    held = having_keys(live.withColumn(_ROW, identity), known, _ROW, measure=True).drop(_ROW)
+def _still_held(
+    live: DataFrame, archived: DataFrame, chosen: DataFrame | None, identity: Column
+) -> DataFrame | None:
+    """The rows of a table without a key that a restore may bring again; None if there are none.
+
+    The identities are compared first, so full rows are looked up only for those on both sides.
+    """
+    due = shuffled_unless_small(archived.select(identity.alias(_ROW))) if chosen is None else chosen
+    named = live.withColumn(_ROW, identity)
+    shared = having_keys(distinct_keys(named, _ROW), due, _ROW)
+    held = having_keys(named, shared, _ROW, measure=True).drop(_ROW)
     held, seen = materialize_measured(held, count=F.count("*"))
     return held if seen["count"] else None
 
 
 def _share_keys(rows: DataFrame, live: DataFrame | None, key: list[str]) -> bool:
-    return bool(key) and live is not None and not rows.join(live, key, "left_semi").isEmpty()
+    if not key or live is None:
+        return False
+    live_keys = shuffled_unless_small(live.select(*map(column, key)))
+    return not rows.join(live_keys, key, "left_semi").isEmpty()
+
+
+def _count_repeats(claims: DataFrame) -> DataFrame:
+    return claims.groupBy(_ROW, *_HOLDER).count()
 
 
 def _choose_without_key(claims: DataFrame) -> DataFrame:
     """For each row, pick the one dump to take it and its repeats from."""
-    holders = claims.where(~F.col(_IS_BACK)).groupBy(_ROW, *_HOLDER).count()
+    holders = claims.where(~F.col(_IS_BACK))
     return first_per_key(holders, [_ROW], F.desc("count"), *_HOLDER).select(_ROW, *_HOLDER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf import ParquetDatabase
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs.registry import all_jobs
+from coldshelf.operators.conflicts import OnConflict, resolve
 from coldshelf.operators.ownership import rows_by_id, rows_together
 from coldshelf.relational import having_keys, running_total
 from coldshelf.session import SPLIT_HOT_JOINS, session_settings
@@ -65,6 +66,26 @@ def test_few_ids_do_not_shuffle_the_children_of_a_large_table(spark, skewed, tmp
     assert "hashpartitioning" not in plan_of(owned)
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(50, True), (5000, False)])
+def test_keys_are_broadcast_only_if_they_fit_uncompressed(spark, count, is_broadcast):
+    key = F.lpad(F.hex("id"), 200, "0").alias("key")
+    rows, wanted = spark.range(6000).select(key), spark.range(count).select(key)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        kept = having_keys(rows, wanted, "key", measure=True)
+        assert len(kept.collect()) == count
+    assert ("Broadcast" in plan_of(kept)) == is_broadcast
+
+
+def test_the_keys_of_a_large_live_table_are_not_broadcast(spark, empty):
+    blanks = (F.lit("").alias(name) for name in "abcde")
+    empty.append("orders", spark.range(50_000).select("id", *blanks))
+    dumps = spark.range(50_002).withColumn(OWNER, F.lit("a"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        added = resolve(dumps, empty.read("orders"), ["id"], OnConflict.SKIP_ROWS, "orders").rows
+        assert sorted(added.collect()) == [(50_000, "a"), (50_001, "a")]
+    assert "Broadcast" not in plan_of(added)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(6000).withColumn("group", F.col("id") % 3 == 0)
