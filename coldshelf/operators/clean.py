@@ -57,19 +57,21 @@ def verify_rows(
 ) -> None:
     """Raise `VerificationError` unless ``stored`` holds the rows of ``selected``, repeats included.
 
-    The two sides' row counts and sums of row hashes are compared, which needs no shuffle. Only if
-    they differ and ``allow_surplus`` is set are the hashes matched one by one.
+    The two sides' row counts and sums of row hashes are compared, which needs no shuffle. With
+    ``allow_surplus`` they may well differ, so the hashes are matched one by one instead.
     """
 
     def hashes(rows: DataFrame, weight: int) -> DataFrame:
         return rows.select(row_checksum(rows).alias("hash"), F.lit(weight).alias("weight"))
 
     both = hashes(stored, 1).union(hashes(selected, -1))
-    weighted = F.col("hash").cast("decimal(26,0)") * F.col("weight").cast("decimal(1,0)")
-    if not any(both.agg(F.sum("weight"), F.sum(weighted)).first()):
-        return
-    surplus = both.groupBy("hash").agg(F.sum("weight").alias("rows"))
-    if not (allow_surplus and surplus.where(F.col("rows") < 0).isEmpty()):
+    if allow_surplus:
+        surplus = both.groupBy("hash").agg(F.sum("weight").alias("rows"))
+        is_held = surplus.where(F.col("rows") < 0).count() == 0
+    else:
+        weighted = F.col("hash").cast("decimal(26,0)") * F.col("weight").cast("decimal(1,0)")
+        is_held = not any(both.agg(F.sum("weight"), F.sum(weighted)).first())
+    if not is_held:
         raise VerificationError(f"the archive does not match the rows selected for {what}")
 
 

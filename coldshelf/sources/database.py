@@ -6,6 +6,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from coldshelf.errors import OptionError, TableError
 from coldshelf.functions.columns import column, row_digest
 from coldshelf.functions.sizes import row_bytes, total
 from coldshelf.relational import distinct_keys, union_all, unpinned
-from coldshelf.workspace import with_true_size
+from coldshelf.workspace import materialize_keys, with_true_size
 
 TABLE_NAME = "table_name"
 MATCH_VALUE = "shelf_value"
 
+_DIGEST = "shelf_digest"
+
 
 @dataclass(frozen=True)
 class TableFamily:
@@ -90,9 +93,17 @@ class RowMatch:
     rows: DataFrame
 
     def join(self, rows: DataFrame, how: str, also: Column) -> DataFrame:
-        digest = row_digest(self.rows.columns)
-        digests = distinct_keys(self.rows.select(digest.alias(MATCH_VALUE)), MATCH_VALUE)
-        return rows.join(digests, (digest == F.col(MATCH_VALUE)) & also, how)
+        # Spark would move a plain column into the join, and digest each row anew to shuffle, to
+        # sort and to compare it. A generated column stays where it is.
+        digested = rows.withColumn(_DIGEST, F.explode(F.array(row_digest(self.rows.columns))))
+        is_listed = F.col(_DIGEST) == F.col(MATCH_VALUE)
+        return digested.join(self._digests, is_listed & also, how).drop(_DIGEST)
+
+    @cached_property
+    def _digests(self) -> DataFrame:
+        """Stored, so that the query behind ``rows`` runs once for any number of joins."""
+        digests = self.rows.select(row_digest(self.rows.columns).alias(MATCH_VALUE))
+        return materialize_keys(distinct_keys(digests, MATCH_VALUE))
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from coldshelf import ParquetDatabase
 from coldshelf.functions.columns import OWNER
 from coldshelf.jobs.registry import all_jobs
+from coldshelf.operators.clean import verify_rows
 from coldshelf.operators.conflicts import OnConflict, resolve
 from coldshelf.operators.ownership import rows_by_id, rows_together
 from coldshelf.relational import having_keys, running_total
 from coldshelf.session import SPLIT_HOT_JOINS, session_settings
+from coldshelf.sources.database import Deletion, RowMatch, surviving_rows
 from tests import shop
 from tests.support import plan_of, rows_of
 
@@ -37,6 +39,19 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("text"))
 
 
+@pytest.fixture
+def counted(spark):
+    """The numbers 0 to 2, and a count of how many of them Spark has computed so far."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return spark.range(3).mapInArrow(count, "id long"), computed
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(skewed):
     result = having_keys(skewed, skewed, "key").groupBy("key").agg(F.max("text"))
@@ -86,6 +101,29 @@ def test_the_keys_of_a_large_live_table_are_not_broadcast(spark, empty):
     assert "Broadcast" not in plan_of(added)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_whole_rows_are_not_digested_again_to_be_shuffled_or_sorted(live):
+    items = live.read("items")
+    unwanted = items.where("order_id = 3 OR order_id IS NULL")
+    left = surviving_rows(items, [Deletion("items", [RowMatch(unwanted)])])
+    assert rows_of(left) == shop.rows_with("items", 1, 4, 5, 6)
+    assert not re.search("(Exchange|Sort).*sha2", plan_of(left))
+
+
+def test_the_rows_to_delete_by_content_are_selected_once(spark, empty, counted):
+    unwanted, computed = counted
+    empty.append("numbers", spark.range(8, numPartitions=2))
+    empty.delete([Deletion("numbers", [RowMatch(unwanted)])])
+    assert rows_of(empty.read("numbers")) == [(3,), (4,), (5,), (6,), (7,)]
+    assert computed.value == 3
+
+
+def test_an_archive_with_surplus_rows_is_checked_in_one_pass(spark, counted):
+    selected, computed = counted
+    verify_rows(spark.range(5), selected, "numbers", allow_surplus=True)
+    assert computed.value == 3
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(6000).withColumn("group", F.col("id") % 3 == 0)
