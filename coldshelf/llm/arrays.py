@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -96,6 +98,13 @@ def whole_groups(
             yield table[bounds[first] : bounds[last]]
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and the C library have freed but still hold."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def _ended_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):

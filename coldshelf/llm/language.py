@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import run_bounds, small_batches
-from coldshelf.llm.frames import share, spread, store, store_measured, whole_text
+from coldshelf.llm.frames import (
+    bounded_batches,
+    map_batches,
+    share,
+    spread,
+    store,
+    store_measured,
+    whole_text,
+)
 from coldshelf.workspace import temporary_results
 
 UNDETERMINED = "und"
@@ -70,9 +78,9 @@ def fit_language_model(
     if min(texts_per_language, centroids_per_language) < 1:
         raise OptionError("a language needs at least one text and one centroid")
 
-    with temporary_results(labelled.sparkSession):
+    with temporary_results(labelled.sparkSession), bounded_batches(labelled.sparkSession):
         sample = _sample(labelled, texts_per_language, MAX_CENTROIDS // centroids_per_language)
-        counted = sample.mapInArrow(_count_ngrams, "lang string, draw long, ngrams binary")
+        counted = map_batches(sample, _count_ngrams, "lang string, draw long, ngrams binary")
         by_language = store(counted.where(F.length("ngrams") > 0)).groupBy("lang")
         idf = _inverse_frequencies(
             sorted(by_language.applyInArrow(_count_texts, "n long, share binary").collect())

@@ -28,7 +28,16 @@ from xxhash import xxh3_128_hexdigest
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import run_bounds, small_batches, whole_groups
 from coldshelf.llm.chosen_path import candidate_groups
-from coldshelf.llm.frames import doc_id, spread, store, store_measured, texts_of, whole_text
+from coldshelf.llm.frames import (
+    bounded_batches,
+    doc_id,
+    map_batches,
+    spread,
+    store,
+    store_measured,
+    texts_of,
+    whole_text,
+)
 from coldshelf.llm.shingles import are_similar, shingle_sets, sketch
 from coldshelf.operators.graphs import connected_groups, smallest_linked
 from coldshelf.relational import any_per_key, balanced_join, summarize, unpinned
@@ -91,9 +100,9 @@ def _row_key() -> Column:
 
 def _classify(docs: DataFrame, options: JoinOptions, count_links: bool) -> DataFrame:
     texts = texts_of(docs).withColumn("row_key", _row_key())
-    with temporary_results(docs.sparkSession):
+    with temporary_results(docs.sparkSession), bounded_batches(docs.sparkSession):
         schema = "doc_id long, row_key long, n_bytes long, digest string, sketch binary"
-        rows = store(spread(texts).mapInArrow(partial(_sketch_texts, options=options), schema))
+        rows = store(map_batches(spread(texts), partial(_sketch_texts, options=options), schema))
         has_words = F.col("digest").isNotNull()
 
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "n_bytes", "sketch"))
@@ -177,10 +186,10 @@ def _check_candidates(
     blocks = store(placed.select("node", (F.shiftleft(block, 1) + F.col("is_core")).alias("block")))
 
     visits = _tile_visits(groups, blocks).join(candidates.select("node", "copies", "text"), "node")
-    compared = (
-        visits.repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_tiles, options=options), "node long, root long, linked long")
+    compared = map_batches(
+        visits.repartition("tile").sortWithinPartitions("tile"),
+        partial(_compare_tiles, options=options),
+        "node long, root long, linked long",
     )
     core = balanced_join(core, summarize(core, ["root"], F.sum("copies").alias("rows")), ["root"])
     return store(compared.union(core.select("node", "root", F.col("rows") - F.col("copies"))))
@@ -220,7 +229,7 @@ def _cores(candidates: DataFrame, closeness: float, options: JoinOptions) -> Dat
             yield batch.select(["node", "root", "copies"]).filter(is_close)
 
     paired = balanced_join(candidates, store(roots), ["component"])
-    return store(paired.mapInArrow(keep_close, "node long, root long, copies long"))
+    return store(map_batches(paired, keep_close, "node long, root long, copies long"))
 
 
 def _tile_visits(groups: DataFrame, blocks: DataFrame) -> DataFrame:

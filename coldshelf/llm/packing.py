@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import OptionError
 from coldshelf.llm.arrays import binary_array, expand_ranges, small_batches
-from coldshelf.llm.frames import spread, store_measured, texts_of
+from coldshelf.llm.frames import bounded_batches, map_batches, spread, store_measured, texts_of
 from coldshelf.llm.tokens import shared_encoder
 
 _PIECE_NUMBER = "shelf_piece_number"
@@ -37,6 +37,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             ids, offsets = encoder.value.encode(batch["text"], end_id)
+            # Encoding rebuilds the word cache, and Arrow would hold on to the earlier copies.
+            pa.default_memory_pool().release_unused()
             counts = -(-np.diff(offsets) // capacity)
             document = np.repeat(np.arange(len(counts)), counts)
             piece = expand_ranges(np.zeros_like(counts), counts)
@@ -52,7 +54,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int =
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return spread(texts_of(docs)).mapInArrow(cut, schema)
+    return map_batches(spread(texts_of(docs)), cut, schema)
 
 
 def pack_pieces(
@@ -70,11 +72,12 @@ def pack_pieces(
     """
     length = F.col("length")
     pieces = pieces.drop("sequence_id", "offset", _PIECE_NUMBER)
-    numbered, seen = store_measured(
-        pieces.withColumn(_PIECE_NUMBER, F.monotonically_increasing_id()),
-        lasting=True,
-        fitting=F.count_if(length.between(1, capacity)),
-    )
+    with bounded_batches(pieces.sparkSession):
+        numbered, seen = store_measured(
+            pieces.withColumn(_PIECE_NUMBER, F.monotonically_increasing_id()),
+            lasting=True,
+            fitting=F.count_if(length.between(1, capacity)),
+        )
     if seen["fitting"] != seen["count"]:
         raise OptionError(f"every piece must have a length from 1 to {capacity}")
     shards = max(1, -(-seen["count"] // pieces_per_shard))

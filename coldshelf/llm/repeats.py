@@ -32,7 +32,15 @@ from coldshelf.llm.arrays import (
     true_runs,
     whole_groups,
 )
-from coldshelf.llm.frames import doc_id, spread, store, store_measured, with_value
+from coldshelf.llm.frames import (
+    bounded_batches,
+    doc_id,
+    map_batches,
+    spread,
+    store,
+    store_measured,
+    with_value,
+)
 from coldshelf.llm.suffix_array import permuted_common_prefixes, suffix_array
 from coldshelf.relational import summarize, union_all
 from coldshelf.workspace import temporary_results
@@ -72,7 +80,7 @@ def remove_repeats(
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     row_key = F.xxhash64(doc_id(), data)
     spans = docs.select(doc_id(), row_key, F.lit(0).cast("long"), data)
-    with temporary_results(docs.sparkSession):
+    with temporary_results(docs.sparkSession), bounded_batches(docs.sparkSession):
         runs = _repeated_runs(
             spans.toDF("doc_id", "row_key", "start", "data"), min_length, copies_per_shard
         )
@@ -97,11 +105,10 @@ def _repeated_runs(spans: DataFrame, min_length: int, copies_per_shard: int) ->
     """Runs of bytes to remove, which may overlap. Each further pass has far fewer copies left."""
     found, anchor_bytes = [], min(ANCHOR_BYTES, min_length)
     while True:
+        dealt = _deal_to_shards(spans, min_length, anchor_bytes, copies_per_shard)
+        shards = dealt.repartition("shard").sortWithinPartitions("shard")
         verdicts, seen = store_measured(
-            _deal_to_shards(spans, min_length, anchor_bytes, copies_per_shard)
-            .repartition("shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(partial(_judge_shards, min_length=min_length), _SPAN),
+            map_batches(shards, partial(_judge_shards, min_length=min_length), _SPAN),
             undecided=F.count("data"),
         )
         found.append(verdicts.where(F.col("data").isNull()).drop("data"))
@@ -118,8 +125,8 @@ def _deal_to_shards(spans: DataFrame, min_length: int, anchor_bytes: int, copies
     spans = spans.where(F.length("data") >= min_length)
     spans = spans.withColumn("span", F.xxhash64("row_key", "start"))
     find = partial(_find_anchors, min_length=min_length, anchor_bytes=anchor_bytes)
-    anchors = spread(spans.select("span", "data")).mapInArrow(
-        find, "anchor long, span long, first int, windows int"
+    anchors = map_batches(
+        spread(spans.select("span", "data")), find, "anchor long, span long, first int, windows int"
     )
     anchors = store(anchors)
 
@@ -139,7 +146,7 @@ def _deal_to_shards(spans: DataFrame, min_length: int, anchor_bytes: int, copies
     )
     routed = spans.join(routes.hint("shuffle_hash"), "span")
     cut = partial(_cut_spans, min_length=min_length)
-    return routed.mapInArrow(cut, f"{_SPAN}, shard long")
+    return map_batches(routed, cut, f"{_SPAN}, shard long")
 
 
 def _find_anchors(

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.llm.frames import read_table, store, whole_text
+from coldshelf.llm.frames import bounded_batches, read_table, store, whole_text
 from coldshelf.llm.language import fit_language_model, identify_languages
 from coldshelf.llm.near_duplicates import drop_near_duplicates
 from coldshelf.llm.packing import cut_pieces, pack_pieces
 from coldshelf.llm.queries import WORD_TOKENIZER
 from coldshelf.llm.repeats import remove_repeats
 from coldshelf.llm.tokens import tokenizer_file
+from coldshelf.relational import lacking_keys
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If no document has a label, there is nothing to be far from, and only those texts go.
     """
     model = fit_language_model(docs)
-    answers = identify_languages(_beside_whole_row(docs), model)
-    is_kept = ~F.col("rejected") if model.languages else F.col("text").rlike(r"\p{L}")
-    return answers.where(is_kept).select("row.*")
+    answers = identify_languages(docs.select("text"), model)
+    is_dropped = F.col("rejected") if model.languages else ~whole_text().rlike(r"\p{L}")
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    # The texts are judged here, since the caller's job would send them in batches of any size.
+    with bounded_batches(spark):
+        dropped = store(answers.where(is_dropped).select(digest), lasting=True)
+    rows = docs.select(digest, F.struct("*").alias("row"))
+    return lacking_keys(rows, dropped, "digest").select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
